@@ -1,0 +1,176 @@
+"""The command line: run a job into a lasting warehouse, or look at what is there."""
+
+import argparse
+import importlib
+import logging
+import sys
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from quarterbook.explore import lookups, summaries
+from quarterbook.explore.sql import QueryError, export_sql, run_sql
+from quarterbook.models.statements import build_combined_statements
+from quarterbook.periods import Period
+from quarterbook.plans import archive_loads, json_loads
+from quarterbook.plans.consolidation import consolidate
+from quarterbook.plans.downloads import plan_downloads
+from quarterbook.plans.statement_flow import build_statements_from_files
+from quarterbook.plans.warehouse_build import MODEL_INPUTS, build_models, build_warehouse
+from quarterbook.schemas import KINDS, RAW_TABLES
+from quarterbook.session import build_session
+from quarterbook.sources.folders import FILE_READERS
+from quarterbook.sources.tables import attach_tables, read_raw_tables, read_table, read_tables, table_path
+from quarterbook.storage.warehouse import Warehouse
+
+Arguments = argparse.Namespace
+
+# The loads that run for one quarter or all: each one's function and the input tables that it takes.
+LOADS: dict[str, tuple[Callable, Sequence[str]]] = {
+    "raw": (archive_loads.load_text_tables, ["zip_archives"]),
+    "facts": (archive_loads.build_facts_from_archives, ["zip_archives"]),
+    "typed": (archive_loads.convert_to_typed_parquet, ["zip_archives"]),
+    "statements": (build_statements_from_files, ["tsv_lines", "zip_archives"]),
+    "json-chunks": (json_loads.load_as_chunks, ["tsv_lines"]),
+    "json-documents": (json_loads.load_as_documents, ["tsv_lines"]),
+}
+
+
+def _warehouse(spark: SparkSession, arguments: Arguments) -> Warehouse:
+    warehouse = Warehouse(spark, arguments.warehouse, arguments.schema)
+    warehouse.adopt_stored_tables()
+    return warehouse
+
+
+def land(spark: SparkSession, arguments: Arguments) -> None:
+    """Read a folder of downloaded files into a new input table."""
+    FILE_READERS[arguments.table](spark, arguments.folder).write.parquet(table_path(arguments.data, arguments.table))
+
+
+def downloads(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """List the archives that the fetched index pages offer for a year."""
+    pages = read_table(spark, arguments.data, "index_pages")
+    return plan_downloads(_warehouse(spark, arguments), pages, arguments.year, arguments.quarter)
+
+
+def load(spark: SparkSession, arguments: Arguments) -> None:
+    """Load archives or landed files into the warehouse."""
+    job, inputs = LOADS[arguments.into]
+    job(_warehouse(spark, arguments), *read_tables(spark, arguments.data, *inputs), arguments.period)
+
+
+def build(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Load the typed tables, build the statement tables and run all data tests."""
+    return build_warehouse(_warehouse(spark, arguments), read_raw_tables(spark, arguments.data), arguments.period)
+
+
+def combine(spark: SparkSession, arguments: Arguments) -> None:
+    """Build the three statements as one table."""
+    build_combined_statements(_warehouse(spark, arguments), arguments.data, arguments.period)
+
+
+def models(spark: SparkSession, arguments: Arguments) -> None:
+    """Build staging views, fact tables and metrics from the warehouse's raw tables, or from a data folder."""
+    warehouse = _warehouse(spark, arguments)
+    if arguments.data:
+        attach_tables(warehouse, arguments.data, *RAW_TABLES.values())
+    build_models(warehouse, arguments.models or tuple(MODEL_INPUTS))
+
+
+def stack(spark: SparkSession, arguments: Arguments) -> None:
+    """Consolidate per-quarter Parquet data sets into one."""
+    consolidate(spark, arguments.folder, arguments.kind, arguments.target)
+
+
+def sql(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Run SQL against the warehouse; show, describe or export its result."""
+    schema = _warehouse(spark, arguments).schema
+    parameters = dict(pair.split("=", 1) for pair in arguments.parameter)
+    if arguments.csv:
+        result = export_sql(spark, arguments.text, schema, arguments.csv, parameters)
+    else:
+        result = run_sql(spark, arguments.text, schema, parameters)
+    return summaries.describe_numbers({"result": result}) if arguments.describe else result
+
+
+def preview(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Show the first rows of a warehouse table."""
+    return lookups.preview(_warehouse(spark, arguments).table(arguments.table), arguments.rows, arguments.newest_by)
+
+
+def search(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Show facts of the companies whose name contains a text."""
+    tables = read_tables(spark, arguments.data, "raw_num", "raw_pre", "raw_sub")
+    return lookups.search_company(*tables, arguments.text, limit=arguments.rows)
+
+
+def report(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Run a ready-made report, such as quality.audits.balance_check, on a data folder."""
+    module, function = arguments.name.rsplit(".", 1)
+    result = getattr(importlib.import_module(f"quarterbook.{module}"), function)(spark, arguments.data)
+    if arguments.output is None:
+        return result
+    result.write.parquet(arguments.output)
+    return spark.read.schema(result.schema).parquet(arguments.output)
+
+
+def build_parser() -> argparse.ArgumentParser:
+    """The commands and their options."""
+    parser = argparse.ArgumentParser(prog="quarterbook", description=__doc__)
+    parser.add_argument("--master", help="where Spark runs; by default what spark-submit was told")
+    parser.add_argument("--rows", type=int, default=lookups.DISPLAY_ROWS, help="the most rows to show")
+    commands = parser.add_subparsers(required=True)
+
+    def command(run: Callable, *shared: str) -> argparse.ArgumentParser:
+        added = commands.add_parser(run.__name__, help=run.__doc__, description=run.__doc__)
+        added.set_defaults(run=run)
+        if "data" in shared:
+            added.add_argument("--data", required=True, help="the folder of the input tables")
+        if "warehouse" in shared:
+            added.add_argument("--warehouse", required=True, help="the folder of the warehouse")
+            added.add_argument("--schema", default="quarterbook", help="its name in the catalog")
+        if "period" in shared:
+            added.add_argument("--period", type=Period.parse, help="one quarter, such as 2023Q4; by default all")
+        return added
+
+    options = command(land, "data")
+    options.add_argument("table", choices=FILE_READERS)
+    options.add_argument("folder")
+    options = command(downloads, "data", "warehouse")
+    options.add_argument("year", type=int)
+    options.add_argument("--quarter", type=int, choices=range(1, 5))
+    command(load, "data", "warehouse", "period").add_argument("into", choices=LOADS)
+    command(build, "data", "warehouse", "period")
+    command(combine, "data", "warehouse", "period")
+    options = command(models, "warehouse")
+    options.add_argument("models", nargs="*", help=f"any of {', '.join(MODEL_INPUTS)}; by default all")
+    options.add_argument("--data", help="take the raw tables from this folder")
+    options = command(stack)
+    options.add_argument("kind", choices=KINDS)
+    options.add_argument("folder")
+    options.add_argument("target")
+    options = command(sql, "warehouse")
+    options.add_argument("text")
+    options.add_argument("--parameter", action="append", default=[], metavar="NAME=VALUE", help="fills :NAME")
+    options.add_argument("--csv", help="a new folder to export the whole result to")
+    options.add_argument("--describe", action="store_true", help="show statistics of the numeric columns")
+    options = command(preview, "warehouse")
+    options.add_argument("table")
+    options.add_argument("--newest-by", help="a column to order by, descending")
+    command(search, "data").add_argument("text")
+    options = command(report, "data")
+    options.add_argument("name")
+    options.add_argument("--output", help="a new folder to write the whole result to, as Parquet")
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command."""
+    logging.basicConfig(format="%(levelname)s %(message)s")
+    arguments = build_parser().parse_args(argv)
+    try:
+        result = arguments.run(build_session(arguments.master), arguments)
+    except QueryError as error:
+        sys.exit(f"The query failed: {error}")
+    if result is not None:
+        result.show(arguments.rows, truncate=False)

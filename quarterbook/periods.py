@@ -54,6 +54,13 @@ def list_quarters(*tables: DataFrame) -> list[str]:
     return sorted(row[QUARTER] for row in quarters_of(*tables).collect())
 
 
+def counts_with_zeros(rows: DataFrame, quarters: DataFrame, column: str, values: list[str], name: str) -> DataFrame:
+    """Count `rows`, as `name`, for each of the `quarters` and each of the `values` of a column, also where it is 0."""
+    counts = rows.groupBy(QUARTER, column).agg(F.count("*").alias(name))
+    expected = quarters.select(QUARTER, F.explode(F.lit(values)).alias(column))
+    return expected.join(counts, [QUARTER, column], "left").fillna({name: 0})
+
+
 def backfill_then_recent(rows: DataFrame, recent: int = 2) -> list[Column]:
     """Conditions that split a table into a batch of its earlier quarters and a batch of its `recent` last ones."""
     quarters = list_quarters(rows)

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from quarterbook.models.facts import FACT_TABLES, METRICS_TABLE, write_fact_tables, write_metrics_table
 from quarterbook.models.staging import STAGING_VIEWS, define_staging_view
 from quarterbook.models.statements import write_statement_tables
-from quarterbook.operators.sizing import stack
-from quarterbook.periods import Period, in_period, quarters_of
+from quarterbook.operators.sizing import materialize, stack
+from quarterbook.periods import Period, counts_with_zeros, in_period, quarters_of
 from quarterbook.quality.checks import model_report, run_rules
 from quarterbook.quality.quarantine import quarantine_offenders
 from quarterbook.quality.rules import FACT_RULES
@@ -35,24 +35,10 @@ def create_raw_tables(warehouse: Warehouse) -> None:
         warehouse.create(name, TABLE_SCHEMAS[name])
 
 
-def _rows_by_table(tables: Mapping[str, DataFrame]) -> DataFrame:
-    return stack(rows.select(QUARTER, F.lit(name).alias("table_name")) for name, rows in tables.items())
-
-
-def row_counts(tables: Mapping[str, DataFrame], inputs: Mapping[str, DataFrame]) -> DataFrame:
-    """For each quarter of the `inputs` and each of the `tables`: its rows, and those of the input of that name."""
-    names = F.explode(F.lit(list(tables))).alias("table_name")
-    sightings = {
-        "expected": quarters_of(*inputs.values()).select(QUARTER, names),
-        "row_count": _rows_by_table(tables),
-        "input_rows": _rows_by_table(inputs),
-    }
-    rows = stack(found.withColumn("seen", F.lit(place)) for place, found in sightings.items())
-    counts = rows.groupBy(QUARTER, "table_name").agg(
-        *(F.count_if(F.col("seen") == place).alias(place) for place in sightings)
-    )
-    input_rows = F.when(F.col("table_name").isin(*inputs), F.col("input_rows"))
-    return counts.where(F.col("expected") > 0).drop("expected").withColumn("input_rows", input_rows)
+def row_counts(tables: Mapping[str, DataFrame], quarters: DataFrame) -> DataFrame:
+    """The number of rows that each of the tables has in each of the quarters, 0 if none."""
+    rows = stack(table.select(QUARTER, F.lit(name).alias("table_name")) for name, table in tables.items())
+    return counts_with_zeros(rows, quarters, "table_name", list(tables), "row_count")
 
 
 def build_warehouse(warehouse: Warehouse, staged: Mapping[str, DataFrame], period: Period | None = None) -> DataFrame:
@@ -62,7 +48,8 @@ def build_warehouse(warehouse: Warehouse, staged: Mapping[str, DataFrame], perio
     raises LoadMismatch if a loaded table differs from its input. Other quarters stay as they are.
     """
     staged = {name: in_period(rows, period) for name, rows in staged.items()}
-    scope = quarters_of(*staged.values())
+    staged_counts = materialize(row_counts(staged, quarters_of(*staged.values())))
+    scope = quarters_of(staged_counts)
     create_raw_tables(warehouse)
     loads = (partial(warehouse.replace_quarters, name, rows, scope) for name, rows in staged.items())
     run_together(warehouse.spark, loads)
@@ -78,11 +65,11 @@ def build_warehouse(warehouse: Warehouse, staged: Mapping[str, DataFrame], perio
     )
 
     built = raw | {name: in_period(rows, period) for name, rows in statements.items()}
-    warehouse.replace_quarters(ROW_COUNTS_TABLE, row_counts(built, staged), scope)
+    warehouse.replace_quarters(ROW_COUNTS_TABLE, row_counts(built, scope), scope)
     counts = in_period(warehouse.table(ROW_COUNTS_TABLE), period)
-    if mismatches := counts.where(F.col("row_count") != F.col("input_rows")).collect():
-        raise LoadMismatch(f"Stored and staged row counts differ: {mismatches}")
-    return counts.drop("input_rows")
+    if mismatches := staged_counts.exceptAll(counts).collect():
+        raise LoadMismatch(f"The warehouse does not hold these staged rows: {mismatches}")
+    return counts
 
 
 def with_inputs(models: Collection[str]) -> list[str]:
@@ -116,3 +103,9 @@ def fact_tables_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all models and return the results of the tests on the written fact tables."""
     built = build_models(attach_tables(Warehouse.scratch(spark, "models"), data_dir, "raw_num", "raw_pre"))
     return model_report({name: built[name] for name in FACT_RULES}, FACT_RULES)
+
+
+def load_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of each raw table per quarter, 0 where a table lacks a quarter that another has."""
+    tables = read_raw_tables(spark, data_dir)
+    return row_counts(tables, quarters_of(*tables.values()))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from quarterbook.functions.text import literal
 from quarterbook.operators.sizing import stack
 from quarterbook.operators.skew import spread_join
-from quarterbook.periods import quarters_of
+from quarterbook.periods import counts_with_zeros, quarters_of
 from quarterbook.quality import rules
 from quarterbook.schemas import FILING, QUARTER
 from quarterbook.session import run_together
@@ -94,9 +94,7 @@ def quarantine_counts(warehouse: Warehouse, quarters: DataFrame) -> DataFrame:
     stored = stack(
         warehouse.table(quarantine_table(name)).select(QUARTER, F.lit(name).alias("test_name")) for name in TEST_NAMES
     )
-    counts = stored.groupBy(QUARTER, "test_name").agg(F.count("*").alias("failures"))
-    expected = quarters.select(QUARTER, F.explode(F.lit(list(TEST_NAMES))).alias("test_name"))
-    return expected.join(counts, [QUARTER, "test_name"], "left").fillna({"failures": 0})
+    return counts_with_zeros(stored, quarters, "test_name", list(TEST_NAMES), "failures")
 
 
 def dq_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -84,7 +84,7 @@ class Warehouse:
 
     def quarters(self, name: str) -> list[str]:
         """The quarters that a table has folders for."""
-        return [_quarter_of(folder) for folder in files.find(self.spark, self.path(name), f"{QUARTER}=*")]
+        return [_quarter_of(folder) for folder in self._partition_folders(name, [QUARTER])]
 
     def create(self, name: str, layout: StructType, partition_by: Sequence[str] = (QUARTER,)) -> None:
         """Create an empty table unless it exists."""
@@ -130,11 +130,10 @@ class Warehouse:
         already holds few quarters; that saves the shuffle which otherwise evens out the files.
         """
         partition_by = [QUARTER, *within]
-        pattern = "/".join(f"{column}=*" for column in partition_by)
         earlier = {
             folder: (name, files.any_data_file(self.spark, folder))
             for name in _tables_of(target, rows)
-            for folder in files.find(self.spark, self.path(name), pattern)
+            for folder in self._partition_folders(name, partition_by)
         }
         self.replace_partitions(target, rows, partition_by, clustered)
 
@@ -170,7 +169,7 @@ class Warehouse:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.parquet(path, partitionBy=folders, compression="snappy")
         for name in tables:
-            self.spark.catalog.recoverPartitions(self.qualified(name))
+            self._register_partitions(name, partition_by)
 
     def _declare(self, name: str, layout: StructType, path: str, partition_by: Sequence[str]) -> None:
         columns = ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in layout)
@@ -180,6 +179,19 @@ class Warehouse:
             f"LOCATION {literal(path)}"
         )
 
+    def _partition_folders(self, name: str, partition_by: Sequence[str]) -> list[str]:
+        return files.find(self.spark, self.path(name), "/".join(f"{column}=*" for column in partition_by))
+
+    def _register_partitions(self, name: str, partition_by: Sequence[str]) -> None:
+        # Unlike recoverPartitions, this does not list every file of the table to gather statistics.
+        additions = []
+        for folder in self._partition_folders(name, partition_by):
+            values = map(_partition_value, folder.split("/")[-len(partition_by) :])
+            spec = ", ".join(f"{quoted(column)} = {literal(value)}" for column, value in zip(partition_by, values))
+            additions.append(f"PARTITION ({spec})")
+        if additions:
+            self.spark.sql(f"ALTER TABLE {self.qualified(name)} ADD IF NOT EXISTS {' '.join(additions)}")
+
     def _adopt(self, name: str) -> None:
         catalog, table = self.spark.catalog, self.qualified(name)
         if not catalog.tableExists(table):
@@ -193,5 +205,9 @@ def _tables_of(target: str | Routes, rows: DataFrame) -> Mapping[str, Sequence[s
     return target.tables if isinstance(target, Routes) else {target: rows.columns}
 
 
+def _partition_value(folder_name: str) -> str:
+    return unquote(folder_name.split("=", 1)[1])
+
+
 def _quarter_of(folder: str) -> str:
-    return unquote(folder.rsplit(f"/{QUARTER}=", 1)[1].split("/")[0])
+    return _partition_value(folder[folder.rindex(f"/{QUARTER}=") + 1 :].split("/")[0])
