@@ -91,9 +91,9 @@ def _taxonomy(rng: random.Random) -> list[dict]:
     ]
 
 
-def _file_lines(rng: random.Random, kind: str, length: int) -> list[str]:
+def _file_lines(rng: random.Random, kind: str, length: int, usual_header: bool = False) -> list[str]:
     schema = FILE_SCHEMAS[kind]
-    names = rng.choice([
+    names = schema.names if usual_header else rng.choice([
         schema.names, schema.names, schema.names[::-1], schema.names[1:], [*schema.names, "tag", "remark", "remark", ""],
         [name.title() for name in schema.names[:2]] + schema.names[2:],
     ])
@@ -110,7 +110,10 @@ def _landed_lines(rng: random.Random) -> list[dict]:
     rows = []
     for delivery_id in range(9):
         lengths = {"num": 450 if delivery_id == 1 else 30, "pre": 12, "sub": 4, "tag": 5}
-        files = {f"{kind}.txt": _file_lines(rng, kind, 0 if delivery_id == 4 else length) for kind, length in lengths.items()}
+        files = {
+            f"{kind}.txt": _file_lines(rng, kind, 0 if delivery_id == 4 else length, usual_header=delivery_id == 0)
+            for kind, length in lengths.items()
+        }
         files["NUM.TXT"] = ["unrelated", "lines"]
         if delivery_id % 4 == 2:
             del files["tag.txt"]

@@ -85,10 +85,11 @@ def test_a_filing_with_planted_errors_is_reviewed_early(spark, sample_dir, wareh
     num, sub, pre = read_tables(spark, sample_dir, "raw_num", "raw_sub", "raw_pre")
     queue = records(anomalies.review_queue(warehouse, num, sub, pre))
     assert sorted(row["review_rank"] for row in queue) == list(range(1, len(queue) + 1))
-    (ordinary,) = (row["adsh"] for row in queue if row["review_rank"] == len(queue) // 2)
+    (middle,) = (row for row in queue if row["review_rank"] == len(queue) // 2)
+    ordinary = (F.col("source_file") == middle["source_file"]) & (F.col("adsh") == middle["adsh"])
 
     # Deliberately corrupted for the test: three of the filing's figures are a thousand times too large.
-    wrong = (F.col("adsh") == ordinary) & F.col("tag").isin("TotalRevenue", "CashOnHand", "TradePayables")
+    wrong = ordinary & F.col("tag").isin("TotalRevenue", "CashOnHand", "TradePayables")
     planted = num.withColumn("value", F.when(wrong, F.col("value") * 1000).otherwise(F.col("value")))
-    (found,) = records(anomalies.review_queue(warehouse, planted, sub, pre).where(F.col("adsh") == ordinary))
+    (found,) = records(anomalies.review_queue(warehouse, planted, sub, pre).where(ordinary))
     assert found["review_rank"] <= 0.05 * len(queue) and found["top_tag"] in ("TotalRevenue", "CashOnHand", "TradePayables")

@@ -91,9 +91,9 @@ def test_similar_pairs_are_exactly_those_of_a_full_comparison(spark):
     sets = [{1}, {1}, {1, 2}]
     for size in (9, 10, 19, 40, 178, 185, 200, 205, 260):
         base = set(rng.sample(range(400), size))
-        for _ in range(6):
-            dropped = rng.sample(sorted(base), rng.randint(0, size // 9))
-            sets.append(base.difference(dropped) | set(rng.sample(range(400), rng.randint(0, size // 12))))
+        for _ in range(10):
+            dropped = rng.sample(sorted(base), rng.randint(0, size // 9) // rng.choice([1, 2, 3]))
+            sets.append(base.difference(dropped) | set(rng.sample(range(400), rng.randint(0, size // 20))))
     members = spark.createDataFrame([(number, token) for number, tokens in enumerate(sets) for token in tokens], "id int, token int")
     expected = [
         {"id_a": a, "id_b": b, "similarity": len(left & right) / len(left | right)}

@@ -69,7 +69,7 @@ def test_links_are_found_as_a_browser_finds_them(spark):
 
 def test_links_of_the_sample_pages_match_a_pattern_search(spark, sample_dir):
     anchor = re.compile(r"""(?is)<a\s((?:"[^"]*"|'[^']*'|[^>])*)>(.*?)</a>""")
-    href = re.compile(r"""(?i)\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*))""")
+    href = re.compile(r"""(?i)(?<![\w-])href\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*))""")
     expected = []
     for fetched in read_records(sample_dir, "index_pages"):
         visible = re.sub(r"(?is)<!--.*?-->|<script.*?</script>", "", fetched["html"] or "")
