@@ -32,10 +32,12 @@ _COMPANY_NUMBER = r"(?<![^ ])[0-9]{1,18}(?![^ ])"
 
 def company_history_table(warehouse: Warehouse, buckets: int = 8) -> MergedTable:
     """The table of dated versions of each company's name and business address. `buckets` is fixed for its life."""
-    return MergedTable(warehouse, "company_history", StructType.fromDDL(_HISTORY_LAYOUT), bucket_of("cik", buckets))
+    layout = StructType.fromDDL(_HISTORY_LAYOUT)
+    return MergedTable(warehouse, "company_history", layout, ["cik"], bucket_of("cik", buckets))
 
 
 def _versions(filings: DataFrame) -> DataFrame:
+    # However often a company files, the windows see one row of it per day.
     daily = greatest_per_key(filings, ["cik", "filed"], ["adsh", *TRACKED])
     by_day = Window.partitionBy("cik").orderBy("filed")
     state = F.struct(*TRACKED)
@@ -56,9 +58,7 @@ def merge_company_history(table: MergedTable, sub: DataFrame) -> None:
     """
 
     def rebuild(stored: DataFrame, filings: DataFrame) -> DataFrame:
-        filers = filings.select("cik").distinct()
-        earlier = stored.join(filers, "cik", "left_semi").select("cik", *TRACKED, F.inline("filings"))
-        return stored.join(filers, "cik", "left_anti").unionByName(_versions(earlier.unionByName(filings)))
+        return _versions(stored.select("cik", *TRACKED, F.inline("filings")).unionByName(filings))
 
     table.merge(sub.where(filled("cik", "filed")).select("cik", "filed", "adsh", *TRACKED), rebuild)
 

@@ -36,13 +36,15 @@ def company_figures(num: DataFrame, *tags: str, uom: str | None = None) -> DataF
     return rows.select(*FILING, *VALUE_COLUMNS)
 
 
-def with_filing(rows: DataFrame, sub: DataFrame, required: Sequence[str], optional: Sequence[str] = ()) -> DataFrame:
+def with_filing(
+    rows: DataFrame, sub: DataFrame, required: Sequence[str], optional: Sequence[str] = (), reread: bool = False
+) -> DataFrame:
     """Pair rows with the given columns of their filing in the same quarter; the `required` ones must be filled.
 
     Filing rows that agree in these columns count once.
     """
     filings = sub.where(filled(*required)).select(*FILING, *required, *optional).distinct()
-    return spread_join(rows, filings, FILING)
+    return spread_join(rows, filings, FILING, reread=reread)
 
 
 def greatest_value(condition: Column) -> Column:

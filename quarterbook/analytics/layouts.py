@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quarterbook.functions.nulls import filled
 from quarterbook.models.facts import ITEM
 from quarterbook.operators.sizing import materialize, stack
-from quarterbook.operators.skew import spread_join
+from quarterbook.operators.skew import condense_hot, spread_join
 from quarterbook.operators.windows import greatest_per_key
 from quarterbook.schemas import FILING, STATEMENTS
 from quarterbook.sources.tables import read_tables
@@ -20,7 +20,10 @@ def _current_and_prior(num: DataFrame) -> DataFrame:
     """Per concept of a filing: its newest figure, and the newest earlier one of the same length and unit."""
     period = ["qtrs", "uom", "ddate"]
     own = num.where(F.col("segments").isNull() & F.col("coreg").isNull() & filled(*_CONCEPT, *period, "value"))
-    figures = own.groupBy(*_CONCEPT, *period).agg(F.max("value").alias("value"))
+    # One shuffle by concept serves the grouping, the window and the later join. A hot concept enters it
+    # with one row per period.
+    values = condense_hot(own.select(*_CONCEPT, *period, "value"), _CONCEPT, "value", F.max).repartition(*_CONCEPT)
+    figures = values.groupBy(*_CONCEPT, *period).agg(F.max("value").alias("value"))
     earlier = F.lag(F.struct(*period, "value")).over(Window.partitionBy(*_CONCEPT).orderBy(*period))
     comparable = (F.col("earlier.qtrs") == F.col("qtrs")) & (F.col("earlier.uom") == F.col("uom"))
     compared = figures.withColumn("earlier", earlier).withColumns(

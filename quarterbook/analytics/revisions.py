@@ -27,7 +27,7 @@ def latest_values_table(warehouse: Warehouse) -> MergedTable:
     """The table of each company's most recently reported figures, stored by the figure's year."""
     fields = {field.name: field for name in ("raw_num", "raw_sub") for field in TABLE_SCHEMAS[name]}
     layout = StructType([fields[name] for name in (*_LATEST_KEY, "value", "filed", "adsh", QUARTER)])
-    return MergedTable(warehouse, "latest_values", layout, year_of(F.col("ddate")))
+    return MergedTable(warehouse, "latest_values", layout, _LATEST_KEY, year_of(F.col("ddate")))
 
 
 def merge_latest_values(table: MergedTable, num: DataFrame, sub: DataFrame) -> None:

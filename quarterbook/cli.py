@@ -44,7 +44,8 @@ def _warehouse(spark: SparkSession, arguments: Arguments) -> Warehouse:
 
 def land(spark: SparkSession, arguments: Arguments) -> None:
     """Read a folder of downloaded files into a new input table."""
-    FILE_READERS[arguments.table](spark, arguments.folder).write.parquet(table_path(arguments.data, arguments.table))
+    rows = FILE_READERS[arguments.table](spark, arguments.folder)
+    rows.write.parquet(table_path(spark, arguments.data, arguments.table))
 
 
 def downloads(spark: SparkSession, arguments: Arguments) -> DataFrame:

@@ -5,10 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarterbook.models.facts import ITEM, statement_facts, statement_lines
+from quarterbook.models.facts import ITEM, statement_facts, statement_lines, with_line_and_filing
 from quarterbook.models.staging import staged_values
-from quarterbook.operators.sizing import settle
-from quarterbook.operators.skew import spread_join
 from quarterbook.periods import Period, in_period
 from quarterbook.schemas import FILING, STATEMENTS
 from quarterbook.sources.tables import read_table, read_tables
@@ -41,13 +39,9 @@ def company_facts(
     statements: Sequence[str] = STATEMENTS,
     limit: int | None = DISPLAY_ROWS,
 ) -> DataFrame:
-    """The facts of one or more statements with the name of the company that filed them.
-
-    Names are put on the statement lines first, so the much larger values table is joined only once.
-    """
+    """The facts of one or more statements with the name of the company that filed them."""
     names = sub.select(*FILING, F.col("name").alias("company_name"))
-    lines = settle(spread_join(statement_lines(pre, statements), names, FILING, many_to_many=True))
-    facts = spread_join(staged_values(num).select(*ITEM, "value"), lines, ITEM, many_to_many=True)
+    facts = with_line_and_filing(staged_values(num).select(*ITEM, "value"), statement_lines(pre, statements), names)
     return _limited(facts.select("company_name", *_SHOWN), limit)
 
 

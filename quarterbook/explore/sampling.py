@@ -37,7 +37,8 @@ def write_sample(
 
 def filing_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw a tenth of the filings and count the rows written for each."""
-    samples = write_sample(Warehouse.scratch(spark, "sample"), *read_tables(spark, data_dir, "raw_sub", "raw_num", "raw_pre"))
+    tables = read_tables(spark, data_dir, "raw_sub", "raw_num", "raw_pre")
+    samples = write_sample(Warehouse.scratch(spark, "sample"), *tables)
     rows = stack(table.select(*FILING, F.lit(kind).alias("kind")) for kind, table in samples.items())
     counts = rows.groupBy(*FILING).agg(*(F.count_if(F.col("kind") == kind).alias(f"{kind}_rows") for kind in samples))
     return counts.where(F.col("sub_rows") > 0)

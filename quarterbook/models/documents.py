@@ -27,14 +27,12 @@ def _paged(rows: DataFrame, fields: Sequence[str], name: str, page_size: int) ->
 
 def _covers(sub: DataFrame, num: DataFrame, pre: DataFrame, page_size: int) -> DataFrame:
     """One row for every page that a filing needs, with its company's name."""
-    parts = [sub.select(*FILING, "name", F.lit("sub").alias("kind"))]
-    parts += [rows.select(*FILING, F.lit(kind).alias("kind")) for kind, rows in (("num", num), ("pre", pre))]
-    sizes = stack(parts).groupBy(*FILING).agg(
-        F.max("name").alias("company_name"), *(F.count_if(F.col("kind") == kind).alias(kind) for kind in ("sub", "num", "pre"))
-    )
-    pages = F.ceil(F.greatest("num", "pre", F.lit(1)) / page_size).cast("int")
-    return sizes.where(F.col("sub") > 0).select(
-        *FILING, F.explode(F.sequence(F.lit(1), pages)).alias("page_no"), "company_name", F.lit(True).alias("is_filing")
+    names = sub.groupBy(*FILING).agg(F.max("name").alias("company_name"))
+    entries = num.groupBy(*FILING).agg(F.count("*").alias("entries"))
+    lines = pre.groupBy(*FILING).agg(F.count("*").alias("lines"))
+    pages = F.sequence(F.lit(1), F.ceil(F.greatest("entries", "lines", F.lit(1)) / page_size).cast("int"))
+    return names.join(entries, FILING, "left").join(lines, FILING, "left").select(
+        *FILING, F.explode(pages).alias("page_no"), "company_name", F.lit(True).alias("is_filing")
     )
 
 

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from quarterbook.functions.numbers import ratio
 from quarterbook.models.staging import staged_values
-from quarterbook.operators.sizing import settle
+from quarterbook.operators.sizing import fits_broadcast, materialize
 from quarterbook.operators.skew import spread_join
 from quarterbook.operators.windows import with_group_total
+from quarterbook.periods import Period
 from quarterbook.schemas import FILING, STATEMENTS
 from quarterbook.sources.tables import read_tables
 from quarterbook.storage.warehouse import Routes, Warehouse
@@ -30,10 +31,25 @@ def statement_lines(pre: DataFrame, statements: Sequence[str] = STATEMENTS) -> D
     return pre.where(F.col("stmt").isin(*statements)).select(*ITEM, "stmt", "plabel")
 
 
-def statement_facts(staged: DataFrame, pre: DataFrame, statements: Sequence[str] = STATEMENTS) -> DataFrame:
+def statement_facts(
+    staged: DataFrame, pre: DataFrame, statements: Sequence[str] = STATEMENTS, reread: bool = False
+) -> DataFrame:
     """Pair staged values with the lines of the given statements, within their quarter and filing."""
-    pairs = spread_join(staged.select(*ITEM, "value"), statement_lines(pre, statements), ITEM, many_to_many=True)
-    return pairs.select(*FACT_COLUMNS)
+    values, lines = staged.select(*ITEM, "value"), statement_lines(pre, statements)
+    return spread_join(values, lines, ITEM, many_to_many=True, reread=reread).select(*FACT_COLUMNS)
+
+
+def with_line_and_filing(values: DataFrame, lines: DataFrame, filings: DataFrame, reread: bool = False) -> DataFrame:
+    """Pair each value with every line that shows it and every row of its filing.
+
+    The values, by far the largest side, are shuffled at most once: unless both other sides can be
+    broadcast, those are joined with each other first. A narrow choice of filings then leaves few enough
+    lines to broadcast after all.
+    """
+    if fits_broadcast(lines) and fits_broadcast(filings):
+        return values.join(filings, FILING).join(lines, ITEM)
+    described = materialize(spread_join(lines, filings, FILING, many_to_many=True))
+    return spread_join(values, described, ITEM, many_to_many=True, reread=reread)
 
 
 def statement_routes(code: Column, tables: Mapping[str, str], columns: Sequence[str]) -> Routes:
@@ -47,12 +63,14 @@ def write_fact_tables(
     staged: DataFrame,
     pre: DataFrame,
     statements: Sequence[str] = STATEMENTS,
-    scope: DataFrame | None = None,
+    scope: DataFrame | Period | None = None,
 ) -> dict[str, DataFrame]:
     """Replace the fact tables of the given statements, or only the quarters in `scope`, and return them by name."""
     tables = {code: FACT_TABLES[code] for code in statements}
     routes = statement_routes(F.col("stmt"), tables, FACT_COLUMNS)
-    warehouse.replace_quarters(routes, statement_facts(staged, pre, statements), scope)
+    # If the lines are broadcast, the values go from their files into the new ones without any shuffle.
+    unshuffled = fits_broadcast(statement_lines(pre, statements))
+    warehouse.replace_quarters(routes, statement_facts(staged, pre, statements), scope, clustered=unshuffled)
     return {name: warehouse.table(name) for name in tables.values()}
 
 
@@ -62,7 +80,9 @@ def filing_shares(facts: DataFrame) -> DataFrame:
     return totalled.withColumn("percentage_of_total", ratio(F.col("value"), F.col("total_value")) * 100)
 
 
-def write_metrics_table(warehouse: Warehouse, balance_sheet: DataFrame, scope: DataFrame | None = None) -> DataFrame:
+def write_metrics_table(
+    warehouse: Warehouse, balance_sheet: DataFrame, scope: DataFrame | Period | None = None
+) -> DataFrame:
     """Replace the table of balance sheet facts with their shares, and return it."""
     warehouse.replace_quarters(METRICS_TABLE, filing_shares(balance_sheet), scope)
     return warehouse.table(METRICS_TABLE)
@@ -92,5 +112,5 @@ def fact_cashflow(spark: SparkSession, data_dir: str) -> DataFrame:
 def financial_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the balance sheet facts with their shares of the filing's total."""
     num, pre = read_tables(spark, data_dir, "raw_num", "raw_pre")
-    facts = settle(statement_facts(staged_values(num), pre, ["BS"]))
+    facts = statement_facts(staged_values(num), pre, ["BS"], reread=True)
     return write_metrics_table(Warehouse.scratch(spark, "metrics"), facts)

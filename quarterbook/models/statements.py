@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterbook.functions.numbers import times
-from quarterbook.models.facts import ITEM, statement_lines, statement_routes
-from quarterbook.operators.sizing import settle
-from quarterbook.operators.skew import spread_join
+from quarterbook.models.facts import ITEM, statement_lines, statement_routes, with_line_and_filing
+from quarterbook.operators.skew import condense_hot
 from quarterbook.operators.windows import with_descending_rank
 from quarterbook.periods import Period
 from quarterbook.schemas import FILING, STATEMENTS
@@ -24,14 +23,15 @@ def statement_totals(
 ) -> DataFrame:
     """Sum the values behind each statement line, across versions, segments and co-registrants.
 
-    The result is that of joining the three tables and then grouping, so a repeated line or filing
-    counts its values again. Each table is instead reduced before the joins: values are summed, and
-    repeats counted and multiplied in. A filing with millions of values reaches the joins as a few rows.
+    A repeated line or filing counts its values again. Where a tag of one filing has very many values
+    they are summed before the join, and very many repeats are counted and multiplied in afterwards.
+    The other values are shuffled once, since the grouping stays within the keys of the join.
     """
-    figures = num.groupBy(*ITEM, "uom", "ddate", "qtrs").agg(F.sum("value").alias("value"))
-    lines = statement_lines(pre, statements).groupBy(*ITEM, "stmt", "plabel").agg(F.count("*").alias("line_copies"))
+    values = condense_hot(num.select(*ITEM, "uom", "ddate", "qtrs", "value"), ITEM, "value", F.sum)
+    lines = statement_lines(pre, statements).withColumn("line_copies", F.lit(1).cast("bigint"))
     filings = sub.groupBy(*FILING, "cik", "name", "filed", "fy", "fp").agg(F.count("*").alias("filing_copies"))
-    return figures.join(lines.join(filings, FILING), ITEM).select(
+    joined = with_line_and_filing(values, condense_hot(lines, ITEM, "line_copies", F.sum), filings)
+    return joined.groupBy(*joined.drop("value").columns).agg(F.sum("value").alias("value")).select(
         *FILING,
         "cik",
         F.col("name").alias("company_name"),
@@ -53,7 +53,7 @@ def write_statement_tables(
     num: DataFrame,
     sub: DataFrame,
     pre: DataFrame,
-    scope: DataFrame,
+    scope: DataFrame | Period,
     statements: Sequence[str] = STATEMENTS,
 ) -> dict[str, DataFrame]:
     """Replace the quarters in `scope` in one table per statement, and return the tables by name."""
@@ -66,7 +66,8 @@ def write_statement_tables(
 def build_combined_statements(warehouse: Warehouse, data_dir: str, period: Period | None = None) -> DataFrame:
     """Build the three statements as one table, stored by quarter and statement type, for one quarter or all."""
     num, sub, pre = read_tables(warehouse.spark, data_dir, "raw_num", "raw_sub", "raw_pre", period=period)
-    warehouse.replace_quarters(COMBINED_TABLE, statement_totals(num, sub, pre), num, within=["statement_type"])
+    totals = statement_totals(num, sub, pre)
+    warehouse.replace_quarters(COMBINED_TABLE, totals, period or num, within=["statement_type"])
     return warehouse.table(COMBINED_TABLE)
 
 
@@ -76,9 +77,8 @@ def ranked_report_dates(num: DataFrame, sub: DataFrame, pre: DataFrame, statemen
     `rn` ranks dates among the rows that also share the date, and is therefore always 1. Every line and
     filing row of a tag pairs with the same values, so the ranks depend on tag, unit and length alone.
     """
-    lines = spread_join(statement_lines(pre, [statement]).drop("stmt"), sub.select(*FILING, "cik"), FILING)
-    values = num.select(*ITEM, "uom", "ddate", "qtrs", "value")
-    joined = settle(spread_join(values, settle(lines), ITEM, many_to_many=True))
+    values, lines = num.select(*ITEM, "uom", "ddate", "qtrs", "value"), statement_lines(pre, [statement]).drop("stmt")
+    joined = with_line_and_filing(values, lines, sub.select(*FILING, "cik"), reread=True)
     return with_descending_rank(joined, [*ITEM, "uom", "qtrs"], "ddate", "recency_rank").select(
         *FILING, "cik", "tag", "uom", "ddate", "qtrs", "plabel", "value", F.lit(1).alias("rn"), "recency_rank"
     )

@@ -1,18 +1,28 @@
-"""Size checks, and storing an intermediate result so that it is computed once."""
+"""Size checks, and the ways of placing or storing rows that depend on them."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from quarterbook.session import scratch_folder
+from quarterbook.session import scratch_folder, shuffle_width
+from quarterbook.storage import files
 
+# A folder's rows reach at least this many writers if that many tasks hold some.
+WRITE_LANES = 4
 
-def _broadcast_limit(rows: DataFrame) -> int:
-    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+_stored_steps: ContextVar[list[str]] = ContextVar("stored_steps")
+
+
+def _settings(rows: DataFrame):
+    return rows.sparkSession._jsparkSession.sessionState().conf()
 
 
 def _estimated_bytes(plan) -> int:
+    # The figure that explain("cost") prints. PySpark has no call that returns it.
     return int(str(plan.stats().sizeInBytes()))
 
 
@@ -24,22 +34,32 @@ def largest_input_bytes(rows: DataFrame) -> int:
 
 def has_small_inputs(rows: DataFrame) -> bool:
     """Whether every table behind `rows` is within the session's broadcast limit, and so fits one task."""
-    return largest_input_bytes(rows) <= _broadcast_limit(rows)
+    return largest_input_bytes(rows) <= _settings(rows).autoBroadcastJoinThreshold()
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate for `rows` is within the session's broadcast limit."""
-    return _estimated_bytes(rows._jdf.queryExecution().optimizedPlan()) <= _broadcast_limit(rows)
+def fits_broadcast(rows: DataFrame, pieces: int = 1) -> bool:
+    """Whether Spark's size estimate for `rows`, or for each of so many even `pieces`, is within the broadcast limit."""
+    estimate = _estimated_bytes(rows._jdf.queryExecution().optimizedPlan())
+    return estimate <= pieces * _settings(rows).autoBroadcastJoinThreshold()
+
+
+def hashed_if_it_fits(rows: DataFrame) -> DataFrame:
+    """Mark a join side without hot keys for a hash join, if its partitions are well within the broadcast limit.
+
+    That spares sorting both sides. A larger side is left to the sort-merge join, which can spill.
+    """
+    return rows.hint("shuffle_hash") if fits_broadcast(rows, shuffle_width(rows.sparkSession) // 3 + 1) else rows
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Write `rows` to the shared folder and read them back.
+    """Write `rows` to a new folder in the shared one and read them back.
 
     This cuts the lineage, survives the loss of executors, and gives later joins the true size.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "step")
     rows.write.parquet(path)
+    _stored_steps.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -48,6 +68,23 @@ def settle(rows: DataFrame) -> DataFrame:
     return rows if has_small_inputs(rows) else materialize(rows)
 
 
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[None]:
+    """On leaving the block, remove the folders that `materialize` created inside it.
+
+    Write or collect the results within the block, since they may still read those folders.
+    """
+    created: list[str] = []
+    outer = _stored_steps.set(created)
+    try:
+        yield
+    finally:
+        _stored_steps.reset(outer)
+        for step in created:
+            system, location = files.locate(spark, step)
+            system.delete(location, True)
+
+
 def use_all_cores(rows: DataFrame, *order: str) -> DataFrame:
     """Spread an input over all cores if its files are too few to occupy them.
 
@@ -55,8 +92,17 @@ def use_all_cores(rows: DataFrame, *order: str) -> DataFrame:
     quarter in few tasks, and so in few output files.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    split_bytes = rows.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    return rows.repartitionByRange(cores, *order) if largest_input_bytes(rows) < cores * split_bytes else rows
+    too_few_splits = largest_input_bytes(rows) < cores * _settings(rows).filesMaxPartitionBytes()
+    return rows.repartitionByRange(cores, *order) if too_few_splits else rows
+
+
+def grouped_for_writing(rows: DataFrame, *folders: str) -> DataFrame:
+    """Bring the rows of each output folder together, so that not every task writes a file into every folder.
+
+    Adaptive execution joins small folders into one task and splits a large one over as many as it needs.
+    """
+    in_lanes = rows.withColumn("_lane", F.spark_partition_id() % WRITE_LANES)
+    return in_lanes.hint("rebalance", *folders, "_lane").drop("_lane")
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:

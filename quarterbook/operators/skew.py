@@ -6,13 +6,14 @@ for hot keys themselves. The search only decides where rows are processed; it ne
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType
 
-from quarterbook.operators.sizing import fits_broadcast, has_small_inputs
+from quarterbook.operators.sizing import fits_broadcast, has_small_inputs, hashed_if_it_fits, materialize
 from quarterbook.session import shuffle_width
 
 SAMPLE_FRACTION = 0.01
@@ -20,18 +21,30 @@ SAMPLE_FRACTION = 0.01
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hashes of the keys that each fill more than one shuffle partition, and how far to spread them."""
+    """The keys that each fill more than one shuffle partition, and how far to spread them.
+
+    Each of the `found` rows has a `key` and its `hash`.
+    """
 
     keys: Sequence[str]
-    hashes: Sequence[int] = ()
+    found: Sequence[Row] = ()
     ways: int = 1
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return bool(self.found)
 
     def matches(self) -> Column:
         """True for a row whose key is hot."""
-        return F.xxhash64(*self.keys).isin(*self.hashes)
+        return F.xxhash64(*self.keys).isin([row["hash"] for row in self.found])
+
+    def selects(self, rows: DataFrame) -> Column:
+        """Like `matches`, with added conditions on single columns that let a scan skip files without hot rows."""
+        condition = self.matches()
+        for name in self.keys:
+            values = {row["key"][name] for row in self.found}
+            if None not in values and isinstance(rows.schema[name].dataType, (StringType, IntegralType)):
+                condition = F.col(name).isNotNull() & F.col(name).isin(values) & condition
+        return condition
 
     def one_lane(self, rows: DataFrame) -> Column:
         """The lane of a row on the hot side.
@@ -52,14 +65,15 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     if has_small_inputs(rows):
         return HotKeys(keys)
     width = shuffle_width(rows.sparkSession)
-    sample = rows.select(*keys).sample(SAMPLE_FRACTION, seed=0).select(F.xxhash64(*keys).alias("key"))
-    largest = sample.rollup("key").count().orderBy(F.desc("count"), F.asc_nulls_first("key")).limit(width).collect()
+    sample = rows.select(*keys).sample(SAMPLE_FRACTION, seed=0).select(F.struct(*keys).alias("key"))
+    counts = sample.rollup("key").count().orderBy(F.desc("count"), F.asc_nulls_first("key")).limit(width)
+    largest = counts.withColumn("hash", F.xxhash64("key.*")).collect()
     if not largest:
         return HotKeys(keys)
     total = largest[0]["count"]
     hot = [row for row in largest[1:] if row["count"] * width > total]
     ways = math.ceil(4 * width * hot[0]["count"] / total) if hot else 1
-    return HotKeys(keys, [row["key"] for row in hot], ways)
+    return HotKeys(keys, hot, ways)
 
 
 def split_hot(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
@@ -67,18 +81,38 @@ def split_hot(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFram
     hot = find_hot_keys(rows, keys)
     if not hot:
         return rows, None
-    return rows.where(~hot.matches()), rows.where(hot.matches())
+    is_hot = hot.selects(rows)
+    return rows.where(~is_hot), rows.where(is_hot)
+
+
+def condense_hot(rows: DataFrame, keys: Sequence[str], column: str, combine: Callable[[str], Column]) -> DataFrame:
+    """Within hot keys, combine the rows that differ only in `column` into one, with an aggregate such as `F.sum`.
+
+    This is the pre-aggregation for a join or window on `keys`. Ordinary groups would hardly shrink by
+    it, so they are spared its shuffle.
+    """
+    ordinary, hot = split_hot(rows, keys)
+    if hot is None:
+        return rows
+    others = [name for name in rows.columns if name != column]
+    return ordinary.unionByName(materialize(hot.groupBy(*others).agg(combine(column).alias(column))))
 
 
 def spread_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", many_to_many: bool = False
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    many_to_many: bool = False,
+    reread: bool = False,
 ) -> DataFrame:
     """An equi-join in which no hot key of `left` ends up in one task.
 
     A `right` within the broadcast limit needs no help. Otherwise the rows of each hot key are dealt
-    into lanes and their partners copied to every lane. With `many_to_many`, an inner join does the same
-    for the hot keys of `right`. The sides are sampled, so pass scans or stored results, narrowed to
-    the columns needed.
+    into lanes and their partners copied to every lane. `right` must have few rows per key, unless
+    `many_to_many` is set; an inner join then spreads its hot keys too. The sides are sampled, so pass
+    scans or stored results, narrowed to the columns needed. Say `reread` if the result will be read
+    more than once: a join that needs a shuffle is then stored.
     """
     if how not in ("inner", "left", "left_semi", "left_anti") or (many_to_many and how != "inner"):
         raise ValueError(f"Cannot spread a {how} join: it would repeat unmatched rows of the copied side")
@@ -97,4 +131,5 @@ def spread_join(
         right = right.withColumn("_right_lane", hot_right.one_lane(right))
         left = left.withColumn("_right_lane", hot_right.every_lane())
         lanes.append("_right_lane")
-    return left.join(right, keys + lanes, how).drop(*lanes)
+    joined = left.join(hashed_if_it_fits(right), keys + lanes, how).drop(*lanes)
+    return materialize(joined) if reread else joined

@@ -24,7 +24,7 @@ def _boxed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _with_summary(hot: DataFrame, keys: Sequence[str], summary: DataFrame) -> DataFrame:
-    # The summary has one row per hot key, so fewer rows than there are shuffle partitions.
+    # The summary has a row per hot key or per slice of one: fewer than twice the number of shuffle partitions.
     return _boxed(hot, keys).join(F.broadcast(_boxed(summary, keys).drop(*keys)), "_group").drop("_group")
 
 
@@ -37,16 +37,23 @@ def with_group_total(rows: DataFrame, keys: Sequence[str], column: str, name: st
     return result.unionByName(_with_summary(hot, keys, hot.groupBy(*keys).agg(F.sum(column).alias(name))))
 
 
-def with_lower_median(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
-    """Add `median`, the lower middle value of the never-null `column` in the row's group, and `group_size`."""
+def with_lower_median(rows: DataFrame, keys: Sequence[str], column: str, distinct: bool = False) -> DataFrame:
+    """Add `median`, the lower middle value of the never-null `column` in the row's group, and `group_size`.
+
+    With `distinct`, copies of a row count and appear once.
+    """
     middle = F.floor((F.col("total") - 1) / 2)
     ordinary, hot = split_hot(rows, keys)
+    if distinct:
+        ordinary = ordinary.repartition(*keys).distinct()
     median = F.max(F.when(F.col("before") == middle, F.col(column))).over(Window.partitionBy(*keys))
     result = _running_total(ordinary, keys, [column], F.lit(1)).select(
         *rows.columns, median.alias("median"), F.col("total").alias("group_size")
     )
     if hot is None:
         return result
+    if distinct:
+        hot = materialize(hot.distinct())
     summary = ranked_values(value_counts(hot, keys, column), keys).groupBy(*keys).agg(
         value_at(middle).alias("median"), F.max("total").alias("group_size")
     )
@@ -72,36 +79,43 @@ def _running_total(rows: DataFrame, keys: Sequence[str], order: Order, weight: C
     return rows.withColumns({"before": F.sum(weight).over(so_far) - weight, "total": F.sum(weight).over(whole)})
 
 
+def _ordered_slices(hot: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+    """Sort rows across tasks and store them with their `_slice` and a `_serial` that counts up within it."""
+    # The input partition breaks ties, so that even a run of exact copies is cut into slices.
+    return materialize(
+        hot.withColumn("_origin", F.spark_partition_id())
+        .repartitionByRange(shuffle_width(hot.sparkSession), *keys, *order, "_origin")
+        .sortWithinPartitions(*keys, *order)
+        .select(*hot.columns, F.spark_partition_id().alias("_slice"), F.monotonically_increasing_id().alias("_serial"))
+    )
+
+
+def _sliced_running_total(hot: DataFrame, keys: Sequence[str], order: Order, weight: Column | None) -> DataFrame:
+    """A running total within each slice, raised by the weight of the slices before it."""
+    slices, slice_keys = _ordered_slices(hot, keys, order), [*keys, "_slice"]
+    sizes = slices.groupBy(*slice_keys).agg(
+        (F.count("*") if weight is None else F.sum(weight)).alias("_weight"), F.min("_serial").alias("_first")
+    )
+    offsets = _running_total(sizes, keys, ["_slice"], F.col("_weight")).withColumnRenamed("before", "_offset")
+    placed = _with_summary(slices, slice_keys, offsets)
+    if weight is None:
+        placed = placed.withColumn("before", F.col("_serial") - F.col("_first"))
+    else:
+        by_slice = placed.repartitionById(shuffle_width(hot.sparkSession), "_slice")
+        so_far = Window.partitionBy(*slice_keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        placed = by_slice.withColumn("before", F.sum(weight).over(so_far) - weight)
+    return placed.select(*hot.columns, (F.col("before") + F.col("_offset")).alias("before"), "total")
+
+
 def with_running_total(rows: DataFrame, keys: Sequence[str], order: Order, weight: Column | None = None) -> DataFrame:
     """Add `before`, the weight of the rows ahead in the group, and `total`, the weight of the whole group.
 
     Without a weight every row counts 1, so `before` numbers the rows from 0. `order` must tell all
     rows apart that are not exact copies. `rows` is read more than once.
     """
-    weight = F.lit(1) if weight is None else weight
     ordinary, hot = split_hot(rows, keys)
-    result = _running_total(ordinary, keys, order, weight)
-    if hot is None:
-        return result
-
-    # The input partition breaks ties, so that even a run of exact copies is cut into slices.
-    slices = materialize(
-        hot.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(shuffle_width(rows.sparkSession), *keys, *order, "_origin")
-        .select(*rows.columns, F.spark_partition_id().alias("_slice"))
-    )
-    slice_keys = [*keys, "_slice"]
-    weights = slices.groupBy(*slice_keys).agg(F.sum(weight).alias("_weight"))
-    # One row per slice and hot key in it: fewer than twice the number of shuffle partitions.
-    offsets = _boxed(_running_total(weights, keys, ["_slice"], F.col("_weight")), slice_keys).select(
-        "_group", F.col("before").alias("_offset"), "total"
-    )
-    placed = _boxed(_running_total(slices, slice_keys, order, weight).drop("total"), slice_keys)
-    return result.unionByName(
-        placed.join(F.broadcast(offsets), "_group").select(
-            *rows.columns, (F.col("before") + F.col("_offset")).alias("before"), "total"
-        )
-    )
+    result = _running_total(ordinary, keys, order, F.lit(1) if weight is None else weight)
+    return result if hot is None else result.unionByName(_sliced_running_total(hot, keys, order, weight))
 
 
 def value_counts(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:

@@ -76,7 +76,7 @@ def build_facts_from_archives(
     """
     text = load_text_tables(warehouse, archives, period)
     staged = staged_values(with_declared_types(text["num"], "num"))
-    written = write_fact_tables(warehouse, staged, text["pre"], scope=in_period(archives, period))
+    written = write_fact_tables(warehouse, staged, text["pre"], scope=period or archives)
     facts = {name: in_period(rows, period) for name, rows in written.items()}
     results = model_report(facts, FACT_RULES).withColumn("tested", F.lit(period.label if period else "all"))
     warehouse.replace_partitions(FACT_TESTS_TABLE, results, ["tested"])

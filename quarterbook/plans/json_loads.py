@@ -21,8 +21,8 @@ from quarterbook.operators.windows import with_running_total
 from quarterbook.periods import Period, in_period
 from quarterbook.schemas import FILE_NAMES, KINDS, QUARTER, REQUIRED_FILES
 from quarterbook.session import run_together
-from quarterbook.sources.delimited import FILE, json_records
-from quarterbook.sources.json_payloads import gzipped
+from quarterbook.sources.delimited import FILE, described_headers, json_array, json_layout, json_records, record_lines
+from quarterbook.sources.json_payloads import gzip_texts
 from quarterbook.sources.tables import read_table
 from quarterbook.storage.warehouse import LoadMismatch, Warehouse
 
@@ -40,18 +40,17 @@ _DELIVERY = [QUARTER, "delivery_id"]
 _LANDED_FILE = [QUARTER, *FILE]
 
 
-def _json_array(included: Column | None = None) -> Column:
-    """Aggregate: the group's records, or the `included` ones, in line order as the text of a JSON array."""
-    numbered = F.struct("line_no", "record")
-    records = F.sort_array(F.collect_list(numbered if included is None else F.when(included, numbered)))["record"]
-    return F.concat(F.lit("["), F.array_join(records, ","), F.lit("]"))
-
-
 def pack_chunks(lines: DataFrame, chunk_records: int = CHUNK_RECORDS) -> DataFrame:
-    """Each file's records, in line order, as JSON arrays of `chunk_records` in `text`, with `chunk_no` from 0."""
-    numbered = with_running_total(settle(json_records(lines)), _LANDED_FILE, ["line_no"])
+    """Each file's records, in line order, as JSON arrays of `chunk_records` in `text`, with `chunk_no` from 0.
+
+    The lines are shuffled as they are and become JSON, which is about three times as long, only afterwards.
+    """
+    records = record_lines(lines).select(*_LANDED_FILE, "line_no", "content")
     chunk_no = F.floor(F.col("before") / chunk_records).alias("chunk_no")
-    return numbered.groupBy(*_LANDED_FILE, chunk_no).agg(_json_array().alias("text"))
+    contents = F.sort_array(F.collect_list(F.struct("line_no", "content")))["content"].alias("contents")
+    chunks = with_running_total(records, _LANDED_FILE, ["line_no"]).groupBy(*_LANDED_FILE, chunk_no).agg(contents)
+    text = json_array(F.col("contents")).alias("text")
+    return chunks.join(described_headers(lines, *json_layout()), FILE).select(*_LANDED_FILE, "chunk_no", text)
 
 
 def files_without_header(lines: DataFrame) -> DataFrame:
@@ -73,7 +72,7 @@ def load_as_chunks(warehouse: Warehouse, lines: DataFrame, period: Period | None
     file for every 200 records would swamp a file system.
     """
     unconverted = _outside(in_period(lines, period), warehouse.quarters(CHUNKS_TABLE))
-    chunks = pack_chunks(unconverted).withColumn("content", gzipped(F.col("text"))).drop("text")
+    chunks = gzip_texts(pack_chunks(unconverted))
     run_together(
         warehouse.spark,
         [
@@ -94,6 +93,13 @@ def delivery_gaps(lines: DataFrame) -> DataFrame:
     return lines.groupBy(*_DELIVERY).agg(names_where(lacks).alias("missing"))
 
 
+def _document_member(kind: str) -> Column:
+    """Aggregate: the JSON records of one kind of file, in line order, as a named array."""
+    of_kind = F.when(F.col("file_name") == FILE_NAMES[kind], F.struct("line_no", "record"))
+    records = F.sort_array(F.collect_list(of_kind))["record"]
+    return F.concat(F.lit(f'"{kind}":['), F.array_join(records, ","), F.lit("]"))
+
+
 def pack_documents(lines: DataFrame, deliveries: DataFrame, document_bytes: int = DOCUMENT_BYTES) -> DataFrame:
     """Each of the `deliveries` as a JSON object with the arrays num, pre, sub and tag, in `content`.
 
@@ -105,8 +111,7 @@ def pack_documents(lines: DataFrame, deliveries: DataFrame, document_bytes: int
     parts = placed.select(*records.columns, F.floor(F.col("before") / document_bytes).alias("part_no"))
     # A delivery of four bare headers still gives its one document.
     parts = stack([parts, deliveries.withColumn("part_no", F.lit(0).cast("bigint"))])
-    arrays = [F.concat(F.lit(f'"{kind}":'), _json_array(F.col("file_name") == FILE_NAMES[kind])) for kind in KINDS]
-    content = F.concat(F.lit("{"), F.concat_ws(",", *arrays), F.lit("}"))
+    content = F.concat(F.lit("{"), F.concat_ws(",", *map(_document_member, KINDS)), F.lit("}"))
     return parts.groupBy(*_DELIVERY, "part_no").agg(content.alias("content"))
 
 

@@ -44,10 +44,11 @@ def build_statements_from_files(
     if incomplete:
         members = stage_members(warehouse, _only(archives, incomplete), require_all=False)
         sources.append(_as_deliveries(_only(members, incomplete), "archive", "archive_id"))
-    lines, scope = stack(sources), quarters_of(landed, archives)
+    lines, scope = stack(sources), period or quarters_of(landed, archives)
 
     def load(kind: str) -> DataFrame:
-        warehouse.replace_quarters(RAW_TABLES[kind], typed_rows(lines, kind).drop("delivery_id", "line_no"), scope)
+        rows = typed_rows(lines, kind).drop("delivery_id", "line_no")
+        warehouse.replace_quarters(RAW_TABLES[kind], rows, scope, clustered=True)
         return _only(warehouse.table(RAW_TABLES[kind]), complete + incomplete)
 
     typed = dict(zip(KINDS, run_together(warehouse.spark, (partial(load, kind) for kind in KINDS))))

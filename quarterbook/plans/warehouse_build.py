@@ -51,14 +51,14 @@ def build_warehouse(warehouse: Warehouse, staged: Mapping[str, DataFrame], perio
     staged_counts = materialize(row_counts(staged, quarters_of(*staged.values())))
     scope = quarters_of(staged_counts)
     create_raw_tables(warehouse)
-    loads = (partial(warehouse.replace_quarters, name, rows, scope) for name, rows in staged.items())
-    run_together(warehouse.spark, loads)
+    load = partial(warehouse.replace_quarters, scope=scope, clustered=True)
+    run_together(warehouse.spark, (partial(load, name, rows) for name, rows in staged.items()))
 
     raw = {name: in_period(warehouse.table(name), period) for name in staged}
     statements, *_ = run_together(
         warehouse.spark,
         [
-            partial(write_statement_tables, warehouse, raw["raw_num"], raw["raw_sub"], raw["raw_pre"], scope),
+            partial(write_statement_tables, warehouse, raw["raw_num"], raw["raw_sub"], raw["raw_pre"], period or scope),
             partial(run_rules, warehouse, raw),
             partial(quarantine_offenders, warehouse, raw),
         ],

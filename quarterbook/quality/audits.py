@@ -7,7 +7,7 @@ from quarterbook.analytics.figures import BALANCES, company_figures, greatest_va
 from quarterbook.functions.nulls import filled
 from quarterbook.functions.numbers import minus, times
 from quarterbook.models.facts import ITEM, statement_lines
-from quarterbook.operators.sizing import settle, stack
+from quarterbook.operators.sizing import materialize
 from quarterbook.operators.skew import spread_join
 from quarterbook.operators.windows import with_lower_median
 from quarterbook.schemas import FILING, QUARTER
@@ -17,9 +17,15 @@ FIGURE = [*ITEM, "ddate", "qtrs", "uom"]
 
 
 def repeated_figures(num: DataFrame) -> DataFrame:
-    """The figures that a filing reports more than once; `conflicting` if with different values."""
+    """The figures that a filing reports more than once; `conflicting` if with different values.
+
+    Nearly all figures stand once. A first pass shuffles only a hash of the long key to rule those out.
+    """
     key = [*ITEM, "version", "ddate", "qtrs", "uom", "segments", "coreg"]
-    figures = num.groupBy(*key, "value").count().groupBy(*key).agg(
+    hashed = num.select(*key, "value", F.xxhash64(*key).alias("hash"))
+    repeated = materialize(hashed.groupBy("hash").count().where(F.col("count") > 1).select("hash"))
+    suspects = spread_join(hashed, repeated, ["hash"], "left_semi")
+    figures = suspects.groupBy(*key, "value").count().groupBy(*key).agg(
         F.sum("count").alias("row_count"),
         F.count("value").alias("distinct_values"),
         F.min("value").alias("min_value"),
@@ -52,9 +58,7 @@ def fanout_by_filing(num: DataFrame, pre: DataFrame) -> DataFrame:
 
     The pairs are counted as products per tag and never formed.
     """
-    sides = stack(
-        rows.select(*ITEM, F.lit(is_value).alias("is_value")) for rows, is_value in ((num, True), (statement_lines(pre), False))
-    )
+    sides = num.selectExpr(*ITEM, "true AS is_value").union(statement_lines(pre).selectExpr(*ITEM, "false"))
     tags = sides.where(filled("adsh")).groupBy(*ITEM).agg(
         F.count_if("is_value").alias("values"), F.count_if(~F.col("is_value")).alias("lines")
     )
@@ -95,19 +99,21 @@ def segment_totals(num: DataFrame) -> DataFrame:
         F.count("*").alias("member_count"), F.sum("value").alias("member_sum")
     )
     totals = own.where(F.col("segments").isNull()).groupBy(*FIGURE).agg(F.max("value").alias("reported_total"))
-    return axes.join(totals, FIGURE, "left").withColumn("difference", minus(F.col("reported_total"), F.col("member_sum")))
+    difference = minus(F.col("reported_total"), F.col("member_sum"))
+    return axes.join(totals, FIGURE, "left").withColumn("difference", difference)
 
 
 def scaling_errors(num: DataFrame, sub: DataFrame, factor: int = 100, least_observations: int = 5) -> DataFrame:
     """The values at least `factor` times larger or smaller than the median of the company's series for that tag."""
     series = ["cik", "tag", "uom", "qtrs"]
     observation = [*series, "adsh", "ddate", "value"]
-    reported = with_filing(company_figures(num).where(F.col("value") != 0), sub, ["cik"])
-    observations = settle(reported.select(*observation).distinct()).withColumn("size", F.abs("value"))
+    reported = with_filing(company_figures(num).where(F.col("value") != 0), sub, ["cik"], reread=True)
+    observations = reported.select(*observation, F.abs("value").alias("size"))
     size, typical = F.col("size"), F.col("median")
     far_off = times(F.least(size, typical), F.lit(factor)) <= F.greatest(size, typical)
-    judged = with_lower_median(observations, series, "size").where(F.col("group_size") >= least_observations)
-    return judged.where(far_off).select(*observation, typical.alias("typical_value"))
+    judged = with_lower_median(observations, series, "size", distinct=True)
+    outliers = judged.where((F.col("group_size") >= least_observations) & far_off)
+    return outliers.select(*observation, typical.alias("typical_value"))
 
 
 def conflicting_values(spark: SparkSession, data_dir: str) -> DataFrame:

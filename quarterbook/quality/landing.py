@@ -10,14 +10,14 @@ from quarterbook.functions.numbers import typed_sql
 from quarterbook.functions.text import literal, names_where
 from quarterbook.operators.sizing import stack
 from quarterbook.schemas import AMOUNT, FILE_NAMES, FILE_SCHEMAS, INT, KINDS, LONG, QUARTER, REQUIRED_FILES
-from quarterbook.sources.delimited import FILE, headers, with_header
+from quarterbook.sources.delimited import FILE, headers, split_records
 from quarterbook.sources.tables import read_raw_tables, read_table, read_tables
 from quarterbook.storage.warehouse import Warehouse
 
 REJECTS_TABLE = "load_rejects"
 
 # num.txt gained its segments column later, and the announced header still lacks it.
-EXPECTED_HEADERS = {kind: [name for name in schema.names if name != "segments"] for kind, schema in FILE_SCHEMAS.items()}
+EXPECTED_HEADERS = {kind: [name for name in FILE_SCHEMAS[kind].names if name != "segments"] for kind in KINDS}
 
 
 def _per_file(choices: Mapping[str, str]) -> Column:
@@ -55,10 +55,11 @@ def _numeric_columns(kind: str) -> str:
 def line_problems(lines: DataFrame) -> DataFrame:
     """What a permissive load repairs in silence: lines with too few or too many fields, and unreadable numbers."""
     checks = _per_file({kind: _numeric_columns(kind) for kind in KINDS})
-    records = with_header(lines, F.size("names").alias("width"), checks.alias("checks"))
+    records = split_records(lines, F.size("names").alias("width"), checks.alias("checks"))
     fields = records.select("*", F.inline("checks")).withColumn("raw_text", F.get("fields", F.col("place")))
     readable = " ".join(
-        f"WHEN {literal(kind.simpleString())} THEN {typed_sql('raw_text', kind)} IS NOT NULL" for kind in (INT, LONG, AMOUNT)
+        f"WHEN {literal(kind.simpleString())} THEN {typed_sql('raw_text', kind)} IS NOT NULL"
+        for kind in (INT, LONG, AMOUNT)
     )
     reason = F.expr(
         f"""CASE WHEN column_name IS NULL AND size(fields) < width THEN 'too_few_fields'
@@ -97,9 +98,10 @@ def file_coverage(lines: DataFrame, archives: DataFrame) -> DataFrame:
 
 def unloaded_quarters(lines: DataFrame, archives: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     """The quarters that are available as files or archives but absent from some of the `tables`."""
+    deliveries = lines.groupBy(QUARTER, "delivery_id").agg(F.max("landed_at").alias("landed_at"))
     sightings = [
         archives.select(QUARTER, "landed_at", F.lit("archive").alias("seen_in")),
-        lines.groupBy(QUARTER, "delivery_id").agg(F.max("landed_at").alias("landed_at"), F.lit("delivery").alias("seen_in")),
+        deliveries.withColumn("seen_in", F.lit("delivery")),
         *(rows.select(QUARTER).distinct().withColumn("seen_in", F.lit(name)) for name, rows in tables.items()),
     ]
 
@@ -133,4 +135,5 @@ def period_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pending_quarters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plan an incremental run: the quarters still to be loaded."""
-    return unloaded_quarters(*read_tables(spark, data_dir, "tsv_lines", "zip_archives"), read_raw_tables(spark, data_dir))
+    lines, archives = read_tables(spark, data_dir, "tsv_lines", "zip_archives")
+    return unloaded_quarters(lines, archives, read_raw_tables(spark, data_dir))

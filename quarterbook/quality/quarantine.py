@@ -66,7 +66,9 @@ def failing_rows(rows: DataFrame, tests: Mapping[str, str]) -> DataFrame:
     return rows.where(" OR ".join(tests.values())).withColumn("failed_tests", F.expr(f"array_compact(array({names}))"))
 
 
-def _store(warehouse: Warehouse, rows: DataFrame, tests: Mapping[str, str], columns: list[str], scope: DataFrame) -> None:
+def _store(
+    warehouse: Warehouse, rows: DataFrame, tests: Mapping[str, str], columns: list[str], scope: DataFrame
+) -> None:
     failures = failing_rows(rows, tests).select(*columns, F.explode("failed_tests").alias("test_name"))
     routes = Routes(F.concat(F.lit(_TABLE_PREFIX), "test_name"), {quarantine_table(name): columns for name in tests})
     warehouse.replace_quarters(routes, failures, scope)

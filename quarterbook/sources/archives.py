@@ -27,7 +27,9 @@ BLOCK_BYTES = 8 * 1024 * 1024
 _DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error, EOFError, OSError, OverflowError,
            RuntimeError, ValueError)
 
-_LINE_COLUMNS = "archive_id bigint, source_file string, file_name string, line_no bigint, content string, problem string"
+_LINE_COLUMNS = (
+    "archive_id bigint, source_file string, file_name string, line_no bigint, content string, problem string"
+)
 _MEMBER_COLUMNS = (
     "archive_id bigint, source_file string, readable boolean, member_name string, "
     "byte_count bigint, line_count bigint, sha256 string"

@@ -14,14 +14,14 @@ from quarterbook.functions.numbers import typed_sql
 from quarterbook.functions.text import literal, quoted
 from quarterbook.operators.sizing import settle
 from quarterbook.operators.skew import spread_join
-from quarterbook.schemas import FILE_NAMES, FILE_SCHEMAS, QUARTER, REQUIRED_FILES
+from quarterbook.schemas import FILE_NAMES, FILE_SCHEMAS, QUARTER, REQUIRED_FILES, TEXT
 from quarterbook.sources.tables import read_table
 
 FILE = ["delivery_id", "file_name"]
 
 
-def _fields() -> Column:
-    return F.split("content", "\t", -1)
+def _fields(content: Column | str = "content") -> Column:
+    return F.split(content, "\t", -1)
 
 
 def headers(lines: DataFrame, file_names: Sequence[str] = REQUIRED_FILES) -> DataFrame:
@@ -35,14 +35,19 @@ def record_lines(lines: DataFrame, file_names: Sequence[str] = REQUIRED_FILES) -
     return lines.where((F.col("line_no") > 1) & (F.col("content") != "") & F.col("file_name").isin(*file_names))
 
 
-def with_header(lines: DataFrame, *about_header: Column, file_names: Sequence[str] = REQUIRED_FILES) -> DataFrame:
-    """Each record line, split into `fields`, with columns computed once per file from its header's `names`.
+def described_headers(lines: DataFrame, *about_header: Column, file_names: Sequence[str] = REQUIRED_FILES) -> DataFrame:
+    """One row per file with columns computed from its header's `names`, to be joined to the file's records.
 
-    The headers are stored first if the input is large. Their true size then decides whether they are
-    broadcast, in which case the lines are never shuffled.
+    They are stored if the input is large. Their true size then decides whether they are broadcast, in
+    which case the records are never shuffled.
     """
-    described = settle(headers(lines, file_names).select(*FILE, *about_header))
+    return settle(headers(lines, file_names).select(*FILE, *about_header))
+
+
+def split_records(lines: DataFrame, *about_header: Column, file_names: Sequence[str] = REQUIRED_FILES) -> DataFrame:
+    """Each record line, split into `fields`, with the columns of `described_headers`."""
     records = record_lines(lines, file_names).select(*FILE, QUARTER, "line_no", "content")
+    described = described_headers(lines, *about_header, file_names=file_names)
     return spread_join(records, described, FILE).withColumn("fields", _fields())
 
 
@@ -54,7 +59,7 @@ def typed_rows(lines: DataFrame, kind: str) -> DataFrame:
     """
     schema = FILE_SCHEMAS[kind]
     places = ", ".join(f"int(array_position(names, {literal(name)})) - 1" for name in schema.names)
-    records = with_header(lines, F.expr(f"array({places})").alias("places"), file_names=[FILE_NAMES[kind]])
+    records = split_records(lines, F.expr(f"array({places})").alias("places"), file_names=[FILE_NAMES[kind]])
     texts = [f"nullif(get(fields, places[{index}]), '') AS {quoted(name)}" for index, name in enumerate(schema.names)]
     return with_declared_types(records.selectExpr("delivery_id", "line_no", *texts, QUARTER), kind)
 
@@ -66,28 +71,42 @@ def positional_rows(lines: DataFrame, kind: str, *kept: str) -> DataFrame:
     lines come first.
     """
     records = record_lines(lines, [FILE_NAMES[kind]]).withColumn("fields", _fields())
-    texts = [f"nullif(get(fields, {index}), '') AS {quoted(name)}" for index, name in enumerate(FILE_SCHEMAS[kind].names)]
+    names = FILE_SCHEMAS[kind].names
+    texts = [f"nullif(get(fields, {index}), '') AS {quoted(name)}" for index, name in enumerate(names)]
     return records.selectExpr(*kept, *texts, QUARTER)
 
 
 def with_declared_types(rows: DataFrame, kind: str) -> DataFrame:
     """Give the text columns of one kind of file their declared types; what cannot be read becomes null."""
-    types = {field.name: field.dataType for field in FILE_SCHEMAS[kind]}
-    return rows.selectExpr(
-        *(f"{typed_sql(quoted(name), types[name])} AS {quoted(name)}" if name in types else name for name in rows.columns)
-    )
+    types = {field.name: field.dataType for field in FILE_SCHEMAS[kind] if field.dataType != TEXT}
+    typed = {name: F.expr(typed_sql(quoted(name), types[name])) for name in rows.columns if name in types}
+    return rows.withColumns(typed)
 
 
-def json_records(lines: DataFrame) -> DataFrame:
-    """Each record as the JSON text of an object from its header's names to its fields, as `record`.
+def json_layout() -> list[Column]:
+    """From a header's `names`: the distinct `keys` of a record's JSON object, and the `places` of their fields."""
+    keys = F.array_distinct("names")
+    places = F.transform(keys, lambda key: F.array_position("names", key).cast("int") - 1)
+    return [keys.alias("keys"), places.alias("places")]
+
+
+def json_object(fields: Column) -> Column:
+    """A record's fields as a map by the columns of `json_layout`, ready for `to_json`.
 
     Of repeated names the first counts, empty and absent fields are null, and surplus ones are dropped.
     """
-    keys = F.array_distinct("names")
-    places = F.transform(keys, lambda key: F.array_position("names", key).cast("int") - 1)
-    records = with_header(lines, keys.alias("keys"), places.alias("places"))
-    values = F.transform("places", lambda place: F.nullif(F.get("fields", place), F.lit("")))
-    return records.select(QUARTER, *FILE, "line_no", F.to_json(F.map_from_arrays("keys", values)).alias("record"))
+    return F.map_from_arrays("keys", F.transform("places", lambda place: F.nullif(F.get(fields, place), F.lit(""))))
+
+
+def json_array(contents: Column) -> Column:
+    """An array of lines as the text of a JSON array with one `json_object` for each."""
+    return F.to_json(F.transform(F.transform(contents, lambda content: _fields(content)), json_object))
+
+
+def json_records(lines: DataFrame) -> DataFrame:
+    """Each record as the text of its `json_object`, in `record`."""
+    record = F.to_json(json_object(F.col("fields"))).alias("record")
+    return split_records(lines, *json_layout()).select(QUARTER, *FILE, "line_no", record)
 
 
 def standardize_num(spark: SparkSession, data_dir: str) -> DataFrame:

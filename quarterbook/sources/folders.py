@@ -4,13 +4,16 @@ A file's quarter is the last one named in its path: 2023q4.zip, 2023_Q4.zip and
 belong to 2023Q4. Identifiers are hashes of the path, so reading a folder again gives the same ones.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from quarterbook.operators.sizing import materialize, settle
 from quarterbook.operators.skew import spread_join
 from quarterbook.schemas import QUARTER, TABLE_SCHEMAS
 
+FILE_PATTERNS = {"zip_archives": "*.zip", "json_chunks": "*.gz", "json_documents": "*.json"}
+
 _LAST_QUARTER_IN_PATH = r"^.*([0-9]{4})[/_]?[Qq]([1-4]).*$"
 
 
@@ -24,9 +27,11 @@ def _describe_file(path: Column, modified: Column) -> dict[str, Column]:
     return {QUARTER: _quarter(path), "file_name": F.substring_index(path, "/", -1), "landed_at": in_utc}
 
 
-def _whole_files(spark: SparkSession, folder: str, pattern: str, table: str) -> DataFrame:
+def whole_files(reader: DataFrameReader | DataStreamReader, folder: str, table: str) -> DataFrame:
+    """The files under a folder, one per row, as one of the tables in `FILE_PATTERNS`; at once or as a stream."""
     layout = TABLE_SCHEMAS[table]
-    found = spark.read.format("binaryFile").load(folder, pathGlobFilter=pattern, recursiveFileLookup=True)
+    reader = reader.format("binaryFile").schema("path string, modificationTime timestamp, length long, content binary")
+    found = reader.load(folder, pathGlobFilter=FILE_PATTERNS[table], recursiveFileLookup=True)
     columns = _describe_file(F.col("path"), F.col("modificationTime"))
     columns |= {layout.names[0]: F.xxhash64("path"), "content": F.col("content").cast(layout["content"].dataType)}
     return found.withColumns(columns).select(*layout.names)
@@ -34,17 +39,17 @@ def _whole_files(spark: SparkSession, folder: str, pattern: str, table: str) ->
 
 def read_archive_files(spark: SparkSession, folder: str) -> DataFrame:
     """The .zip files under a folder as `zip_archives`."""
-    return _whole_files(spark, folder, "*.zip", "zip_archives")
+    return whole_files(spark.read, folder, "zip_archives")
 
 
 def read_chunk_files(spark: SparkSession, folder: str) -> DataFrame:
     """The .gz files under a folder, each a gzip JSON array, as `json_chunks`."""
-    return _whole_files(spark, folder, "*.gz", "json_chunks")
+    return whole_files(spark.read, folder, "json_chunks")
 
 
 def read_document_files(spark: SparkSession, folder: str) -> DataFrame:
     """The .json files under a folder, each one JSON object, as `json_documents`."""
-    return _whole_files(spark, folder, "*.json", "json_documents")
+    return whole_files(spark.read, folder, "json_documents")
 
 
 def read_text_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,12 +2,15 @@
 
 import gzip
 import zlib
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from quarterbook.functions.variants import is_object, parse_whole_json, whole_value
+from quarterbook.schemas import BYTES
 
 
 def _inflate(content: bytes) -> str | None:
@@ -21,9 +24,11 @@ def _inflate_all(contents: pa.Array) -> pa.Array:
     return pa.array(map(_inflate, contents.to_pylist()), pa.string())
 
 
-def _deflate_all(texts: pa.Array) -> pa.Array:
-    # Without a time stamp, a retried task writes the same bytes.
-    return pa.array((gzip.compress(text.encode(), compresslevel=6, mtime=0) for text in texts.to_pylist()), pa.binary())
+def _deflate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        # Without a time stamp, a retried task writes the same bytes.
+        contents = [gzip.compress(text.encode(), compresslevel=6, mtime=0) for text in batch["text"].to_pylist()]
+        yield batch.drop_columns("text").append_column("content", pa.array(contents, pa.binary()))
 
 
 def gunzipped(content: Column) -> Column:
@@ -31,9 +36,9 @@ def gunzipped(content: Column) -> Column:
     return F.arrow_udf(_inflate_all, "string")(content)
 
 
-def gzipped(text: Column) -> Column:
-    """A text as gzip bytes."""
-    return F.arrow_udf(_deflate_all, "binary")(text)
+def gzip_texts(rows: DataFrame) -> DataFrame:
+    """Replace the `text` of each row by its gzip bytes, as `content`."""
+    return rows.mapInArrow(_deflate, StructType([*rows.drop("text").schema, StructField("content", BYTES)]))
 
 
 def _with_value(rows: DataFrame, text: str) -> DataFrame:
@@ -48,9 +53,11 @@ def chunk_records(chunks: DataFrame) -> DataFrame:
     """
     kept = [column for column in chunks.columns if column != "content"]
     parsed = _with_value(chunks.select(*kept, gunzipped(F.col("content")).alias("text")), "text")
-    arrays = parsed.select(*kept, F.col("text").isNull().alias("cut"), F.col("data").try_cast("array<variant>").alias("records"))
+    arrays = parsed.selectExpr(*kept, "text IS NULL AS cut", "try_cast(data AS array<variant>) AS records")
     problem = F.when(F.col("cut"), "not complete gzip").when(F.col("records").isNull(), "not one JSON array")
-    records = arrays.withColumn("problem", problem).select(*kept, "problem", F.posexplode_outer("records").alias("index", "data"))
+    records = arrays.withColumn("problem", problem).select(
+        *kept, "problem", F.posexplode_outer("records").alias("index", "data")
+    )
     return records.where(F.col("index").isNotNull() | F.col("problem").isNotNull()).select(
         *kept, (F.col("index") + 1).alias("position"), "data", "problem"
     )

@@ -1,20 +1,26 @@
-"""The input tables: one Parquet file or folder per table, named NAME.parquet, in a data folder."""
+"""The input tables of a data folder.
+
+A data folder holds one Parquet file or folder per table, named NAME.parquet. The folder of a warehouse
+serves as one too, so that every job can also read the tables that a load has written.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterbook.periods import Period, in_period
 from quarterbook.schemas import RAW_TABLES, TABLE_SCHEMAS
-from quarterbook.storage.warehouse import Warehouse
+from quarterbook.storage import files
+from quarterbook.storage.warehouse import Warehouse, table_folder
 
 
-def table_path(data_dir: str, name: str) -> str:
-    """Where a table lies in a data folder."""
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where a table lies, or is to be written, in a data folder."""
+    loaded = table_folder(data_dir, name)
+    return loaded if files.exists(spark, loaded) else f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, period: Period | None = None) -> DataFrame:
     """A table with its declared schema. The filter on `period` reaches the scan."""
-    return in_period(spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name)), period)
+    return in_period(spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(spark, data_dir, name)), period)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str, period: Period | None = None) -> list[DataFrame]:
@@ -30,5 +36,5 @@ def read_raw_tables(spark: SparkSession, data_dir: str, period: Period | None =
 def attach_tables(warehouse: Warehouse, data_dir: str, *names: str) -> Warehouse:
     """Make tables of a data folder known by name in a warehouse, for SQL and for views."""
     for name in names:
-        warehouse.attach(name, TABLE_SCHEMAS[name], table_path(data_dir, name))
+        warehouse.attach(name, TABLE_SCHEMAS[name], table_path(warehouse.spark, data_dir, name))
     return warehouse

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quarterbook.operators.sizing import grouped_for_writing
 from quarterbook.schemas import QUARTER
 from quarterbook.session import unique_name
 from quarterbook.storage import files
@@ -36,7 +37,7 @@ def read_csv(spark: SparkSession, path: str, layout: StructType) -> DataFrame:
 
 def write_json_by_quarter(rows: DataFrame, path: str) -> None:
     """Write one JSON object per line, with explicit nulls, replacing the folders of the quarters in `rows`."""
-    writer = rows.hint("rebalance", QUARTER).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer = grouped_for_writing(rows, QUARTER).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(QUARTER).json(path, ignoreNullFields=False)
 
 

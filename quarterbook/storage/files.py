@@ -1,12 +1,16 @@
 """The few file system calls that Spark's readers and writers do not offer, on any Hadoop file system."""
 
 import re
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+from quarterbook.session import unique_name
 
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system that holds `path`, and the path as that file system takes it."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
@@ -17,25 +21,31 @@ def escape_glob(path: str) -> str:
 
 def absolute(spark: SparkSession, path: str) -> str:
     """A path with its file system and from the root."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.makeQualified(location).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file, and not a folder, at `path`."""
+    system, location = locate(spark, path)
+    return system.exists(location) and system.getFileStatus(location).isFile()
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths under `folder` that match a glob pattern, ascending."""
-    system, location = _locate(spark, f"{escape_glob(folder)}/{pattern}")
+    system, location = locate(spark, f"{escape_glob(folder)}/{pattern}")
     return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
 
 
 def any_data_file(spark: SparkSession, folder: str) -> str | None:
     """One of the files that Spark wrote into `folder`, without listing them all."""
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     entries = system.listStatusIterator(location)
     while entries.hasNext():
         path = entries.next().getPath()
@@ -44,16 +54,26 @@ def any_data_file(spark: SparkSession, folder: str) -> str | None:
     return None
 
 
-def make_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder and its parents if they are absent."""
-    system, location = _locate(spark, path)
-    system.mkdirs(location)
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a new small file, and any folders above it. It appears whole or not at all."""
+    draft = f"{path}.{unique_name('draft')}"
+    system, location = locate(spark, draft)
+    with closing(system.create(location, False)) as stream:
+        stream.write(text.encode())
+    publish(spark, draft, path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    system, location = locate(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
 
 
 def publish(spark: SparkSession, draft: str, path: str) -> None:
-    """Give a finished folder its final name, which must be free."""
-    system, location = _locate(spark, path)
-    if system.exists(location) or not system.rename(_locate(spark, draft)[1], location):
+    """Give a finished file or folder its final name, which must be free."""
+    system, location = locate(spark, path)
+    if system.exists(location) or not system.rename(locate(spark, draft)[1], location):
         raise FileExistsError(f"Could not move {draft} to {path}")
 
 

@@ -1,12 +1,13 @@
 """Tables that are kept current by merging changes into them."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quarterbook.operators.sizing import fits_broadcast, grouped_for_writing, materialize, settle
 from quarterbook.storage import files
 from quarterbook.storage.warehouse import Warehouse
 
@@ -29,16 +30,17 @@ def bucket_of(column: str, buckets: int) -> Column:
 class MergedTable:
     """A Parquet table in which a merge rewrites only the parts that its changes fall into.
 
-    `part` maps a row's key to one of a modest number of values, such as a year or a bucket. A merge
+    `part` maps the `key` columns to one of a modest number of values, such as a year or a bucket. A merge
     writes its parts into a new version folder and never touches the older ones. Readers take each part
     from the newest version that Spark marked complete, so a stopped merge is invisible and can be
     repeated. One job at a time may merge into a table.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str, layout: StructType, part: Column) -> None:
+    def __init__(self, warehouse: Warehouse, name: str, layout: StructType, key: Sequence[str], part: Column) -> None:
         self.spark = warehouse.spark
         self.location = warehouse.folder("merged", name)
         self.layout = layout
+        self.key = list(key)
         self.part = F.coalesce(part.cast("string"), F.lit("none"))
 
     def read(self) -> DataFrame:
@@ -46,37 +48,49 @@ class MergedTable:
         return self._read(self._current_folders().values())
 
     def merge(self, changes: DataFrame, combine: Combine, batch_id: int | None = None) -> None:
-        """Replace the parts that `changes` touches by `combine(their stored rows, changes)`.
+        """Replace the stored rows whose keys occur in `changes` by `combine(those rows, changes)`.
 
+        `combine` may also be handed all rows of some other key, and must then leave them as they are.
         Give a stream's `batch_id` if combining twice would do harm, as adding does: a batch that is
-        already in the table is then skipped. `changes` is read twice once the table has rows.
+        already in the table is then skipped.
         """
         label = "" if batch_id is None else f"-batch{batch_id}"
         if label and files.find(self.spark, self.location, f"v*{label}/{_COMPLETE}"):
             return
-        current = self._current_folders()
-        if current:
-            touched = {row[0] for row in changes.select(self.part).distinct().collect()}
-            if not touched:
-                return
-            current = {part: folder for part, folder in current.items() if part in touched}
-        merged = combine(self._read(current.values()), changes).select(*self.layout.names)
-        (
-            merged.withColumn(_PART, self.part)
-            .hint("rebalance", _PART)
-            .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .parquet(f"{self.location}/v{self._next_version():09d}{label}", partitionBy=_PART)
-        )
-
-    def upsert(self, rows: DataFrame, keys: list[str]) -> None:
+        if current := self._current_folders():
+            merged = self._merged_parts(current, settle(changes), combine)
+        else:
+            merged = self._for_writing(combine(self._read([]), changes))
+        writer = merged.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(f"{self.location}/v{self._next_version():09d}{label}", partitionBy=_PART)
+
+    def upsert(self, rows: DataFrame) -> None:
         """Insert rows with new keys and let the others replace the stored ones. Null keys are equal."""
 
         def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
-            same_key = [stored[key].eqNullSafe(changes[key]) for key in keys]
+            same_key = [stored[name].eqNullSafe(changes[name]) for name in self.key]
             return stored.join(changes, same_key, "left_anti").unionByName(changes)
 
         self.merge(rows, combine)
 
+    def _merged_parts(self, current: Mapping[str, str], changes: DataFrame, combine: Combine) -> DataFrame:
+        """The new content of the parts that the changes touch.
+
+        Most stored rows are not affected. They are told by a hash of their key and, if the hashes of
+        the changes can be broadcast, copied without a shuffle.
+        """
+        key_hash = F.xxhash64(*self.key)
+        changed = materialize(changes.select(self.part.alias(_PART), key_hash.alias("_changed")).distinct())
+        touched = {row[_PART] for row in changed.select(_PART).distinct().collect()}
+        stored = self._read([folder for part, folder in current.items() if part in touched])
+        hashes, is_changed = changed.select("_changed"), key_hash == F.col("_changed")
+        kept = self._for_writing(stored.join(hashes, is_changed, "left_anti"), clustered=fits_broadcast(hashes))
+        return kept.union(self._for_writing(combine(stored.join(hashes, is_changed, "left_semi"), changes)))
+
+    def _for_writing(self, rows: DataFrame, clustered: bool = False) -> DataFrame:
+        rows = rows.select(*self.layout.names, self.part.alias(_PART))
+        return rows if clustered else grouped_for_writing(rows, _PART)
+
     def _next_version(self) -> int:
         started = files.find(self.spark, self.location, "v*")
         return int(files.base_name(started[-1])[1:10]) + 1 if started else 1

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quarterbook.functions.text import literal, quoted
-from quarterbook.periods import list_quarters
+from quarterbook.operators.sizing import grouped_for_writing
+from quarterbook.periods import Period, list_quarters
 from quarterbook.schemas import QUARTER
 from quarterbook.session import scratch_folder
 from quarterbook.storage import files
@@ -19,8 +21,12 @@ from quarterbook.storage import files
 BATCH = "batch_id"
 
 # Table folders are named like partitions of one parent, so that one pass can write several tables.
+_TABLES = "tables"
 _TABLE = "table"
 
+# Lies in a table's folder, so that a session with a new catalog finds the same columns, even in an empty table.
+_DEFINITION = "_definition.json"
+
 
 class LoadMismatch(Exception):
     """A table holds another number of rows than was loaded into it."""
@@ -61,7 +67,7 @@ class Warehouse:
 
     def path(self, name: str) -> str:
         """The folder of a table."""
-        return self.folder("tables", f"{_TABLE}={name}")
+        return table_folder(self.location, name)
 
     def qualified(self, name: str) -> str:
         """The name of a table or view as SQL text."""
@@ -69,7 +75,12 @@ class Warehouse:
 
     def has(self, name: str) -> bool:
         """Whether the table was ever created here."""
-        return files.exists(self.spark, self.path(name))
+        return files.exists(self.spark, f"{self.path(name)}/{_DEFINITION}")
+
+    def stored_tables(self) -> list[str]:
+        """The names of all tables that were created here."""
+        definitions = files.find(self.spark, self.folder(_TABLES), f"{_TABLE}=*/{_DEFINITION}")
+        return [path.split("/")[-2].removeprefix(f"{_TABLE}=") for path in definitions]
 
     def table(self, name: str) -> DataFrame:
         """The present rows of a table. Read from its folder, so that Spark knows its size."""
@@ -79,30 +90,32 @@ class Warehouse:
         return self.spark.read.schema(layout).parquet(self.path(name)).select(*map(quoted, layout.names))
 
     def view(self, name: str) -> DataFrame:
-        """The rows of a view or of an attached table."""
+        """The rows of a view or table by way of the catalog, which lists only the partitions that a filter keeps."""
         return self.spark.table(self.qualified(name))
 
     def quarters(self, name: str) -> list[str]:
         """The quarters that a table has folders for."""
-        return [_quarter_of(folder) for folder in self._partition_folders(name, [QUARTER])]
+        return [_partition_values(folder, [QUARTER])[QUARTER] for folder in self._partition_folders(name, [QUARTER])]
 
     def create(self, name: str, layout: StructType, partition_by: Sequence[str] = (QUARTER,)) -> None:
         """Create an empty table unless it exists."""
         if name in self._layouts:
             return
-        files.make_folder(self.spark, self.path(name))
+        if not self.has(name):
+            definition = {"columns": layout.jsonValue(), "partition_by": list(partition_by)}
+            files.write_text(self.spark, f"{self.path(name)}/{_DEFINITION}", json.dumps(definition))
         self._declare(name, layout, self.path(name), partition_by)
         self._layouts[name] = layout
 
     def attach(self, name: str, layout: StructType, path: str) -> None:
         """Give Parquet data that lies elsewhere a name in this schema, without copying it."""
-        self._declare(name, layout, files.absolute(self.spark, path), ())
+        path = files.absolute(self.spark, path)
+        self._declare(name, layout, path, [QUARTER] if files.find(self.spark, path, f"{QUARTER}=*") else ())
 
     def adopt_stored_tables(self) -> None:
         """Make the tables that earlier sessions wrote known to this session's catalog."""
-        for folder in files.find(self.spark, self.folder("tables"), f"{_TABLE}=*"):
-            if self.spark.read.format("binaryFile").load(folder).inputFiles():
-                self._adopt(files.base_name(folder).removeprefix(f"{_TABLE}="))
+        for name in self.stored_tables():
+            self._adopt(name)
 
     def define_view(self, name: str, select: str) -> DataFrame:
         """Create or replace a view over this schema's tables."""
@@ -112,64 +125,72 @@ class Warehouse:
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make `rows` the whole content of a table that is not stored by quarter."""
         self.create(name, rows.schema, ())
-        rows.write.mode("overwrite").parquet(self.path(name), compression="snappy")
-        self.spark.catalog.refreshTable(self.qualified(name))
+        rows.write.insertInto(self.qualified(name), overwrite=True)
 
     def replace_quarters(
         self,
         target: str | Routes,
         rows: DataFrame,
-        scope: DataFrame | None,
+        scope: DataFrame | Period | None,
         within: Sequence[str] = (),
         clustered: bool = False,
     ) -> None:
-        """Replace the quarters found in `scope`, the job's input, by `rows` and leave the others alone.
+        """Replace the quarters in `scope` by `rows` and leave the others alone.
 
-        A quarter of the input that now yields no rows is emptied. Without a scope the whole table is
-        replaced. `within` adds partition columns below the quarter. Say `clustered` if each task
-        already holds few quarters; that saves the shuffle which otherwise evens out the files.
+        The scope is one period, or the job's input with whatever quarters it has, or None for the whole
+        table. A quarter in it that now yields no rows is emptied. `within` adds partition columns below
+        the quarter. Say `clustered` if each task already holds few quarters; that saves the shuffle
+        which otherwise evens out the files. A single period never needs that shuffle.
         """
         partition_by = [QUARTER, *within]
-        earlier = {
-            folder: (name, files.any_data_file(self.spark, folder))
+        earlier = [
+            (name, _partition_values(folder, partition_by), files.any_data_file(self.spark, folder))
             for name in _tables_of(target, rows)
             for folder in self._partition_folders(name, partition_by)
-        }
-        self.replace_partitions(target, rows, partition_by, clustered)
+        ]
+        self.replace_partitions(target, rows, partition_by, clustered or isinstance(scope, Period))
 
-        untouched = {folder: name for folder, (name, file) in earlier.items() if file and files.exists(self.spark, file)}
-        owned = list_quarters(scope) if untouched and scope is not None else None
-        for folder, name in untouched.items():
-            if owned is None or _quarter_of(folder) in owned:
-                self.table(name).drop(*partition_by).limit(0).write.mode("overwrite").parquet(folder)
-                self.spark.catalog.refreshTable(self.qualified(name))
+        # A partition that still has one of its earlier files got no new rows.
+        untouched = [(name, values) for name, values, file in earlier if file and files.exists(self.spark, file)]
+        if untouched and scope is not None:
+            owned = [scope.label] if isinstance(scope, Period) else list_quarters(scope)
+            untouched = [(name, values) for name, values in untouched if values[QUARTER] in owned]
+        for name, values in untouched:
+            self._empty_partition(name, values)
 
     def append_batch(
         self, target: str | Routes, rows: DataFrame, batch_id: int, by: Sequence[str] = (), clustered: bool = False
     ) -> None:
         """Add a stream's batch in partitions of its own, so that a replay replaces its first attempt."""
-        self.replace_partitions(target, rows.withColumn(BATCH, F.lit(batch_id).cast("bigint")), [*by, BATCH], clustered)
+        partition_by = [*by, BATCH]
+        self._overwrite(target, rows.withColumn(BATCH, F.lit(batch_id).cast("bigint")), partition_by, clustered)
+        for name in _tables_of(target, rows):
+            self._register_partitions(name, partition_by, batch_id)
 
     def replace_partitions(
         self, target: str | Routes, rows: DataFrame, partition_by: Sequence[str], clustered: bool = False
     ) -> None:
         """Replace the partitions that `rows` has rows for, creating the tables if they are absent."""
-        tables = _tables_of(target, rows)
-        for name, columns in tables.items():
+        self._overwrite(target, rows, partition_by, clustered)
+        for name in _tables_of(target, rows):
+            self._register_partitions(name, partition_by)
+
+    def _overwrite(self, target: str | Routes, rows: DataFrame, partition_by: Sequence[str], clustered: bool) -> None:
+        for name, columns in _tables_of(target, rows).items():
             kept = dict.fromkeys([*columns, *partition_by])
             self.create(name, StructType([rows.schema[column] for column in kept]), partition_by)
 
         if isinstance(target, Routes):
-            rows, path, folders = rows.withColumn(_TABLE, target.destination), self.folder("tables"), [_TABLE]
+            rows, path, folders = rows.withColumn(_TABLE, target.destination), self.folder(_TABLES), [_TABLE]
         else:
             path, folders = self.path(target), []
         folders += partition_by
-        if not clustered:
-            rows = rows.hint("rebalance", *folders)
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.parquet(path, partitionBy=folders, compression="snappy")
-        for name in tables:
-            self._register_partitions(name, partition_by)
+        writer = (rows if clustered else grouped_for_writing(rows, *folders)).write.mode("overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(path, partitionBy=folders, compression="snappy")
+
+    def _empty_partition(self, name: str, values: Mapping[str, str]) -> None:
+        nulls = ", ".join("NULL" for column in self._layouts[name].names if column not in values)
+        self.spark.sql(f"INSERT OVERWRITE {self.qualified(name)} {_partition_sql(values)} SELECT {nulls} WHERE false")
 
     def _declare(self, name: str, layout: StructType, path: str, partition_by: Sequence[str]) -> None:
         columns = ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in layout)
@@ -178,36 +199,40 @@ class Warehouse:
             f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} ({columns}) USING parquet {partitions} "
             f"LOCATION {literal(path)}"
         )
+        if partition_by and files.find(self.spark, path, f"{partition_by[0]}=*"):
+            self.spark.catalog.recoverPartitions(self.qualified(name))
 
-    def _partition_folders(self, name: str, partition_by: Sequence[str]) -> list[str]:
-        return files.find(self.spark, self.path(name), "/".join(f"{column}=*" for column in partition_by))
+    def _partition_folders(self, name: str, partition_by: Sequence[str], batch_id: int | None = None) -> list[str]:
+        wanted = {} if batch_id is None else {BATCH: batch_id}
+        pattern = "/".join(f"{column}={wanted.get(column, '*')}" for column in partition_by)
+        return files.find(self.spark, self.path(name), pattern)
 
-    def _register_partitions(self, name: str, partition_by: Sequence[str]) -> None:
+    def _register_partitions(self, name: str, partition_by: Sequence[str], batch_id: int | None = None) -> None:
         # Unlike recoverPartitions, this does not list every file of the table to gather statistics.
-        additions = []
-        for folder in self._partition_folders(name, partition_by):
-            values = map(_partition_value, folder.split("/")[-len(partition_by) :])
-            spec = ", ".join(f"{quoted(column)} = {literal(value)}" for column, value in zip(partition_by, values))
-            additions.append(f"PARTITION ({spec})")
-        if additions:
-            self.spark.sql(f"ALTER TABLE {self.qualified(name)} ADD IF NOT EXISTS {' '.join(additions)}")
+        if folders := self._partition_folders(name, partition_by, batch_id):
+            additions = " ".join(_partition_sql(_partition_values(folder, partition_by)) for folder in folders)
+            self.spark.sql(f"ALTER TABLE {self.qualified(name)} ADD IF NOT EXISTS {additions}")
 
     def _adopt(self, name: str) -> None:
-        catalog, table = self.spark.catalog, self.qualified(name)
-        if not catalog.tableExists(table):
-            catalog.createTable(table, self.path(name), "parquet")
-            if files.find(self.spark, self.path(name), "*=*"):
-                catalog.recoverPartitions(table)
-        self._layouts[name] = self.spark.table(table).schema
+        if not self.has(name):
+            raise LookupError(f"The warehouse at {self.location} has no table {name}")
+        definition = json.loads(files.read_text(self.spark, f"{self.path(name)}/{_DEFINITION}"))
+        self.create(name, StructType.fromJson(definition["columns"]), definition["partition_by"])
+
+
+def table_folder(location: str, name: str) -> str:
+    """Where the warehouse at `location` keeps a table."""
+    return f"{location.rstrip('/')}/{_TABLES}/{_TABLE}={name}"
 
 
 def _tables_of(target: str | Routes, rows: DataFrame) -> Mapping[str, Sequence[str]]:
     return target.tables if isinstance(target, Routes) else {target: rows.columns}
 
 
-def _partition_value(folder_name: str) -> str:
-    return unquote(folder_name.split("=", 1)[1])
+def _partition_values(folder: str, partition_by: Sequence[str]) -> dict[str, str]:
+    names = folder.split("/")[-len(partition_by) :]
+    return {column: unquote(name.split("=", 1)[1]) for column, name in zip(partition_by, names)}
 
 
-def _quarter_of(folder: str) -> str:
-    return _partition_value(folder[folder.rindex(f"/{QUARTER}=") + 1 :].split("/")[0])
+def _partition_sql(values: Mapping[str, str]) -> str:
+    return f"PARTITION ({', '.join(f'{quoted(column)} = {literal(value)}' for column, value in values.items())})"

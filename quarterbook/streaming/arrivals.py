@@ -30,7 +30,7 @@ _STATUS_LAYOUT = (
 def _ingest_batch(warehouse: Warehouse, archives: DataFrame, batch_id: int) -> None:
     unpacked = unpack_lines(archives, require_all=True)
     warehouse.append_batch(member_routes(), unpacked, batch_id, by=["file_name"], clustered=True)
-    lines = warehouse.table(MEMBERS_TABLE).where(F.col(BATCH) == batch_id)
+    lines = warehouse.view(MEMBERS_TABLE).where(F.col(BATCH) == batch_id)
     tables = {TEXT_TABLES[kind]: positional_rows(lines, kind, "archive_id", "line_no") for kind in KINDS}
     appends = (partial(warehouse.append_batch, name, rows, batch_id, by=[QUARTER]) for name, rows in tables.items())
     run_together(warehouse.spark, appends)
@@ -39,8 +39,9 @@ def _ingest_batch(warehouse: Warehouse, archives: DataFrame, batch_id: int) -> N
 def ingest_archives(warehouse: Warehouse, feed: Feed, interval: str | None = None) -> StreamingQuery:
     """Append arriving archives to the four all-text tables, and quarantine the damaged and incomplete ones.
 
-    The stream's state holds a digest of every archive seen, so a copy is dropped however late it comes.
-    The tables are stored by batch within each quarter, so the stream needs a warehouse of its own.
+    Pass a `DownloadFeed` to watch a folder of .zip files. The stream's state holds a digest of every
+    archive seen, so a copy is dropped however late it comes. The tables are stored by batch within each
+    quarter, so the stream needs a warehouse of its own.
     """
     archives = feed.read(warehouse.spark, "zip_archives").drop("landed_at")
     distinct = archives.withColumn("digest", F.sha2("content", 256)).dropDuplicates([QUARTER, "digest"])
@@ -60,7 +61,7 @@ def ingested_counts(warehouse: Warehouse) -> DataFrame:
 
 def delivery_status_table(warehouse: Warehouse) -> MergedTable:
     """The table of what has arrived of each delivery, stored by quarter."""
-    return MergedTable(warehouse, "delivery_status", StructType.fromDDL(_STATUS_LAYOUT), F.col(QUARTER))
+    return MergedTable(warehouse, "delivery_status", StructType.fromDDL(_STATUS_LAYOUT), _DELIVERY, F.col(QUARTER))
 
 
 def _announce(warehouse: Warehouse, changed: DataFrame, batch_id: int) -> None:
@@ -89,7 +90,7 @@ def watch_deliveries(warehouse: Warehouse, feed: Feed, interval: str | None = No
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         with held(batch) as changed:
-            table.upsert(changed, _DELIVERY)
+            table.upsert(changed)
             _announce(warehouse, changed, batch_id)
 
     return start(status, warehouse, "watch_deliveries", write_batch, interval, "update")
@@ -98,12 +99,12 @@ def watch_deliveries(warehouse: Warehouse, feed: Feed, interval: str | None = No
 def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the archives as a stream, each distinct one once, and count what the tables then hold."""
     warehouse = Warehouse.scratch(spark, "archive_stream")
-    finish(ingest_archives(warehouse, Feed.of_table(data_dir, "zip_archives")))
+    finish(ingest_archives(warehouse, Feed.of_table(spark, data_dir, "zip_archives")))
     return ingested_counts(warehouse)
 
 
 def stream_delivery_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the landed lines as a stream and return each delivery's final status."""
     warehouse = Warehouse.scratch(spark, "delivery_stream")
-    finish(watch_deliveries(warehouse, Feed.of_table(data_dir, "tsv_lines")))
+    finish(watch_deliveries(warehouse, Feed.of_table(spark, data_dir, "tsv_lines")))
     return delivery_status_table(warehouse).read()

@@ -12,9 +12,11 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from quarterbook.operators.sizing import temporary_steps
 from quarterbook.schemas import TABLE_SCHEMAS
+from quarterbook.sources.folders import whole_files
 from quarterbook.sources.tables import table_path
 from quarterbook.storage import files
 from quarterbook.storage.warehouse import Warehouse
@@ -31,20 +33,31 @@ class Feed:
     files_per_batch: int | None = None
 
     @classmethod
-    def of_table(cls, data_dir: str, name: str) -> Feed:
+    def of_table(cls, spark: SparkSession, data_dir: str, name: str) -> Feed:
         """A table of a data folder as a feed."""
-        return cls(table_path(data_dir, name))
+        return cls(table_path(spark, data_dir, name))
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """The arriving rows, with the declared schema of `table`."""
-        reader = spark.readStream.schema(TABLE_SCHEMAS[table])
+        path = files.absolute(spark, self.path)
+        if files.is_file(spark, path):
+            # As a pattern the path may name a file; as a plain path Spark would insist on a folder.
+            parent, name = files.escape_glob(path).rsplit("/", 1)
+            path = f"{parent}/{{{name}}}"
+        return self._reader(spark).schema(TABLE_SCHEMAS[table]).parquet(path)
+
+    def _reader(self, spark: SparkSession) -> DataStreamReader:
         if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        else:
-            reader = reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
-        # As a pattern the path may name a file; as a plain path Spark would insist on a folder.
-        parent, name = files.escape_glob(files.absolute(spark, self.path)).rsplit("/", 1)
-        return reader.parquet(f"{parent}/{{{name}}}")
+            return spark.readStream.option("maxFilesPerTrigger", self.files_per_batch)
+        return spark.readStream.option("maxBytesPerTrigger", BYTES_PER_BATCH)
+
+
+class DownloadFeed(Feed):
+    """A folder into which the downloaded files themselves, such as 2023q4.zip, are moved once they are complete."""
+
+    def read(self, spark: SparkSession, table: str) -> DataFrame:
+        """The arriving files, one per row, in the layout of `table`."""
+        return whole_files(self._reader(spark), self.path, table)
 
 
 def start(
@@ -56,9 +69,14 @@ def start(
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Start or resume a stream. With an `interval` such as '1 minute' it runs on; without, it ends once caught up."""
+
+    def run_batch(batch: DataFrame, batch_id: int) -> None:
+        with temporary_steps(warehouse.spark):
+            write_batch(batch, batch_id)
+
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", warehouse.folder("streams", name))
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.foreachBatch(write_batch).trigger(**trigger).start()
+    return writer.foreachBatch(run_batch).trigger(**trigger).start()
 
 
 def finish(*queries: StreamingQuery) -> None:

@@ -29,7 +29,7 @@ def accepted_day() -> Column:
 def daily_counts_table(warehouse: Warehouse) -> MergedTable:
     """The table of filings per day and form, stored by year."""
     layout = StructType.fromDDL("accepted_day date, form string, filing_count bigint")
-    return MergedTable(warehouse, "daily_filings", layout, F.year("accepted_day"))
+    return MergedTable(warehouse, "daily_filings", layout, _DAY, F.year("accepted_day"))
 
 
 def count_daily_filings(warehouse: Warehouse, feed: Feed, interval: str | None = None) -> list[StreamingQuery]:
@@ -42,7 +42,7 @@ def count_daily_filings(warehouse: Warehouse, feed: Feed, interval: str | None =
 
     def write_counts(batch: DataFrame, batch_id: int) -> None:
         with held(batch) as changed:
-            table.upsert(changed, _DAY)
+            table.upsert(changed)
 
     def set_aside(batch: DataFrame, batch_id: int) -> None:
         warehouse.append_batch(SET_ASIDE_TABLE, batch, batch_id, clustered=True)
@@ -56,7 +56,7 @@ def count_daily_filings(warehouse: Warehouse, feed: Feed, interval: str | None =
 def company_directory_table(warehouse: Warehouse, buckets: int = 8) -> MergedTable:
     """The table of each company as of its latest filing. `buckets` is fixed for its life."""
     layout = StructType([TABLE_SCHEMAS["raw_sub"][name] for name in ("cik", *DIRECTORY_COLUMNS)])
-    return MergedTable(warehouse, "company_directory", layout, bucket_of("cik", buckets))
+    return MergedTable(warehouse, "company_directory", layout, ["cik"], bucket_of("cik", buckets))
 
 
 def _keep_latest(stored: DataFrame, changes: DataFrame) -> DataFrame:
@@ -77,12 +77,12 @@ def maintain_company_directory(warehouse: Warehouse, feed: Feed, interval: str |
 def stream_daily_filings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the filings as a stream and return the final counts per day and form."""
     warehouse = Warehouse.scratch(spark, "daily_stream")
-    finish(*count_daily_filings(warehouse, Feed.of_table(data_dir, "raw_sub")))
+    finish(*count_daily_filings(warehouse, Feed.of_table(spark, data_dir, "raw_sub")))
     return daily_counts_table(warehouse).read()
 
 
 def stream_company_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the filings as a stream and return the final company directory."""
     warehouse = Warehouse.scratch(spark, "directory_stream")
-    finish(maintain_company_directory(warehouse, Feed.of_table(data_dir, "raw_sub")))
+    finish(maintain_company_directory(warehouse, Feed.of_table(spark, data_dir, "raw_sub")))
     return company_directory_table(warehouse).read()

@@ -19,11 +19,10 @@ from quarterbook.operators.skew import spread_join
 from quarterbook.periods import list_quarters
 from quarterbook.quality.quarantine import VALUE_TESTS, with_filing_status
 from quarterbook.schemas import FILING, QUARTER, TABLE_SCHEMAS
-from quarterbook.session import run_together
 from quarterbook.sources.tables import read_table
 from quarterbook.storage.merged import MergedTable
 from quarterbook.storage.warehouse import BATCH, Routes, Warehouse
-from quarterbook.streaming.feeds import Feed, finish, held, start
+from quarterbook.streaming.feeds import Feed, finish, start
 
 CLEAN_TABLE = "clean_values"
 QUARANTINE_TABLE = "quarantined_values"
@@ -43,7 +42,7 @@ _TOTALS_LAYOUT = (
 
 def statement_totals_table(warehouse: Warehouse) -> MergedTable:
     """The table of each filing's totals per statement and unit, stored by quarter."""
-    return MergedTable(warehouse, "statement_totals", StructType.fromDDL(_TOTALS_LAYOUT), F.col(QUARTER))
+    return MergedTable(warehouse, "statement_totals", StructType.fromDDL(_TOTALS_LAYOUT), _TOTAL, F.col(QUARTER))
 
 
 def _add_up(stored: DataFrame, additions: DataFrame) -> DataFrame:
@@ -56,15 +55,11 @@ def total_statements(warehouse: Warehouse, feed: Feed, pre: DataFrame, interval:
     table = statement_totals_table(warehouse)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        summed = batch.groupBy(*ITEM, "uom").agg(F.count("*").alias("values"), F.sum("value").alias("value"))
-        with held(summed) as values:
-            lines = statement_lines(pre.where(F.col(QUARTER).isin(list_quarters(values))))
-            additions = values.join(lines.groupBy(*ITEM, "stmt").count(), ITEM).select(
-                *_TOTAL,
-                (F.col("values") * F.col("count")).alias("fact_count"),
-                times(F.col("value"), F.col("count")).alias("total_value"),
-            )
-            table.merge(additions, _add_up, batch_id)
+        lines = statement_lines(pre.where(F.col(QUARTER).isin(list_quarters(batch))))
+        additions = spread_join(batch, lines.groupBy(*ITEM, "stmt").count(), ITEM).groupBy(*_TOTAL).agg(
+            F.sum("count").alias("fact_count"), F.sum(times(F.col("value"), F.col("count"))).alias("total_value")
+        )
+        table.merge(additions, _add_up, batch_id)
 
     arriving = feed.read(warehouse.spark, "raw_num").select(*ITEM, "uom", "value")
     return start(arriving, warehouse, "statement_totals", write_batch, interval)
@@ -89,7 +84,7 @@ def monitor_values(warehouse: Warehouse, feed: Feed, sub: DataFrame, interval: s
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         judged = with_filing_status(batch, sub).select(*_VALUE, _outcome().alias("outcome"))
-        warehouse.append_batch(routes, judged, batch_id, by=[QUARTER])
+        warehouse.append_batch(routes, judged, batch_id, by=[QUARTER], clustered=True)
 
     return start(feed.read(warehouse.spark, "raw_num"), warehouse, "monitor_values", write_batch, interval)
 
@@ -109,16 +104,18 @@ def _earlier_values(warehouse: Warehouse, filings: DataFrame, batch_id: int) ->
     return stack(rows.where(F.col(BATCH).isin(batches)).select(*_VALUE) for rows in stored)
 
 
+def _note_arrivals(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
+    """In one pass, store a batch's filing headers and the numbers of the filings that it has values for."""
+    is_header = filled("cik")
+    arrived = batch.select(F.when(is_header, F.col(QUARTER)).alias("filing_quarter"), "adsh", "cik").distinct()
+    destination = F.when(is_header, HEADERS_TABLE).otherwise(VALUE_INDEX_TABLE)
+    routes = Routes(destination, {HEADERS_TABLE: _HEADER, VALUE_INDEX_TABLE: ["adsh"]})
+    warehouse.append_batch(routes, arrived, batch_id, clustered=True)
+
+
 def _match_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
     values = batch.where(F.col("cik").isNull()).select(*_VALUE)
-    arrived = batch.where(filled("cik")).select(F.col(QUARTER).alias("filing_quarter"), "adsh", "cik").distinct()
-    run_together(
-        warehouse.spark,
-        [
-            partial(warehouse.append_batch, HEADERS_TABLE, arrived, batch_id),
-            partial(warehouse.append_batch, VALUE_INDEX_TABLE, values.select("adsh").distinct(), batch_id),
-        ],
-    )
+    _note_arrivals(warehouse, batch, batch_id)
     known = warehouse.table(HEADERS_TABLE).groupBy(*_HEADER).agg(F.min(BATCH).alias("since"))
     # A value that matches at once is stored once per header. One of these copies stands for it later on.
     header = F.struct("filing_quarter", "cik")
@@ -131,7 +128,7 @@ def _match_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
         F.when(filled("cik"), MATCHED_TABLE).otherwise(WAITING_TABLE),
         {MATCHED_TABLE: matches.columns, WAITING_TABLE: _VALUE},
     )
-    warehouse.append_batch(routes, matches, batch_id)
+    warehouse.append_batch(routes, matches, batch_id, clustered=True)
 
 
 def match_values(warehouse: Warehouse, values: Feed, filings: Feed, interval: str | None = None) -> StreamingQuery:
@@ -158,19 +155,22 @@ def match_counts(warehouse: Warehouse) -> DataFrame:
 def stream_statement_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the values as a stream and return the final statement totals."""
     warehouse = Warehouse.scratch(spark, "totals_stream")
-    finish(total_statements(warehouse, Feed.of_table(data_dir, "raw_num"), read_table(spark, data_dir, "raw_pre")))
+    feed, pre = Feed.of_table(spark, data_dir, "raw_num"), read_table(spark, data_dir, "raw_pre")
+    finish(total_statements(warehouse, feed, pre))
     return statement_totals_table(warehouse).read()
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the values as a stream and count the outcomes."""
     warehouse = Warehouse.scratch(spark, "monitor_stream")
-    finish(monitor_values(warehouse, Feed.of_table(data_dir, "raw_num"), read_table(spark, data_dir, "raw_sub")))
+    feed, sub = Feed.of_table(spark, data_dir, "raw_num"), read_table(spark, data_dir, "raw_sub")
+    finish(monitor_values(warehouse, feed, sub))
     return outcome_counts(warehouse)
 
 
 def stream_value_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match the stream of values with the stream of filings and count the matches."""
     warehouse = Warehouse.scratch(spark, "matching_stream")
-    finish(match_values(warehouse, Feed.of_table(data_dir, "raw_num"), Feed.of_table(data_dir, "raw_sub")))
+    values, filings = (Feed.of_table(spark, data_dir, name) for name in ("raw_num", "raw_sub"))
+    finish(match_values(warehouse, values, filings))
     return match_counts(warehouse)
