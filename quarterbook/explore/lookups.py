@@ -2,11 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType, StructField, VariantType
 
+from quarterbook.functions.text import quoted
 from quarterbook.models.facts import ITEM, statement_facts, statement_lines, with_line_and_filing
 from quarterbook.models.staging import staged_values
+from quarterbook.operators.sizing import settle
+from quarterbook.operators.skew import spread_join
 from quarterbook.periods import Period, in_period
 from quarterbook.schemas import FILING, STATEMENTS
 from quarterbook.sources.tables import read_table, read_tables
@@ -20,6 +24,19 @@ def _limited(rows: DataFrame, limit: int | None) -> DataFrame:
     return rows if limit is None else rows.limit(limit)
 
 
+def _named_like(sub: DataFrame, text: str) -> DataFrame:
+    return sub.where(F.lower("name").contains(F.lower(F.lit(text))))
+
+
+def _company_names(sub: DataFrame) -> DataFrame:
+    return sub.select(*FILING, F.col("name").alias("company_name"))
+
+
+def _sortable(field: StructField) -> Column:
+    column = F.col(quoted(field.name))
+    return F.to_json(column) if isinstance(field.dataType, (MapType, VariantType)) else column
+
+
 def preview(table: DataFrame, limit: int = DISPLAY_ROWS, newest_by: str | None = None) -> DataFrame:
     """The first rows of a table, numbered, and the same ones every time.
 
@@ -27,7 +44,7 @@ def preview(table: DataFrame, limit: int = DISPLAY_ROWS, newest_by: str | None =
     own first rows, so the table is never sorted.
     """
     order = [F.desc_nulls_last(newest_by)] if newest_by else []
-    order += [F.asc_nulls_first(column) for column in table.columns if column != newest_by]
+    order += [_sortable(field).asc_nulls_first() for field in table.schema if field.name != newest_by]
     first = table.orderBy(*order).limit(limit)
     return first.select(F.row_number().over(Window.orderBy(*order)).alias("position"), "*")
 
@@ -40,8 +57,8 @@ def company_facts(
     limit: int | None = DISPLAY_ROWS,
 ) -> DataFrame:
     """The facts of one or more statements with the name of the company that filed them."""
-    names = sub.select(*FILING, F.col("name").alias("company_name"))
-    facts = with_line_and_filing(staged_values(num).select(*ITEM, "value"), statement_lines(pre, statements), names)
+    values = staged_values(num).select(*ITEM, "value")
+    facts = with_line_and_filing(values, statement_lines(pre, statements), _company_names(sub))
     return _limited(facts.select("company_name", *_SHOWN), limit)
 
 
@@ -54,8 +71,7 @@ def search_company(
     limit: int | None = DISPLAY_ROWS,
 ) -> DataFrame:
     """The facts of companies whose name contains `text`, ignoring case. The text is literal, never a pattern or SQL."""
-    matching = sub.where(F.lower("name").contains(F.lower(F.lit(text))))
-    return company_facts(num, pre, matching, statements, limit)
+    return company_facts(num, pre, _named_like(sub, text), statements, limit)
 
 
 def period_facts(
@@ -67,6 +83,15 @@ def period_facts(
     return _limited(shown, limit)
 
 
+def built_facts(
+    facts: DataFrame, sub: DataFrame, text: str | None = None, limit: int | None = DISPLAY_ROWS
+) -> DataFrame:
+    """What `company_facts` gives, or with a `text` `search_company`, from fact tables that are already built."""
+    names = settle(_company_names(sub if text is None else _named_like(sub, text)))
+    named = spread_join(facts.select(*FILING, *_SHOWN), names, FILING, many_to_many=True)
+    return _limited(named.select("company_name", *_SHOWN), limit)
+
+
 def table_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred newest reported values."""
     return preview(read_table(spark, data_dir, "raw_num"), newest_by="ddate")

@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarterbook.functions.text import literal, quoted
 from quarterbook.models.facts import FACT_TABLES
+from quarterbook.models.json_tables import RECORDS_TABLE, define_section_views
 from quarterbook.models.staging import STAGING_VIEWS, define_staging_view
 from quarterbook.schemas import RAW_TABLES
 from quarterbook.sources.tables import attach_tables
 from quarterbook.storage.exports import read_csv, write_csv
+from quarterbook.storage.merged import define_merged_views
 from quarterbook.storage.warehouse import Warehouse
 
 VALUES_OF_FORM = """
@@ -81,6 +83,21 @@ def define_fact_views(facts: Warehouse, raw: Warehouse) -> Warehouse:
     return facts
 
 
+def open_for_queries(warehouse: Warehouse) -> Warehouse:
+    """Make all that earlier sessions stored in a warehouse known to SQL, with the views that go with it."""
+    warehouse.adopt_stored_tables()
+    define_merged_views(warehouse)
+    for kind, table in RAW_TABLES.items():
+        if warehouse.has(table):
+            warehouse.define_view(kind, f"SELECT * FROM {warehouse.qualified(table)}")
+    for name, (table, _) in STAGING_VIEWS.items():
+        if warehouse.has(table):
+            define_staging_view(warehouse, name)
+    if warehouse.has(RECORDS_TABLE):
+        define_section_views(warehouse)
+    return warehouse
+
+
 def sql_query_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the values of all annual reports, with their company's name, as CSV."""
     raw = attach_tables(Warehouse.scratch(spark, "raw"), data_dir, "raw_num", "raw_sub")

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -26,32 +26,26 @@ QUANTILE_ACCURACY = 1000
 _COLUMN = ["table_name", "column_name"]
 
 
-def _numeric_columns(rows: DataFrame) -> list[str]:
-    return [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
-
-
-def describe_numbers(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Count, mean, sample standard deviation, extremes and exact quartiles of every numeric column.
-
-    Works on any tables or query results. Each is scanned once, into counts per distinct value. The
-    quartiles come from ranking those counts across tasks, since Spark's `percentile` would gather a
-    column's values in one.
-    """
-    columns = [(name, column) for name, rows in tables.items() for column in _numeric_columns(rows)]
-    if not columns:
+def _numeric_columns(tables: Mapping[str, DataFrame]) -> dict[str, list[str]]:
+    """The numeric columns of each table that has any."""
+    found = {
+        name: columns
+        for name, rows in tables.items()
+        if (columns := [field.name for field in rows.schema if isinstance(field.dataType, NumericType)])
+    }
+    if not found:
         raise ValueError("There is no numeric column to describe")
-    numbers = []
-    for name, rows in tables.items():
-        cells = [f"struct({columns.index((name, c))} AS id, double({quoted(c)}) AS number)" for c in _numeric_columns(rows)]
-        if cells:
-            numbers.append(rows.selectExpr(f"inline(array({', '.join(cells)}))"))
-    counts = value_counts(stack(numbers).where(~F.isnan("number")), ["id"], "number")
+    return found
 
+
+def _exact_statistics(cells: DataFrame) -> DataFrame:
+    """The statistics of the `number`s of each column `id`."""
+    counts = value_counts(cells.where(~F.isnan("number")), ["id"], "number")
     value, copies = F.col("value"), F.col("copies")
     # One row per column.
     means = F.broadcast(counts.groupBy("id").agg((F.sum(value * copies) / F.sum(copies)).alias("mean")))
     squares = F.sum(F.pow(value - F.col("mean"), 2) * copies)
-    statistics = ranked_values(counts, ["id"]).join(means, "id").groupBy("id").agg(
+    return ranked_values(counts, ["id"]).join(means, "id").groupBy("id").agg(
         F.sum(copies).alias("value_count"),
         F.max("mean").alias("mean"),
         F.sqrt(F.try_divide(squares, F.sum(copies) - 1)).alias("std"),
@@ -59,11 +53,51 @@ def describe_numbers(tables: Mapping[str, DataFrame]) -> DataFrame:
         *quantiles(),
         F.max(value).alias("max_value"),
     )
-    names = ", ".join(f"({index}, {literal(name)}, {literal(column)})" for index, (name, column) in enumerate(columns))
-    every_column = counts.sparkSession.sql(f"VALUES {names}").toDF("id", *_COLUMN)
+
+
+def describe_numbers(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Count, mean, sample standard deviation, extremes and exact quartiles of every numeric column.
+
+    Works on any tables or query results. Each is scanned once, into counts per distinct value. The
+    quartiles come from ranking those counts across tasks, since Spark's `percentile` would gather a
+    column's values in one.
+    """
+    names, cells = [], []
+    for table, columns in _numeric_columns(tables).items():
+        numbered = (f"{number}, double({quoted(column)})" for number, column in enumerate(columns, len(names)))
+        cells.append(tables[table].selectExpr(f"stack({len(columns)}, {', '.join(numbered)}) AS (id, number)"))
+        names += [f"{literal(table)}, {literal(column)}" for column in columns]
+    statistics = _exact_statistics(stack(cells))
+    listed = ", ".join(f"({number}, {name})" for number, name in enumerate(names))
+    every_column = statistics.sparkSession.sql(f"VALUES {listed}").toDF("id", *_COLUMN)
     return every_column.join(statistics, "id", "left").drop("id").fillna({"value_count": 0})
 
 
+def _estimated_statistics(column: str) -> Column:
+    """Aggregate: one column's statistics as a struct."""
+    number = F.nanvl(F.col(quoted(column)).cast("double"), F.lit(None))
+    quartiles = F.percentile_approx(number, list(QUARTILES.values()), QUANTILE_ACCURACY)
+    return F.struct(
+        F.lit(column).alias("column_name"),
+        F.count(number).alias("value_count"),
+        F.avg(number).alias("mean"),
+        F.stddev_samp(number).alias("std"),
+        F.min(number).alias("min_value"),
+        *(quartiles[index].alias(name) for index, name in enumerate(QUARTILES)),
+        F.max(number).alias("max_value"),
+    )
+
+
+def estimate_numbers(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Like `describe_numbers`, but with approximate quartiles, so that a task sends on one row and no values."""
+    return stack(
+        tables[table]
+        .agg(F.array(*map(_estimated_statistics, columns)).alias("statistics"))
+        .select(F.lit(table).alias("table_name"), F.inline("statistics"))
+        for table, columns in _numeric_columns(tables).items()
+    )
+
+
 def value_distributions(num: DataFrame) -> DataFrame:
     """Per tag and unit: the exact count and extremes, and approximate quartiles that are values of the group.
 
@@ -93,7 +127,7 @@ def value_distributions(num: DataFrame) -> DataFrame:
 
 
 def store_filing_sketches(warehouse: Warehouse, num: DataFrame) -> DataFrame:
-    """Store a HyperLogLog sketch of the filings behind each tag for the quarters in `num`; return all stored sketches."""
+    """Store a HyperLogLog sketch of each tag's filings for the quarters in `num`; return all stored sketches."""
     # Hashed first, because the sketch would skip an empty filing number.
     sketches = num.where(filled("tag", "adsh")).groupBy("tag", QUARTER).agg(
         F.count("*").alias("row_count"), F.hll_sketch_agg(F.xxhash64("adsh"), SKETCH_BITS).alias("sketch")
@@ -105,7 +139,9 @@ def store_filing_sketches(warehouse: Warehouse, num: DataFrame) -> DataFrame:
 def filing_estimates(sketches: DataFrame) -> DataFrame:
     """The estimated filings per tag and quarter, and per tag over all quarters (quarter null), from sketches alone."""
     overall = sketches.groupBy("tag").agg(
-        F.lit(None).cast(TEXT).alias(QUARTER), F.sum("row_count").alias("row_count"), F.hll_union_agg("sketch").alias("sketch")
+        F.lit(None).cast(TEXT).alias(QUARTER),
+        F.sum("row_count").alias("row_count"),
+        F.hll_union_agg("sketch").alias("sketch"),
     )
     estimate = F.hll_sketch_estimate("sketch").alias("approx_filings")
     return sketches.unionByName(overall).select("tag", QUARTER, "row_count", estimate)
@@ -116,6 +152,11 @@ def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe_numbers(read_raw_tables(spark, data_dir))
 
 
+def approx_numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Describe the numeric columns of the four raw tables in one pass, with approximate quartiles."""
+    return estimate_numbers(read_raw_tables(spark, data_dir))
+
+
 def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the distribution of each tag's values."""
     return value_distributions(read_table(spark, data_dir, "raw_num"))

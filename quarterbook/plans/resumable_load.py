@@ -39,6 +39,10 @@ class QuarterLoader:
         """One row per completed quarter, with the run that completed it."""
         return self.warehouse.table(self._progress_table)
 
+    def next_run_no(self) -> int:
+        """The number after that of the last run that completed a quarter."""
+        return (self.progress().agg(F.max("completed_in_run")).first()[0] or 0) + 1
+
     def pending(self) -> list[str]:
         """The quarters that are not recorded as complete, oldest first."""
         completed = self.warehouse.quarters(self._progress_table)

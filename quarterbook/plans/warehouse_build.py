@@ -83,14 +83,20 @@ def with_inputs(models: Collection[str]) -> list[str]:
     return [name for name in MODEL_INPUTS if name in needed]
 
 
-def build_models(warehouse: Warehouse, models: Collection[str] = tuple(MODEL_INPUTS)) -> dict[str, DataFrame]:
-    """Build the chosen models, with their inputs, from the warehouse's raw_num and raw_pre; return them by name."""
+def build_models(
+    warehouse: Warehouse, models: Collection[str] = tuple(MODEL_INPUTS), period: Period | None = None
+) -> dict[str, DataFrame]:
+    """Build the chosen models, with their inputs, from the warehouse's raw_num and raw_pre; return them by name.
+
+    With a `period`, only that quarter of the tables is replaced and returned.
+    """
     needed = with_inputs(models)
-    built = {name: define_staging_view(warehouse, name) for name in STAGING_VIEWS if name in needed}
+    built = {name: in_period(define_staging_view(warehouse, name), period) for name in STAGING_VIEWS if name in needed}
     if statements := [code for code, name in FACT_TABLES.items() if name in needed]:
-        built |= write_fact_tables(warehouse, built["stg_num"], built["stg_pre"], statements)
+        facts = write_fact_tables(warehouse, built["stg_num"], built["stg_pre"], statements, period)
+        built |= {name: in_period(rows, period) for name, rows in facts.items()}
     if METRICS_TABLE in needed:
-        built[METRICS_TABLE] = write_metrics_table(warehouse, built[FACT_TABLES["BS"]])
+        built[METRICS_TABLE] = in_period(write_metrics_table(warehouse, built[FACT_TABLES["BS"]], period), period)
     return built
 
 

@@ -4,15 +4,18 @@ All row rules of a table share one scan, whose filter keeps only the rows that b
 """
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarterbook.functions.nulls import filled
 from quarterbook.functions.text import literal, quoted
-from quarterbook.operators.sizing import stack
+from quarterbook.operators.sizing import materialize, stack
 from quarterbook.periods import quarters_of
-from quarterbook.quality.rules import RAW_RULES, WIDTH_RULES, Rule
+from quarterbook.quality.rules import ADVISORY_RULES, RAW_RULES, WIDTH_RULES, Rule
 from quarterbook.schemas import QUARTER
+from quarterbook.session import run_together
 from quarterbook.sources.tables import read_raw_tables, read_table
 from quarterbook.storage.warehouse import Warehouse
 
@@ -32,84 +35,88 @@ def _describe(rule: Rule, **details: str) -> str:
 
 def breaches(rows: DataFrame, rules: Sequence[Rule], *kept: str | Column) -> DataFrame:
     """One row per input row and rule that it breaks: the `kept` columns, column_name, rule and bad_value."""
-    found = [f"if({rule.breach}, {_describe(rule, bad_value=f'string({quoted(rule.column)})')}, NULL)" for rule in rules]
+    found = ", ".join(
+        f"if({rule.breach}, {_describe(rule, bad_value=f'string({quoted(rule.column)})')}, NULL)" for rule in rules
+    )
     offending = rows.where(" OR ".join(rule.breach for rule in rules))
-    return offending.select(*kept, F.inline(F.expr(f"array_compact(array({', '.join(found)}))")))
+    return offending.select(*kept, F.inline(F.expr(f"array_compact(array({found}))")))
 
 
-def repeated_values(rows: DataFrame, column: str, *within: str) -> DataFrame:
-    """The non-null values of a column that stand on more than one row, as bad_value, with their row_count."""
-    present = rows.where(F.col(column).isNotNull())
-    counts = present.groupBy(*within, F.col(column).cast("string").alias("bad_value")).agg(F.count("*").alias("row_count"))
-    return counts.where(F.col("row_count") > 1)
+def offending_values(rows: DataFrame, rules: Sequence[Rule], *within: str) -> DataFrame:
+    """The distinct values that break the rules, as bad_value with their row_count, per group of `within`."""
+    row_count = F.count("*").alias("row_count")
+    found = [
+        rows.where(filled(rule.column))
+        .groupBy(*within, F.col(rule.column).cast("string").alias("bad_value"))
+        .agg(row_count, F.lit(rule.column).alias("column_name"), F.lit(rule.kind).alias("rule"))
+        .where(F.col("row_count") > 1)
+        for rule in rules
+        if rule.kind == "unique"
+    ]
+    if listed := [rule for rule in rules if rule.kind != "unique"]:
+        values = breaches(rows, listed, *within)
+        found.append(values.groupBy(*values.columns).agg(row_count))
+    return stack(found)
 
 
 def offenders(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Per quarter, each offending row as a JSON `record`, or each offending value with its `row_count`."""
-    row_rules = [rule for rule in rules if not rule.counts_values]
-    value_rules = [rule for rule in rules if rule.counts_values and rule.breach]
-    parts = [
-        repeated_values(rows, rule.column, QUARTER).withColumns({"column_name": F.lit(rule.column), "rule": F.lit(rule.kind)})
-        for rule in rules
-        if rule.kind == "unique"
-    ]
-    if row_rules:
-        record = F.to_json(F.struct(*rows.columns), {"ignoreNullFields": "false"}).alias("record")
-        parts.append(breaches(rows, row_rules, QUARTER, record, F.lit(1).cast("bigint").alias("row_count")))
-    if value_rules:
-        values = breaches(rows, value_rules, QUARTER).groupBy(QUARTER, "column_name", "rule", "bad_value")
-        parts.append(values.agg(F.count("*").alias("row_count")))
-    found = stack(parts)
-    record = F.col("record") if row_rules else F.lit(None).cast("string")
-    return found.select(QUARTER, "column_name", "rule", "bad_value", "row_count", record.alias("record"))
+    found = []
+    if row_rules := [rule for rule in rules if not rule.counts_values]:
+        record = F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("record")
+        found.append(breaches(rows, row_rules, QUARTER, record, F.lit(1).cast("bigint").alias("row_count")))
+    if value_rules := [rule for rule in rules if rule.counts_values]:
+        found.append(offending_values(rows, value_rules, QUARTER).withColumn("record", F.lit(None).cast("string")))
+    return stack(found).select(QUARTER, "column_name", "rule", "bad_value", "row_count", "record")
 
 
 def _named(name: str, rows: DataFrame) -> DataFrame:
     return rows.select(F.lit(name).alias("table_name"), "*")
 
 
-def _expected_results(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    declared = F.expr(f"array({', '.join(_describe(rule) for rule in rules)})")
-    return quarters_of(rows).select(QUARTER, F.inline(declared), F.lit(0).alias("failure"))
+def _declared(rules: Sequence[Rule]) -> Column:
+    """One row per rule, with its column_name and rule."""
+    return F.inline(F.expr(f"array({', '.join(map(_describe, rules))})"))
+
+
+def _tested_quarters(tables: Tables) -> DataFrame:
+    return materialize(stack(_named(name, rows.select(QUARTER)) for name, rows in tables.items()).distinct())
 
 
 def run_rules(warehouse: Warehouse, tables: Tables, rules: RuleBook = RAW_RULES) -> DataFrame:
     """Store the offenders of every rule and a report with one row per table, quarter and rule; return the report.
 
-    Failures are only recorded: they stop nothing and remove no rows. A rerun replaces the results of
-    the quarters that it tests.
+    Failures are only recorded: they stop nothing and remove no rows. A rerun replaces all results of
+    the quarters that it tests, so test a warehouse's tables together.
     """
-    scope = quarters_of(*tables.values())
     found = stack(_named(name, offenders(rows, rules[name])) for name, rows in tables.items())
-    warehouse.replace_quarters(OFFENDERS_TABLE, found, scope)
-
-    expected = stack(_named(name, _expected_results(rows, rules[name])) for name, rows in tables.items())
-    stored = warehouse.table(OFFENDERS_TABLE).select(*_RULE, F.lit(1).alias("failure"))
-    counts = expected.union(stored).groupBy(*_RULE).agg(F.sum("failure").alias("failures"), F.min("failure").alias("least"))
-    # Only the rules and quarters of this run have a row with 0 failures among their offenders.
-    report = counts.where(F.col("least") == 0).select(*_RULE, "failures", (F.col("failures") == 0).alias("passed"))
-    warehouse.replace_quarters(REPORT_TABLE, report, scope)
+    store_offenders = partial(warehouse.replace_quarters, OFFENDERS_TABLE, found, quarters_of(*tables.values()))
+    _, tested = run_together(warehouse.spark, [store_offenders, partial(_tested_quarters, tables)])
+
+    expected = stack(tested.where(F.col("table_name") == name).select("*", _declared(rules[name])) for name in tables)
+    failures = warehouse.table(OFFENDERS_TABLE).groupBy(*_RULE).agg(F.count("*").alias("failures"))
+    report = expected.join(failures, _RULE, "left").fillna({"failures": 0})
+    warehouse.replace_quarters(REPORT_TABLE, report.withColumn("passed", F.col("failures") == 0), tested)
     return warehouse.table(REPORT_TABLE)
 
 
+def _model_results(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """One scan counts the rows and the breaches of all row rules; each offending value adds a row of its own."""
+    counts = (_describe(rule, failures="0L" if rule.counts_values else f"count_if({rule.breach})") for rule in rules)
+    counted = rows.agg(F.count("*").alias("model_rows"), F.expr(f"array({', '.join(counts)})").alias("results"))
+    results = [counted.select("model_rows", F.inline("results"))]
+    if value_rules := [rule for rule in rules if rule.counts_values]:
+        results.append(offending_values(rows, value_rules).selectExpr("column_name", "rule", "1L AS failures"))
+    return stack(results)
+
+
 def model_report(tables: Tables, rules: RuleBook) -> DataFrame:
     """One row per table and rule over all its quarters: model, column_name, rule, model_rows, failures, passed."""
-    reports = []
-    for name, rows in tables.items():
-        counts = [F.count("*").alias("model_rows")]
-        counts += [F.count_if(F.expr(rule.breach)).alias(f"f{index}") for index, rule in enumerate(rules[name]) if not rule.counts_values]
-        parts = [rows.agg(*counts)]
-        for index, rule in enumerate(rules[name]):
-            if rule.counts_values:
-                values = breaches(rows, [rule]).distinct() if rule.breach else repeated_values(rows, rule.column)
-                parts.append(values.agg(F.count("*").alias(f"f{index}")))
-        counted = stack(parts)
-        results = ", ".join(_describe(rule, failures=f"max(f{index})") for index, rule in enumerate(rules[name]))
-        summary = counted.agg(F.max("model_rows").alias("model_rows"), F.expr(f"array({results})").alias("results"))
-        reports.append(summary.select(F.lit(name).alias("model"), "model_rows", F.inline("results")))
-    return stack(reports).select(
-        "model", "column_name", "rule", "model_rows", "failures", (F.col("failures") == 0).alias("passed")
+    results = stack(_model_results(rows, rules[name]).withColumn("model", F.lit(name)) for name, rows in tables.items())
+    report = results.groupBy("model", "column_name", "rule").agg(
+        F.max("model_rows").alias("model_rows"), F.sum("failures").alias("failures")
     )
+    return report.withColumn("passed", F.col("failures") == 0)
 
 
 def list_breaches(tables: Tables, rules: RuleBook, kind: str) -> DataFrame:
@@ -126,7 +133,9 @@ def repeated_filings(sub: DataFrame) -> DataFrame:
     """Filing numbers on more than one row, and whether a single quarter holds the repeat."""
     per_quarter = sub.where(F.col("adsh").isNotNull()).groupBy("adsh", QUARTER).count()
     totals = per_quarter.groupBy("adsh").agg(
-        F.sum("count").alias("row_count"), F.count("*").alias("quarter_count"), (F.max("count") > 1).alias("within_quarter")
+        F.sum("count").alias("row_count"),
+        F.count("*").alias("quarter_count"),
+        (F.max("count") > 1).alias("within_quarter"),
     )
     return totals.where(F.col("row_count") > 1)
 
@@ -163,7 +172,7 @@ def dq_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def dq_between(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows with a number outside its range."""
     found = list_breaches(read_raw_tables(spark, data_dir), RAW_RULES, "between")
-    return found.select("table_name", "column_name", QUARTER, F.col("row_ref").alias("adsh"), F.col("bad_value").cast("bigint"))
+    return found.selectExpr("table_name", "column_name", QUARTER, "row_ref AS adsh", "bigint(bad_value) AS bad_value")
 
 
 def dq_regex(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,3 +185,8 @@ def dq_length_between(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels, dates and texts that are too short or too long."""
     found = list_breaches(read_raw_tables(spark, data_dir), WIDTH_RULES, "length_between")
     return found.select("table_name", "column_name", QUARTER, "row_ref", F.length("bad_value").alias("text_length"))
+
+
+def dq_advisory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phone numbers, tax numbers, size classes, forms and acceptance times of filings that look wrong."""
+    return breaches(read_table(spark, data_dir, "raw_sub"), ADVISORY_RULES["raw_sub"], QUARTER, "adsh")

@@ -9,6 +9,7 @@ from pyspark.sql.types import NumericType
 from quarterbook.functions.numbers import typed_sql
 from quarterbook.functions.text import literal, names_where
 from quarterbook.operators.sizing import stack
+from quarterbook.periods import Period, in_period
 from quarterbook.schemas import AMOUNT, FILE_NAMES, FILE_SCHEMAS, INT, KINDS, LONG, QUARTER, REQUIRED_FILES
 from quarterbook.sources.delimited import FILE, headers, split_records
 from quarterbook.sources.tables import read_raw_tables, read_table, read_tables
@@ -70,10 +71,29 @@ def line_problems(lines: DataFrame) -> DataFrame:
     return problems.where(F.col("reason").isNotNull())
 
 
-def record_rejects(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
+def record_rejects(warehouse: Warehouse, lines: DataFrame, period: Period | None = None) -> DataFrame:
     """Store the `line_problems` with their original lines, replacing those of the same quarters."""
+    lines = in_period(lines, period)
     warehouse.replace_quarters(REJECTS_TABLE, line_problems(lines), lines)
-    return warehouse.table(REJECTS_TABLE)
+    return in_period(warehouse.table(REJECTS_TABLE), period)
+
+
+def line_accounts(lines: DataFrame) -> DataFrame:
+    """Per landed file, what becomes of its lines: the header, empty and lost lines, and the rows that a load gives.
+
+    `lost_lines` are gaps in the numbering. A file without its header gives no rows, and its records are
+    `skipped_lines`. The lines are counted where they lie and never shuffled.
+    """
+    is_header, is_empty = F.col("line_no") == 1, F.col("content") == ""
+    counted = lines.where(F.col("file_name").isin(*REQUIRED_FILES)).groupBy(QUARTER, *FILE).agg(
+        F.count("*").alias("line_count"),
+        F.bool_or(is_header).alias("has_header"),
+        F.count_if(is_empty & ~is_header).alias("empty_lines"),
+        (F.max("line_no") - F.count("*")).alias("lost_lines"),
+        F.count_if(~is_empty & ~is_header).alias("records"),
+    )
+    loaded = F.when(F.col("has_header"), F.col("records")).otherwise(0)
+    return counted.withColumns({"skipped_lines": F.col("records") - loaded, "loaded_rows": loaded}).drop("records")
 
 
 def file_coverage(lines: DataFrame, archives: DataFrame) -> DataFrame:
@@ -128,6 +148,11 @@ def load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejects.drop("content", QUARTER)
 
 
+def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account for every landed line, to explain why a table has fewer rows than its files have lines."""
+    return line_accounts(read_table(spark, data_dir, "tsv_lines"))
+
+
 def period_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which quarters have all four files."""
     return file_coverage(*read_tables(spark, data_dir, "tsv_lines", "zip_archives"))

@@ -112,6 +112,12 @@ def dq_num_orphan(spark: SparkSession, data_dir: str) -> DataFrame:
     return orphan_values(num.select(*FILING, "tag", "ddate", "value"), sub)
 
 
+def dq_num_offenders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reported values that fail any value test, in full and with the reasons."""
+    num, sub = read_tables(spark, data_dir, "raw_num", "raw_sub")
+    return failing_rows(with_filing_status(num, sub), VALUE_TESTS).select(*num.columns, "failed_tests")
+
+
 def dq_pre_duplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statement positions that are used more than once."""
     return repeated_positions(read_table(spark, data_dir, "raw_pre"))

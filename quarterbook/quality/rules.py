@@ -68,6 +68,7 @@ DATATYPES = (
 )
 PERIOD_TYPES = ("I", "D")
 BALANCE_SIDES = ("C", "D")
+SIZE_CLASSES = ("1-LAF", "2-ACC", "3-SRA", "4-NON", "5-SML")
 
 RAW_RULES = {
     "raw_num": [*not_null("adsh", "tag", "ddate", "uom"), between("qtrs", 0)],
@@ -116,6 +117,17 @@ WIDTH_RULES = {
     "raw_tag": [length_between("tlabel", high=512)],
 }
 
+# Formats on which no model depends. A tax number has nine digits, but as a number it loses its leading zeros.
+ADVISORY_RULES = {
+    "raw_sub": [
+        regex("baph", "[0-9 ()+-]+"),
+        between("ein", 1, 999_999_999),
+        accepted_values("afs", SIZE_CLASSES),
+        regex("form", "[A-Za-z0-9-]+(/A)?"),
+        regex("accepted", r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?"),
+    ],
+}
+
 # A filing has many facts, so the uniqueness rule is expected to fail. It is reported and not enforced.
 FACT_RULES = {
     "fact_balance_sheet": [*not_null("adsh", "value", "tag"), unique("adsh")],

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamReader
 from quarterbook.operators.sizing import materialize, settle
 from quarterbook.operators.skew import spread_join
 from quarterbook.schemas import QUARTER, TABLE_SCHEMAS
+from quarterbook.storage import files
 
 FILE_PATTERNS = {"zip_archives": "*.zip", "json_chunks": "*.gz", "json_documents": "*.json"}
 
@@ -86,3 +87,16 @@ FILE_READERS = {
     "json_chunks": read_chunk_files,
     "json_documents": read_document_files,
 }
+
+
+def land_files(spark: SparkSession, folder: str, table: str, path: str) -> None:
+    """Append the files under `folder` to the input table at `path`, except those that it already has.
+
+    A file is known by its path, so landing a folder again adds only what has been downloaded since.
+    """
+    rows, layout = FILE_READERS[table](spark, folder), TABLE_SCHEMAS[table]
+    if files.exists(spark, path):
+        identity = [name for name in layout.names if name.endswith("_id") or name == "file_name"]
+        landed = materialize(spark.read.schema(layout).parquet(path).select(*identity).distinct())
+        rows = spread_join(rows, landed, identity, "left_anti").select(*layout.names)
+    rows.write.mode("append").parquet(path)

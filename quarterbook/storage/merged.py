@@ -3,7 +3,7 @@
 from collections.abc import Callable, Collection, Mapping, Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -11,6 +11,7 @@ from quarterbook.operators.sizing import fits_broadcast, grouped_for_writing, ma
 from quarterbook.storage import files
 from quarterbook.storage.warehouse import Warehouse
 
+_FOLDER = "merged"
 _PART = "part"
 _COMPLETE = "_SUCCESS"
 
@@ -38,14 +39,14 @@ class MergedTable:
 
     def __init__(self, warehouse: Warehouse, name: str, layout: StructType, key: Sequence[str], part: Column) -> None:
         self.spark = warehouse.spark
-        self.location = warehouse.folder("merged", name)
+        self.location = warehouse.folder(_FOLDER, name)
         self.layout = layout
         self.key = list(key)
         self.part = F.coalesce(part.cast("string"), F.lit("none"))
 
     def read(self) -> DataFrame:
         """The present rows."""
-        return self._read(self._current_folders().values())
+        return self._read(_current_folders(self.spark, self.location).values())
 
     def merge(self, changes: DataFrame, combine: Combine, batch_id: int | None = None) -> None:
         """Replace the stored rows whose keys occur in `changes` by `combine(those rows, changes)`.
@@ -57,7 +58,7 @@ class MergedTable:
         label = "" if batch_id is None else f"-batch{batch_id}"
         if label and files.find(self.spark, self.location, f"v*{label}/{_COMPLETE}"):
             return
-        if current := self._current_folders():
+        if current := _current_folders(self.spark, self.location):
             merged = self._merged_parts(current, settle(changes), combine)
         else:
             merged = self._for_writing(combine(self._read([]), changes))
@@ -95,14 +96,24 @@ class MergedTable:
         started = files.find(self.spark, self.location, "v*")
         return int(files.base_name(started[-1])[1:10]) + 1 if started else 1
 
-    def _current_folders(self) -> dict[str, str]:
-        complete = {mark.removesuffix(_COMPLETE) for mark in files.find(self.spark, self.location, f"v*/{_COMPLETE}")}
-        current = {}
-        for folder in files.find(self.spark, self.location, f"v*/{_PART}=*"):
-            version, part = folder.rsplit(f"{_PART}=", 1)
-            if version in complete:
-                current[unquote(part)] = folder
-        return current
-
     def _read(self, folders: Collection[str]) -> DataFrame:
         return self.spark.read.schema(self.layout).parquet(*folders)
+
+
+def _current_folders(spark: SparkSession, location: str) -> dict[str, str]:
+    """For each part of a table, its folder in the newest complete version that has one."""
+    complete = {mark.removesuffix(_COMPLETE) for mark in files.find(spark, location, f"v*/{_COMPLETE}")}
+    current = {}
+    for folder in files.find(spark, location, f"v*/{_PART}=*"):
+        version, part = folder.rsplit(f"{_PART}=", 1)
+        if version in complete:
+            current[unquote(part)] = folder
+    return current
+
+
+def define_merged_views(warehouse: Warehouse) -> None:
+    """Offer each merged table of a warehouse, as it is now, to SQL as a temporary view."""
+    spark = warehouse.spark
+    for location in files.find(spark, warehouse.folder(_FOLDER), "*"):
+        if folders := _current_folders(spark, location).values():
+            spark.read.parquet(*folders).createOrReplaceTempView(files.base_name(location))

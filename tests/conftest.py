@@ -50,7 +50,7 @@ def empty_dir(tmp_path_factory) -> str:
 
 @pytest.fixture
 def at_scale(spark, monkeypatch) -> Iterator[None]:
-    """Treat every table as too large to broadcast and find hot keys exactly, so that small data takes the large paths."""
+    """Make small data take the paths of large data: nothing can be broadcast, and hot keys are found exactly."""
     monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield

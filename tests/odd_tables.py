@@ -46,63 +46,95 @@ def _with_repeats(rng: random.Random, rows: list[dict]) -> list[dict]:
 
 
 def _values(rng: random.Random) -> list[dict]:
-    breakdowns = ["A=1;", "A=2;", "A=1", ";A=x=y;", "B=1;", "A=1;B=2;", "nonsense", ""]
-    return [
-        _filing(rng)
-        | _draw(rng, tag=TAGS, version=["v1"] * 6 + ["v2", None], ddate=DATES, qtrs=[0, 0, 0, 1, 1, 2, 3, 4, 4, -1, None],
-                uom=["USD"] * 8 + ["EUR", None], segments=[None] * 24 + breakdowns, coreg=[None] * 12 + ["Co", ""],
-                value=AMOUNTS, footnote=TEXTS)
-        for _ in range(5000)
-    ]
+    choices = {
+        "tag": TAGS,
+        "version": ["v1"] * 6 + ["v2", None],
+        "ddate": DATES,
+        "qtrs": [0, 0, 0, 1, 1, 2, 3, 4, 4, -1, None],
+        "uom": ["USD"] * 8 + ["EUR", None],
+        "segments": [None] * 24 + ["A=1;", "A=2;", "A=1", ";A=x=y;", "B=1;", "A=1;B=2;", "nonsense", ""],
+        "coreg": [None] * 12 + ["Co", ""],
+        "value": AMOUNTS,
+        "footnote": TEXTS,
+    }
+    return [_filing(rng) | _draw(rng, **choices) for _ in range(5000)]
 
 
 def _lines(rng: random.Random) -> list[dict]:
-    return [
-        _filing(rng)
-        | _draw(rng, report=[1, 2, None], line=[1, 2, 3, 4, None], stmt=[*STATEMENTS, *STATEMENTS, "EQ", "bs", None],
-                inpth=[0, 1, 2, None], tag=TAGS, version=["v1"] * 6 + ["v2", None], plabel=LABELS, negating=[0, 1, None])
-        for _ in range(300)
-    ]
+    choices = {
+        "report": [1, 2, None],
+        "line": [1, 2, 3, 4, None],
+        "stmt": [*STATEMENTS, *STATEMENTS, "EQ", "bs", None],
+        "inpth": [0, 1, 2, None],
+        "tag": TAGS,
+        "version": ["v1"] * 6 + ["v2", None],
+        "plabel": LABELS,
+        "negating": [0, 1, None],
+    }
+    return [_filing(rng) | _draw(rng, **choices) for _ in range(300)]
 
 
 def _filings(rng: random.Random) -> list[dict]:
     keys = [HOT_FILING, *FILINGS, *FILINGS[:12], {"adsh": "a1", "source_file": "2024Q1"}, {"adsh": None}, {"adsh": ""}]
-    return [
-        key
-        | _draw(rng, cik=[1, 1, 1, 1, 2, 3, 4, 5, 7, 14, None], name=NAMES, former=NAMES, sic=[100, 150, 2000, 99, -1, None],
-                countryba=["US", "us", "US\n", None], stprba=["NY", None], cityba=["A", "", None], zipba=["1-2 a", "é", ""],
-                countryinc=["USA", "U"], fye=[930, 1231, 1341, None], afs=["1-LAF", "4-NON", None], wksi=[0, 1, 2, None],
-                form=["10-K", "10-K", "10-K/A", "10-K/A/A", "10-Q", None], period=[20231231] * 3 + DATES[:2] + [202312, None],
-                fy=[2022, 2023, 2023, 1899, None], fp=["FY", "FY", "FY", "Q1", "", None], prevrpt=[0, 1, -1, None],
-                filed=[20230215, 20230215, 20230801, 20240131, 20240301, 20240230, 20251231, None], nciks=[0, 1, None],
-                accepted=["2023-02-15 10:00:00.0", "2023-02-15 23:59:59", "2024-02-30 10:00:00", "2023-02-15 24:00:00",
-                          "2023-02-15 10:00:00.", "2024-03-01 00:00:00.123", None],
-                aciks=[None, None, None, "", "2", "9  10", "0011 x 3,4", "1234567890123456789"])
-        for key in keys
-    ]
+    choices = {
+        "cik": [1, 1, 1, 1, 2, 3, 4, 5, 7, 14, None],
+        "name": NAMES,
+        "former": NAMES,
+        "sic": [100, 150, 2000, 99, -1, None],
+        "countryba": ["US", "us", "US\n", None],
+        "stprba": ["NY", None],
+        "cityba": ["A", "", None],
+        "zipba": ["1-2 a", "é", ""],
+        "countryinc": ["USA", "U"],
+        "fye": [930, 1231, 1341, None],
+        "afs": ["1-LAF", "4-NON", None],
+        "wksi": [0, 1, 2, None],
+        "form": ["10-K", "10-K", "10-K/A", "10-K/A/A", "10-Q", None],
+        "period": [20231231] * 3 + DATES[:2] + [202312, None],
+        "fy": [2022, 2023, 2023, 1899, None],
+        "fp": ["FY", "FY", "FY", "Q1", "", None],
+        "prevrpt": [0, 1, -1, None],
+        "filed": [20230215, 20230215, 20230801, 20240131, 20240301, 20240230, 20251231, None],
+        "nciks": [0, 1, None],
+        "accepted": [
+            "2023-02-15 10:00:00.0", "2023-02-15 23:59:59", "2024-02-30 10:00:00", "2023-02-15 24:00:00",
+            "2023-02-15 10:00:00.", "2024-03-01 00:00:00.123", None,
+        ],
+        "aciks": [None, None, None, "", "2", "9  10", "0011 x 3,4", "1234567890123456789"],
+    }
+    return [key | _draw(rng, **choices) for key in keys]
 
 
 def _taxonomy(rng: random.Random) -> list[dict]:
-    return [
-        _draw(rng, source_file=[*QUARTERS, "2021Q1"], tag=TAGS, version=["v1", "v1", "v2", "v3", "é", None],
-              custom=[0, 0, 0, 1, 1, 2, None], abstract=[0, 0, 1, 5, None], datatype=["monetary", "monetary", "Text", None],
-              iord=["I", "D", "", None], crdr=["C", "C", "c", None], tlabel=LABELS)
-        for _ in range(90)
-    ]
+    choices = {
+        "source_file": [*QUARTERS, "2021Q1"],
+        "tag": TAGS,
+        "version": ["v1", "v1", "v2", "v3", "é", None],
+        "custom": [0, 0, 0, 1, 1, 2, None],
+        "abstract": [0, 0, 1, 5, None],
+        "datatype": ["monetary", "monetary", "Text", None],
+        "iord": ["I", "D", "", None],
+        "crdr": ["C", "C", "c", None],
+        "tlabel": LABELS,
+    }
+    return [_draw(rng, **choices) for _ in range(90)]
 
 
 def _file_lines(rng: random.Random, kind: str, length: int, usual_header: bool = False) -> list[str]:
     schema = FILE_SCHEMAS[kind]
     names = schema.names if usual_header else rng.choice([
-        schema.names, schema.names, schema.names[::-1], schema.names[1:], [*schema.names, "tag", "remark", "remark", ""],
+        schema.names, schema.names, schema.names[::-1], schema.names[1:],
+        [*schema.names, "tag", "remark", "remark", ""],
         [name.title() for name in schema.names[:2]] + schema.names[2:],
     ])
     numeric = {field.name for field in schema if field.dataType.typeName() != "string"}
     texts = {"adsh": ["a1", "a2", "a1 ", ""], "tag": ["T", "U", ""], "stmt": [*STATEMENTS, "EQ", ""]}
+    texts |= dict.fromkeys(numeric, NUMBER_TEXTS)
     lines = ["\t".join(names)]
     for _ in range(length):
-        fields = [rng.choice(NUMBER_TEXTS if name in numeric else texts.get(name, ['"q', "é\\", " x", ""])) for name in names]
-        lines.append(rng.choices(["\t".join(fields), "\t".join(fields[:3]), "\t".join(fields * 2), "", lines[0]], [20, 2, 2, 1, 1])[0])
+        fields = [rng.choice(texts.get(name, ['"q', "é\\", " x", ""])) for name in names]
+        (chosen,) = rng.choices([fields, fields[:3], fields * 2, [], names], [20, 2, 2, 1, 1])
+        lines.append("\t".join(chosen))
     return lines
 
 
@@ -120,11 +152,11 @@ def _landed_lines(rng: random.Random) -> list[dict]:
         for name, lines in files.items():
             landed_at = LANDED + timedelta(hours=rng.randrange(100))
             first = 2 if (delivery_id, name) == (3, "pre.txt") else 1
-            rows += [
-                {"delivery_id": delivery_id, "source_file": [*QUARTERS[:3], "2025Q1"][delivery_id % 4], "file_name": name,
-                 "line_no": number, "content": line, "landed_at": landed_at + timedelta(microseconds=rng.randrange(9))}
-                for number, line in enumerate(lines, first)
-            ]
+            quarter = [*QUARTERS[:3], "2025Q1"][delivery_id % 4]
+            file = {"delivery_id": delivery_id, "source_file": quarter, "file_name": name}
+            for number, line in enumerate(lines, first):
+                moment = landed_at + timedelta(microseconds=rng.randrange(9))
+                rows.append(file | {"line_no": number, "content": line, "landed_at": moment})
     return rows
 
 
@@ -140,7 +172,8 @@ def zipped(members: dict[str, bytes], method: int = zipfile.ZIP_DEFLATED) -> byt
 def _archives(rng: random.Random) -> list[dict]:
     def members(line_end: bytes = b"\n", last: bytes = b"\n") -> dict[str, bytes]:
         return {
-            f"{kind}.txt": line_end.join(line.encode() for line in _file_lines(rng, kind, 14)) + last for kind in FILE_SCHEMAS
+            f"{kind}.txt": line_end.join(line.encode() for line in _file_lines(rng, kind, 14)) + last
+            for kind in FILE_SCHEMAS
         }
 
     plain = zipped(members() | {"readme.htm": b"<p>", "old/": b"", "old/num.txt": b"x"})
@@ -155,7 +188,7 @@ def _archives(rng: random.Random) -> list[dict]:
         plain[: len(plain) // 2],
         b"",
         b"<html>Not found</html>",
-        zipped(members() | {"readme.htm": b"checked last"}, zipfile.ZIP_STORED).replace(b"checked last", b"changed text"),
+        zipped(members() | {"readme.htm": b"checked last"}, zipfile.ZIP_STORED).replace(b"checked", b"changed"),
         zipped({}),
     ]
     quarters = ["2023Q4", "2023Q4", "2021Q2"]
@@ -168,27 +201,33 @@ def _archives(rng: random.Random) -> list[dict]:
 def _json_records(rng: random.Random, count: int) -> list:
     numbers = [3, 3.0, 20231231.0, 1.5, 3e9, 1e30, -0.0, "12.5", float("nan"), None, True, [1]]
     texts = ["a1", "a2", "NaN", 'say "NaN", NaN\\', "é😀", "", 7, float("nan"), None, {"nested": 1}]
-    rows = [
-        _draw(rng, adsh=texts, tag=texts, uom=texts, name=texts, plabel=texts, stmt=[*STATEMENTS, "bs", 1, None], cik=numbers,
-              ddate=numbers, report=numbers, line=numbers, value=numbers, ADSH=texts)
-        for _ in range(count)
-    ]
+    choices = {
+        **dict.fromkeys(["adsh", "tag", "uom", "name", "plabel"], texts),
+        "stmt": [*STATEMENTS, "bs", 1, None],
+        **dict.fromkeys(["cik", "ddate", "report", "line", "value"], numbers),
+        "ADSH": texts,
+    }
+    rows = [_draw(rng, **choices) for _ in range(count)]
     return [{key: row[key] for key in row if rng.random() < 0.9} for row in rows] + [None, 5, "text", [], {}]
 
 
 def _chunks(rng: random.Random) -> list[dict]:
     text = json.dumps(_json_records(rng, 150))
-    texts = [text, text, json.dumps(_json_records(rng, 40), ensure_ascii=False), "[]", " [1]\n", text[:-9], "[{}] []", "[1],2", "{}", ""]
-    contents = [*(gzip.compress(text.encode()) for text in texts), gzip.compress(text.encode())[:-6], gzip.compress(b'["\xff"]'), b""]
+    readable = [text, text, json.dumps(_json_records(rng, 40), ensure_ascii=False), "[]", " [1]\n"]
+    malformed = [text[:-9], "[{}] []", "[1],2", "{}", ""]
+    contents = [gzip.compress(text.encode()) for text in readable + malformed]
+    contents += [contents[0][:-6], gzip.compress(b'["\xff"]'), b""]
+    file = {"file_name": "num_0.json.gz", "landed_at": LANDED}
     return [
-        {"chunk_id": number, "source_file": QUARTERS[number % 2], "file_name": "num_0.json.gz", "landed_at": LANDED, "content": content}
+        file | {"chunk_id": number, "source_file": QUARTERS[number % 2], "content": content}
         for number, content in enumerate(contents)
     ]
 
 
 def _documents(rng: random.Random) -> list[dict]:
     whole = json.dumps({"num": _json_records(rng, 60), "sub": _json_records(rng, 20), "pre": [], "tag": []})
-    texts = [whole, json.dumps({"num": _json_records(rng, 9)}), whole[:-3], whole + "}", f"[{whole}]", '{"num": 1}', '{"num": []}', ""]
+    values_only = json.dumps({"num": _json_records(rng, 9)})
+    texts = [whole, values_only, whole[:-3], whole + "}", f"[{whole}]", '{"num": 1}', '{"num": []}', ""]
     return [{"document_id": number, "landed_at": LANDED, "content": text} for number, text in enumerate(texts)]
 
 

@@ -71,7 +71,7 @@ def _same(left, right) -> bool:
 
 
 def assert_same_rows(actual: DataFrame | Sequence[Mapping], expected: Sequence[Mapping]) -> None:
-    """Both hold the same columns and the same rows equally often, in any order. Doubles may differ in the last digits."""
+    """Both hold the same columns and rows, equally often and in any order. Doubles may differ in the last digits."""
     actual = records(actual) if isinstance(actual, DataFrame) else actual
     assert len(actual) == len(expected)
     for found, wanted in zip(sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)):

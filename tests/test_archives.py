@@ -64,8 +64,9 @@ def test_facts_pair_values_and_lines_across_archives(spark, data_dir):
         for _, fields in plain.by_position(files["pre"], "pre"):
             if fields[0] and fields[6] and fields[3] in STATEMENTS:
                 labels[archive["source_file"], fields[0], fields[6]].append((fields[3], fields[8]))
+    names = ["source_file", "adsh", "tag", "value", "stmt", "plabel"]
     expected = [
-        dict(zip(["source_file", "adsh", "tag", "value", "stmt", "plabel"], [*key, -1 if value is None else value, *line]))
+        dict(zip(names, [*key, -1 if value is None else value, *line]))
         for key, value in values
         for line in labels[key]
     ]
@@ -90,11 +91,13 @@ def typed_quarters(data_dir: str) -> dict[tuple[str, str], dict[str, list[dict]]
     files = defaultdict(dict)
     for line in read_records(data_dir, "tsv_lines"):
         files[line["source_file"], line["delivery_id"], line["file_name"]][line["line_no"]] = line["content"]
-    landed = {quarter for quarter, _, _ in files if set(REQUIRED_FILES) <= {key[2] for key in files if key[0] == quarter}}
+    present = {(quarter, name) for quarter, _, name in files}
+    landed = {quarter for quarter, _ in present if all((quarter, name) in present for name in REQUIRED_FILES)}
     tables = defaultdict(lambda: defaultdict(list))
     for (quarter, _, name), lines in files.items():
         if quarter in landed and name in REQUIRED_FILES and 1 in lines:
-            tables[quarter, "landed"][name[:3]] += plain.by_header([lines[number] for number in sorted(lines)], name[:3])
+            kind = name.removesuffix(".txt")
+            tables[quarter, "landed"][kind] += plain.by_header([lines[number] for number in sorted(lines)], kind)
     for archive, members in readable(data_dir, complete=False):
         for kind, lines in members.items():
             if archive["source_file"] not in landed:
@@ -154,11 +157,13 @@ def test_a_rerun_doubles_nothing_and_rejects_are_recorded(spark, odd_dir, wareho
     reasons = {row["archive_id"]: row["problem"] for row in records(warehouse.table(archive_loads.REJECTED_TABLE))}
     assert sorted(reasons) == [5, 7, 8, 9, 10, 11]
     assert reasons[5] == "incomplete: lacks tag.txt" and reasons[10].startswith("unreadable")
-    assert Counter(row["tested"] for row in records(warehouse.table(archive_loads.FACT_TESTS_TABLE))) == {"all": 8, "2023Q4": 8}
+    results = records(warehouse.table(archive_loads.FACT_TESTS_TABLE))
+    assert Counter(row["tested"] for row in results) == {"all": 8, "2023Q4": 8}
 
 
 def test_unknown_columns_are_reported(spark, warehouse):
     content = zipped({"tag.txt": b"tag\tcolour\nT\tred\n"})
-    tables = archive_loads.convert_to_typed_parquet(warehouse, make(spark, "zip_archives", [{"archive_id": 1, "content": content}]))
+    source = make(spark, "zip_archives", [{"archive_id": 1, "content": content}])
+    tables = archive_loads.convert_to_typed_parquet(warehouse, source)
     assert [row["tag"] for row in records(tables["tag"])] == ["T"] and tables["num"].isEmpty()
     assert [row["column_name"] for row in records(warehouse.table(archive_loads.UNKNOWN_COLUMNS_TABLE))] == ["colour"]

@@ -5,14 +5,25 @@ from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from decimal import Decimal
 
+import pytest
+
 from quarterbook.analytics.layouts import statement_hierarchy, subtotal_tree
 from quarterbook.explore import lookups, summaries
 from quarterbook.explore.sampling import filing_sample, is_drawn
+from quarterbook.operators.windows import QUARTILES
 from quarterbook.periods import Period, in_period
+from quarterbook.schemas import RAW_TABLES
 from quarterbook.sources.tables import read_table, read_tables
 from tests.support import assert_same_rows, make, read_records, records
 
 
+def assert_near_their_ranks(quartiles: dict, values: list) -> None:
+    for name, share in (("p25", 0.25), ("p50", 0.5), ("p75", 0.75)):
+        first, last = bisect_left(values, quartiles[name]) + 1, bisect_right(values, quartiles[name])
+        slack = 0.01 * len(values) + 1
+        assert first <= last and first - slack <= share * len(values) <= last + slack
+
+
 def test_approximate_quartiles_are_values_near_their_rank(spark, data_dir):
     groups = defaultdict(list)
     for row in read_records(data_dir, "raw_num"):
@@ -23,10 +34,7 @@ def test_approximate_quartiles_are_values_near_their_rank(spark, data_dir):
     for row in result:
         values = sorted(groups[row["tag"], row["uom"]])
         assert (row["value_count"], row["min_value"], row["max_value"]) == (len(values), values[0], values[-1])
-        for name, share in (("p25", 0.25), ("p50", 0.5), ("p75", 0.75)):
-            first, last = bisect_left(values, row[name]) + 1, bisect_right(values, row[name])
-            slack = 0.01 * len(values) + 1
-            assert first <= last and first - slack <= share * len(values) <= last + slack
+        assert_near_their_ranks(row, values)
 
 
 def test_filing_estimates_are_close(spark, data_dir):
@@ -36,7 +44,8 @@ def test_filing_estimates_are_close(spark, data_dir):
             for key in ((row["tag"], row["source_file"]), (row["tag"], None)):
                 filings[key].add(row["adsh"])
                 rows[key] += 1
-    result = {(row["tag"], row["source_file"]): row for row in records(summaries.approx_distinct_filings(spark, data_dir))}
+    estimates = records(summaries.approx_distinct_filings(spark, data_dir))
+    result = {(row["tag"], row["source_file"]): row for row in estimates}
     assert {key: row["row_count"] for key, row in result.items()} == rows
     for key, row in result.items():
         assert abs(row["approx_filings"] - len(filings[key])) <= 0.02 * len(filings[key])
@@ -49,9 +58,20 @@ def test_a_new_quarter_extends_the_stored_sketches(spark, odd_dir, warehouse):
     assert_same_rows(summaries.filing_estimates(sketches), records(summaries.approx_distinct_filings(spark, odd_dir)))
 
 
-def test_any_query_result_can_be_described(spark):
+def test_estimated_statistics_differ_from_the_exact_ones_only_in_their_quartiles(spark, data_dir):
+    estimated = summaries.approx_numeric_summary(spark, data_dir)
+    exact = summaries.numeric_summary(spark, data_dir)
+    assert_same_rows(estimated.drop(*QUARTILES), records(exact.drop(*QUARTILES)))
+    tables = {name: read_records(data_dir, name) for name in RAW_TABLES.values()}
+    for row in records(estimated):
+        cells = (record[row["column_name"]] for record in tables[row["table_name"]])
+        assert_near_their_ranks(row, sorted(float(cell) for cell in cells if cell is not None))
+
+
+@pytest.mark.parametrize("describe", [summaries.describe_numbers, summaries.estimate_numbers])
+def test_any_query_result_can_be_described(spark, describe):
     result = spark.sql("SELECT 5 AS `one value`, int(NULL) AS nothing, 'text' AS word")
-    found = {row["column_name"]: row for row in records(summaries.describe_numbers({"result": result}))}
+    found = {row["column_name"]: row for row in records(describe({"result": result}))}
     assert {name: (row["value_count"], row["p50"], row["std"]) for name, row in found.items()} == {
         "one value": (1, 5.0, None),
         "nothing": (0, None, None),
@@ -95,7 +115,8 @@ def test_nested_sums_and_differences_are_found(spark):
         ("Profit", 48, 39), ("Shares", 1000, 1000), ("Shares", 1000, 1000),
     ]
     key = {"adsh": "a", "version": "v"}
-    pre = make(spark, "raw_pre", [key | {"report": 1, "line": line, "stmt": "IS", "tag": row[0]} for line, row in enumerate(figures, 1)])
+    lines = [key | {"report": 1, "line": line, "stmt": "IS", "tag": row[0]} for line, row in enumerate(figures, 1)]
+    pre = make(spark, "raw_pre", lines)
     num = make(spark, "raw_num", [
         key | {"tag": tag, "ddate": ddate, "qtrs": 4, "uom": "USD", "value": Decimal(value)}
         for tag, *values in figures
@@ -110,7 +131,8 @@ def test_nested_sums_and_differences_are_found(spark):
 def test_inferred_subtotals_also_add_up_in_the_year_before(spark, sample_dir):
     tree = records(statement_hierarchy(spark, sample_dir))
     subtotals = [row for row in tree if row["height"] > 0]
-    assert all(abs(row["rolled_up_value"] - row["current_value"]) <= Decimal("0.01") * row["leaf_count"] for row in subtotals)
+    for row in subtotals:
+        assert abs(row["rolled_up_value"] - row["current_value"]) <= Decimal("0.01") * row["leaf_count"]
     assert sum(row["rolled_up_prior"] == row["prior_value"] for row in subtotals) > 0.8 * len(subtotals)
     assets = [row["height"] > 0 for row in tree if row["tag"] == "TotalAssets"]
     assert sum(assets) > 0.8 * len(assets)

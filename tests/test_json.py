@@ -27,7 +27,8 @@ def fields(record, **kinds) -> dict:
 
 
 def landed(spark, *contents: str, file_name: str = "num.txt", first: int = 1):
-    rows = ({"delivery_id": 1, "file_name": file_name, "line_no": n, "content": c} for n, c in enumerate(contents, first))
+    file = {"delivery_id": 1, "file_name": file_name}
+    rows = (file | {"line_no": number, "content": content} for number, content in enumerate(contents, first))
     return make(spark, "tsv_lines", rows)
 
 
@@ -54,7 +55,8 @@ def test_document_values_take_the_first_matching_name(spark, data_dir):
     expected = []
     for document in read_records(data_dir, "json_documents"):
         parsed = plain.json_value(document["content"])
-        arrays = {key: value for key, value in parsed.items() if isinstance(value, list)} if isinstance(parsed, dict) else {}
+        members = parsed if isinstance(parsed, dict) else {}
+        arrays = {key: value for key, value in members.items() if isinstance(value, list)}
         filings = [fields(record, adsh=str, name=str) for record in arrays.get("sub", [])]
         for position, record in enumerate(arrays.get("num", []), 1):
             adsh = plain.json_field(record, "adsh", str)

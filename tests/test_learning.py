@@ -9,7 +9,8 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from quarterbook.learning import amendments, anomalies, classifiers, forecasts, peers
+from quarterbook.learning import amendments, anomalies, classifiers, forecasts, peers, scoring
+from quarterbook.periods import Period
 from quarterbook.sources.tables import read_table, read_tables
 from tests.support import assert_same_rows, make, records
 
@@ -35,13 +36,20 @@ def test_amended_filings_score_higher_with_the_saved_model(spark, large_sample_d
     differences = amended[:, None] - others
     assert ((differences > 0) + 0.5 * (differences == 0)).mean() >= 0.7
 
-    later = read_table(spark, large_sample_dir, "raw_sub").where("source_file >= '2024Q1'").withColumn("prevrpt", F.lit(0))
+    later = read_table(spark, large_sample_dir, "raw_sub").where("source_file >= '2024Q1'")
+    later = later.withColumn("prevrpt", F.lit(0))
     blind = amendments.score_filings(amendments.filing_traits(later), PipelineModel.load(str(tmp_path / "model")))
     assert_same_rows(blind, [row | {"label": 0} for row in scored])
+    one_quarter = scoring.score_amendments(spark, large_sample_dir, str(tmp_path / "model"), Period(2024, 3))
+    assert_same_rows(one_quarter, [row for row in scored if row["source_file"] == "2024Q3"])
 
 
-def test_industries_are_told_from_tags(spark, large_sample_dir):
-    companies = records(classifiers.classify_industry(spark, large_sample_dir))
+def test_industries_are_told_from_tags(spark, large_sample_dir, tmp_path):
+    classified = classifiers.classify_industry(spark, large_sample_dir, str(tmp_path / "model"))
+    scored_later = scoring.score_industries(spark, large_sample_dir, str(tmp_path / "model"))
+    assert_same_rows(scored_later, records(classified.drop("role")))
+
+    companies = records(classified)
     trained = Counter(row["division"] for row in companies if row["role"] == "train")
     held_out = [row for row in companies if row["role"] == "test"]
     assert {row["predicted_division"] for row in companies} <= set(trained)
@@ -59,25 +67,37 @@ def test_statements_are_told_from_labels_whatever_their_case(spark, sample_dir,
     predicted = classifiers.predict_statements(variants, PipelineModel.load(str(tmp_path / "model")))
     assert [row["predicted_stmt"] for row in records(predicted)] == ["IS"] * 3
 
+    answers = {row["plabel"]: row["predicted_stmt"] for row in labels}
+    scored_later = records(scoring.score_statement_lines(spark, sample_dir, str(tmp_path / "model"), Period(2024, 3)))
+    assert scored_later and all(row["predicted_stmt"] == answers[row["plabel"]] for row in scored_later)
+
 
 def test_peer_groups_are_tight(spark, sample_dir):
     companies = records(peers.peer_clusters(spark, sample_dir))
     points = np.array([[row[name] for name in peers.FEATURES] for row in companies])
     points, clusters = (points - points.mean(0)) / points.std(0), np.array([row["cluster"] for row in companies])
-    within = sum(((points[clusters == number] - points[clusters == number].mean(0)) ** 2).sum() for number in set(clusters))
+    groups = [points[clusters == number] for number in set(clusters)]
+    within = sum(((group - group.mean(0)) ** 2).sum() for group in groups)
     assert set(clusters) <= set(range(8)) and within <= 0.25 * (points**2).sum()
 
 
-def test_forecasts_beat_repeating_the_last_quarter(spark, sample_dir):
-    rows = records(forecasts.forecast_revenue(spark, sample_dir))
-    errors = {name: median(abs(math.log(float(row[name]) / float(row["actual"]))) for row in rows) for name in ("forecast", "previous")}
+def test_forecasts_beat_repeating_the_last_quarter(spark, sample_dir, tmp_path):
+    rows = records(forecasts.forecast_revenue(spark, sample_dir, str(tmp_path / "model")))
+    errors = {
+        name: median(abs(math.log(float(row[name]) / float(row["actual"]))) for row in rows)
+        for name in ("forecast", "previous")
+    }
     assert len(rows) >= 50 and errors["forecast"] <= 0.6 * errors["previous"]
+    scored_later = scoring.score_revenues(spark, sample_dir, str(tmp_path / "model"), Period(2024, 3))
+    assert_same_rows(scored_later, [row for row in rows if 20240701 <= row["ddate"] <= 20240930])
 
 
 def test_forecast_signals_never_look_ahead(spark, sample_dir):
     actuals = forecasts.first_reported_revenue(*read_tables(spark, sample_dir, "raw_num", "raw_sub"))
     altered = actuals.withColumn("actual", F.expr("if(ddate >= 20240630, 1, actual)"))
-    before, after = (forecasts.forecast_inputs(rows).where("ddate = 20240630").drop("actual", "label") for rows in (actuals, altered))
+    before, after = (
+        forecasts.forecast_inputs(rows).where("ddate = 20240630").drop("actual", "label") for rows in (actuals, altered)
+    )
     assert_same_rows(after, records(before))
 
 
@@ -92,4 +112,5 @@ def test_a_filing_with_planted_errors_is_reviewed_early(spark, sample_dir, wareh
     wrong = ordinary & F.col("tag").isin("TotalRevenue", "CashOnHand", "TradePayables")
     planted = num.withColumn("value", F.when(wrong, F.col("value") * 1000).otherwise(F.col("value")))
     (found,) = records(anomalies.review_queue(warehouse, planted, sub, pre).where(ordinary))
-    assert found["review_rank"] <= 0.05 * len(queue) and found["top_tag"] in ("TotalRevenue", "CashOnHand", "TradePayables")
+    assert found["review_rank"] <= 0.05 * len(queue)
+    assert found["top_tag"] in ("TotalRevenue", "CashOnHand", "TradePayables")

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarterbook.operators import graphs, similarity, windows
-from quarterbook.operators.skew import find_hot_keys, spread_join
+from quarterbook.operators.skew import condense_hot, find_hot_keys, split_hot, spread_join
 from tests.support import assert_same_rows, records
 
 
@@ -31,9 +31,22 @@ def test_hot_keys_include_null_and_nothing_ordinary(skewed):
     assert {row["key"] for row in skewed.where(hot.matches()).collect()} == {0, None}
 
 
+def test_splitting_loses_no_row_whose_key_is_partly_null(spark, at_scale):
+    pairs = [("a", "b")] * 50 + [("a", None), (None, "a"), (None, "b"), (None, None), ("b", "a")]
+    ordinary, hot = split_hot(spark.createDataFrame(pairs, "x string, y string"), ["x", "y"])
+    assert (hot.count(), ordinary.count()) == (50, 5)
+
+
+def test_condensing_leaves_one_row_per_hot_key_and_the_same_sums(skewed):
+    condensed = condense_hot(skewed, ["key"], "value", F.sum)
+    assert condensed.where("key = 0 OR key IS NULL").count() == 2
+    assert_same_rows(condensed.groupBy("key").sum("value"), records(skewed.groupBy("key").sum("value")))
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_spread_join_equals_a_plain_join(spark, skewed, how):
-    other = spark.createDataFrame([(0, "a"), (0, "a"), (0, "b"), (3, "c"), (None, "d"), (99, "e")], "key long, name string")
+    names = [(0, "a"), (0, "a"), (0, "b"), (3, "c"), (None, "d"), (99, "e")]
+    other = spark.createDataFrame(names, "key long, name string")
     spread = spread_join(skewed, other, ["key"], how, many_to_many=how == "inner")
     assert_same_rows(spread, records(skewed.join(other, "key", how)))
 
@@ -82,7 +95,8 @@ def test_components_of_long_chains_and_hubs_need_several_levels(spark):
 
 def test_pointers_are_followed_to_the_end_or_into_a_cycle(spark):
     pointers = [*((node, node + 1) for node in range(70)), (100, 101), (101, 102), (102, 100), (103, 100)]
-    found = {row["node"]: (row["last"], row["hops"]) for row in graphs.follow_pointers(spark.createDataFrame(pointers, "node int, next int")).collect()}
+    paths = graphs.follow_pointers(spark.createDataFrame(pointers, "node int, next int"))
+    found = {row["node"]: (row["last"], row["hops"]) for row in paths.collect()}
     assert found == {node: (70, 70 - node) if node < 70 else (None, None) for node, _ in pointers}
 
 
@@ -94,7 +108,8 @@ def test_similar_pairs_are_exactly_those_of_a_full_comparison(spark):
         for _ in range(10):
             dropped = rng.sample(sorted(base), rng.randint(0, size // 9) // rng.choice([1, 2, 3]))
             sets.append(base.difference(dropped) | set(rng.sample(range(400), rng.randint(0, size // 20))))
-    members = spark.createDataFrame([(number, token) for number, tokens in enumerate(sets) for token in tokens], "id int, token int")
+    rows = [(number, token) for number, tokens in enumerate(sets) for token in tokens]
+    members = spark.createDataFrame(rows, "id int, token int")
     expected = [
         {"id_a": a, "id_b": b, "similarity": len(left & right) / len(left | right)}
         for (a, left), (b, right) in combinations(enumerate(sets), 2)

@@ -21,9 +21,10 @@ from tests.odd_tables import NUMBER_TEXTS, zipped
 from tests.support import assert_same_rows, make, read_records, records
 
 HARD_NUMBERS = [
-    "1.00000000000000000000001", "1e-999999999", "1e999999999", "0e50", "-0.0", "100e-2", "150e-2", "0.001e3", "1d", "0x1F",
-    "\t7", "7\n", "٣", "2147483647", "2147483648", "-2147483648", "9223372036854775807", "9223372036854775808.0",
-    "9007199254740993.0", "-0.00000000005", "0.00000000004999", "9" * 28, "9" * 28 + ".99999999995", "0" * 60 + "1", "e3", ".",
+    "1.00000000000000000000001", "1e-999999999", "1e999999999", "0e50", "-0.0", "100e-2", "150e-2", "0.001e3",
+    "1d", "0x1F", "\t7", "7\n", "٣", "e3", ".",
+    "2147483647", "2147483648", "-2147483648", "9223372036854775807", "9223372036854775808.0", "9007199254740993.0",
+    "-0.00000000005", "0.00000000004999", "9" * 28, "9" * 28 + ".99999999995", "0" * 60 + "1",
 ]
 
 
@@ -42,13 +43,14 @@ def test_arithmetic_keeps_all_ten_places(spark):
     amounts = [Decimal(text) for text in ("0.0000000001", "-7.9999999999", "12345678901234567890123.0123456789")]
     rows = spark.createDataFrame([(a, b) for a in amounts for b in amounts], "a decimal(38, 10), b decimal(38, 10)")
     a, b = F.col("a"), F.col("b")
+    results = rows.select(a, b, plus(a, b), minus(a, b), times(a, F.lit(37))).collect()
     with localcontext(plain.WIDE):
-        for left, right, total, difference, product in rows.select(a, b, plus(a, b), minus(a, b), times(a, F.lit(37))).collect():
+        for left, right, total, difference, product in results:
             assert (total, difference, product) == (left + right, left - right, left * 37)
 
 
 def test_only_real_eight_digit_dates_are_dates(spark):
-    numbers = spark.createDataFrame([(n,) for n in (20240229, 20230229, 20231301, 20230100, 2023011, -2023123)], "n int")
+    numbers = spark.createDataFrame([20240229, 20230229, 20231301, 20230100, 2023011, -2023123], "int").toDF("n")
     assert [str(row[0]) for row in numbers.select(calendar_date(F.col("n"))).collect()] == ["2024-02-29", *["None"] * 5]
 
 

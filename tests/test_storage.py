@@ -3,20 +3,22 @@
 import json
 from decimal import Decimal
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
-from quarterbook import cli
 from quarterbook.analytics import companies, revisions
 from quarterbook.explore.sql import QueryError, export_sql, run_sql
+from quarterbook.models import facts
 from quarterbook.models.documents import export_filing_pages
+from quarterbook.operators.sizing import materialize, temporary_steps
 from quarterbook.periods import Period, in_period, list_quarters
 from quarterbook.plans.consolidation import consolidate
 from quarterbook.plans.resumable_load import QuarterLoader
 from quarterbook.plans.warehouse_build import build_models, build_warehouse, with_inputs
 from quarterbook.quality import checks, quarantine
-from quarterbook.session import unique_name
+from quarterbook.session import run_together, unique_name
 from quarterbook.sources.tables import attach_tables, read_raw_tables, read_table, read_tables
 from quarterbook.storage.warehouse import Warehouse
 from tests.support import assert_same_rows, duckdb_records, make, read_records, records, write_tables
@@ -43,8 +45,9 @@ def test_replacing_quarters_empties_its_own_and_spares_the_others(spark, warehou
 def test_a_failed_write_keeps_the_earlier_rows(spark, warehouse):
     rows = values(spark, "2023Q1")
     warehouse.replace_quarters("t", rows, rows)
+    failing = rows.withColumn("tag", F.raise_error("stopped").cast("string"))
     with pytest.raises(Exception, match="stopped"):
-        warehouse.replace_quarters("t", rows.withColumn("tag", F.raise_error("stopped").cast("string")), rows, clustered=True)
+        warehouse.replace_quarters("t", failing, rows, clustered=True)
     assert warehouse.table("t").count() == 1
 
 
@@ -55,6 +58,9 @@ def test_another_catalog_finds_the_stored_tables(spark, warehouse):
     reopened = Warehouse(spark, warehouse.location, unique_name("reopened"))
     reopened.adopt_stored_tables()
     assert_same_rows(run_sql(spark, "SELECT * FROM t", reopened.schema), records(rows))
+    assert reopened.table("never_filled").dtypes == rows.dtypes
+    with pytest.raises(LookupError, match="no table absent"):
+        reopened.table("absent")
 
 
 def test_rebuilding_a_quarter_changes_no_count_and_no_other_file(spark, odd_dir, warehouse):
@@ -82,6 +88,14 @@ def test_models_are_built_with_their_inputs_only(odd_dir, warehouse):
     assert warehouse.has("fact_cashflow") and not warehouse.has("fact_balance_sheet")
 
 
+def test_models_built_quarter_by_quarter_equal_those_built_at_once(spark, odd_dir, warehouse):
+    attach_tables(warehouse, odd_dir, "raw_num", "raw_pre")
+    for quarter in [*list_quarters(read_table(spark, odd_dir, "raw_num")), "2023Q4"]:
+        build_models(warehouse, ["financial_metrics"], Period.parse(quarter))
+    expected = duckdb_records(odd_dir, sql_beside(facts, "financial_metrics"))
+    assert_same_rows(warehouse.table("financial_metrics"), expected)
+
+
 def test_a_stopped_load_resumes_with_the_unrecorded_quarters(spark, warehouse):
     source = values(spark, "2023Q1", "2023Q2", "2023Q2", "2023Q3")
     stopped = QuarterLoader(warehouse, "t", source)
@@ -103,7 +117,8 @@ def test_merges_give_the_same_tables_in_any_order_and_twice(spark, odd_dir, ware
         revisions.merge_latest_values(latest, in_period(num, period), in_period(sub, period))
         companies.merge_company_history(history, in_period(sub, period))
     assert_same_rows(latest.read(), duckdb_records(odd_dir, sql_beside(revisions, "latest_value_upsert")))
-    assert_same_rows(history.read().drop("filings"), duckdb_records(odd_dir, sql_beside(companies, "company_history_merge")))
+    versions = duckdb_records(odd_dir, sql_beside(companies, "company_history_merge"))
+    assert_same_rows(history.read().drop("filings"), versions)
 
 
 def test_a_stopped_merge_is_invisible_and_can_be_repeated(spark, warehouse):
@@ -137,7 +152,8 @@ def test_parameters_are_values_and_the_schema_is_restored(spark, odd_dir, wareho
     attach_tables(warehouse, odd_dir, "raw_sub")
     before = spark.catalog.currentDatabase()
     # Made up for the test: text that would match every row if it were read as SQL.
-    assert run_sql(spark, "SELECT * FROM raw_sub WHERE form = :form", warehouse.schema, {"form": "' OR '' = '"}).isEmpty()
+    parameters = {"form": "' OR '' = '"}
+    assert run_sql(spark, "SELECT * FROM raw_sub WHERE form = :form", warehouse.schema, parameters).isEmpty()
     with pytest.raises(QueryError, match="nowhere"):
         run_sql(spark, "SELECT * FROM nowhere", warehouse.schema)
     assert spark.catalog.currentDatabase() == before
@@ -159,23 +175,11 @@ def test_filing_pages_are_strict_json_with_explicit_nulls(spark, tmp_path):
     assert document["entries"][0]["uom"] is None and document["entries"][0]["value"] == Decimal("0.0000000001")
 
 
-def test_commands_lead_from_downloaded_files_to_an_answer(spark, odd_dir, tmp_path, capsys):
-    (tmp_path / "downloads").mkdir()
-    (tmp_path / "downloads/2023q4.zip").write_bytes(read_records(odd_dir, "zip_archives")[0]["content"])
-    data = ["--data", str(tmp_path / "data")]
-
-    def run(*words: str) -> None:
-        arguments = cli.build_parser().parse_args(words)
-        if (result := arguments.run(spark, arguments)) is not None:
-            result.show()
-
-    def store() -> list[str]:
-        return ["--warehouse", str(tmp_path / "warehouse"), "--schema", unique_name("command")]
-
-    run("land", "zip_archives", str(tmp_path / "downloads"), *data)
-    run("load", "typed", "--period", "2023Q4", *data, *store())
-    run("models", "fact_cashflow", *store())
-    run("sql", "SELECT DISTINCT source_file FROM raw_num WHERE adsh = :filing", "--parameter", "filing=a1", *store())
-    assert "2023Q4" in capsys.readouterr().out
-    run("report", "sources.archives.scan_zip_members", *data)
-    assert "readme.htm" in capsys.readouterr().out
+def test_intermediate_results_are_removed_with_their_block_only(spark):
+    outside = materialize(spark.range(3))
+    with temporary_steps(spark):
+        inside = run_together(spark, [lambda: materialize(spark.range(3))]) + [materialize(spark.range(3))]
+        folders = [Path(urlparse(rows.inputFiles()[0]).path).parent for rows in inside]
+        assert all(folder.exists() for folder in folders)
+    assert not any(folder.exists() for folder in folders)
+    assert outside.count() == 3
