@@ -1,13 +1,15 @@
 """Statements as they were printed: their lines with figures, and which lines add up to which."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarterbook.functions.nulls import filled
 from quarterbook.models.facts import ITEM
 from quarterbook.operators.sizing import materialize, stack
-from quarterbook.operators.skew import condense_hot, spread_join
-from quarterbook.operators.windows import greatest_per_key
+from quarterbook.operators.skew import condense_hot, split_hot, spread_join
+from quarterbook.operators.windows import greatest_per_key, with_earlier, with_earlier_in_slices
 from quarterbook.schemas import FILING, STATEMENTS
 from quarterbook.sources.tables import read_tables
 
@@ -15,6 +17,9 @@ _CONCEPT = [*ITEM, "version"]
 _REPORT = [*FILING, "report"]
 _LINE = [*_REPORT, "line"]
 
+# `with_earlier` or `with_earlier_in_slices`.
+LookBack = Callable[..., DataFrame]
+
 
 def _current_and_prior(num: DataFrame) -> DataFrame:
     """Per concept of a filing: its newest figure, and the newest earlier one of the same length and unit."""
@@ -48,7 +53,33 @@ def printed_lines(pre: DataFrame, num: DataFrame) -> DataFrame:
     )
 
 
-def _subtotal_candidates(lines: DataFrame) -> DataFrame:
+def _statement_columns(lines: DataFrame) -> DataFrame:
+    """Per statement, the two dates that most lines show, and the `basis`: which of the two has more figures."""
+    pairs = lines.groupBy(*_REPORT, "ddate", "prior_ddate").count()
+    usual = F.max(F.struct("count", "ddate", "prior_ddate")).over(Window.partitionBy(*_REPORT))
+
+    def figures(date: str) -> Column:
+        return F.sum(F.when(F.col(f"dates.{date}").isin(F.col("ddate"), F.col("prior_ddate")), F.col("count")))
+
+    basis = F.when(figures("prior_ddate") > figures("ddate"), "prior").otherwise("current")
+    return pairs.withColumn("dates", usual).groupBy(*_REPORT, "dates").agg(basis.alias("basis"))
+
+
+def _in_columns(lines: DataFrame) -> DataFrame:
+    """Put each figure under its date. A line's newest figure is a comparative one if the current one is missing."""
+
+    def figure(date: str) -> Column:
+        return F.expr(f"CASE dates.{date} WHEN ddate THEN current_value WHEN prior_ddate THEN prior_value END")
+
+    return spread_join(lines, _statement_columns(lines), _REPORT).select(
+        *_LINE,
+        *("stmt", "tag", "plabel", "basis"),
+        figure("ddate").alias("current_value"),
+        figure("prior_ddate").alias("prior_value"),
+    )
+
+
+def _subtotal_candidates(lines: DataFrame, look_back: LookBack) -> DataFrame:
     """Add `run`: the nearest start from which the lines above add up to this one, and how they are combined.
 
     With `above` the sum of all earlier lines, the lines from i to just before j sum to line j if
@@ -56,47 +87,58 @@ def _subtotal_candidates(lines: DataFrame) -> DataFrame:
     above(j) + value(j). Each line so offers two keys and seeks two, and no pairs of lines are formed.
     """
     cents = F.col("cents")
-    summed = lines.withColumn("above", F.sum(cents).over(Window.partitionBy(*_REPORT).orderBy("line")) - cents)
-    keyed = summed.selectExpr(
+    summed = look_back(lines.withColumn("above", cents), _REPORT, ["line"], F.sum, "above")
+    keyed = summed.withColumn("above", F.coalesce("above", F.lit(0))).selectExpr(
         *lines.columns,
         """stack(4, 1, true, above,  -1, true, above + 2 * cents,
                     1, false, above - cents,  -1, false, above + cents) AS (sign, offers, key)""",
     )
-    same_key = Window.partitionBy(*_REPORT, "sign", "key").orderBy("line", "offers")
-    start = F.max(F.when(F.col("offers") & (cents != 0), F.struct("line", "sign", "tag"))).over(same_key)
     # Zeros add up to anything, and a figure that is printed twice is not its own subtotal.
+    offered = keyed.withColumn("start", F.when(F.col("offers") & (cents != 0), F.struct("line", "sign", "tag")))
     found = ~F.col("offers") & (cents != 0) & (F.col("start.tag") != F.col("tag"))
-    started = keyed.withColumn("start", start)
+    started = look_back(offered, [*_REPORT, "sign", "key"], ["line", "offers"], F.max, "start")
     return started.groupBy(*lines.columns).agg(F.max(F.when(found, F.col("start"))).alias("run"))
 
 
-def _close_runs(lines: DataFrame) -> DataFrame:
+def _close_runs(lines: DataFrame, look_back: LookBack) -> DataFrame:
     """Give the lines of each innermost run their `parent_line` and the `weight`, 1 or -1, that they count with."""
     line = F.col("line")
-    earlier = Window.partitionBy(*_REPORT).rowsBetween(Window.unboundedPreceding, -1)
-    last_subtotal = F.max(F.when(filled("run"), line)).over(earlier.orderBy(line))
-    innermost = F.coalesce(last_subtotal <= F.col("run.line"), filled("run"))
-    subtotals = _subtotal_candidates(lines).withColumn("subtotal", F.when(innermost, F.struct("line", "run")))
+    candidates = _subtotal_candidates(lines, look_back).withColumn("last_subtotal", F.when(filled("run"), line))
+    candidates = look_back(candidates, _REPORT, ["line"], F.max, "last_subtotal")
+    innermost = F.coalesce(F.col("last_subtotal") <= F.col("run.line"), filled("run"))
+    subtotals = candidates.withColumn("next", F.when(innermost, F.struct("line", "run")))
     start = F.col("next.run.line")
-    return subtotals.withColumn("next", F.min("subtotal").over(earlier.orderBy(line.desc()))).select(
+    return look_back(subtotals, _REPORT, [line.desc()], F.min, "next").select(
         *lines.columns,
         F.when(start <= line, F.col("next.line")).alias("parent_line"),
         F.when(start == line, 1).when(start < line, F.col("next.run.sign")).alias("weight"),
     )
 
 
-def _infer_parents(lines: DataFrame) -> DataFrame:
+def _close_all_runs(remaining: DataFrame, look_back: LookBack) -> DataFrame:
     """Close runs until none is left. A subtotal takes its lines' place, which exposes the totals of subtotals."""
-    columns = [*_LINE, "tag", "cents"]
-    remaining = lines.withColumn("cents", (F.col("current_value") * 100).cast("decimal(32, 0)")).select(*columns)
     links = []
     while True:
-        closed = materialize(_close_runs(remaining))
+        closed = materialize(_close_runs(remaining, look_back))
         found = closed.where(filled("parent_line"))
         links.append(found.select(*_LINE, "parent_line", "weight"))
         if found.isEmpty():
             return stack(links)
-        remaining = closed.where(F.col("parent_line").isNull()).join(found, _REPORT, "left_semi").select(*columns)
+        without_parent = closed.where(F.col("parent_line").isNull()).select(*remaining.columns)
+        remaining = spread_join(without_parent, found.select(*_REPORT).distinct(), _REPORT, "left_semi")
+
+
+def _infer_parents(lines: DataFrame) -> DataFrame:
+    """Each line's `parent_line` and `weight`, if it has a parent. A statement too long for a task is read in slices."""
+    cents = F.expr("cast(100 * if(basis = 'prior', prior_value, current_value) AS decimal(32, 0)) AS cents")
+    ordinary, hot = split_hot(lines.select(*_LINE, "tag", cents).where(filled("cents")), _REPORT)
+    links = _close_all_runs(ordinary, with_earlier)
+    return links if hot is None else links.union(_close_all_runs(hot, with_earlier_in_slices))
+
+
+def _complete_sum(amount: Column) -> Column:
+    """Aggregate: the sum, or null if any of the amounts is missing."""
+    return F.when(F.count(amount) == F.count("*"), F.sum(amount))
 
 
 def _roll_up(tree: DataFrame) -> DataFrame:
@@ -107,27 +149,30 @@ def _roll_up(tree: DataFrame) -> DataFrame:
     rising = tree.join(subtotals, _LINE, "left_anti").selectExpr(
         *_LINE, "bigint(1) AS leaf_count", "current_value AS rolled_up_value", "prior_value AS rolled_up_prior"
     )
-    signed = [F.expr(f"sum(if(weight = 1, {name}, -{name}))").alias(name) for name in amounts]
+    signed = [_complete_sum(F.expr(f"if(weight = 1, {name}, -{name})")).alias(name) for name in amounts]
     levels = []
     while not levels or not rising.isEmpty():
         parents = rising.join(links, _LINE).groupBy(*_REPORT, F.col("parent_line").alias("line"))
         rising = materialize(parents.agg(F.sum("leaf_count").alias("leaf_count"), *signed))
         levels.append(rising.withColumn("height", F.lit(len(levels) + 1)))
-    totals = (F.sum(name).alias(name) for name in ("leaf_count", *amounts))
+    totals = [F.sum("leaf_count").alias("leaf_count"), *(_complete_sum(F.col(name)).alias(name) for name in amounts)]
     return stack(levels).groupBy(*_LINE).agg(F.max("height").alias("height"), *totals)
 
 
 def subtotal_tree(pre: DataFrame, num: DataFrame) -> DataFrame:
-    """Infer from the current figures which lines of each statement add up to which subtotals.
+    """Infer from the figures which lines of each statement add up to which subtotals.
 
     A subtotal equals, to the cent, the run of lines just above it, or the first of them less the others.
     There is one row per printed position with a figure. `parent_line` and `weight` tell where and with
     which sign it counts. Subtotals also have their `height` in the tree and the figures rolled up from
-    its lowest lines. The comparative figures play no part in the inference, so `rolled_up_prior` agreeing
-    with `prior_value` confirms a subtotal.
+    its lowest lines, null if one of those is missing.
+
+    `basis` names the column that the tree was inferred from: the current one, unless the prior one has
+    fewer gaps. The other column plays no part, so its roll-up confirms a subtotal where it agrees.
     """
     figures = printed_lines(pre, num).where(filled("report", "line", "current_value"))
-    lines = materialize(greatest_per_key(figures, _LINE, ["stmt", "tag", "plabel", "current_value", "prior_value"]))
+    details = ["stmt", "tag", "plabel", "current_value", "prior_value", "ddate", "prior_ddate"]
+    lines = materialize(_in_columns(materialize(greatest_per_key(figures, _LINE, details))))
     tree = materialize(lines.join(_infer_parents(lines), _LINE, "left"))
     return tree.join(_roll_up(tree), _LINE, "left").fillna({"height": 0, "leaf_count": 0})
 

@@ -23,15 +23,10 @@ def parse_whole_json(text: Column) -> Column:
     return F.try_parse_json(F.concat(F.lit("["), cleaned, F.lit(f',"{_END_MARK}"]')))
 
 
-def whole_value(parsed: Column) -> Column:
-    """The value found by `parse_whole_json`; null if the text was malformed or went on after it."""
+def whole_value(parsed: Column, kind: str = "variant") -> Column:
+    """The value found by `parse_whole_json`; null if the text was malformed, went on, or is not of the type `kind`."""
     complete = F.try_variant_get(parsed, "$[1]", "string") == _END_MARK
-    return F.when(complete, F.try_variant_get(parsed, "$[0]", "variant"))
-
-
-def is_object(value: Column) -> Column:
-    """Whether a variant is a JSON object."""
-    return value.try_cast("map<string, variant>").isNotNull()
+    return F.when(complete, F.try_variant_get(parsed, "$[0]", kind))
 
 
 def _member(record: str, key: str, kind: str = "variant") -> str:

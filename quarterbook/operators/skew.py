@@ -18,6 +18,9 @@ from quarterbook.session import shuffle_width
 
 SAMPLE_FRACTION = 0.01
 
+# F.sum, F.min or F.max: an aggregate that can be applied again to its own results.
+Aggregate = Callable[[str], Column]
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -85,8 +88,8 @@ def split_hot(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFram
     return rows.where(~is_hot), rows.where(is_hot)
 
 
-def condense_hot(rows: DataFrame, keys: Sequence[str], column: str, combine: Callable[[str], Column]) -> DataFrame:
-    """Within hot keys, combine the rows that differ only in `column` into one, with an aggregate such as `F.sum`.
+def condense_hot(rows: DataFrame, keys: Sequence[str], column: str, combine: Aggregate) -> DataFrame:
+    """Within hot keys, combine the rows that differ only in `column` into one.
 
     This is the pre-aggregation for a join or window on `keys`. Ordinary groups would hardly shrink by
     it, so they are spared its shuffle.

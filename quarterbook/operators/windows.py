@@ -9,8 +9,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarterbook.operators.sizing import materialize, settle
-from quarterbook.operators.skew import split_hot, spread_join
+from quarterbook.operators.sizing import materialize, settle, stack
+from quarterbook.operators.skew import Aggregate, split_hot, spread_join
 from quarterbook.session import shuffle_width
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
@@ -90,21 +90,38 @@ def _ordered_slices(hot: DataFrame, keys: Sequence[str], order: Order) -> DataFr
     )
 
 
-def _sliced_running_total(hot: DataFrame, keys: Sequence[str], order: Order, weight: Column | None) -> DataFrame:
-    """A running total within each slice, raised by the weight of the slices before it."""
+def with_earlier(rows: DataFrame, keys: Sequence[str], order: Order, combine: Aggregate, column: str) -> DataFrame:
+    """Replace `column` by its sum, minimum or maximum over the rows ahead in the group; null in the first row.
+
+    For groups that fit a task. `with_earlier_in_slices` does the same for hot ones.
+    """
+    ahead = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return rows.withColumn(column, combine(column).over(ahead))
+
+
+def with_earlier_in_slices(
+    hot: DataFrame, keys: Sequence[str], order: Order, combine: Aggregate, column: str
+) -> DataFrame:
+    """`with_earlier` for groups of any size. Each slice begins with an extra row that stands for those before it."""
     slices, slice_keys = _ordered_slices(hot, keys, order), [*keys, "_slice"]
-    sizes = slices.groupBy(*slice_keys).agg(
-        (F.count("*") if weight is None else F.sum(weight)).alias("_weight"), F.min("_serial").alias("_first")
-    )
-    offsets = _running_total(sizes, keys, ["_slice"], F.col("_weight")).withColumnRenamed("before", "_offset")
-    placed = _with_summary(slices, slice_keys, offsets)
-    if weight is None:
-        placed = placed.withColumn("before", F.col("_serial") - F.col("_first"))
-    else:
-        by_slice = placed.repartitionById(shuffle_width(hot.sparkSession), "_slice")
-        so_far = Window.partitionBy(*slice_keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-        placed = by_slice.withColumn("before", F.sum(weight).over(so_far) - weight)
-    return placed.select(*hot.columns, (F.col("before") + F.col("_offset")).alias("before"), "total")
+    per_slice = slices.groupBy(*slice_keys).agg(combine(column).alias(column))
+    carried = with_earlier(per_slice, keys, ["_slice"], combine, column)
+    by_slice = stack([slices, carried]).repartitionById(shuffle_width(hot.sparkSession), "_slice")
+    combined = with_earlier(by_slice, slice_keys, [F.asc_nulls_first("_serial")], combine, column)
+    return combined.where(F.col("_serial").isNotNull()).select(*hot.columns)
+
+
+def _numbered_in_slices(hot: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+    """A row's place follows from its serial and the lengths of the slices, without sorting again."""
+    slices, slice_keys = _ordered_slices(hot, keys, order), [*keys, "_slice"]
+    lengths = slices.groupBy(*slice_keys).agg(F.count("*").alias("_length"), F.min("_serial").alias("_first"))
+    placed = _with_summary(slices, slice_keys, _running_total(lengths, keys, ["_slice"], F.col("_length")))
+    return placed.select(*hot.columns, (F.col("before") + F.col("_serial") - F.col("_first")).alias("before"), "total")
+
+
+def _weighed_in_slices(hot: DataFrame, keys: Sequence[str], order: Order, weight: Column) -> DataFrame:
+    summed = with_earlier_in_slices(hot.withColumn("before", weight), keys, order, F.sum, "before")
+    return _with_summary(summed.fillna({"before": 0}), keys, hot.groupBy(*keys).agg(F.sum(weight).alias("total")))
 
 
 def with_running_total(rows: DataFrame, keys: Sequence[str], order: Order, weight: Column | None = None) -> DataFrame:
@@ -115,7 +132,10 @@ def with_running_total(rows: DataFrame, keys: Sequence[str], order: Order, weigh
     """
     ordinary, hot = split_hot(rows, keys)
     result = _running_total(ordinary, keys, order, F.lit(1) if weight is None else weight)
-    return result if hot is None else result.unionByName(_sliced_running_total(hot, keys, order, weight))
+    if hot is None:
+        return result
+    sliced = _numbered_in_slices(hot, keys, order) if weight is None else _weighed_in_slices(hot, keys, order, weight)
+    return result.unionByName(sliced)
 
 
 def value_counts(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:

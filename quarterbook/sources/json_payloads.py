@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from quarterbook.functions.variants import is_object, parse_whole_json, whole_value
+from quarterbook.functions.variants import parse_whole_json, whole_value
 from quarterbook.schemas import BYTES
 
 
@@ -41,19 +41,16 @@ def gzip_texts(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(_deflate, StructType([*rows.drop("text").schema, StructField("content", BYTES)]))
 
 
-def _with_value(rows: DataFrame, text: str) -> DataFrame:
-    parsed = rows.withColumn("_parsed", parse_whole_json(F.col(text)))
-    return parsed.withColumn("data", whole_value(F.col("_parsed"))).drop("_parsed")
-
-
 def chunk_records(chunks: DataFrame) -> DataFrame:
     """One row per element of each gzip JSON array in `content`: its `position` from 1 and the element as `data`.
 
     The chunk's other columns are kept. A chunk that cannot be read gives one row with a `problem`.
     """
     kept = [column for column in chunks.columns if column != "content"]
-    parsed = _with_value(chunks.select(*kept, gunzipped(F.col("content")).alias("text")), "text")
-    arrays = parsed.selectExpr(*kept, "text IS NULL AS cut", "try_cast(data AS array<variant>) AS records")
+    text = F.col("text")
+    texts = chunks.select(*kept, gunzipped(F.col("content")).alias("text"))
+    parsed = texts.select(*kept, text.isNull().alias("cut"), parse_whole_json(text).alias("parsed"))
+    arrays = parsed.withColumn("records", whole_value(F.col("parsed"), "array<variant>"))
     problem = F.when(F.col("cut"), "not complete gzip").when(F.col("records").isNull(), "not one JSON array")
     records = arrays.withColumn("problem", problem).select(
         *kept, "problem", F.posexplode_outer("records").alias("index", "data")
@@ -65,5 +62,8 @@ def chunk_records(chunks: DataFrame) -> DataFrame:
 
 def parsed_documents(documents: DataFrame) -> DataFrame:
     """Each JSON text in `content` as one `data` value, or with a `problem` if it is not one JSON object."""
-    parsed = _with_value(documents, "content").drop("content")
-    return parsed.withColumn("problem", F.when(~is_object(F.col("data")), "not one JSON object"))
+    text = F.col("content")
+    opens_object = F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
+    parsed = documents.withColumn("parsed", F.when(opens_object, parse_whole_json(text)))
+    objects = parsed.withColumn("data", whole_value(F.col("parsed"))).drop("content", "parsed")
+    return objects.withColumn("problem", F.when(F.col("data").isNull(), "not one JSON object"))

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from quarterbook.functions.text import names_where
-from quarterbook.operators.sizing import stack
+from quarterbook.operators.sizing import stack, use_all_cores
 from quarterbook.plans.archive_loads import MEMBERS_TABLE, TEXT_TABLES, member_routes
 from quarterbook.schemas import FILE_NAMES, KINDS, QUARTER, REQUIRED_FILES
 from quarterbook.session import run_together
@@ -18,6 +18,7 @@ from quarterbook.storage.merged import MergedTable
 from quarterbook.storage.warehouse import BATCH, Warehouse
 from quarterbook.streaming.feeds import Feed, finish, held, start
 
+DIGESTS_TABLE = "archive_digests"
 NOTICES_TABLE = "ready_notices"
 
 _DELIVERY = [QUARTER, "delivery_id"]
@@ -27,25 +28,34 @@ _STATUS_LAYOUT = (
 )
 
 
+def _first_arrivals(warehouse: Warehouse, archives: DataFrame, batch_id: int) -> DataFrame:
+    """One of each archive that no earlier batch had. Only digests are shuffled to find them, never contents."""
+    new = archives.groupBy(QUARTER, F.sha2("content", 256).alias("digest")).agg(F.min("archive_id").alias("archive_id"))
+    if batch_id > 0:
+        new = new.join(warehouse.table(DIGESTS_TABLE).where(F.col(BATCH) < batch_id), [QUARTER, "digest"], "left_anti")
+    warehouse.append_batch(DIGESTS_TABLE, new, batch_id, clustered=True)
+    chosen = warehouse.view(DIGESTS_TABLE).where(F.col(BATCH) == batch_id)
+    return archives.join(chosen.select("archive_id"), "archive_id", "left_semi")
+
+
 def _ingest_batch(warehouse: Warehouse, archives: DataFrame, batch_id: int) -> None:
-    unpacked = unpack_lines(archives, require_all=True)
-    warehouse.append_batch(member_routes(), unpacked, batch_id, by=["file_name"], clustered=True)
+    new = use_all_cores(_first_arrivals(warehouse, archives, batch_id), QUARTER, "archive_id")
+    append = partial(warehouse.append_batch, batch_id=batch_id, clustered=True)
+    append(member_routes(), unpack_lines(new, require_all=True), by=["file_name"])
     lines = warehouse.view(MEMBERS_TABLE).where(F.col(BATCH) == batch_id)
     tables = {TEXT_TABLES[kind]: positional_rows(lines, kind, "archive_id", "line_no") for kind in KINDS}
-    appends = (partial(warehouse.append_batch, name, rows, batch_id, by=[QUARTER]) for name, rows in tables.items())
-    run_together(warehouse.spark, appends)
+    run_together(warehouse.spark, (partial(append, name, rows, by=[QUARTER]) for name, rows in tables.items()))
 
 
 def ingest_archives(warehouse: Warehouse, feed: Feed, interval: str | None = None) -> StreamingQuery:
     """Append arriving archives to the four all-text tables, and quarantine the damaged and incomplete ones.
 
-    Pass a `DownloadFeed` to watch a folder of .zip files. The stream's state holds a digest of every
+    Pass a `DownloadFeed` to watch a folder of .zip files. A table holds the digest of every
     archive seen, so a copy is dropped however late it comes. The tables are stored by batch within each
     quarter, so the stream needs a warehouse of its own.
     """
     archives = feed.read(warehouse.spark, "zip_archives").drop("landed_at")
-    distinct = archives.withColumn("digest", F.sha2("content", 256)).dropDuplicates([QUARTER, "digest"])
-    return start(distinct, warehouse, "ingest_archives", partial(_ingest_batch, warehouse), interval)
+    return start(archives, warehouse, "ingest_archives", partial(_ingest_batch, warehouse), interval)
 
 
 def ingested_counts(warehouse: Warehouse) -> DataFrame:

@@ -4,6 +4,7 @@ import math
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from decimal import Decimal
+from operator import itemgetter
 
 import pytest
 
@@ -16,6 +17,11 @@ from quarterbook.schemas import RAW_TABLES
 from quarterbook.sources.tables import read_table, read_tables
 from tests.support import assert_same_rows, make, read_records, records
 
+COLUMNS = {
+    "current": itemgetter("rolled_up_value", "current_value"),
+    "prior": itemgetter("rolled_up_prior", "prior_value"),
+}
+
 
 def assert_near_their_ranks(quartiles: dict, values: list) -> None:
     for name, share in (("p25", 0.25), ("p50", 0.5), ("p75", 0.75)):
@@ -108,21 +114,39 @@ def test_lookups_take_their_text_literally_and_limit_the_display(spark, odd_dir)
     assert lookups.preview(num, 10, "ddate").collect() == lookups.preview(num, 100, "ddate").collect()[:10]
 
 
-def test_nested_sums_and_differences_are_found(spark):
+def tree_of(spark, figures: list[tuple]) -> dict[int, dict]:
+    """The inferred tree, by line, of a statement given as a tag, a current and a prior figure for each line."""
+    key = {"adsh": "a", "version": "v"}
+    lines = [key | {"report": 1, "line": line, "stmt": "IS", "tag": row[0]} for line, row in enumerate(figures, 1)]
+    values = [
+        key | {"tag": tag, "ddate": ddate, "qtrs": 4, "uom": "USD", "value": Decimal(value)}
+        for tag, *columns in figures
+        for ddate, value in zip((20231231, 20221231), columns)
+        if value is not None
+    ]
+    tree = subtotal_tree(make(spark, "raw_pre", lines), make(spark, "raw_num", values))
+    return {row["line"]: row for row in records(tree)}
+
+
+def test_a_gap_in_one_column_is_bridged_by_the_other_and_gives_no_partial_sum(spark):
+    described = itemgetter("basis", "leaf_count", "rolled_up_value", "rolled_up_prior")
+    tree = tree_of(spark, [("Goods", 70, 60), ("Fees", None, 5), ("Services", 31, 20), ("Revenue", 108, 85)])
+    assert described(tree[4]) == ("prior", 3, None, 85)
+    assert (tree[2]["current_value"], tree[2]["prior_value"]) == (None, 5)
+    tree = tree_of(spark, [("Goods", 70, 60), ("Fees", 7, None), ("Services", 31, 20), ("Revenue", 108, 85)])
+    assert described(tree[4]) == ("current", 3, 108, None)
+
+
+@pytest.mark.parametrize("in_slices", [False, True])
+def test_nested_sums_and_differences_are_found(spark, request, in_slices):
+    if in_slices:
+        request.getfixturevalue("at_scale")
     figures = [
         ("Goods", 70, 60), ("Nothing", 0, 0), ("Services", 31, 20), ("Revenue", 101, 80),
         ("Wages", 40, 30), ("Rent", 13, 11), ("Costs", 53, 41),
         ("Profit", 48, 39), ("Shares", 1000, 1000), ("Shares", 1000, 1000),
     ]
-    key = {"adsh": "a", "version": "v"}
-    lines = [key | {"report": 1, "line": line, "stmt": "IS", "tag": row[0]} for line, row in enumerate(figures, 1)]
-    pre = make(spark, "raw_pre", lines)
-    num = make(spark, "raw_num", [
-        key | {"tag": tag, "ddate": ddate, "qtrs": 4, "uom": "USD", "value": Decimal(value)}
-        for tag, *values in figures
-        for ddate, value in zip((20231231, 20221231), values)
-    ])
-    tree = {row["line"]: row for row in records(subtotal_tree(pre, num))}
+    tree = tree_of(spark, figures)
     parents = {line: (row["parent_line"], row["weight"]) for line, row in tree.items() if row["parent_line"]}
     assert parents == {1: (4, 1), 2: (4, 1), 3: (4, 1), 5: (7, 1), 6: (7, 1), 4: (8, 1), 7: (8, -1)}
     assert [tree[8][name] for name in ("height", "leaf_count", "rolled_up_value", "rolled_up_prior")] == [2, 5, 48, 39]
@@ -132,7 +156,13 @@ def test_inferred_subtotals_also_add_up_in_the_year_before(spark, sample_dir):
     tree = records(statement_hierarchy(spark, sample_dir))
     subtotals = [row for row in tree if row["height"] > 0]
     for row in subtotals:
-        assert abs(row["rolled_up_value"] - row["current_value"]) <= Decimal("0.01") * row["leaf_count"]
+        rolled_up, reported = COLUMNS[row["basis"]](row)
+        assert abs(rolled_up - reported) <= Decimal("0.01") * row["leaf_count"]
     assert sum(row["rolled_up_prior"] == row["prior_value"] for row in subtotals) > 0.8 * len(subtotals)
     assets = [row["height"] > 0 for row in tree if row["tag"] == "TotalAssets"]
     assert sum(assets) > 0.8 * len(assets)
+
+    held_out = [figures(row) for row in subtotals for column, figures in COLUMNS.items() if column != row["basis"]]
+    complete = [pair for pair in held_out if None not in pair]
+    assert len(complete) > 0.5 * len(subtotals)
+    assert sum(rolled_up == reported for rolled_up, reported in complete) > 0.9 * len(complete)

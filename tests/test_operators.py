@@ -79,6 +79,13 @@ def test_running_totals_number_hot_groups_across_slices(skewed):
         assert row["median"] == sorted(groups[row["key"]])[(row["group_size"] - 1) // 2]
 
 
+@pytest.mark.parametrize("combine", [F.sum, F.min, F.max], ids=lambda combine: combine.__name__)
+def test_looking_back_across_slices_equals_one_window(spark, combine):
+    rows = spark.range(300).selectExpr("id", "nullif(id % 3, 0) AS key", "if(id % 7 < 5, NULL, id * 37 % 101) AS value")
+    arguments = (rows, ["key"], [F.desc("id")], combine, "value")
+    assert_same_rows(windows.with_earlier_in_slices(*arguments), records(windows.with_earlier(*arguments)))
+
+
 def test_components_of_long_chains_and_hubs_need_several_levels(spark):
     rng = random.Random(1)
     chain = [(node, node + 1) for node in range(1500)]
