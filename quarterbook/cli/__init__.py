@@ -13,13 +13,14 @@ from quarterbook.explore.lookups import DISPLAY_ROWS
 from quarterbook.explore.sql import QueryError
 from quarterbook.operators.sizing import temporary_steps
 from quarterbook.session import build_session
+from quarterbook.storage.warehouse import LoadMismatch, NameTaken
 
 
 def build_parser() -> argparse.ArgumentParser:
     """The commands and their options."""
     parser = argparse.ArgumentParser(prog="quarterbook", description=__doc__)
     parser.add_argument("--master", help="where Spark runs; by default what spark-submit was told")
-    parser.add_argument("--schema", default="quarterbook", help="the warehouse's name in the catalog")
+    parser.add_argument("--schema", help="the warehouse's name in the catalog; by default one made from its folder")
     parser.add_argument("--rows", type=int, default=DISPLAY_ROWS, help="the most rows to show")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for command in (*loading.COMMANDS, *reading.COMMANDS):
@@ -46,3 +47,5 @@ def main(argv: Sequence[str] | None = None) -> None:
         run(build_session(arguments.master), arguments)
     except QueryError as error:
         sys.exit(f"The query failed: {error}")
+    except (LoadMismatch, NameTaken) as error:
+        sys.exit(str(error))

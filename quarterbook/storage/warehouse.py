@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -32,6 +33,10 @@ class LoadMismatch(Exception):
     """A table holds another number of rows than was loaded into it."""
 
 
+class NameTaken(Exception):
+    """The catalog already has a table of this name, and its rows lie in another folder."""
+
+
 @dataclass(frozen=True)
 class Routes:
     """Several tables filled in one pass: `destination` names each row's table, `tables` their columns."""
@@ -45,15 +50,15 @@ class Warehouse:
 
     Every write replaces whole partitions, which Spark stages and then moves into place. A job can
     therefore be repeated after any failure without doubling rows. The folder outlives the catalog:
-    a new session finds the tables again.
+    a new session finds the tables again. Unless it is given a name, each folder has a schema of its own.
     """
 
-    def __init__(self, spark: SparkSession, location: str, schema: str = "quarterbook") -> None:
+    def __init__(self, spark: SparkSession, location: str, schema: str | None = None) -> None:
         self.spark = spark
-        self.schema = schema
         self.location = files.absolute(spark, location)
+        self.schema = schema or f"quarterbook_{hashlib.sha256(self.location.encode()).hexdigest()[:12]}"
         self._layouts: dict[str, StructType] = {}
-        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(schema)} LOCATION {literal(self.location)}")
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(self.schema)} LOCATION {literal(self.location)}")
 
     @classmethod
     def scratch(cls, spark: SparkSession, purpose: str) -> Warehouse:
@@ -101,15 +106,15 @@ class Warehouse:
         """Create an empty table unless it exists."""
         if name in self._layouts:
             return
-        if not self.has(name):
-            definition = {"columns": layout.jsonValue(), "partition_by": list(partition_by)}
-            files.write_text(self.spark, f"{self.path(name)}/{_DEFINITION}", json.dumps(definition))
+        self._check_name(name, self.path(name))
+        self._store_definition(name, layout, partition_by)
         self._declare(name, layout, self.path(name), partition_by)
         self._layouts[name] = layout
 
     def attach(self, name: str, layout: StructType, path: str) -> None:
         """Give Parquet data that lies elsewhere a name in this schema, without copying it."""
         path = files.absolute(self.spark, path)
+        self._check_name(name, path)
         self._declare(name, layout, path, [QUARTER] if files.find(self.spark, path, f"{QUARTER}=*") else ())
 
     def adopt_stored_tables(self) -> None:
@@ -126,6 +131,8 @@ class Warehouse:
         """Make `rows` the whole content of a table that is not stored by quarter."""
         self.create(name, rows.schema, ())
         rows.write.insertInto(self.qualified(name), overwrite=True)
+        # Spark has cleared the whole folder, and the definition with it.
+        self._store_definition(name, rows.schema, ())
 
     def replace_quarters(
         self,
@@ -192,6 +199,20 @@ class Warehouse:
         nulls = ", ".join("NULL" for column in self._layouts[name].names if column not in values)
         self.spark.sql(f"INSERT OVERWRITE {self.qualified(name)} {_partition_sql(values)} SELECT {nulls} WHERE false")
 
+    def _store_definition(self, name: str, layout: StructType, partition_by: Sequence[str]) -> None:
+        if not self.has(name):
+            definition = {"columns": layout.jsonValue(), "partition_by": list(partition_by)}
+            files.write_text(self.spark, f"{self.path(name)}/{_DEFINITION}", json.dumps(definition))
+
+    def _check_name(self, name: str, path: str) -> None:
+        """Refuse a name that leads to another folder, since a write by that name would replace the rows there."""
+        if not self.spark.catalog.tableExists(self.qualified(name)):
+            return
+        described = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.qualified(name)} AS JSON").first()[0])
+        location = described.get("location")
+        if location is None or files.absolute(self.spark, location) != path:
+            raise NameTaken(f"{self.schema}.{name} stands for {location or 'a view'}; use another schema for {path}")
+
     def _declare(self, name: str, layout: StructType, path: str, partition_by: Sequence[str]) -> None:
         columns = ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in layout)
         partitions = f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})" if partition_by else ""

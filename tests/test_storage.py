@@ -20,7 +20,7 @@ from quarterbook.plans.warehouse_build import build_models, build_warehouse, wit
 from quarterbook.quality import checks, quarantine
 from quarterbook.session import run_together, unique_name
 from quarterbook.sources.tables import attach_tables, read_raw_tables, read_table, read_tables
-from quarterbook.storage.warehouse import Warehouse
+from quarterbook.storage.warehouse import NameTaken, Warehouse
 from tests.support import assert_same_rows, duckdb_records, make, read_records, records, write_tables
 
 
@@ -63,6 +63,27 @@ def test_another_catalog_finds_the_stored_tables(spark, warehouse):
         reopened.table("absent")
 
 
+def test_two_warehouses_of_one_session_keep_their_own_rows(spark, tmp_path):
+    sizes = {"with space": 3, "other": 7}
+    for folder, size in sizes.items():
+        Warehouse(spark, str(tmp_path / folder)).replace("t", spark.range(size))
+    for folder, size in sizes.items():
+        reopened = Warehouse(spark, str(tmp_path / folder))
+        assert reopened.table("t").count() == reopened.view("t").count() == size
+
+
+def test_a_name_that_leads_to_another_folder_is_refused(spark, odd_dir, tmp_path, warehouse):
+    warehouse.replace("t", spark.range(3))
+    namesake = Warehouse(spark, str(tmp_path), warehouse.schema)
+    with pytest.raises(NameTaken):
+        namesake.replace("t", spark.range(7))
+    assert warehouse.table("t").count() == 3 and not namesake.has("t")
+
+    attach_tables(warehouse, odd_dir, "raw_num", "raw_num")
+    with pytest.raises(NameTaken):
+        warehouse.replace_quarters("raw_num", values(spark), scope=None)
+
+
 def test_rebuilding_a_quarter_changes_no_count_and_no_other_file(spark, odd_dir, warehouse):
     staged = read_raw_tables(spark, odd_dir)
     first = records(build_warehouse(warehouse, staged))
