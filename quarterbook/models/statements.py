@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from quarterbook.functions.numbers import times
 from quarterbook.models.facts import ITEM, statement_lines, statement_routes, with_line_and_filing
-from quarterbook.operators.skew import condense_hot
+from quarterbook.operators.sizing import fits_broadcast
+from quarterbook.operators.skew import condense_hot, spread_join
 from quarterbook.operators.windows import with_descending_rank
 from quarterbook.periods import Period
 from quarterbook.schemas import FILING, STATEMENTS
@@ -18,6 +19,10 @@ STATEMENT_TABLES = {"BS": "balance_sheet", "IS": "income_statement", "CF": "cash
 COMBINED_TABLE = "statements"
 
 
+def _summed(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*rows.drop("value").columns).agg(F.sum("value").alias("value"))
+
+
 def statement_totals(
     num: DataFrame, sub: DataFrame, pre: DataFrame, statements: Sequence[str] = STATEMENTS
 ) -> DataFrame:
@@ -25,13 +30,18 @@ def statement_totals(
 
     A repeated line or filing counts its values again. Where a tag of one filing has very many values
     they are summed before the join, and very many repeats are counted and multiplied in afterwards.
-    The other values are shuffled once, since the grouping stays within the keys of the join.
+    The other values are shuffled once, since the grouping stays within the keys of the join. Filings that
+    can be broadcast are joined last, which keeps their columns out of that shuffle.
     """
     values = condense_hot(num.select(*ITEM, "uom", "ddate", "qtrs", "value"), ITEM, "value", F.sum)
     lines = statement_lines(pre, statements).withColumn("line_copies", F.lit(1).cast("bigint"))
+    lines = condense_hot(lines, ITEM, "line_copies", F.sum)
     filings = sub.groupBy(*FILING, "cik", "name", "filed", "fy", "fp").agg(F.count("*").alias("filing_copies"))
-    joined = with_line_and_filing(values, condense_hot(lines, ITEM, "line_copies", F.sum), filings)
-    return joined.groupBy(*joined.drop("value").columns).agg(F.sum("value").alias("value")).select(
+    if fits_broadcast(filings):
+        totals = _summed(spread_join(values, lines, ITEM, many_to_many=True)).join(F.broadcast(filings), FILING)
+    else:
+        totals = _summed(with_line_and_filing(values, lines, filings))
+    return totals.select(
         *FILING,
         "cik",
         F.col("name").alias("company_name"),

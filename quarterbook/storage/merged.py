@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quarterbook.operators.sizing import fits_broadcast, grouped_for_writing, materialize, settle
+from quarterbook.operators.sizing import materialize, settle
 from quarterbook.storage import files
 from quarterbook.storage.warehouse import Warehouse
 
@@ -51,7 +51,8 @@ class MergedTable:
     def merge(self, changes: DataFrame, combine: Combine, batch_id: int | None = None) -> None:
         """Replace the stored rows whose keys occur in `changes` by `combine(those rows, changes)`.
 
-        `combine` may also be handed all rows of some other key, and must then leave them as they are.
+        `combine` may also be handed all rows of some other key, and must then leave them as they are. Its
+        result is written as it is spread over the tasks, so that a part with most of the rows has many writers.
         Give a stream's `batch_id` if combining twice would do harm, as adding does: a batch that is
         already in the table is then skipped.
         """
@@ -70,7 +71,7 @@ class MergedTable:
 
         def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
             same_key = [stored[name].eqNullSafe(changes[name]) for name in self.key]
-            return stored.join(changes, same_key, "left_anti").unionByName(changes)
+            return stored.join(changes, same_key, "left_anti").unionByName(changes.hint("rebalance"))
 
         self.merge(rows, combine)
 
@@ -85,12 +86,11 @@ class MergedTable:
         touched = {row[_PART] for row in changed.select(_PART).distinct().collect()}
         stored = self._read([folder for part, folder in current.items() if part in touched])
         hashes, is_changed = changed.select("_changed"), key_hash == F.col("_changed")
-        kept = self._for_writing(stored.join(hashes, is_changed, "left_anti"), clustered=fits_broadcast(hashes))
+        kept = self._for_writing(stored.join(hashes, is_changed, "left_anti"))
         return kept.union(self._for_writing(combine(stored.join(hashes, is_changed, "left_semi"), changes)))
 
-    def _for_writing(self, rows: DataFrame, clustered: bool = False) -> DataFrame:
-        rows = rows.select(*self.layout.names, self.part.alias(_PART))
-        return rows if clustered else grouped_for_writing(rows, _PART)
+    def _for_writing(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.layout.names, self.part.alias(_PART))
 
     def _next_version(self) -> int:
         started = files.find(self.spark, self.location, "v*")

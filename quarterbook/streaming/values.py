@@ -113,10 +113,19 @@ def _note_arrivals(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> Non
     warehouse.append_batch(routes, arrived, batch_id, clustered=True)
 
 
+def _headers_in_play(warehouse: Warehouse, batch_id: int) -> DataFrame:
+    """All headers so far of the filings that a batch brings a value or a header for, and `since` which batch."""
+    headers = warehouse.table(HEADERS_TABLE)
+    if batch_id > 0:
+        arrived = stack(warehouse.view(name) for name in (HEADERS_TABLE, VALUE_INDEX_TABLE))
+        headers = headers.join(arrived.where(F.col(BATCH) == batch_id).select("adsh"), "adsh", "left_semi")
+    return headers.groupBy(*_HEADER).agg(F.min(BATCH).alias("since"))
+
+
 def _match_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
     values = batch.where(F.col("cik").isNull()).select(*_VALUE)
     _note_arrivals(warehouse, batch, batch_id)
-    known = warehouse.table(HEADERS_TABLE).groupBy(*_HEADER).agg(F.min(BATCH).alias("since"))
+    known = _headers_in_play(warehouse, batch_id)
     # A value that matches at once is stored once per header. One of these copies stands for it later on.
     header = F.struct("filing_quarter", "cik")
     headers = settle(known.withColumn("first_match", header == F.min(header).over(Window.partitionBy("adsh"))))

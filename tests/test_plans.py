@@ -56,6 +56,12 @@ def test_statement_totals_are_grouped_within_the_shuffle_of_their_join(spark, sa
     assert len(shuffles(text)) == 2
 
 
+def test_statement_totals_keep_small_filings_out_of_the_shuffle_of_the_values(spark, sample_dir, plan):
+    text = plan(statements.statement_totals(*read_tables(spark, sample_dir, "raw_num", "raw_sub", "raw_pre")))
+    (of_values,) = (keys for keys in shuffles(text) if "uom#" in keys)
+    assert "name#" not in of_values
+
+
 def test_filters_and_columns_reach_the_scans(spark, sample_dir, plan):
     text = plan(lookups.period_lookup(spark, sample_dir))
     assert text.count("EqualTo(source_file,2023Q4)") == 2 and "EqualTo(stmt,BS)" in text
