@@ -1,13 +1,16 @@
-"""Filings: which one stands after amendments, and how many come in how quickly."""
+"""Filings: which one stands after amendments, how many come in how quickly, and which are missing."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarterbook.functions.dates import calendar_date
+from quarterbook.functions.dates import calendar_date, month_number, year_month
 from quarterbook.functions.nulls import filled
 from quarterbook.schemas import QUARTER
 from quarterbook.sources.tables import read_table
 
+# A company that files this form is expected to report every three months, any other once a year.
+QUARTERLY_FORM = "10-Q"
+
 
 def base_form() -> Column:
     """The form without the '/A' that marks an amendment."""
@@ -47,6 +50,33 @@ def activity_with_subtotals(sub: DataFrame) -> DataFrame:
     return totals.select("level", *(column for column in totals.columns if column != "level"))
 
 
+def skipped_periods(sub: DataFrame) -> DataFrame:
+    """The gaps between a company's consecutive reporting months that have room for `missing_reports` more.
+
+    Months are yyyymm. Nothing is expected before a company's first report or after its last.
+    """
+    dated = sub.select("cik", "form", month_number(calendar_date(F.col("period"))).alias("month"))
+    # However often a company files, the windows see one row of it per month.
+    months = dated.where(filled("cik", "month")).groupBy("cik", "month").agg(
+        F.min(F.when(base_form() == QUARTERLY_FORM, 3).otherwise(12)).alias("cadence_months")
+    )
+    company = Window.partitionBy("cik")
+    steps = months.withColumns(
+        {
+            "cadence_months": F.min("cadence_months").over(company),
+            "next": F.lead("month").over(company.orderBy("month")),
+        }
+    )
+    missing = F.floor((F.col("next") - F.col("month")) / F.col("cadence_months")) - 1
+    return steps.where(missing > 0).select(
+        "cik",
+        year_month(F.col("month")).alias("last_month"),
+        year_month(F.col("next")).alias("resumed_month"),
+        "cadence_months",
+        missing.cast("int").alias("missing_reports"),
+    )
+
+
 def effective_filings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve amendments to the filing that stands."""
     return standing_filings(read_table(spark, data_dir, "raw_sub"))
@@ -55,3 +85,8 @@ def effective_filings(spark: SparkSession, data_dir: str) -> DataFrame:
 def filing_activity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report filing activity with subtotals."""
     return activity_with_subtotals(read_table(spark, data_dir, "raw_sub"))
+
+
+def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the periods for which a company's report is missing, because it was never filed or never loaded."""
+    return skipped_periods(read_table(spark, data_dir, "raw_sub"))

@@ -1,4 +1,4 @@
-"""Figures over time: what is the latest, what was restated, and what was known when."""
+"""Figures over time: what is the latest, what was restated or amended, and what was known when."""
 
 import calendar
 from collections.abc import Sequence
@@ -7,9 +7,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quarterbook.analytics.figures import ASSETS, CURRENCY, company_figures, with_filing
+from quarterbook.analytics.figures import ASSETS, CURRENCY, company_figures, greatest_value, with_filing
+from quarterbook.analytics.filings import standing_filings
 from quarterbook.functions.nulls import filled
 from quarterbook.functions.numbers import minus
+from quarterbook.operators.sizing import settle
+from quarterbook.operators.skew import spread_join
 from quarterbook.operators.windows import greatest_per_key
 from quarterbook.periods import backfill_then_recent
 from quarterbook.schemas import FILING, QUARTER, TABLE_SCHEMAS
@@ -60,6 +63,27 @@ def restatements(num: DataFrame, sub: DataFrame) -> DataFrame:
     )
 
 
+def amended_figures(num: DataFrame, sub: DataFrame) -> DataFrame:
+    """The whole-company figures that were added, removed or changed from an amended report's first filing to its last.
+
+    A filing counts once, with its greatest value in any quarter. An amendment without any figure only
+    changes text and is not taken to remove them all.
+    """
+    report = ["cik", "base_form", "period", "original_adsh", "effective_adsh"]
+    figures = company_figures(num).drop(QUARTER)
+    amended = standing_filings(sub).where("amended AND original_adsh <> effective_adsh")
+    with_figures = figures.select(F.col("adsh").alias("effective_adsh")).distinct()
+    both_filings = F.explode(F.array("original_adsh", "effective_adsh")).alias("adsh")
+    sides = settle(amended.join(with_figures, "effective_adsh", "left_semi").select(*report, both_filings))
+    compared = spread_join(figures, sides, ["adsh"]).groupBy(*report, *FIGURE[1:]).agg(
+        greatest_value(F.col("adsh") == F.col("original_adsh")).alias("original_value"),
+        greatest_value(F.col("adsh") == F.col("effective_adsh")).alias("amended_value"),
+    )
+    old, new = F.col("original_value"), F.col("amended_value")
+    change_type = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
+    return compared.where(~old.eqNullSafe(new)).withColumns({"change_type": change_type, "difference": minus(new, old)})
+
+
 def month_ends(first_year: int, last_year: int) -> list[int]:
     """The last day of every month of the years, as yyyymmdd."""
     return [
@@ -103,6 +127,11 @@ def restated_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return restatements(*read_tables(spark, data_dir, "raw_num", "raw_sub"))
 
 
+def amendment_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what each amendment did to the figures of the report that it replaces."""
+    return amended_figures(*read_tables(spark, data_dir, "raw_num", "raw_sub"))
+
+
 def point_in_time_assets(
     spark: SparkSession, data_dir: str, first_year: int = 2022, last_year: int = 2024
 ) -> DataFrame:

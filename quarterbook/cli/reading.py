@@ -15,11 +15,13 @@ from quarterbook.models.facts import FACT_TABLES
 from quarterbook.models.statements import report_rank
 from quarterbook.operators.sizing import stack
 from quarterbook.periods import in_period
+from quarterbook.plans.json_loads import CHUNK_RECORDS, pack_chunks
 from quarterbook.plans.warehouse_build import load_row_count
-from quarterbook.quality import audits, checks, landing, quarantine
+from quarterbook.quality import audits, checks, landing, profiles, quarantine
 from quarterbook.sources.archives import scan_zip_members
 from quarterbook.sources.pages import extract_links
 from quarterbook.sources.tables import read_table, read_tables
+from quarterbook.storage.exports import write_chunk_files
 
 # The jobs that turn a data folder into one result.
 REPORTS = {
@@ -31,14 +33,14 @@ REPORTS = {
         checks.dq_length_between, checks.dq_advisory,
         quarantine.dq_num_orphan, quarantine.dq_num_offenders, quarantine.dq_pre_duplicate, quarantine.dq_tag_offenders,
         audits.conflicting_values, audits.taxonomy_conformance, audits.join_fanout_audit, audits.balance_check,
-        audits.segment_reconciliation, audits.value_outliers,
+        audits.segment_reconciliation, audits.value_outliers, audits.republished_filings, profiles.null_share_drift,
         summaries.numeric_summary, summaries.approx_numeric_summary, summaries.approx_value_quantiles,
         summaries.approx_distinct_filings,
         report_rank, layouts.rendered_statements, layouts.statement_hierarchy,
-        filings.effective_filings, filings.filing_activity_rollup,
+        filings.effective_filings, filings.filing_activity_rollup, filings.reporting_gaps,
         fundamentals.filing_fundamentals, fundamentals.revenue_growth, fundamentals.quarterly_flows,
         fundamentals.industry_benchmarks, fundamentals.top_companies,
-        revisions.restated_values, revisions.point_in_time_assets,
+        revisions.restated_values, revisions.amendment_changes, revisions.point_in_time_assets,
         companies.coregistrant_families, companies.name_lineage, companies.similar_filers,
         taxonomy.taxonomy_changes, taxonomy.custom_tag_usage, taxonomy.custom_tag_mapping,
         peers.peer_clusters, anomalies.filing_anomaly_scores,
@@ -51,6 +53,7 @@ MODELS = {
     "industry": (classifiers.classify_industry, scoring.score_industries),
     "statement-line": (classifiers.classify_statement_line, scoring.score_statement_lines),
     "revenue": (forecasts.forecast_revenue, scoring.score_revenues),
+    "anomaly": (anomalies.filing_anomaly_scores, scoring.score_anomalies),
 }
 
 
@@ -128,6 +131,13 @@ def export(spark: SparkSession, arguments: Arguments) -> None:
     export_filing_pages(sub, num, pre, arguments.folder)
 
 
+@command(option("folder"), option("--records", type=int, default=CHUNK_RECORDS, help="per file"), DATA, PERIOD)
+def chunks(spark: SparkSession, arguments: Arguments) -> None:
+    """Export the landed text files as gzip files of one JSON array each, in a folder per quarter."""
+    lines = read_table(spark, arguments.data, "tsv_lines", arguments.period)
+    write_chunk_files(pack_chunks(lines, arguments.records), arguments.folder)
+
+
 @command(option("--fraction", type=float, default=0.1), DATA, WAREHOUSE)
 def sample(spark: SparkSession, arguments: Arguments) -> None:
     """Write a repeatable share of the filings, with all their rows, for trying out queries."""
@@ -149,4 +159,4 @@ def score(spark: SparkSession, arguments: Arguments) -> DataFrame:
     return kept(job(spark, arguments.data, arguments.model, arguments.period), arguments)
 
 
-COMMANDS = [tables, sql, preview, facts, reports, report, export, sample, train, score]
+COMMANDS = [tables, sql, preview, facts, reports, report, export, chunks, sample, train, score]

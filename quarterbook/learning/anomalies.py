@@ -102,15 +102,16 @@ def rank_filings(filings: DataFrame, figures: DataFrame, norms: DataFrame) -> Da
     )
 
 
-def review_queue(warehouse: Warehouse, num: DataFrame, sub: DataFrame, pre: DataFrame) -> DataFrame:
-    """Learn the norms, store them for scoring later quarters, and rank the filings by them."""
+def review_queue(warehouse: Warehouse, num: DataFrame, sub: DataFrame, pre: DataFrame, learn: bool = True) -> DataFrame:
+    """Rank the filings by the warehouse's norms. Those are first learned from the same filings, if `learn` is set."""
     filings = settle(filing_industries(sub))
     figures = materialize(relative_figures(num, filings, pre))
-    warehouse.replace(NORMS_TABLE, learn_norms(figures))
+    if learn:
+        warehouse.replace(NORMS_TABLE, learn_norms(figures))
     return rank_filings(filings, figures, warehouse.table(NORMS_TABLE))
 
 
-def filing_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank all filings for review, the most unusual first."""
-    tables = read_tables(spark, data_dir, "raw_num", "raw_sub", "raw_pre")
-    return review_queue(Warehouse.scratch(spark, "anomalies"), *tables)
+def filing_anomaly_scores(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Learn and save what is usual in each industry, and rank all filings for review, the most unusual first."""
+    warehouse = Warehouse(spark, model_path) if model_path else Warehouse.scratch(spark, "anomalies")
+    return review_queue(warehouse, *read_tables(spark, data_dir, "raw_num", "raw_sub", "raw_pre"))

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterbook.functions.dates import calendar_date
-from quarterbook.learning import amendments, classifiers, forecasts
+from quarterbook.learning import amendments, anomalies, classifiers, forecasts
 from quarterbook.periods import Period
 from quarterbook.sources.tables import read_table, read_tables
+from quarterbook.storage.warehouse import Warehouse
 
 
 def score_amendments(spark: SparkSession, data_dir: str, model_path: str, period: Period | None = None) -> DataFrame:
@@ -39,3 +40,9 @@ def score_revenues(spark: SparkSession, data_dir: str, model_path: str, period:
         day = calendar_date(F.col("ddate"))
         inputs = inputs.where((F.year(day) == period.year) & (F.quarter(day) == period.quarter))
     return forecasts.forecasts(inputs, LinearRegressionModel.load(model_path))
+
+
+def score_anomalies(spark: SparkSession, data_dir: str, model_path: str, period: Period | None = None) -> DataFrame:
+    """The filings of the period, ranked by how far they are from the saved norms of their industry."""
+    tables = read_tables(spark, data_dir, "raw_num", "raw_sub", "raw_pre", period=period)
+    return anomalies.review_queue(Warehouse(spark, model_path), *tables, learn=False)

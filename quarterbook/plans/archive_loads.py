@@ -13,6 +13,7 @@ from quarterbook.operators.sizing import stack, use_all_cores
 from quarterbook.periods import Period, in_period
 from quarterbook.quality.checks import model_report
 from quarterbook.quality.landing import header_differences
+from quarterbook.quality.profiles import null_profile
 from quarterbook.quality.rules import FACT_RULES
 from quarterbook.schemas import FILE_SCHEMAS, KINDS, QUARTER, RAW_TABLES
 from quarterbook.session import run_together
@@ -100,21 +101,6 @@ def convert_to_typed_parquet(
     return {kind: in_period(warehouse.table(name), period) for kind, name in RAW_TABLES.items()}
 
 
-def null_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per quarter, table and column, the number of rows and of nulls."""
-    profiles = []
-    for name, rows in tables.items():
-        columns = ", ".join(
-            f"struct({literal(column)} AS column_name, count(*) AS row_count, "
-            f"count(*) - count({quoted(column)}) AS null_count)"
-            for column in rows.columns
-            if column != QUARTER
-        )
-        counted = rows.groupBy(QUARTER).agg(F.expr(f"array({columns})").alias("columns"))
-        profiles.append(counted.select(QUARTER, F.lit(name).alias("table_name"), F.inline("columns")))
-    return stack(profiles)
-
-
 def archive_raw_load(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
     """Load the archives into the all-text tables and return every loaded line with its fields."""
     archives = read_table(spark, data_dir, "zip_archives")

@@ -1,6 +1,6 @@
 """Audits of the reported values: do they agree with each other, with the taxonomy and with the statements?"""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarterbook.analytics.figures import BALANCES, company_figures, greatest_value, with_filing
@@ -34,6 +34,31 @@ def repeated_figures(num: DataFrame) -> DataFrame:
     return figures.where(F.col("row_count") > 1).withColumn("conflicting", F.col("distinct_values") > 1)
 
 
+def later_publications(num: DataFrame) -> DataFrame:
+    """Each quarter after its first in which a filing has values; `is_copy` if they are the first quarter's again.
+
+    A copy counts twice in any total across quarters and can be left out of it. The others are late or
+    corrected rows. Publications are compared by the sums of two hashes of their rows, which do not depend
+    on row order, so only one row per filing and quarter is shuffled.
+    """
+    columns = [name for name in num.columns if name not in FILING]
+    # A hash skips nulls, so it is also told where they are.
+    content = [*columns, *(F.col(name).isNull() for name in columns)]
+    sums = (F.sum(F.xxhash64(F.lit(seed), *content).cast("decimal(28, 0)")) for seed in (1, 2))
+    publications = num.where(filled("adsh")).groupBy(*FILING).agg(
+        F.count("*").alias("value_rows"), F.array(*sums).alias("fingerprint")
+    )
+    earliest = F.min(F.struct(QUARTER, "value_rows", "fingerprint")).over(Window.partitionBy("adsh"))
+    first = F.col("first")
+    return publications.withColumn("first", earliest).where(F.col(QUARTER) != first[QUARTER]).select(
+        *FILING,
+        "value_rows",
+        first[QUARTER].alias("first_quarter"),
+        first["value_rows"].alias("first_rows"),
+        (F.col("fingerprint") == first["fingerprint"]).alias("is_copy"),
+    )
+
+
 def conformance_by_filing(num: DataFrame, tag: DataFrame) -> DataFrame:
     """Per filing, the values whose tag is undefined, is a heading, or is defined for the other kind of period."""
     concept = [QUARTER, "tag", "version"]
@@ -121,6 +146,11 @@ def conflicting_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeated_figures(read_table(spark, data_dir, "raw_num"))
 
 
+def republished_filings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find filings with values in several quarters, and tell whole copies from late or corrected rows."""
+    return later_publications(read_table(spark, data_dir, "raw_num"))
+
+
 def taxonomy_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each filing's values against the taxonomy of its quarter."""
     return conformance_by_filing(*read_tables(spark, data_dir, "raw_num", "raw_tag"))

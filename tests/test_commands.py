@@ -87,6 +87,8 @@ def test_landed_text_files_are_streamed_and_loaded_as_json(run, tmp_path):
     run("load json-chunks --data @data --warehouse @store")
     assert run("sql --warehouse @store", "SELECT section_type FROM json_sections").count("|BalanceSheet|") == 1
     assert "Cashinhand" in run("preview json_records --warehouse @store")
+    run("chunks @exported --data @data")
+    assert len(list(tmp_path.glob("exported/source_file=2023Q4/part-*.gz"))) == len(FILES)
 
 
 def test_a_resumed_load_takes_only_new_quarters(run, odd_dir):

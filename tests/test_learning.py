@@ -114,3 +114,11 @@ def test_a_filing_with_planted_errors_is_reviewed_early(spark, sample_dir, wareh
     (found,) = records(anomalies.review_queue(warehouse, planted, sub, pre).where(ordinary))
     assert found["review_rank"] <= 0.05 * len(queue)
     assert found["top_tag"] in ("TotalRevenue", "CashOnHand", "TradePayables")
+
+
+def test_one_quarter_gets_the_same_anomaly_scores_from_the_saved_norms(spark, sample_dir, tmp_path):
+    learned = anomalies.filing_anomaly_scores(spark, sample_dir, str(tmp_path / "norms"))
+    expected = records(learned.where("source_file = '2024Q3'").drop("review_rank"))
+    scored_later = scoring.score_anomalies(spark, sample_dir, str(tmp_path / "norms"), Period(2024, 3))
+    assert any(row["score"] for row in expected)
+    assert_same_rows(scored_later.drop("review_rank"), expected)
