@@ -41,7 +41,9 @@ def merge_latest_values(table: MergedTable, num: DataFrame, sub: DataFrame) -> N
     values = num.where(filled("tag", "ddate", "qtrs", "uom")).select(*FILING, *_LATEST_KEY[1:], "value")
 
     def keep_latest(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return greatest_per_key(stored.unionByName(changes), _LATEST_KEY, _RECENCY)
+        # This grouping sorts. A large company's keys differ only late in their long texts, but their hashes at once.
+        hashed = stored.unionByName(changes).withColumn("hash", F.xxhash64(*_LATEST_KEY))
+        return greatest_per_key(hashed, ["cik", "hash", *_LATEST_KEY[1:]], _RECENCY)
 
     table.merge(with_filing(values, sub, ["cik", "filed"]), keep_latest)
 

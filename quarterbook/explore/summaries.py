@@ -107,13 +107,14 @@ def value_distributions(num: DataFrame) -> DataFrame:
     group = ["tag", "uom"]
     values = num.where(filled(*group, "value")).select(*group, "value")
     digits = F.length(F.btrim(F.translate(F.col("value").cast("string"), "-.", ""), F.lit("0")))
+    magnitude = F.greatest(F.max("value"), -F.min("value"))
     summary = materialize(
         values.groupBy(*group).agg(
             F.count("*").alias("value_count"),
             F.min("value").alias("min_value"),
             F.max("value").alias("max_value"),
             F.percentile_approx("value", list(QUARTILES.values()), QUANTILE_ACCURACY).alias("quartiles"),
-            ((F.max(digits) > 15) | (F.max(F.abs("value")) >= 10**15)).alias("too_precise"),
+            ((F.max(digits) > 15) | (magnitude >= 10**15)).alias("too_precise"),
         )
     )
     result, too_precise = summary.where(~F.col("too_precise")), summary.where("too_precise").drop("quartiles")

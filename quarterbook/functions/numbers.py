@@ -39,15 +39,18 @@ def typed_sql(text: str, kind: DataType) -> str:
     A number may have a sign, a fraction, an exponent and surrounding spaces. Integer types take whole
     values only (`1e3`, `4.0`); amounts are rounded to ten places, halves away from zero.
     """
-    name = kind.simpleString()
     if isinstance(kind, IntegralType):
-        return f"""CASE WHEN {text} RLIKE {_DIGITS} THEN try_cast({text} AS {name})
-                        WHEN {text} RLIKE {_ANY_DECIMAL} AND {_is_whole(text)}
-                        THEN try_cast({_any_decimal(text)} AS {name}) END"""
-    if kind == AMOUNT:
-        return f"""CASE WHEN {text} RLIKE {_PLAIN_DECIMAL} THEN try_cast({text} AS {name})
-                        WHEN {text} RLIKE {_ANY_DECIMAL} THEN {_any_decimal(text)} END"""
-    return text
+        usual, acceptable = _DIGITS, f"unusual RLIKE {_ANY_DECIMAL} AND {_is_whole('unusual')}"
+    elif kind == AMOUNT:
+        usual, acceptable = _PLAIN_DECIMAL, f"unusual RLIKE {_ANY_DECIMAL}"
+    else:
+        return text
+    name = kind.simpleString()
+    # Spark generates no code for a lambda. Spelled out for each column, the rare forms would make the
+    # generated method too long for the JVM to compile, and so slow down every row.
+    convert = f"unusual -> if({acceptable}, try_cast({_any_decimal('unusual')} AS {name}), NULL)"
+    return f"""CASE WHEN {text} RLIKE {usual} THEN try_cast({text} AS {name})
+                    WHEN {text} IS NOT NULL THEN transform(array({text}), {convert})[0] END"""
 
 
 def plus(left: Column, right: Column) -> Column:

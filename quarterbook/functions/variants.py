@@ -14,13 +14,20 @@ _UP_TO_BARE_NAN = r'\G((?:[^"N]++|"(?:[^"\\]++|\\.)*+")*+)NaN'
 _END_MARK = "end of the whole text"
 
 
+def _parsed_to_the_mark(text: Column) -> Column:
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+
+
 def parse_whole_json(text: Column) -> Column:
     """Parse a text that must be exactly one JSON value. Pass the result, as a column, to `whole_value`.
 
-    A bare NaN, which data frame exports write for a missing value, is read as null.
+    A bare NaN, which data frame exports write for a missing value, is read as null. The first attempt
+    replaces every NaN by a line break and null. A line break is illegal inside a string, so that attempt
+    fails instead of altering one. Only a text with NaN both inside and outside strings needs the slow pattern.
     """
-    cleaned = F.when(text.contains("NaN"), F.regexp_replace(text, _UP_TO_BARE_NAN, "$1null")).otherwise(text)
-    return F.try_parse_json(F.concat(F.lit("["), cleaned, F.lit(f',"{_END_MARK}"]')))
+    all_bare = _parsed_to_the_mark(F.replace(text, F.lit("NaN"), F.lit("\nnull")))
+    some_bare = _parsed_to_the_mark(F.regexp_replace(text, _UP_TO_BARE_NAN, "$1null"))
+    return F.coalesce(all_bare, F.when(text.contains("NaN"), F.coalesce(_parsed_to_the_mark(text), some_bare)))
 
 
 def whole_value(parsed: Column, kind: str = "variant") -> Column:

@@ -4,6 +4,9 @@ import gzip
 import json
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
+from quarterbook.functions.variants import parse_whole_json, whole_value
 from quarterbook.models import json_tables
 from quarterbook.plans import json_loads
 from quarterbook.schemas import INT, LONG
@@ -32,6 +35,19 @@ def landed(spark, *contents: str, file_name: str = "num.txt", first: int = 1):
     return make(spark, "tsv_lines", rows)
 
 
+def test_only_a_nan_outside_strings_becomes_null(spark):
+    expected = {
+        "[NaN,NaN]": "[null,null]",
+        '{"NaN":"a NaN"}': '{"NaN":"a NaN"}',
+        r'[NaN,"\"NaN",{"NaN":NaN}]': r'[null,"\"NaN",{"NaN":null}]',
+        "[1NaN]": None,
+        "[-NaN]": None,
+        "NaN NaN": None,
+    }
+    texts = spark.createDataFrame([(text,) for text in expected], "text string")
+    assert dict(texts.select("text", F.to_json(whole_value(parse_whole_json(F.col("text"))))).collect()) == expected
+
+
 def test_records_have_strictly_typed_fields(spark, data_dir):
     expected = [
         key
