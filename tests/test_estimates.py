@@ -25,6 +25,9 @@ COLUMNS = {
 
 def assert_near_their_ranks(quartiles: dict, values: list) -> None:
     for name, share in (("p25", 0.25), ("p50", 0.5), ("p75", 0.75)):
+        if not values:
+            assert quartiles[name] is None
+            continue
         first, last = bisect_left(values, quartiles[name]) + 1, bisect_right(values, quartiles[name])
         slack = 0.01 * len(values) + 1
         assert first <= last and first - slack <= share * len(values) <= last + slack
