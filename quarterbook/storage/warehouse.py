@@ -34,7 +34,7 @@ class LoadMismatch(Exception):
 
 
 class NameTaken(Exception):
-    """The catalog already has a table of this name, and its rows lie in another folder."""
+    """A table of this name exists already, but lies in another folder or is partitioned in another way."""
 
 
 @dataclass(frozen=True)
@@ -58,6 +58,7 @@ class Warehouse:
         self.location = files.absolute(spark, location)
         self.schema = schema or f"quarterbook_{hashlib.sha256(self.location.encode()).hexdigest()[:12]}"
         self._layouts: dict[str, StructType] = {}
+        self._partitioning: dict[str, list[str]] = {}
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(self.schema)} LOCATION {literal(self.location)}")
 
     @classmethod
@@ -104,12 +105,15 @@ class Warehouse:
 
     def create(self, name: str, layout: StructType, partition_by: Sequence[str] = (QUARTER,)) -> None:
         """Create an empty table unless it exists."""
-        if name in self._layouts:
+        partition_by = list(partition_by)
+        if self._partitioning.get(name) == partition_by:
             return
         self._check_name(name, self.path(name))
+        if self.has(name) and (stored := self._definition(name)["partition_by"]) != partition_by:
+            raise NameTaken(f"{name} is stored by {stored} and not by {partition_by}; use another warehouse")
         self._store_definition(name, layout, partition_by)
         self._declare(name, layout, self.path(name), partition_by)
-        self._layouts[name] = layout
+        self._layouts[name], self._partitioning[name] = layout, partition_by
 
     def attach(self, name: str, layout: StructType, path: str) -> None:
         """Give Parquet data that lies elsewhere a name in this schema, without copying it."""
@@ -199,6 +203,9 @@ class Warehouse:
         nulls = ", ".join("NULL" for column in self._layouts[name].names if column not in values)
         self.spark.sql(f"INSERT OVERWRITE {self.qualified(name)} {_partition_sql(values)} SELECT {nulls} WHERE false")
 
+    def _definition(self, name: str) -> dict:
+        return json.loads(files.read_text(self.spark, f"{self.path(name)}/{_DEFINITION}"))
+
     def _store_definition(self, name: str, layout: StructType, partition_by: Sequence[str]) -> None:
         if not self.has(name):
             definition = {"columns": layout.jsonValue(), "partition_by": list(partition_by)}
@@ -237,7 +244,7 @@ class Warehouse:
     def _adopt(self, name: str) -> None:
         if not self.has(name):
             raise LookupError(f"The warehouse at {self.location} has no table {name}")
-        definition = json.loads(files.read_text(self.spark, f"{self.path(name)}/{_DEFINITION}"))
+        definition = self._definition(name)
         self.create(name, StructType.fromJson(definition["columns"]), definition["partition_by"])
 
 

@@ -84,6 +84,14 @@ def test_a_name_that_leads_to_another_folder_is_refused(spark, odd_dir, tmp_path
         warehouse.replace_quarters("raw_num", values(spark), scope=None)
 
 
+def test_a_stream_cannot_append_to_a_table_that_is_replaced_by_quarter(spark, warehouse):
+    rows = values(spark, "2023Q1")
+    warehouse.replace_quarters("t", rows, rows)
+    with pytest.raises(NameTaken, match="stored by"):
+        warehouse.append_batch("t", rows, 0, by=["source_file"])
+    assert_same_rows(warehouse.table("t"), records(rows))
+
+
 def test_rebuilding_a_quarter_changes_no_count_and_no_other_file(spark, odd_dir, warehouse):
     staged = read_raw_tables(spark, odd_dir)
     first = records(build_warehouse(warehouse, staged))
