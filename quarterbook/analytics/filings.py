@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from quarterbook.functions.dates import calendar_date, month_number, year_month
 from quarterbook.functions.nulls import filled
+from quarterbook.operators.sizing import stack
 from quarterbook.schemas import QUARTER
 from quarterbook.sources.tables import read_table
 
@@ -40,14 +41,17 @@ def activity_with_subtotals(sub: DataFrame) -> DataFrame:
     """Filings, companies and delay by quarter, form and size class. `level` counts the columns grouped by."""
     groups = [QUARTER, "form", "afs"]
     filings = sub.where(filled("adsh")).select(*groups, "adsh", "cik", "period", "filed").distinct()
-    totals = filings.withColumn("delay", filing_delay()).rollup(*groups).agg(
+    # Spark gives no grand total of no rows. This one counts nowhere, but makes sure that there is a total.
+    blank = sub.sparkSession.sql("SELECT string(NULL) AS adsh")
+    totals = stack([filings, blank]).withColumn("delay", filing_delay()).rollup(*groups).agg(
         (len(groups) - F.bit_count(F.grouping_id())).alias("level"),
         F.count_distinct("adsh").alias("filing_count"),
         F.count_distinct("cik").alias("company_count"),
         F.avg("delay").alias("mean_delay_days"),
         F.max("delay").alias("max_delay_days"),
     )
-    return totals.select("level", *(column for column in totals.columns if column != "level"))
+    real = totals.where("filing_count > 0 OR level = 0")
+    return real.select("level", *(column for column in totals.columns if column != "level"))
 
 
 def skipped_periods(sub: DataFrame) -> DataFrame:

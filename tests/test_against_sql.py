@@ -7,6 +7,9 @@ from pathlib import Path
 import pytest
 
 import quarterbook
+from quarterbook.models.facts import statement_lines
+from quarterbook.operators.sizing import fits_broadcast
+from quarterbook.sources.tables import read_tables
 from tests.support import assert_same_rows, duckdb_records
 
 SQL_FILES = sorted(Path(quarterbook.__file__).parent.glob("*/*.sql"))
@@ -25,3 +28,11 @@ def job_beside(sql_file: Path) -> Callable:
 def test_job_matches_its_sql(spark, data_dir, sql_file):
     expected = duckdb_records(data_dir, sql_file.read_text())
     assert_same_rows(job_beside(sql_file)(spark, data_dir), expected)
+
+
+def test_statements_match_their_sql_if_only_the_filings_can_be_broadcast(spark, sample_dir, at_scale):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", Path(sample_dir, "raw_sub.parquet").stat().st_size)
+    sub, pre = read_tables(spark, sample_dir, "raw_sub", "raw_pre")
+    assert fits_broadcast(sub) and not fits_broadcast(statement_lines(pre))
+    (sql_file,) = (path for path in SQL_FILES if path.stem == "statements_all")
+    assert_same_rows(job_beside(sql_file)(spark, sample_dir), duckdb_records(sample_dir, sql_file.read_text()))
