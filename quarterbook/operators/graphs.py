@@ -52,23 +52,25 @@ def connected_components(edges: DataFrame, edges_per_contraction: int = EDGES_PE
     Each task contracts the edges that it holds to one root per connected piece. A node that several
     tasks saw ties their roots together, and those ties are the next, smaller graph. Roots are chosen in
     a new scrambled order every time, so long chains of ascending numbers shrink as fast as any other.
+    The last graph is the first that a count shows to fit one contraction.
     """
     parents_by_level = []
     for level in count(1):
+        edges = materialize(edges.select("a", "b"))
         contract = partial(_contract_partition, seed=level, limit=edges_per_contraction)
-        grouped = edges.select("a", "b").hint("rebalance", "a").sortWithinPartitions("a")
+        if edges.count() <= edges_per_contraction:
+            break
+        grouped = edges.hint("rebalance", "a").sortWithinPartitions("a")
         roots = materialize(grouped.mapInArrow(contract, "node bigint, root bigint"))
-        parents = roots.groupBy("node").agg(F.min("root").alias("component"))
+        parents = materialize(roots.groupBy("node").agg(F.min("root").alias("component")))
         parents_by_level.append(parents)
         ties = roots.join(parents, "node").where(F.col("root") != F.col("component"))
-        if ties.isEmpty():
-            break
         edges = ties.select(F.col("component").alias("a"), F.col("root").alias("b")).distinct()
 
-    labels = materialize(parents_by_level.pop())
+    labels = materialize(edges.coalesce(1).mapInArrow(contract, "node bigint, root bigint").toDF("node", "component"))
     for parents in reversed(parents_by_level):
         above = labels.select(F.col("node").alias("component"), F.col("component").alias("final"))
-        joined = spread_join(materialize(parents), above, ["component"], "left")
+        joined = spread_join(parents, above, ["component"], "left")
         labels = materialize(joined.select("node", F.coalesce("final", "component").alias("component")))
     return labels
 
