@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterbook.operators.sizing import stack
+from quarterbook.operators.sizing import settle, stack
+from quarterbook.operators.skew import HotKeys, find_hot_keys, spread_join
 from quarterbook.operators.windows import with_running_total
 from quarterbook.schemas import FILING
 from quarterbook.session import scratch_folder
@@ -19,23 +20,12 @@ LINE_FIELDS = ("report", "line", "stmt", "tag", "plabel")
 _PAGE = [*FILING, "page_no"]
 
 
-def _paged(rows: DataFrame, fields: Sequence[str], name: str, page_size: int) -> DataFrame:
-    numbered = with_running_total(rows.select(*FILING, *fields), FILING, fields)
+def _paged(rows: DataFrame, fields: Sequence[str], name: str, page_size: int, hot: HotKeys) -> DataFrame:
+    numbered = with_running_total(rows.select(*FILING, *fields), FILING, fields, hot_keys=hot)
     page_no = (F.floor(F.col("before") / page_size) + 1).cast("int")
     return numbered.select(*FILING, page_no.alias("page_no"), F.struct(*fields).alias(name))
 
 
-def _covers(sub: DataFrame, num: DataFrame, pre: DataFrame, page_size: int) -> DataFrame:
-    """One row for every page that a filing needs, with its company's name."""
-    names = sub.groupBy(*FILING).agg(F.max("name").alias("company_name"))
-    entries = num.groupBy(*FILING).agg(F.count("*").alias("entries"))
-    lines = pre.groupBy(*FILING).agg(F.count("*").alias("lines"))
-    pages = F.sequence(F.lit(1), F.ceil(F.greatest("entries", "lines", F.lit(1)) / page_size).cast("int"))
-    return names.join(entries, FILING, "left").join(lines, FILING, "left").select(
-        *FILING, F.explode(pages).alias("page_no"), "company_name", F.lit(True).alias("is_filing")
-    )
-
-
 def filing_pages(sub: DataFrame, num: DataFrame, pre: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """Each filing's values (`entries`) and statement `lines`, sorted and cut into pages of `page_size` each.
 
@@ -43,18 +33,18 @@ def filing_pages(sub: DataFrame, num: DataFrame, pre: DataFrame, page_size: int
     are left out. Only a page is ever gathered in one place, never a filing.
     """
     sub, num, pre = (rows.where(F.col("adsh").isNotNull()) for rows in (sub, num, pre))
+    hot_values, hot_lines = find_hot_keys(num, FILING), find_hot_keys(pre, FILING)
+    names = settle(sub.groupBy(*FILING).agg(F.max("name").alias("company_name")))
     parts = [
-        _covers(sub, num, pre, page_size),
-        _paged(num, ENTRY_FIELDS, "entry", page_size),
-        _paged(pre, LINE_FIELDS, "line", page_size),
+        names.select(*FILING, F.lit(1).alias("page_no")),
+        _paged(num, ENTRY_FIELDS, "entry", page_size, hot_values),
+        _paged(pre, LINE_FIELDS, "line", page_size, hot_lines),
     ]
     pages = stack(parts).groupBy(*_PAGE).agg(
-        F.max("company_name").alias("company_name"),
-        F.sort_array(F.collect_list("entry")).alias("entries"),
-        F.sort_array(F.collect_list("line")).alias("lines"),
-        F.max("is_filing").alias("is_filing"),
+        F.sort_array(F.collect_list("entry")).alias("entries"), F.sort_array(F.collect_list("line")).alias("lines")
     )
-    return pages.where("is_filing").drop("is_filing")
+    named = spread_join(pages, names, FILING, hot_left=HotKeys(FILING, [*hot_values.found, *hot_lines.found]))
+    return named.select(*_PAGE, "company_name", "entries", "lines")
 
 
 def export_filing_pages(sub: DataFrame, num: DataFrame, pre: DataFrame, path: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from quarterbook.functions.numbers import ratio
 from quarterbook.models.staging import staged_values
 from quarterbook.operators.sizing import fits_broadcast, materialize
-from quarterbook.operators.skew import spread_join
+from quarterbook.operators.skew import HotKeys, spread_join
 from quarterbook.operators.windows import with_group_total
 from quarterbook.periods import Period
 from quarterbook.schemas import FILING, STATEMENTS
@@ -39,7 +39,9 @@ def statement_facts(
     return spread_join(values, lines, ITEM, many_to_many=True, reread=reread).select(*FACT_COLUMNS)
 
 
-def with_line_and_filing(values: DataFrame, lines: DataFrame, filings: DataFrame, reread: bool = False) -> DataFrame:
+def with_line_and_filing(
+    values: DataFrame, lines: DataFrame, filings: DataFrame, reread: bool = False, hot_values: HotKeys | None = None
+) -> DataFrame:
     """Pair each value with every line that shows it and every row of its filing.
 
     The values, by far the largest side, are shuffled at most once: unless both other sides can be
@@ -49,7 +51,7 @@ def with_line_and_filing(values: DataFrame, lines: DataFrame, filings: DataFrame
     if fits_broadcast(lines) and fits_broadcast(filings):
         return values.join(filings, FILING).join(lines, ITEM)
     described = materialize(spread_join(lines, filings, FILING, many_to_many=True))
-    return spread_join(values, described, ITEM, many_to_many=True, reread=reread)
+    return spread_join(values, described, ITEM, many_to_many=True, reread=reread, hot_left=hot_values)
 
 
 def statement_routes(code: Column, tables: Mapping[str, str], columns: Sequence[str]) -> Routes:

@@ -1,6 +1,7 @@
 """Statement tables: totals per filing, company, tag, date and label, ready to read without a join."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,10 +9,11 @@ from pyspark.sql import functions as F
 from quarterbook.functions.numbers import times
 from quarterbook.models.facts import ITEM, statement_lines, statement_routes, with_line_and_filing
 from quarterbook.operators.sizing import fits_broadcast
-from quarterbook.operators.skew import condense_hot, spread_join
+from quarterbook.operators.skew import HotKeys, condense_hot, find_hot_keys, spread_join
 from quarterbook.operators.windows import with_descending_rank
 from quarterbook.periods import Period
 from quarterbook.schemas import FILING, STATEMENTS
+from quarterbook.session import run_together
 from quarterbook.sources.tables import read_tables
 from quarterbook.storage.warehouse import Warehouse
 
@@ -23,6 +25,11 @@ def _summed(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*rows.drop("value").columns).agg(F.sum("value").alias("value"))
 
 
+def _condensed(rows: DataFrame, column: str) -> tuple[DataFrame, HotKeys]:
+    hot = find_hot_keys(rows, ITEM)
+    return condense_hot(rows, ITEM, column, F.sum, hot), hot
+
+
 def statement_totals(
     num: DataFrame, sub: DataFrame, pre: DataFrame, statements: Sequence[str] = STATEMENTS
 ) -> DataFrame:
@@ -33,14 +40,16 @@ def statement_totals(
     The other values are shuffled once, since the grouping stays within the keys of the join. Filings that
     can be broadcast are joined last, which keeps their columns out of that shuffle.
     """
-    values = condense_hot(num.select(*ITEM, "uom", "ddate", "qtrs", "value"), ITEM, "value", F.sum)
+    values = num.select(*ITEM, "uom", "ddate", "qtrs", "value")
     lines = statement_lines(pre, statements).withColumn("line_copies", F.lit(1).cast("bigint"))
-    lines = condense_hot(lines, ITEM, "line_copies", F.sum)
+    sides = partial(_condensed, values, "value"), partial(_condensed, lines, "line_copies")
+    (values, hot_values), (lines, hot_lines) = run_together(num.sparkSession, sides)
     filings = sub.groupBy(*FILING, "cik", "name", "filed", "fy", "fp").agg(F.count("*").alias("filing_copies"))
     if fits_broadcast(filings):
-        totals = _summed(spread_join(values, lines, ITEM, many_to_many=True)).join(F.broadcast(filings), FILING)
+        shown = spread_join(values, lines, ITEM, many_to_many=True, hot_left=hot_values, hot_right=hot_lines)
+        totals = _summed(shown).join(F.broadcast(filings), FILING)
     else:
-        totals = _summed(with_line_and_filing(values, lines, filings))
+        totals = _summed(with_line_and_filing(values, lines, filings, hot_values=hot_values))
     return totals.select(
         *FILING,
         "cik",

@@ -6,6 +6,7 @@ for hot keys themselves. The search only decides where rows are processed; it ne
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -26,12 +27,11 @@ Aggregate = Callable[[str], Column]
 class HotKeys:
     """The keys that each fill more than one shuffle partition, and how far to spread them.
 
-    Each of the `found` rows has a `key` and its `hash`.
+    Each of the `found` rows has a `key`, its `hash`, and the number of `lanes` that its size calls for.
     """
 
     keys: Sequence[str]
     found: Sequence[Row] = ()
-    ways: int = 1
 
     def __bool__(self) -> bool:
         return bool(self.found)
@@ -49,18 +49,25 @@ class HotKeys:
                 condition = F.col(name).isNotNull() & F.col(name).isin(values) & condition
         return condition
 
+    def _lanes(self) -> Column:
+        hashes = defaultdict(list)
+        for row in self.found:
+            hashes[row["lanes"]].append(row["hash"])
+        choices = (F.when(F.xxhash64(*self.keys).isin(chosen), lanes) for lanes, chosen in hashes.items())
+        return F.when(self.matches(), F.coalesce(*choices)).otherwise(1)
+
     def one_lane(self, rows: DataFrame) -> Column:
         """The lane of a row on the hot side.
 
         Content spreads different rows and the input partition spreads exact copies. Neither depends
         on row order, so a retried task chooses the same lanes.
         """
-        lane = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.lit(self.ways)).cast("int")
+        lane = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), self._lanes()).cast("int")
         return F.when(self.matches(), lane).otherwise(0)
 
     def every_lane(self) -> Column:
         """One row per lane in which a row on the other side may find partners."""
-        return F.explode(F.sequence(F.lit(0), F.when(self.matches(), self.ways - 1).otherwise(0)))
+        return F.explode(F.sequence(F.lit(0), self._lanes() - 1))
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
@@ -75,30 +82,36 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
         return HotKeys(keys)
     total = largest[0]["count"]
     hot = [row for row in largest[1:] if row["count"] * width > total]
-    ways = math.ceil(4 * width * hot[0]["count"] / total) if hot else 1
-    return HotKeys(keys, hot, ways)
+    # A lane holds at most a third of a partition. Powers of two leave few different numbers to tell apart.
+    lanes = (2 ** math.ceil(math.log2(3 * width * row["count"] / total)) for row in hot)
+    return HotKeys(keys, [Row(key=row["key"], hash=row["hash"], lanes=count) for row, count in zip(hot, lanes)])
+
 
+def split_hot(rows: DataFrame, keys: Sequence[str], hot: HotKeys | None = None) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary groups and those of hot groups; the second is None if no group is hot.
 
-def split_hot(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of ordinary groups and those of hot groups; the second is None if no group is hot."""
-    hot = find_hot_keys(rows, keys)
+    Here and below, keys that are known to be `hot` spare the search for them.
+    """
+    hot = find_hot_keys(rows, keys) if hot is None else hot
     if not hot:
         return rows, None
     is_hot = hot.selects(rows)
     return rows.where(~is_hot), rows.where(is_hot)
 
 
-def condense_hot(rows: DataFrame, keys: Sequence[str], column: str, combine: Aggregate) -> DataFrame:
+def condense_hot(
+    rows: DataFrame, keys: Sequence[str], column: str, combine: Aggregate, hot: HotKeys | None = None
+) -> DataFrame:
     """Within hot keys, combine the rows that differ only in `column` into one.
 
     This is the pre-aggregation for a join or window on `keys`. Ordinary groups would hardly shrink by
     it, so they are spared its shuffle.
     """
-    ordinary, hot = split_hot(rows, keys)
-    if hot is None:
+    ordinary, crowded = split_hot(rows, keys, hot)
+    if crowded is None:
         return rows
     others = [name for name in rows.columns if name != column]
-    return ordinary.unionByName(materialize(hot.groupBy(*others).agg(combine(column).alias(column))))
+    return ordinary.unionByName(materialize(crowded.groupBy(*others).agg(combine(column).alias(column))))
 
 
 def spread_join(
@@ -108,6 +121,8 @@ def spread_join(
     how: str = "inner",
     many_to_many: bool = False,
     reread: bool = False,
+    hot_left: HotKeys | None = None,
+    hot_right: HotKeys | None = None,
 ) -> DataFrame:
     """An equi-join in which no hot key of `left` ends up in one task.
 
@@ -123,8 +138,10 @@ def spread_join(
     if fits_broadcast(right):
         return left.join(right, keys, how)
 
-    hot_left = find_hot_keys(left, keys)
-    hot_right = find_hot_keys(right, keys) if many_to_many else HotKeys(keys)
+    if hot_left is None:
+        hot_left = find_hot_keys(left, keys)
+    if hot_right is None and many_to_many:
+        hot_right = find_hot_keys(right, keys)
     lanes = []
     if hot_left:
         left = left.withColumn("_left_lane", hot_left.one_lane(left))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterbook.operators.sizing import materialize, settle, stack
-from quarterbook.operators.skew import Aggregate, split_hot, spread_join
+from quarterbook.operators.skew import Aggregate, HotKeys, split_hot, spread_join
 from quarterbook.session import shuffle_width
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
@@ -124,13 +124,15 @@ def _weighed_in_slices(hot: DataFrame, keys: Sequence[str], order: Order, weight
     return _with_summary(summed.fillna({"before": 0}), keys, hot.groupBy(*keys).agg(F.sum(weight).alias("total")))
 
 
-def with_running_total(rows: DataFrame, keys: Sequence[str], order: Order, weight: Column | None = None) -> DataFrame:
+def with_running_total(
+    rows: DataFrame, keys: Sequence[str], order: Order, weight: Column | None = None, hot_keys: HotKeys | None = None
+) -> DataFrame:
     """Add `before`, the weight of the rows ahead in the group, and `total`, the weight of the whole group.
 
     Without a weight every row counts 1, so `before` numbers the rows from 0. `order` must tell all
     rows apart that are not exact copies. `rows` is read more than once.
     """
-    ordinary, hot = split_hot(rows, keys)
+    ordinary, hot = split_hot(rows, keys, hot_keys)
     result = _running_total(ordinary, keys, order, F.lit(1) if weight is None else weight)
     if hot is None:
         return result

@@ -31,6 +31,11 @@ def test_hot_keys_include_null_and_nothing_ordinary(skewed):
     assert {row["key"] for row in skewed.where(hot.matches()).collect()} == {0, None}
 
 
+def test_each_hot_key_gets_lanes_for_its_own_size(skewed):
+    copies = skewed.select("key").distinct().select("key", find_hot_keys(skewed, ["key"]).every_lane())
+    assert dict(copies.groupBy("key").count().where("count > 1").collect()) == {0: 16, None: 8}
+
+
 def test_splitting_loses_no_row_whose_key_is_partly_null(spark, at_scale):
     pairs = [("a", "b")] * 50 + [("a", None), (None, "a"), (None, "b"), (None, None), ("b", "a")]
     ordinary, hot = split_hot(spark.createDataFrame(pairs, "x string, y string"), ["x", "y"])
