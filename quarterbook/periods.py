@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -41,6 +42,11 @@ def in_period(rows: DataFrame, period: Period | None) -> DataFrame:
     return rows if period is None else rows.where(F.col(QUARTER) == period.label)
 
 
+def in_quarters(rows: DataFrame, quarters: Sequence[str]) -> DataFrame:
+    """Keep the rows published in any of the quarters with these labels."""
+    return rows.where(F.col(QUARTER).isin(list(quarters)))
+
+
 def quarters_of(*tables: DataFrame) -> DataFrame:
     """The distinct quarters found in any of the tables."""
     quarters = tables[0].select(QUARTER)

@@ -1,6 +1,6 @@
 """From downloaded archives to raw tables, typed Parquet and facts."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +10,7 @@ from quarterbook.functions.text import literal, quoted
 from quarterbook.models.facts import write_fact_tables
 from quarterbook.models.staging import staged_values
 from quarterbook.operators.sizing import stack, use_all_cores
-from quarterbook.periods import Period, in_period
+from quarterbook.periods import Period, in_period, in_quarters, list_quarters
 from quarterbook.quality.checks import model_report
 from quarterbook.quality.landing import header_differences
 from quarterbook.quality.profiles import null_profile
@@ -20,10 +20,12 @@ from quarterbook.session import run_together
 from quarterbook.sources.archives import unpack_lines
 from quarterbook.sources.delimited import positional_rows, typed_rows, with_declared_types
 from quarterbook.sources.tables import read_table
-from quarterbook.storage.warehouse import Routes, Warehouse
+from quarterbook.storage.warehouse import Routes, Scope, Warehouse
+
+# Loads that insist on all four files accept other archives than those that do not, so each kind stages apart.
+MEMBERS_TABLE, REJECTED_TABLE = "archive_members", "rejected_archives"
+READABLE_MEMBERS_TABLE, UNREADABLE_TABLE = "readable_members", "unreadable_archives"
 
-MEMBERS_TABLE = "archive_members"
-REJECTED_TABLE = "rejected_archives"
 UNKNOWN_COLUMNS_TABLE = "unknown_columns"
 FACT_TESTS_TABLE = "fact_test_results"
 
@@ -31,41 +33,41 @@ FACT_TESTS_TABLE = "fact_test_results"
 TEXT_TABLES = {kind: f"{name}_text" for kind, name in RAW_TABLES.items()}
 
 
-def member_routes() -> Routes:
+def member_routes(members: str = MEMBERS_TABLE, rejected: str = REJECTED_TABLE) -> Routes:
     """Lines go to the members table, and archives that gave none, with the reason, to the rejected ones."""
     return Routes(
-        F.when(F.col("problem").isNull(), MEMBERS_TABLE).otherwise(REJECTED_TABLE),
-        {
-            MEMBERS_TABLE: ["archive_id", QUARTER, "line_no", "content"],
-            REJECTED_TABLE: ["archive_id", QUARTER, "problem"],
-        },
+        F.when(F.col("problem").isNull(), members).otherwise(rejected),
+        {members: ["archive_id", QUARTER, "line_no", "content"], rejected: ["archive_id", QUARTER, "problem"]},
     )
 
 
-def stage_members(warehouse: Warehouse, archives: DataFrame, require_all: bool) -> DataFrame:
-    """Unpack each archive once, into a folder per quarter and file, and return all staged lines.
+def stage_members(warehouse: Warehouse, archives: DataFrame, quarters: Sequence[str], require_all: bool) -> DataFrame:
+    """Unpack each archive of the quarters once, into a folder per quarter and file, and return their lines.
 
     An archive can only be inflated by one task, but its staged lines can be read by many.
     """
+    members, rejected = (MEMBERS_TABLE, REJECTED_TABLE) if require_all else (READABLE_MEMBERS_TABLE, UNREADABLE_TABLE)
+    archives = in_quarters(archives, quarters)
     lines = unpack_lines(use_all_cores(archives, QUARTER, "archive_id"), require_all)
-    warehouse.replace_quarters(member_routes(), lines, archives, within=["file_name"], clustered=True)
-    return warehouse.table(MEMBERS_TABLE)
+    warehouse.replace_quarters(member_routes(members, rejected), lines, quarters, within=["file_name"], clustered=True)
+    return in_quarters(warehouse.table(members), quarters)
 
 
-def _writes(warehouse: Warehouse, tables: Mapping[str, DataFrame], scope: DataFrame) -> list[Callable[[], None]]:
+def _writes(warehouse: Warehouse, tables: Mapping[str, DataFrame], scope: Scope) -> list[Callable[[], None]]:
     return [partial(warehouse.replace_quarters, name, rows, scope, clustered=True) for name, rows in tables.items()]
 
 
 def load_text_tables(warehouse: Warehouse, archives: DataFrame, period: Period | None = None) -> dict[str, DataFrame]:
     """Load complete archives into four all-text tables, by position and whatever their lines hold.
 
-    Returns the period's rows by kind. Damaged and incomplete archives are recorded and skipped.
+    Replaces and returns, by kind, the quarters that there are archives for. Damaged and incomplete archives
+    are recorded and skipped.
     """
-    archives = in_period(archives, period)
-    lines = in_period(stage_members(warehouse, archives, require_all=True), period)
+    quarters = list_quarters(in_period(archives, period))
+    lines = stage_members(warehouse, archives, quarters, require_all=True)
     tables = {TEXT_TABLES[kind]: positional_rows(lines, kind, "archive_id", "line_no") for kind in KINDS}
-    run_together(warehouse.spark, _writes(warehouse, tables, archives))
-    return {kind: in_period(warehouse.table(name), period) for kind, name in TEXT_TABLES.items()}
+    run_together(warehouse.spark, _writes(warehouse, tables, quarters))
+    return {kind: in_quarters(warehouse.table(name), quarters) for kind, name in TEXT_TABLES.items()}
 
 
 def build_facts_from_archives(
@@ -89,16 +91,17 @@ def convert_to_typed_parquet(
 ) -> dict[str, DataFrame]:
     """Write the files of the readable archives as typed Parquet, per table and quarter, matching columns by name.
 
-    Returns the period's rows by kind. Unreadable archives and header names without a column are recorded.
+    Replaces and returns, by kind, the quarters that there are archives for. Unreadable archives and header
+    names without a column are recorded.
     """
-    archives = in_period(archives, period)
-    members = in_period(stage_members(warehouse, archives, require_all=False), period)
+    quarters = list_quarters(in_period(archives, period))
+    members = stage_members(warehouse, archives, quarters, require_all=False)
     lines = members.withColumnRenamed("archive_id", "delivery_id")
     tables = {RAW_TABLES[kind]: typed_rows(lines, kind).drop("delivery_id", "line_no") for kind in KINDS}
     differences = header_differences(lines, {kind: schema.names for kind, schema in FILE_SCHEMAS.items()})
     unknown = differences.where("status = 'extra'").drop("status").withColumnRenamed("delivery_id", "archive_id")
-    run_together(warehouse.spark, _writes(warehouse, {**tables, UNKNOWN_COLUMNS_TABLE: unknown}, archives))
-    return {kind: in_period(warehouse.table(name), period) for kind, name in RAW_TABLES.items()}
+    run_together(warehouse.spark, _writes(warehouse, {**tables, UNKNOWN_COLUMNS_TABLE: unknown}, quarters))
+    return {kind: in_quarters(warehouse.table(name), quarters) for kind, name in RAW_TABLES.items()}
 
 
 def archive_raw_load(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:

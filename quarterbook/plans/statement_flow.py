@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quarterbook.models.statements import write_statement_tables
 from quarterbook.operators.sizing import stack
-from quarterbook.periods import Period, in_period, quarters_of
+from quarterbook.periods import Period, in_period, in_quarters, quarters_of
 from quarterbook.plans.archive_loads import stage_members
 from quarterbook.quality.landing import file_coverage
 from quarterbook.schemas import FILING, KINDS, QUARTER, RAW_TABLES
@@ -17,10 +17,6 @@ from quarterbook.sources.tables import read_tables
 from quarterbook.storage.warehouse import Warehouse
 
 
-def _only(rows: DataFrame, quarters: list[str]) -> DataFrame:
-    return rows.where(F.col(QUARTER).isin(quarters))
-
-
 def _as_deliveries(lines: DataFrame, origin: str, number: str) -> DataFrame:
     # Deliveries and archives are numbered separately, so the origin is part of a file's identity.
     delivery = F.struct(F.lit(origin).alias("origin"), F.col(number).alias("number")).alias("delivery_id")
@@ -40,21 +36,21 @@ def build_statements_from_files(
     complete = [row[QUARTER] for row in coverage if row["complete"]]
     incomplete = [row[QUARTER] for row in coverage if not row["complete"]]
 
-    sources = [_as_deliveries(_only(landed, complete), "landed", "delivery_id")]
+    sources = [_as_deliveries(in_quarters(landed, complete), "landed", "delivery_id")]
     if incomplete:
-        members = stage_members(warehouse, _only(archives, incomplete), require_all=False)
-        sources.append(_as_deliveries(_only(members, incomplete), "archive", "archive_id"))
+        members = stage_members(warehouse, archives, incomplete, require_all=False)
+        sources.append(_as_deliveries(members, "archive", "archive_id"))
     lines, scope = stack(sources), period or quarters_of(landed, archives)
 
     def load(kind: str) -> DataFrame:
         rows = typed_rows(lines, kind).drop("delivery_id", "line_no")
         warehouse.replace_quarters(RAW_TABLES[kind], rows, scope, clustered=True)
-        return _only(warehouse.table(RAW_TABLES[kind]), complete + incomplete)
+        return in_quarters(warehouse.table(RAW_TABLES[kind]), complete + incomplete)
 
     typed = dict(zip(KINDS, run_together(warehouse.spark, (partial(load, kind) for kind in KINDS))))
     statements = write_statement_tables(warehouse, typed["num"], typed["sub"], typed["pre"], scope)
     origin = F.when(F.col(QUARTER).isin(complete), "landed").otherwise("archive")
-    return _only(stack(statements.values()), complete + incomplete).withColumn("origin", origin)
+    return in_quarters(stack(statements.values()), complete + incomplete).withColumn("origin", origin)
 
 
 def quarter_statement_flow(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:

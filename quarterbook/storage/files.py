@@ -73,6 +73,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 def publish(spark: SparkSession, draft: str, path: str) -> None:
     """Give a finished file or folder its final name, which must be free."""
     system, location = locate(spark, path)
+    system.mkdirs(location.getParent())
     if system.exists(location) or not system.rename(locate(spark, draft)[1], location):
         raise FileExistsError(f"Could not move {draft} to {path}")
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -28,13 +28,16 @@ _TABLE = "table"
 # Lies in a table's folder, so that a session with a new catalog finds the same columns, even in an empty table.
 _DEFINITION = "_definition.json"
 
+# The quarters that a write answers for: one period, some labels, whatever quarters a table has, or None for all.
+Scope = Period | Sequence[str] | DataFrame | None
+
 
 class LoadMismatch(Exception):
     """A table holds another number of rows than was loaded into it."""
 
 
 class NameTaken(Exception):
-    """A table of this name exists already, but lies in another folder or is partitioned in another way."""
+    """A table of this name exists already, but lies in another folder, or has other partitions or columns."""
 
 
 @dataclass(frozen=True)
@@ -103,14 +106,18 @@ class Warehouse:
         """The quarters that a table has folders for."""
         return [_partition_values(folder, [QUARTER])[QUARTER] for folder in self._partition_folders(name, [QUARTER])]
 
+    def batches(self, name: str) -> list[int]:
+        """The batches of a table that is stored by batch alone."""
+        return [int(_partition_values(folder, [BATCH])[BATCH]) for folder in self._partition_folders(name, [BATCH])]
+
     def create(self, name: str, layout: StructType, partition_by: Sequence[str] = (QUARTER,)) -> None:
-        """Create an empty table unless it exists."""
+        """Create an empty table unless it exists. One that exists must have these columns, in any order."""
         partition_by = list(partition_by)
-        if self._partitioning.get(name) == partition_by:
+        if self._partitioning.get(name) == partition_by and _columns(self._layouts[name]) == _columns(layout):
             return
         self._check_name(name, self.path(name))
-        if self.has(name) and (stored := self._definition(name)["partition_by"]) != partition_by:
-            raise NameTaken(f"{name} is stored by {stored} and not by {partition_by}; use another warehouse")
+        if self.has(name):
+            layout = self._stored_layout(name, layout, partition_by)
         self._store_definition(name, layout, partition_by)
         self._declare(name, layout, self.path(name), partition_by)
         self._layouts[name], self._partitioning[name] = layout, partition_by
@@ -134,7 +141,7 @@ class Warehouse:
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make `rows` the whole content of a table that is not stored by quarter."""
         self.create(name, rows.schema, ())
-        rows.write.insertInto(self.qualified(name), overwrite=True)
+        rows.select(*map(quoted, self._layouts[name].names)).write.insertInto(self.qualified(name), overwrite=True)
         # Spark has cleared the whole folder, and the definition with it.
         self._store_definition(name, rows.schema, ())
 
@@ -142,14 +149,13 @@ class Warehouse:
         self,
         target: str | Routes,
         rows: DataFrame,
-        scope: DataFrame | Period | None,
+        scope: Scope,
         within: Sequence[str] = (),
         clustered: bool = False,
     ) -> None:
         """Replace the quarters in `scope` by `rows` and leave the others alone.
 
-        The scope is one period, or the job's input with whatever quarters it has, or None for the whole
-        table. A quarter in it that now yields no rows is emptied. `within` adds partition columns below
+        A quarter in the scope that now yields no rows is emptied. `within` adds partition columns below
         the quarter. Say `clustered` if each task already holds few quarters; that saves the shuffle
         which otherwise evens out the files. A single period never needs that shuffle.
         """
@@ -164,7 +170,7 @@ class Warehouse:
         # A partition that still has one of its earlier files got no new rows.
         untouched = [(name, values) for name, values, file in earlier if file and files.exists(self.spark, file)]
         if untouched and scope is not None:
-            owned = [scope.label] if isinstance(scope, Period) else list_quarters(scope)
+            owned = _labels(scope)
             untouched = [(name, values) for name, values in untouched if values[QUARTER] in owned]
         for name, values in untouched:
             self._empty_partition(name, values)
@@ -178,6 +184,24 @@ class Warehouse:
         for name in _tables_of(target, rows):
             self._register_partitions(name, partition_by, batch_id)
 
+    def discard_batch(self, names: Iterable[str], batch_id: int, by: Sequence[str] = ()) -> None:
+        """Empty what a stopped attempt wrote of a batch, for a load whose next attempt may bring other rows."""
+        partition_by = [*by, BATCH]
+        for name in filter(self.has, names):
+            self._adopt(name)
+            for folder in self._partition_folders(name, partition_by, batch_id):
+                self._empty_partition(name, _partition_values(folder, partition_by))
+
+    def move_in(self, name: str, staged: str) -> None:
+        """Add to a table the Parquet files that were written for it into a folder per quarter under `staged`.
+
+        Every file is in one of the two places, so a stopped move can be repeated.
+        """
+        for file in files.find(self.spark, staged, f"{QUARTER}=*/part-*"):
+            files.publish(self.spark, file, "/".join([self.path(name), *file.split("/")[-2:]]))
+        self._register_partitions(name, [QUARTER])
+        self.spark.catalog.refreshTable(self.qualified(name))
+
     def replace_partitions(
         self, target: str | Routes, rows: DataFrame, partition_by: Sequence[str], clustered: bool = False
     ) -> None:
@@ -206,6 +230,15 @@ class Warehouse:
     def _definition(self, name: str) -> dict:
         return json.loads(files.read_text(self.spark, f"{self.path(name)}/{_DEFINITION}"))
 
+    def _stored_layout(self, name: str, expected: StructType, partition_by: list[str]) -> StructType:
+        definition = self._definition(name)
+        if (stored_by := definition["partition_by"]) != partition_by:
+            raise NameTaken(f"{name} is stored by {stored_by} and not by {partition_by}; use another warehouse")
+        layout = StructType.fromJson(definition["columns"])
+        if differing := _columns(layout) ^ _columns(expected):
+            raise NameTaken(f"{name} and the rows for it differ in the columns {', '.join(sorted(differing))}")
+        return layout
+
     def _store_definition(self, name: str, layout: StructType, partition_by: Sequence[str]) -> None:
         if not self.has(name):
             definition = {"columns": layout.jsonValue(), "partition_by": list(partition_by)}
@@ -253,6 +286,16 @@ def table_folder(location: str, name: str) -> str:
     return f"{location.rstrip('/')}/{_TABLES}/{_TABLE}={name}"
 
 
+def _columns(layout: StructType) -> set[str]:
+    return {field.simpleString() for field in layout}
+
+
+def _labels(scope: Scope) -> Sequence[str]:
+    if isinstance(scope, DataFrame):
+        return list_quarters(scope)
+    return [scope.label] if isinstance(scope, Period) else scope
+
+
 def _tables_of(target: str | Routes, rows: DataFrame) -> Mapping[str, Sequence[str]]:
     return target.tables if isinstance(target, Routes) else {target: rows.columns}
 

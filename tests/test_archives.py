@@ -4,6 +4,8 @@ import hashlib
 from collections import Counter, defaultdict
 from decimal import Decimal, localcontext
 
+import pytest
+
 from quarterbook.periods import Period
 from quarterbook.plans import archive_loads
 from quarterbook.plans.statement_flow import quarter_statement_flow
@@ -161,6 +163,30 @@ def test_a_rerun_doubles_nothing_and_rejects_are_recorded(spark, odd_dir, wareho
     assert Counter(row["tested"] for row in results) == {"all": 8, "2023Q4": 8}
 
 
+LOADS = {
+    "typed": archive_loads.convert_to_typed_parquet,
+    "raw": archive_loads.load_text_tables,
+    "facts": archive_loads.build_facts_from_archives,
+}
+
+
+@pytest.mark.parametrize("order", ["typed raw typed", "raw typed raw", "facts typed facts"])
+def test_loading_one_quarter_leaves_the_files_of_the_others(spark, warehouse, order):
+    def first_quarter() -> set[str]:
+        stored = (path for name in warehouse.stored_tables() for path in warehouse.table(name).inputFiles())
+        return {path for path in stored if "source_file=2023Q1" in path}
+
+    members = dict.fromkeys(REQUIRED_FILES, b"adsh\ttag\na\tT\t1\tBS\t0\tH\tT\n")
+    earlier = [{"archive_id": 1, "content": zipped(members)}, {"archive_id": 2, "content": zipped({"num.txt": b"adsh\nb"})}]
+    *before, last = (LOADS[name] for name in order.split())
+    for load in before:
+        load(warehouse, make(spark, "zip_archives", earlier))
+    files = first_quarter()
+    loaded = last(warehouse, make(spark, "zip_archives", [earlier[0] | {"archive_id": 3, "source_file": "2023Q2"}]))
+    assert first_quarter() == files
+    assert {row["source_file"] for rows in loaded.values() for row in records(rows)} == {"2023Q2"}
+
+
 def test_unknown_columns_are_reported(spark, warehouse):
     content = zipped({"tag.txt": b"tag\tcolour\nT\tred\n"})
     source = make(spark, "zip_archives", [{"archive_id": 1, "content": content}])
