@@ -1,21 +1,41 @@
 """Parsing JSON text into variants and taking strictly typed fields from them."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from quarterbook.functions.arrays import let
 from quarterbook.functions.numbers import typed_sql
 from quarterbook.functions.text import literal
 
+# What one variant can hold. JSON of an eighth of that never meets a limit of Spark's parser.
+VARIANT_BYTES = 128 * 1024 * 1024
+_ALWAYS_FITS = VARIANT_BYTES // 8
+
 # Everything up to the next NaN that stands outside a string.
 _UP_TO_BARE_NAN = r'\G((?:[^"N]++|"(?:[^"\\]++|\\.)*+")*+)NaN'
 
 # Spark's parser stops after the first value. It only reaches this mark if nothing else follows that value.
 _END_MARK = "end of the whole text"
 
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let the last of an object's repeated keys win in this session. By default Spark calls such JSON malformed."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def _marked(text: Column, mark: str = f'"{_END_MARK}"') -> Column:
+    return F.concat(F.lit("["), text, F.lit(f",{mark}]"))
+
 
 def _parsed_to_the_mark(text: Column) -> Column:
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    return F.try_parse_json(_marked(text))
+
+
+def _without_bare_nan(text: Column) -> Column:
+    return F.when(text.contains("NaN"), F.regexp_replace(text, _UP_TO_BARE_NAN, "$1null")).otherwise(text)
 
 
 def parse_whole_json(text: Column) -> Column:
@@ -26,7 +46,7 @@ def parse_whole_json(text: Column) -> Column:
     fails instead of altering one. Only a text with NaN both inside and outside strings needs the slow pattern.
     """
     all_bare = _parsed_to_the_mark(F.replace(text, F.lit("NaN"), F.lit("\nnull")))
-    some_bare = _parsed_to_the_mark(F.regexp_replace(text, _UP_TO_BARE_NAN, "$1null"))
+    some_bare = _parsed_to_the_mark(_without_bare_nan(text))
     return F.coalesce(all_bare, F.when(text.contains("NaN"), F.coalesce(_parsed_to_the_mark(text), some_bare)))
 
 
@@ -36,24 +56,43 @@ def whole_value(parsed: Column, kind: str = "variant") -> Column:
     return F.when(complete, F.try_variant_get(parsed, "$[0]", kind))
 
 
-def _member(record: str, key: str, kind: str = "variant") -> str:
-    return f"try_variant_get({record}, {literal('$.' + key)}, '{kind}')"
+def is_too_large(text: Column) -> Column:
+    """Whether a text that could not be parsed is one JSON value after all, and failed only by its size."""
+    is_one_value = F.json_array_length(_marked(_without_bare_nan(text))).eqNullSafe(2)
+    return (F.octet_length(text) > _ALWAYS_FITS) & is_one_value
+
+
+def separate_elements(text: Column) -> Column:
+    """The elements of a JSON array as a variant each, even if no variant could hold them all; else null."""
+
+    def elements(plain: Column) -> Column:
+        def if_complete(parts: Column) -> Column:
+            # This parser passes over what it cannot read, so its elements are counted by another.
+            has_all = F.size(F.get(parts, 0)) == F.json_array_length(plain)
+            return F.when(has_all & (F.get(F.get(parts, 1), 0).try_cast("string") == _END_MARK), F.get(parts, 0))
+
+        return let(F.from_json(_marked(plain, f'["{_END_MARK}"]'), "array<array<variant>>", _STRICT_JSON), if_complete)
+
+    return let(_without_bare_nan(text), elements)
+
+
+def _member(record: Column | str, key: str, kind: str = "variant") -> Column:
+    return F.try_variant_get(record, f"$.{key}", kind)
 
 
-def string_field(record: str, key: str) -> Column:
-    """The value under `key` in the variant column `record`, if it is a JSON string."""
-    is_string = f"schema_of_variant({_member(record, key)}) = 'STRING'"
-    return F.expr(f"if({is_string}, {_member(record, key, 'string')}, NULL)").alias(key)
+def string_field(record: Column | str, key: str) -> Column:
+    """The value under `key` in the variant `record`, if it is a JSON string."""
+    return F.when(F.schema_of_variant(_member(record, key)) == "STRING", _member(record, key, "string")).alias(key)
 
 
-def number_field(record: str, key: str) -> Column:
+def number_field(record: Column | str, key: str) -> Column:
     """The value under `key` as a double, if it is a JSON number. The string "12.5" is not one."""
-    return F.expr(f"try_cast(to_json({_member(record, key)}) AS DOUBLE)").alias(key)
+    return F.to_json(_member(record, key)).try_cast("double").alias(key)
 
 
 def whole_field(record: str, key: str, kind: DataType) -> Column:
     """The value under `key`, if it is a JSON number that is whole and fits `kind`; 2023.0 is."""
-    return F.expr(typed_sql(f"to_json({_member(record, key)})", kind)).alias(key)
+    return F.expr(typed_sql(f"to_json(try_variant_get({record}, {literal('$.' + key)}))", kind)).alias(key)
 
 
 def filled_field_count(record: Column) -> Column:

@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarterbook.functions.arrays import first_with, let
 from quarterbook.functions.text import literal
 from quarterbook.functions.variants import filled_field_count, number_field, string_field, whole_field
 from quarterbook.operators.sizing import use_all_cores
@@ -29,7 +30,8 @@ SECTIONS_VIEW = "json_sections"
 STATEMENT_OF_RECORD = "try_variant_get(data, '$.stmt', 'string')"
 
 
-def _routes(parsed: DataFrame, identity: Sequence[str], table: str, unreadable: str) -> Routes:
+def readable_routes(parsed: DataFrame, identity: Sequence[str], table: str, unreadable: str) -> Routes:
+    """Parsed rows go to `table`, and the `identity` of a file with a problem to `unreadable`."""
     return Routes(
         F.when(F.col("problem").isNull(), table).otherwise(unreadable),
         {table: [column for column in parsed.columns if column != "problem"], unreadable: [*identity, "problem"]},
@@ -46,7 +48,7 @@ def load_chunks(warehouse: Warehouse, chunks: DataFrame, identity: Sequence[str]
     The `identity` columns tell the chunks apart and are kept on every record.
     """
     records = chunk_records(_spread(chunks, identity))
-    routes = _routes(records, identity, RECORDS_TABLE, UNREADABLE_CHUNKS_TABLE)
+    routes = readable_routes(records, identity, RECORDS_TABLE, UNREADABLE_CHUNKS_TABLE)
     warehouse.replace_quarters(routes, records, chunks, clustered=True)
     return warehouse.table(RECORDS_TABLE)
 
@@ -54,7 +56,7 @@ def load_chunks(warehouse: Warehouse, chunks: DataFrame, identity: Sequence[str]
 def load_documents(warehouse: Warehouse, documents: DataFrame, identity: Sequence[str], scope: DataFrame) -> DataFrame:
     """Load JSON objects as one row each, replacing the quarters in `scope`, and record the unreadable ones."""
     parsed = parsed_documents(_spread(documents, identity))
-    routes = _routes(parsed, identity, DOCUMENTS_TABLE, UNREADABLE_DOCUMENTS_TABLE)
+    routes = readable_routes(parsed, identity, DOCUMENTS_TABLE, UNREADABLE_DOCUMENTS_TABLE)
     warehouse.replace_quarters(routes, parsed, scope, clustered=True)
     return warehouse.table(DOCUMENTS_TABLE)
 
@@ -75,27 +77,31 @@ def define_section_views(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _elements(documents: DataFrame, array: str) -> DataFrame:
-    elements = F.try_variant_get("data", f"$.{array}", "array<variant>")
-    return documents.select("document_id", QUARTER, F.posexplode(elements).alias("index", "record"))
+def _elements(array: str) -> Column:
+    return F.try_variant_get("data", f"$.{array}", "array<variant>")
 
 
 def document_values(documents: DataFrame) -> DataFrame:
-    """The values in loaded documents, each with the name on the document's first filing of the same number."""
-    values = _elements(documents, "num").select(
-        "document_id",
-        (F.col("index") + 1).alias("position"),
-        QUARTER,
-        *(string_field("record", key) for key in ("adsh", "tag", "uom")),
-        number_field("record", "value"),
-    )
-    filings = _elements(documents, "sub").select(
-        "document_id", "index", *(string_field("record", key) for key in ("adsh", "name"))
-    )
-    names = filings.groupBy("document_id", "adsh").agg(F.min_by("name", "index").alias("company_name"))
-    return values.join(names, ["document_id", "adsh"], "left").select(
-        "document_id", "position", QUARTER, "adsh", "company_name", "tag", "uom", "value"
-    )
+    """The values in loaded documents, each with the name on the document's first filing of the same number.
+
+    Names are looked up within the document's own row, so nothing is shuffled.
+    """
+
+    def filing(record: Column, index: Column) -> Column:
+        return F.struct(string_field(record, "adsh"), index.alias("index"), string_field(record, "name"))
+
+    def named_values(filings: Column) -> Column:
+        def named(record: Column) -> Column:
+            name = let(string_field(record, "adsh"), lambda adsh: first_with(filings, "adsh", adsh)["name"])
+            return F.struct(record.alias("record"), name.alias("company_name"))
+
+        return F.transform(_elements("num"), named)
+
+    filings = F.sort_array(F.filter(F.transform(_elements("sub"), filing), lambda found: found["adsh"].isNotNull()))
+    values = documents.select("document_id", QUARTER, F.posexplode(let(filings, named_values)).alias("index", "named"))
+    adsh, tag, uom = (string_field("named.record", key) for key in ("adsh", "tag", "uom"))
+    position, value = (F.col("index") + 1).alias("position"), number_field("named.record", "value")
+    return values.select("document_id", position, QUARTER, adsh, "named.company_name", tag, uom, value)
 
 
 def scan_json_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterbook.functions.text import names_where
+from quarterbook.functions.variants import VARIANT_BYTES
 from quarterbook.models.json_tables import (
     RECORDS_TABLE,
     SECTIONS,
@@ -15,7 +16,7 @@ from quarterbook.models.json_tables import (
     load_chunks,
     load_documents,
 )
-from quarterbook.operators.sizing import settle, stack
+from quarterbook.operators.sizing import materialize, settle, stack
 from quarterbook.operators.skew import spread_join
 from quarterbook.operators.windows import with_running_total
 from quarterbook.periods import Period, in_period
@@ -28,9 +29,6 @@ from quarterbook.storage.warehouse import LoadMismatch, Warehouse
 
 CHUNK_RECORDS = 200
 
-# A variant holds at most 128 MB. A delivery with more JSON than this becomes several documents.
-DOCUMENT_BYTES = 32 * 1024 * 1024
-
 CHUNKS_TABLE = "packed_chunks"
 FAILED_FILES_TABLE = "failed_files"
 PACKED_DOCUMENTS_TABLE = "packed_documents"
@@ -40,6 +38,10 @@ _DELIVERY = [QUARTER, "delivery_id"]
 _LANDED_FILE = [QUARTER, *FILE]
 
 
+class DeliveryTooLarge(Exception):
+    """A delivery has more JSON than one document can hold."""
+
+
 def pack_chunks(lines: DataFrame, chunk_records: int = CHUNK_RECORDS) -> DataFrame:
     """Each file's records, in line order, as JSON arrays of `chunk_records` in `text`, with `chunk_no` from 0.
 
@@ -100,24 +102,23 @@ def _document_member(kind: str) -> Column:
     return F.concat(F.lit(f'"{kind}":['), F.array_join(records, ","), F.lit("]"))
 
 
-def pack_documents(lines: DataFrame, deliveries: DataFrame, document_bytes: int = DOCUMENT_BYTES) -> DataFrame:
-    """Each of the `deliveries` as a JSON object with the arrays num, pre, sub and tag, in `content`.
+def pack_documents(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Each of the `deliveries` as one JSON object with the arrays num, pre, sub and tag, in `content`.
 
-    One too large for a row continues in further documents of the same shape, with `part_no` from 0.
+    The deliveries are measured before any is gathered, and DeliveryTooLarge names those beyond a variant.
     """
     chosen = spread_join(lines.select(*_LANDED_FILE, "line_no", "content"), deliveries, _DELIVERY, "left_semi")
-    records = settle(json_records(chosen))
-    placed = with_running_total(records, _DELIVERY, ["file_name", "line_no"], F.octet_length("record"))
-    parts = placed.select(*records.columns, F.floor(F.col("before") / document_bytes).alias("part_no"))
-    # A delivery of four bare headers still gives its one document.
-    parts = stack([parts, deliveries.withColumn("part_no", F.lit(0).cast("bigint"))])
+    records = materialize(json_records(chosen))
+    sizes = records.groupBy(*_DELIVERY).agg(F.sum(F.octet_length("record") + 1).alias("bytes"))
+    if oversized := sizes.where(F.col("bytes") > VARIANT_BYTES).orderBy(F.desc("bytes")).take(20):
+        named = ", ".join("delivery {1} of {0} ({2} bytes)".format(*delivery) for delivery in oversized)
+        raise DeliveryTooLarge(f"No single document can hold {named}; load such a quarter as chunks")
     content = F.concat(F.lit("{"), F.concat_ws(",", *map(_document_member, KINDS)), F.lit("}"))
-    return parts.groupBy(*_DELIVERY, "part_no").agg(content.alias("content"))
+    # A delivery of four bare headers still gives its document.
+    return stack([records, deliveries]).groupBy(*_DELIVERY).agg(content.alias("content"))
 
 
-def load_as_documents(
-    warehouse: Warehouse, lines: DataFrame, period: Period | None = None, document_bytes: int = DOCUMENT_BYTES
-) -> DataFrame:
+def load_as_documents(warehouse: Warehouse, lines: DataFrame, period: Period | None = None) -> DataFrame:
     """Pack each complete delivery into a JSON document, load it as one row, and return the loaded rows.
 
     Incomplete deliveries and unreadable documents are recorded. LoadMismatch is raised if a written
@@ -125,7 +126,7 @@ def load_as_documents(
     """
     lines = in_period(lines, period)
     gaps = settle(delivery_gaps(lines))
-    documents = pack_documents(lines, gaps.where(F.size("missing") == 0).select(*_DELIVERY), document_bytes)
+    documents = pack_documents(lines, gaps.where(F.size("missing") == 0).select(*_DELIVERY))
     run_together(
         warehouse.spark,
         [
@@ -134,7 +135,7 @@ def load_as_documents(
         ],
     )
     written = in_period(warehouse.table(PACKED_DOCUMENTS_TABLE), period)
-    loaded = in_period(load_documents(warehouse, written, ["delivery_id", "part_no"], scope=lines), period)
+    loaded = in_period(load_documents(warehouse, written, ["delivery_id"], scope=lines), period)
     skipped = in_period(warehouse.table(UNREADABLE_DOCUMENTS_TABLE), period)
     counts = run_together(warehouse.spark, [written.count, loaded.count, skipped.count])
     if counts[0] != counts[1] + counts[2]:
@@ -143,19 +144,14 @@ def load_as_documents(
 
 
 def document_contents(documents: DataFrame) -> DataFrame:
-    """Per delivery, the records in each array of its loaded documents, and the filings of its first and last value."""
-    arrays = documents.select(
-        *_DELIVERY, "part_no", *(F.try_variant_get("data", f"$.{kind}", "array<variant>").alias(kind) for kind in KINDS)
-    )
-
-    def end(index: int) -> Column:
-        adsh = F.try_variant_get(F.try_element_at("num", F.lit(index)), "$.adsh", "string")
-        return F.when(F.size("num") > 0, F.struct("part_no", adsh.alias("adsh")))
-
-    return arrays.groupBy(*_DELIVERY).agg(
-        *(F.sum(F.size(kind)).alias(f"{kind}_records") for kind in KINDS),
-        F.min(end(1))["adsh"].alias("first_adsh"),
-        F.max(end(-1))["adsh"].alias("last_adsh"),
+    """Per loaded document, the records in each of its arrays, and the filings of its first and last value."""
+    arrays = (F.try_variant_get("data", f"$.{kind}", "array<variant>").alias(kind) for kind in KINDS)
+    first, last = (F.try_variant_get(F.try_element_at("num", F.lit(index)), "$.adsh", "string") for index in (1, -1))
+    return documents.select(*_DELIVERY, *arrays).select(
+        *_DELIVERY,
+        *(F.size(kind).cast("bigint").alias(f"{kind}_records") for kind in KINDS),
+        first.alias("first_adsh"),
+        last.alias("last_adsh"),
     )
 
 

@@ -9,7 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from quarterbook.functions.variants import parse_whole_json, whole_value
+from quarterbook.functions.variants import (
+    allow_repeated_keys,
+    is_too_large,
+    parse_whole_json,
+    separate_elements,
+    whole_value,
+)
 from quarterbook.schemas import BYTES
 
 
@@ -41,17 +47,32 @@ def gzip_texts(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(_deflate, StructType([*rows.drop("text").schema, StructField("content", BYTES)]))
 
 
+def _opens_with(text: Column, bracket: str) -> Column:
+    return F.ltrim(text, F.lit(" \t\r\n")).startswith(bracket)
+
+
+def _unless_too_large(text: Column, bracket: str, problem: str, identity: list[str]) -> Column:
+    """The `problem` of a text that could not be parsed. If only its size was at fault, the job fails instead."""
+    message = F.concat(F.lit("Well-formed JSON is too large for a variant in "), F.to_json(F.struct(*identity)))
+    return F.when(_opens_with(text, bracket) & is_too_large(text), F.raise_error(message)).otherwise(problem)
+
+
 def chunk_records(chunks: DataFrame) -> DataFrame:
     """One row per element of each gzip JSON array in `content`: its `position` from 1 and the element as `data`.
 
-    The chunk's other columns are kept. A chunk that cannot be read gives one row with a `problem`.
+    The chunk's other columns are kept. A chunk that cannot be read gives one row with a `problem`. One
+    that is too large for a variant is read element by element, and a single element that is fails the job.
     """
+    allow_repeated_keys(chunks.sparkSession)
     kept = [column for column in chunks.columns if column != "content"]
     text = F.col("text")
     texts = chunks.select(*kept, gunzipped(F.col("content")).alias("text"))
-    parsed = texts.select(*kept, text.isNull().alias("cut"), parse_whole_json(text).alias("parsed"))
-    arrays = parsed.withColumn("records", whole_value(F.col("parsed"), "array<variant>"))
-    problem = F.when(F.col("cut"), "not complete gzip").when(F.col("records").isNull(), "not one JSON array")
+    at_once = whole_value(F.col("parsed"), "array<variant>")
+    arrays = texts.withColumn("parsed", parse_whole_json(text)).withColumn(
+        "records", F.when(F.col("parsed").isNull(), separate_elements(text)).otherwise(at_once)
+    )
+    malformed = _unless_too_large(text, "[", "not one JSON array", kept)
+    problem = F.when(text.isNull(), "not complete gzip").when(F.col("records").isNull(), malformed)
     records = arrays.withColumn("problem", problem).select(
         *kept, "problem", F.posexplode_outer("records").alias("index", "data")
     )
@@ -60,10 +81,17 @@ def chunk_records(chunks: DataFrame) -> DataFrame:
     )
 
 
-def parsed_documents(documents: DataFrame) -> DataFrame:
-    """Each JSON text in `content` as one `data` value, or with a `problem` if it is not one JSON object."""
+def parsed_documents(documents: DataFrame, any_value: bool = False) -> DataFrame:
+    """Each JSON text in `content` as one `data` value, or with a `problem` if it is not one JSON object.
+
+    With `any_value`, arrays and single values are taken too. A document that is too large for a variant
+    fails the job, so that it is never mistaken for a malformed one.
+    """
+    allow_repeated_keys(documents.sparkSession)
+    kept = [column for column in documents.columns if column != "content"]
     text = F.col("content")
-    opens_object = F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
-    parsed = documents.withColumn("parsed", F.when(opens_object, parse_whole_json(text)))
-    objects = parsed.withColumn("data", whole_value(F.col("parsed"))).drop("content", "parsed")
-    return objects.withColumn("problem", F.when(F.col("data").isNull(), "not one JSON object"))
+    bracket, problem = ("", "not one JSON value") if any_value else ("{", "not one JSON object")
+    parsed = documents.withColumn("parsed", F.when(_opens_with(text, bracket), parse_whole_json(text)))
+    values = parsed.withColumn("data", whole_value(F.col("parsed")))
+    malformed = _unless_too_large(text, bracket, problem, kept)
+    return values.select(*kept, "data", F.when(F.col("data").isNull(), malformed).alias("problem"))

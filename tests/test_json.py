@@ -4,17 +4,20 @@ import gzip
 import json
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
-from quarterbook.functions.variants import parse_whole_json, whole_value
+from quarterbook.functions.variants import parse_whole_json, separate_elements, whole_value
 from quarterbook.models import json_tables
+from quarterbook.operators.sizing import stack
 from quarterbook.plans import json_loads
 from quarterbook.schemas import INT, LONG
 from quarterbook.sources.folders import read_chunk_files
+from quarterbook.sources.json_payloads import chunk_records
 from quarterbook.sources.tables import read_table
 from quarterbook.storage.exports import write_chunk_files
 from tests import plain_python as plain
-from tests.support import assert_same_rows, make, read_records, records
+from tests.support import assert_same_rows, make, read_records, records, write_tables
 
 SECTION_LABELS = {"BS": "Balance Sheet", "CF": "Cash Flow", "IS": "Income Statement"}
 
@@ -110,13 +113,47 @@ def test_a_second_chunk_load_changes_nothing(spark, warehouse):
     assert [row["file_name"] for row in records(warehouse.table(json_loads.FAILED_FILES_TABLE))] == ["pre.txt"]
 
 
-def test_large_deliveries_continue_in_further_documents(spark, odd_dir, warehouse):
+def test_a_delivery_is_one_document_or_is_named_as_too_large(spark, odd_dir, warehouse, monkeypatch):
     lines = read_table(spark, odd_dir, "tsv_lines")
-    whole = json_loads.load_as_documents(warehouse, lines)
-    contents = records(json_loads.document_contents(whole))
-    assert whole.count() == len(contents)
+    loaded = json_loads.load_as_documents(warehouse, lines)
+    assert loaded.count() == loaded.select("source_file", "delivery_id").distinct().count()
     assert sorted(row["delivery_id"] for row in records(warehouse.table(json_loads.INCOMPLETE_TABLE))) == [2, 3, 6]
+    monkeypatch.setattr(json_loads, "VARIANT_BYTES", 4000)
+    with pytest.raises(json_loads.DeliveryTooLarge, match=r"delivery \d+ of 20\d\dQ\d"):
+        json_loads.load_as_documents(warehouse, lines)
 
-    parts = json_loads.load_as_documents(warehouse, lines, document_bytes=4000)
-    assert parts.count() > 3 * len(contents)
-    assert_same_rows(json_loads.document_contents(parts), contents)
+
+def test_a_delivery_of_forty_megabytes_keeps_all_its_names(spark, warehouse):
+    values = landed(spark, "adsh\tfootnote", *["a\t" + "x" * 1000] * 40_000)
+    others = [landed(spark, "adsh\tname", "a\tHarbor", file_name=f"{kind}.txt") for kind in ("pre", "sub", "tag")]
+    loaded = json_loads.load_as_documents(warehouse, stack([values, *others]))
+    names = json_tables.document_values(loaded.withColumnRenamed("delivery_id", "document_id")).groupBy("company_name")
+    assert loaded.count() == 1 and dict(names.count().collect()) == {"Harbor": 40_000}
+
+
+def test_of_repeated_keys_the_last_wins_and_no_row_is_lost(spark, tmp_path):
+    rows = '[{"adsh": "old", "stmt": "BS", "adsh": "new"}, {"adsh": "other", "stmt": "BS"}]'
+    tables = {
+        "json_chunks": [{"chunk_id": 1, "content": gzip.compress(rows.encode())}],
+        "json_documents": [{"document_id": 1, "content": f'{{"num": [], "num": {rows}}}'}],
+    }
+    for job in (json_tables.scan_json_records, json_tables.json_section_union, json_tables.scan_json_document):
+        spark.conf.unset("spark.sql.variant.allowDuplicateKeys")
+        assert sorted(row["adsh"] for row in records(job(spark, write_tables(tmp_path, tables)))) == ["new", "other"]
+
+
+def test_reading_element_by_element_takes_only_well_formed_arrays(spark):
+    texts = ["[]", '[NaN, null, {"a": "NaN"}, [1]]', "[1],2", "[1] [2]", "[1", "['a']", "[Infinity]", "[1,]", "{}", "7", ""]
+    found = spark.createDataFrame(zip(texts), "text string").select(F.to_json(separate_elements(F.col("text"))))
+    assert [row[0] for row in found.collect()] == ["[]", '[null,null,{"a":"NaN"},[1]]', *[None] * 9]
+
+
+def test_size_alone_never_makes_a_file_unreadable(spark, warehouse):
+    content = gzip.compress(json.dumps([{"footnote": "x" * 1_000_000}] * 140).encode(), 1)
+    chunks = make(spark, "json_chunks", [{"chunk_id": 1, "content": content}])
+    assert chunk_records(chunks).where("problem IS NULL").count() == 140
+
+    # Spark's parser also gives up at a string of more than twenty million characters.
+    documents = make(spark, "json_documents", [{"document_id": 7, "content": json.dumps({"num": ["x" * 21_000_000]})}])
+    with pytest.raises(Exception, match='too large for a variant in .*"document_id":7'):
+        json_tables.load_documents(warehouse, documents, ["document_id"], documents)
