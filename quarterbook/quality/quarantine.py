@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterbook.functions.text import literal
-from quarterbook.operators.sizing import stack
+from quarterbook.operators.sizing import materialize, stack
 from quarterbook.operators.skew import spread_join
 from quarterbook.periods import counts_with_zeros, quarters_of
 from quarterbook.quality import rules
@@ -39,19 +39,29 @@ def quarantine_table(test_name: str) -> str:
     return _TABLE_PREFIX + test_name
 
 
+def _unlisted_filings(num: DataFrame, sub: DataFrame) -> DataFrame:
+    """The filings that have values but no row in their quarter's list. Only these keys are shuffled."""
+    return num.select(*FILING).distinct().join(sub, FILING, "left_anti")
+
+
+def _joined_back(num: DataFrame, orphans: DataFrame, how: str) -> DataFrame:
+    """The orphans are stored, so that their true size decides whether the values can stay where they are."""
+    key = F.struct(*FILING).alias("_filing")
+    stored = materialize(orphans.select(key, *orphans.drop(*FILING).columns))
+    return spread_join(num.select("*", key), stored, ["_filing"], how).drop("_filing")
+
+
 def with_filing_status(num: DataFrame, sub: DataFrame) -> DataFrame:
-    """Add `is_orphan`, true if the row's quarter lacks its filing, and `is_filed`, true if any quarter has it."""
-    quarters = sub.groupBy("adsh").agg(F.collect_set(QUARTER).alias("_filed_in"))
-    in_own_quarter = F.coalesce(F.array_contains("_filed_in", F.col(QUARTER)), F.lit(False))
-    return spread_join(num, quarters, ["adsh"], "left").select(
-        *num.columns, (~in_own_quarter).alias("is_orphan"), F.col("_filed_in").isNotNull().alias("is_filed")
-    )
+    """Add `is_orphan`, true if the row's quarter lacks its filing or the row names none."""
+    orphans = _unlisted_filings(num, sub).withColumn("is_orphan", F.lit(True))
+    return _joined_back(num, orphans, "left").fillna({"is_orphan": False})
 
 
 def orphan_values(num: DataFrame, sub: DataFrame) -> DataFrame:
     """The values whose filing is not in their quarter. `filed_elsewhere` tells late rows from true orphans."""
-    orphans = with_filing_status(num, sub).where("is_orphan")
-    return orphans.select(*num.columns, F.col("is_filed").alias("filed_elsewhere"))
+    filed = sub.select("adsh", F.lit(True).alias("filed_elsewhere")).distinct()
+    orphans = _unlisted_filings(num, sub).join(filed, "adsh", "left").fillna({"filed_elsewhere": False})
+    return _joined_back(num, orphans, "inner")
 
 
 def repeated_positions(pre: DataFrame) -> DataFrame:

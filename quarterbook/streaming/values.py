@@ -16,7 +16,7 @@ from quarterbook.functions.numbers import times
 from quarterbook.models.facts import ITEM, statement_lines
 from quarterbook.operators.sizing import settle, stack
 from quarterbook.operators.skew import spread_join
-from quarterbook.periods import list_quarters
+from quarterbook.periods import in_quarters, list_quarters
 from quarterbook.quality.quarantine import VALUE_TESTS, with_filing_status
 from quarterbook.schemas import FILING, QUARTER, TABLE_SCHEMAS
 from quarterbook.sources.tables import read_table
@@ -55,7 +55,7 @@ def total_statements(warehouse: Warehouse, feed: Feed, pre: DataFrame, interval:
     table = statement_totals_table(warehouse)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        lines = statement_lines(pre.where(F.col(QUARTER).isin(list_quarters(batch))))
+        lines = statement_lines(in_quarters(pre, list_quarters(batch)))
         additions = spread_join(batch, lines.groupBy(*ITEM, "stmt").count(), ITEM).groupBy(*_TOTAL).agg(
             F.sum("count").alias("fact_count"), F.sum(times(F.col("value"), F.col("count"))).alias("total_value")
         )
@@ -83,7 +83,8 @@ def monitor_values(warehouse: Warehouse, feed: Feed, sub: DataFrame, interval: s
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        judged = with_filing_status(batch, sub).select(*_VALUE, _outcome().alias("outcome"))
+        filings = in_quarters(sub, list_quarters(batch))
+        judged = with_filing_status(batch, filings).select(*_VALUE, _outcome().alias("outcome"))
         warehouse.append_batch(routes, judged, batch_id, by=[QUARTER], clustered=True)
 
     return start(feed.read(warehouse.spark, "raw_num"), warehouse, "monitor_values", write_batch, interval)

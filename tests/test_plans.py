@@ -1,15 +1,16 @@
 """What the physical plans must look like for the jobs to work on large tables."""
 
 import re
+from pathlib import Path
 
 import pytest
 
 from quarterbook.analytics import fundamentals, layouts
 from quarterbook.explore import lookups
-from quarterbook.models import facts, statements
+from quarterbook.models import documents, facts, json_tables, statements
 from quarterbook.operators.skew import split_hot
 from quarterbook.periods import Period
-from quarterbook.quality import audits, checks, landing
+from quarterbook.quality import audits, checks, landing, quarantine
 from quarterbook.schemas import FILING
 from quarterbook.sources import delimited
 from quarterbook.sources.tables import read_table, read_tables
@@ -84,6 +85,35 @@ def test_a_hot_filing_gets_its_total_without_a_window(spark, odd_dir, at_scale,
     assert len(re.findall(r"\bWindow ", plan(shares))) == 1 and "BroadcastHashJoin" in plan(shares)
 
 
+def test_few_orphans_are_found_without_shuffling_the_values(spark, sample_dir, at_scale, plan):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", Path(sample_dir, "raw_sub.parquet").stat().st_size // 20)
+    for job in (quarantine.dq_num_orphan, quarantine.dq_num_offenders):
+        assert not shuffles(plan(job(spark, sample_dir)))
+
+
+def test_the_values_of_a_document_get_their_names_without_a_join(spark, odd_dir, plan):
+    text = plan(json_tables.scan_json_document(spark, odd_dir))
+    assert "Join" not in text and text.count("FileScan") == 1
+
+
+def test_filing_pages_scan_each_table_once_and_list_no_page_numbers(spark, odd_dir, plan):
+    text = plan(documents.filing_pages(*read_tables(spark, odd_dir, "raw_sub", "raw_num", "raw_pre")))
+    assert text.count("raw_num.parquet") == text.count("raw_pre.parquet") == 1 and "sequence(" not in text
+
+
+def test_statement_totals_sample_the_values_once(spark, odd_dir, at_scale, monkeypatch):
+    tables, sampled = read_tables(spark, odd_dir, "raw_num", "raw_sub", "raw_pre"), []
+    sample = type(tables[0]).sample
+
+    def noted(rows, *arguments, **options):
+        sampled.extend(rows.inputFiles())
+        return sample(rows, *arguments, **options)
+
+    monkeypatch.setattr(type(tables[0]), "sample", noted)
+    statements.statement_totals(*tables)
+    assert sum("raw_num" in path for path in sampled) == 1
+
+
 def test_rankings_drop_the_losers_before_the_shuffle(spark, sample_dir, plan):
     assert "TakeOrderedAndProject" in plan(lookups.table_preview(spark, sample_dir))
     assert re.search("WindowGroupLimit .* Partial", plan(fundamentals.top_companies(spark, sample_dir)))
