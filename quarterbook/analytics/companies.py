@@ -16,7 +16,7 @@ from quarterbook.operators.windows import greatest_per_key
 from quarterbook.periods import backfill_then_recent
 from quarterbook.schemas import FILING
 from quarterbook.sources.tables import read_table, read_tables
-from quarterbook.storage.merged import MergedTable, bucket_of
+from quarterbook.storage.merged import MergedTable
 from quarterbook.storage.warehouse import Warehouse
 
 TRACKED = ["name", "countryba", "stprba", "cityba"]
@@ -30,10 +30,10 @@ _HISTORY_LAYOUT = (
 _COMPANY_NUMBER = r"(?<![^ ])[0-9]{1,18}(?![^ ])"
 
 
-def company_history_table(warehouse: Warehouse, buckets: int = 8) -> MergedTable:
-    """The table of dated versions of each company's name and business address. `buckets` is fixed for its life."""
+def company_history_table(warehouse: Warehouse) -> MergedTable:
+    """The table of dated versions of each company's name and business address."""
     layout = StructType.fromDDL(_HISTORY_LAYOUT)
-    return MergedTable(warehouse, "company_history", layout, ["cik"], bucket_of("cik", buckets))
+    return MergedTable(warehouse, "company_history", layout, ["cik"])
 
 
 def _versions(filings: DataFrame) -> DataFrame:

@@ -1,19 +1,26 @@
 """Tables that are kept current by merging changes into them."""
 
-from collections.abc import Callable, Collection, Mapping, Sequence
-from urllib.parse import unquote
+from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import json
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from quarterbook.operators.sizing import materialize, settle
+from quarterbook.operators.sizing import materialize, settle, stack
+from quarterbook.schemas import TEXT
 from quarterbook.storage import files
 from quarterbook.storage.warehouse import Warehouse
 
+MAX_LAYERS = 8
+
 _FOLDER = "merged"
 _PART = "part"
-_COMPLETE = "_SUCCESS"
+_DEFINITION = "_definition.json"
+_MARK = "_layer.json"
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -23,97 +30,135 @@ def year_of(number: Column) -> Column:
     return F.least(F.greatest(F.floor(number / 10000), F.lit(1989)), F.lit(2100))
 
 
-def bucket_of(column: str, buckets: int) -> Column:
-    """A part for tables whose key has no natural ranges."""
-    return F.pmod(F.xxhash64(column), F.lit(buckets))
+@dataclass(frozen=True)
+class Layer:
+    """The rows of the keys that the merges from `first` to `last` changed, and the last stream batch in the table."""
+
+    slot: int
+    first: int
+    last: int
+    row_count: int
+    batch_id: int
 
 
 class MergedTable:
-    """A Parquet table in which a merge rewrites only the parts that its changes fall into.
+    """A Parquet table in which a merge writes only the rows of the keys that it changes.
 
-    `part` maps the `key` columns to one of a modest number of values, such as a year or a bucket. A merge
-    writes its parts into a new version folder and never touches the older ones. Readers take each part
-    from the newest version that Spark marked complete, so a stopped merge is invisible and can be
-    repeated. One job at a time may merge into a table.
+    Each merge adds a layer, and a key's rows are those of the newest layer that has it. At `MAX_LAYERS` the
+    newest ones are folded into one, so the large old ones are rarely rewritten. Layers take turns in a
+    fixed set of folders, which bounds storage and listings; read a result before merging again. A layer
+    counts once its mark is written, so a stopped merge is invisible and can be repeated. One job at a time
+    may merge into a table.
+
+    `part` maps the `key` columns to a modest number of values, such as a year, and spares a merge reading
+    the other parts.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str, layout: StructType, key: Sequence[str], part: Column) -> None:
+    def __init__(
+        self, warehouse: Warehouse, name: str, layout: StructType, key: Sequence[str], part: Column | None = None
+    ) -> None:
         self.spark = warehouse.spark
         self.location = warehouse.folder(_FOLDER, name)
         self.layout = layout
         self.key = list(key)
-        self.part = F.coalesce(part.cast("string"), F.lit("none"))
+        self.part = F.coalesce(F.lit(part).cast("string"), F.lit("none"))
+
+    def layers(self) -> list[Layer]:
+        """The layers that make up the table, oldest first."""
+        live: list[Layer] = []
+        for layer in sorted(self._written(), key=lambda layer: (layer.first, -layer.last)):
+            if not live or layer.first > live[-1].last:
+                live.append(layer)
+        return live
 
     def read(self) -> DataFrame:
         """The present rows."""
-        return self._read(_current_folders(self.spark, self.location).values())
+        return self._present(self.layers())
 
     def merge(self, changes: DataFrame, combine: Combine, batch_id: int | None = None) -> None:
         """Replace the stored rows whose keys occur in `changes` by `combine(those rows, changes)`.
 
-        `combine` may also be handed all rows of some other key, and must then leave them as they are. Its
-        result is written as it is spread over the tasks, so that a part with most of the rows has many writers.
-        Give a stream's `batch_id` if combining twice would do harm, as adding does: a batch that is
-        already in the table is then skipped.
+        `combine` must leave each key a row. It may also be handed all rows of some other key, and must then
+        leave them as they are. Give a stream's `batch_id` if combining twice would do harm, as adding does: a
+        batch that is already in the table is then skipped.
         """
-        label = "" if batch_id is None else f"-batch{batch_id}"
-        if label and files.find(self.spark, self.location, f"v*{label}/{_COMPLETE}"):
-            return
-        if current := _current_folders(self.spark, self.location):
-            merged = self._merged_parts(current, settle(changes), combine)
-        else:
-            merged = self._for_writing(combine(self._read([]), changes))
-        writer = merged.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.location}/v{self._next_version():09d}{label}", partitionBy=_PART)
-
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert rows with new keys and let the others replace the stored ones. Null keys are equal."""
-
-        def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
-            same_key = [stored[name].eqNullSafe(changes[name]) for name in self.key]
-            return stored.join(changes, same_key, "left_anti").unionByName(changes.hint("rebalance"))
-
-        self.merge(rows, combine)
-
-    def _merged_parts(self, current: Mapping[str, str], changes: DataFrame, combine: Combine) -> DataFrame:
-        """The new content of the parts that the changes touch.
-
-        Most stored rows are not affected. They are told by a hash of their key and, if the hashes of
-        the changes can be broadcast, copied without a shuffle.
-        """
-        key_hash = F.xxhash64(*self.key)
+        if not (layers := self._with_room()):
+            return self._add(layers, combine(self._present([]), changes), batch_id)
+        if batch_id is not None and batch_id <= layers[-1].batch_id:
+            return None
+        changes, key_hash = settle(changes), F.xxhash64(*self.key)
         changed = materialize(changes.select(self.part.alias(_PART), key_hash.alias("_changed")).distinct())
-        touched = {row[_PART] for row in changed.select(_PART).distinct().collect()}
-        stored = self._read([folder for part, folder in current.items() if part in touched])
-        hashes, is_changed = changed.select("_changed"), key_hash == F.col("_changed")
-        kept = self._for_writing(stored.join(hashes, is_changed, "left_anti"))
-        return kept.union(self._for_writing(combine(stored.join(hashes, is_changed, "left_semi"), changes)))
+        touched = F.col(_PART).isin([row[_PART] for row in changed.select(_PART).distinct().collect()])
 
-    def _for_writing(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self.layout.names, self.part.alias(_PART))
+        def affected(rows: DataFrame) -> DataFrame:
+            return settle(rows.where(touched).join(changed.select("_changed"), key_hash == F.col("_changed"), "semi"))
 
-    def _next_version(self) -> int:
-        started = files.find(self.spark, self.location, "v*")
-        return int(files.base_name(started[-1])[1:10]) + 1 if started else 1
+        return self._add(layers, combine(self._present(layers, affected), changes), batch_id)
 
-    def _read(self, folders: Collection[str]) -> DataFrame:
-        return self.spark.read.schema(self.layout).parquet(*folders)
-
-
-def _current_folders(spark: SparkSession, location: str) -> dict[str, str]:
-    """For each part of a table, its folder in the newest complete version that has one."""
-    complete = {mark.removesuffix(_COMPLETE) for mark in files.find(spark, location, f"v*/{_COMPLETE}")}
-    current = {}
-    for folder in files.find(spark, location, f"v*/{_PART}=*"):
-        version, part = folder.rsplit(f"{_PART}=", 1)
-        if version in complete:
-            current[unquote(part)] = folder
-    return current
+    def upsert(self, rows: DataFrame) -> None:
+        """Insert rows with new keys and let the others replace the stored ones. Null keys are equal."""
+        self._add(self._with_room(), rows.hint("rebalance"))
+
+    def compact(self) -> None:
+        """Fold all layers into one, after which reading needs no join."""
+        self._fold(self.layers())
+
+    def _with_room(self) -> list[Layer]:
+        """The layers, after folding from the oldest that is not larger than the newer ones together, if need be."""
+        if len(layers := self.layers()) < MAX_LAYERS:
+            return layers
+        sizes = [layer.row_count for layer in layers]
+        outgrown = (place for place in range(len(sizes) - 1) if sizes[place] <= sum(sizes[place + 1 :]))
+        self._fold(layers[next(outgrown, -2) :])
+        return self.layers()
+
+    def _fold(self, layers: Sequence[Layer]) -> None:
+        if len(layers) > 1:
+            self._write(self._present(layers), layers[0].first, layers[-1].last, layers[-1].batch_id, rebalance=True)
+
+    def _add(self, layers: Sequence[Layer], rows: DataFrame, batch_id: int | None = None) -> None:
+        number, earlier_batch = (layers[-1].last + 1, layers[-1].batch_id) if layers else (1, -1)
+        self._write(rows, number, number, earlier_batch if batch_id is None else batch_id)
+
+    def _write(self, rows: DataFrame, first: int, last: int, batch_id: int, rebalance: bool = False) -> None:
+        """Write a layer in place of the largest superseded one, or else into an unused folder."""
+        held = {layer.slot: layer.row_count for layer in self._written()}
+        free = set(range(MAX_LAYERS + 1)) - {layer.slot for layer in self.layers()}
+        slot = max(sorted(free), key=lambda slot: held.get(slot, -1))
+        rows = rows.select(*self.layout.names, self.part.alias(_PART))
+        (rows.hint("rebalance", _PART) if rebalance else rows).write.parquet(self._folder(slot), "overwrite", _PART)
+        layer = Layer(slot, first, last, self._stored(slot).count(), batch_id)
+        if not files.exists(self.spark, path := f"{self.location}/{_DEFINITION}"):
+            files.write_text(self.spark, path, json.dumps({"columns": self.layout.jsonValue(), "key": self.key}))
+        files.write_text(self.spark, f"{self._folder(slot)}/{_MARK}", json.dumps(asdict(layer)))
+
+    def _present(
+        self, layers: Sequence[Layer], narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """The rows that no newer layer replaces. If the newer keys can be broadcast, the oldest is not shuffled."""
+        if not layers:
+            return self.spark.read.schema(self.layout).parquet()
+        rows = narrow(stack(self._stored(layer.slot).withColumn("_layer", F.lit(layer.last)) for layer in layers))
+        if len(layers) > 1:
+            newer = rows.where(F.col("_layer") > layers[0].last).groupBy(F.struct(*self.key).alias("_key"))
+            replaced = (F.struct(*self.key) == F.col("_key")) & (F.col("_layer") < F.col("_newest"))
+            rows = rows.join(newer.agg(F.max("_layer").alias("_newest")), replaced, "left_anti")
+        return rows.select(*self.layout.names)
+
+    def _folder(self, slot: int) -> str:
+        return f"{self.location}/slot{slot}"
+
+    def _stored(self, slot: int) -> DataFrame:
+        return self.spark.read.schema(StructType([*self.layout, StructField(_PART, TEXT)])).parquet(self._folder(slot))
+
+    def _written(self) -> list[Layer]:
+        marks = files.find(self.spark, self.location, f"slot*/{_MARK}")
+        return [Layer(**json.loads(files.read_text(self.spark, mark))) for mark in marks]
 
 
 def define_merged_views(warehouse: Warehouse) -> None:
     """Offer each merged table of a warehouse, as it is now, to SQL as a temporary view."""
-    spark = warehouse.spark
-    for location in files.find(spark, warehouse.folder(_FOLDER), "*"):
-        if folders := _current_folders(spark, location).values():
-            spark.read.parquet(*folders).createOrReplaceTempView(files.base_name(location))
+    for path in files.find(warehouse.spark, warehouse.folder(_FOLDER), f"*/{_DEFINITION}"):
+        name, definition = path.split("/")[-2], json.loads(files.read_text(warehouse.spark, path))
+        table = MergedTable(warehouse, name, StructType.fromJson(definition["columns"]), definition["key"])
+        table.read().createOrReplaceTempView(name)

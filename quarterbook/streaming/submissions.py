@@ -8,9 +8,9 @@ from pyspark.sql.types import StructType
 from quarterbook.functions.nulls import filled
 from quarterbook.operators.windows import greatest_per_key
 from quarterbook.schemas import TABLE_SCHEMAS
-from quarterbook.storage.merged import MergedTable, bucket_of
+from quarterbook.storage.merged import MergedTable
 from quarterbook.storage.warehouse import Warehouse
-from quarterbook.streaming.feeds import Feed, finish, held, start
+from quarterbook.streaming.feeds import Feed, finish, start
 
 SET_ASIDE_TABLE = "undated_filings"
 
@@ -41,8 +41,7 @@ def count_daily_filings(warehouse: Warehouse, feed: Feed, interval: str | None =
     table = daily_counts_table(warehouse)
 
     def write_counts(batch: DataFrame, batch_id: int) -> None:
-        with held(batch) as changed:
-            table.upsert(changed)
+        table.upsert(batch)
 
     def set_aside(batch: DataFrame, batch_id: int) -> None:
         warehouse.append_batch(SET_ASIDE_TABLE, batch, batch_id, clustered=True)
@@ -53,10 +52,10 @@ def count_daily_filings(warehouse: Warehouse, feed: Feed, interval: str | None =
     ]
 
 
-def company_directory_table(warehouse: Warehouse, buckets: int = 8) -> MergedTable:
-    """The table of each company as of its latest filing. `buckets` is fixed for its life."""
+def company_directory_table(warehouse: Warehouse) -> MergedTable:
+    """The table of each company as of its latest filing."""
     layout = StructType([TABLE_SCHEMAS["raw_sub"][name] for name in ("cik", *DIRECTORY_COLUMNS)])
-    return MergedTable(warehouse, "company_directory", layout, ["cik"], bucket_of("cik", buckets))
+    return MergedTable(warehouse, "company_directory", layout, ["cik"])
 
 
 def _keep_latest(stored: DataFrame, changes: DataFrame) -> DataFrame:
