@@ -8,7 +8,7 @@ from quarterbook.analytics import companies, filings, fundamentals, layouts, rev
 from quarterbook.cli.options import DATA, OUTPUT, PERIOD, WAREHOUSE, Arguments, command, kept, open_warehouse, option
 from quarterbook.explore import lookups, summaries
 from quarterbook.explore.sampling import write_sample
-from quarterbook.explore.sql import export_sql, open_for_queries, run_sql
+from quarterbook.explore.sql import describe_result, export_result, open_for_queries, run_sql
 from quarterbook.learning import amendments, anomalies, classifiers, forecasts, peers, scoring
 from quarterbook.models.documents import export_filing_pages
 from quarterbook.models.facts import FACT_TABLES
@@ -77,16 +77,16 @@ def tables(spark: SparkSession, arguments: Arguments) -> DataFrame:
     WAREHOUSE,
     option("--parameter", type=_parameter, action="append", default=[], metavar="NAME=VALUE", help="fills :NAME"),
     option("--csv", help="a new folder to export the whole result to"),
-    option("--describe", action="store_true", help="show statistics of the numeric columns"),
+    option("--describe", action="store_true", help="show the row count and statistics of the numeric columns"),
+    option("--read-only", action="store_true", help="refuse any statement but a query"),
 )
 def sql(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Run SQL against the warehouse; show, describe or export its result."""
     schema, parameters = _queryable_schema(spark, arguments), dict(arguments.parameter)
+    result = run_sql(spark, arguments.text, schema, parameters, arguments.read_only)
     if arguments.csv:
-        result = export_sql(spark, arguments.text, schema, arguments.csv, parameters)
-    else:
-        result = run_sql(spark, arguments.text, schema, parameters)
-    return summaries.describe_numbers({"result": result}) if arguments.describe else result
+        result = export_result(result, arguments.csv)
+    return describe_result(result) if arguments.describe else result
 
 
 @command(option("table"), WAREHOUSE, PERIOD, option("--newest-by", help="a column to order by, descending"))

@@ -6,9 +6,11 @@ from collections.abc import Mapping
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from quarterbook.explore.summaries import describe_numbers
 from quarterbook.functions.text import literal, quoted
-from quarterbook.models.facts import FACT_TABLES
+from quarterbook.models.facts import FACT_TABLES, METRICS_TABLE
 from quarterbook.models.json_tables import RECORDS_TABLE, define_section_views
 from quarterbook.models.staging import STAGING_VIEWS, define_staging_view
 from quarterbook.schemas import RAW_TABLES
@@ -30,6 +32,15 @@ FACTS_BY_FORM = """
     GROUP BY f.source_file, s.form
 """
 
+METRICS_WITH_NAMES = """
+    SELECT *
+    FROM financial_metrics m
+    JOIN (SELECT source_file, adsh, sort_array(collect_set(name)) AS company_names FROM sub GROUP BY ALL) s
+      ON m.source_file = s.source_file AND m.adsh = s.adsh
+"""
+
+EXPORT_SUMMARY_TABLE = "export_summary"
+
 # The current schema belongs to the session, so only one statement at a time may borrow it.
 _current_schema = threading.Lock()
 
@@ -38,15 +49,20 @@ class QueryError(Exception):
     """A user's SQL could not be parsed, resolved or run."""
 
 
-def run_sql(spark: SparkSession, text: str, schema: str, parameters: Mapping[str, object] | None = None) -> DataFrame:
+def run_sql(
+    spark: SparkSession, text: str, schema: str, parameters: Mapping[str, object] | None = None, read_only: bool = False
+) -> DataFrame:
     """Resolve SQL text in `schema` and return its result, which stays distributed.
 
     `parameters` fill the `:name` markers as values and are never read as SQL. The text runs with all
-    the rights of the session.
+    the rights of the session. `read_only` refuses any statement but a query, which guards against mistakes
+    and not against a hostile user.
     """
     with _current_schema:
         previous = spark.catalog.currentDatabase()
         try:
+            if read_only:
+                spark._jsparkSession.sessionState().sqlParser().parseQuery(text)
             spark.sql(f"USE {quoted(schema)}")
             return spark.sql(text, args=dict(parameters or {}))
         except PySparkException as error:
@@ -59,16 +75,25 @@ def export_sql(
     spark: SparkSession, text: str, schema: str, path: str, parameters: Mapping[str, object] | None = None
 ) -> DataFrame:
     """Export the whole result of SQL text as CSV and return it as read back. A failure exports nothing."""
-    result = run_sql(spark, text, schema, parameters)
+    return export_result(run_sql(spark, text, schema, parameters), path)
+
+
+def export_result(result: DataFrame, path: str) -> DataFrame:
+    """Export a result of `run_sql` like `export_sql`."""
     try:
         write_csv(result, path)
     except (PySparkException, Py4JJavaError) as error:
         raise QueryError(str(error)) from error
-    return read_csv(spark, path, result.schema)
+    return read_csv(result.sparkSession, path, result.schema)
+
+
+def describe_result(result: DataFrame) -> DataFrame:
+    """The statistics of each numeric column of a result, with the result's `row_count`."""
+    return describe_numbers({"result": result}).drop("table_name").withColumn("row_count", F.lit(result.count()).cast("long"))
 
 
 def define_fact_views(facts: Warehouse, raw: Warehouse) -> Warehouse:
-    """Offer the fact schema without building it: `num`, `pre`, `sub`, `tag`, staging and facts as views of `raw`."""
+    """Offer the fact schema without building it: `num`, `pre`, `sub`, `tag` and all models as views of `raw`."""
     for kind, table in RAW_TABLES.items():
         facts.define_view(kind, f"SELECT * FROM {raw.qualified(table)}")
     for name in STAGING_VIEWS:
@@ -80,6 +105,15 @@ def define_fact_views(facts: Warehouse, raw: Warehouse) -> Warehouse:
                 FROM {facts.qualified("stg_num")} JOIN {facts.qualified("stg_pre")} USING (source_file, adsh, tag)
                 WHERE stmt = {literal(code)}""",
         )
+    # A window would sort a hot filing in one task. Totals that are dealt anew let adaptive execution split the join.
+    balances = facts.qualified(FACT_TABLES["BS"])
+    facts.define_view(
+        METRICS_TABLE,
+        f"""SELECT *, double(value) / nullif(double(total_value), 0) * 100 AS percentage_of_total
+            FROM {balances}
+            JOIN (SELECT /*+ REBALANCE */ source_file, adsh, sum(value) AS total_value FROM {balances} GROUP BY ALL)
+            USING (source_file, adsh)""",
+    )
     return facts
 
 
@@ -104,13 +138,27 @@ def sql_query_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_sql(spark, VALUES_OF_FORM, raw.schema, raw.folder("exports", "annual_values"), {"form": "10-K"})
 
 
-def adhoc_sql(spark: SparkSession, data_dir: str, text: str = FACTS_BY_FORM, layer: str = "facts") -> DataFrame:
-    """Run SQL text against the `raw` or the `facts` schema of a data folder.
-
-    By default it counts the balance sheet facts per quarter and form.
-    """
+def _schema_of(spark: SparkSession, data_dir: str, layer: str) -> Warehouse:
     if layer not in ("raw", "facts"):
         raise ValueError(f"The layer is 'raw' or 'facts', not {layer!r}")
     raw = attach_tables(Warehouse.scratch(spark, "raw"), data_dir, *RAW_TABLES.values())
-    chosen = raw if layer == "raw" else define_fact_views(Warehouse.scratch(spark, "facts"), raw)
-    return run_sql(spark, text, chosen.schema)
+    return raw if layer == "raw" else define_fact_views(Warehouse.scratch(spark, "facts"), raw)
+
+
+def adhoc_sql(
+    spark: SparkSession, data_dir: str, text: str = FACTS_BY_FORM, layer: str = "facts", read_only: bool = False
+) -> DataFrame:
+    """Run SQL text against the `raw` or the `facts` schema of a data folder.
+
+    By default it counts the balance sheet facts per quarter and form. Unless it is `read_only`, the text
+    can change the folder's tables.
+    """
+    return run_sql(spark, text, _schema_of(spark, data_dir, layer).schema, read_only=read_only)
+
+
+def fact_schema_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the metrics with each filing's company names as CSV, store a summary, and return the rows read back."""
+    facts = _schema_of(spark, data_dir, "facts")
+    exported = export_sql(spark, METRICS_WITH_NAMES, facts.schema, facts.folder("exports", "metrics"))
+    facts.replace(EXPORT_SUMMARY_TABLE, describe_result(exported))
+    return exported.toDF(*exported.columns[:-3], "filing_source_file", "filing_adsh", "company_names")

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from quarterbook.functions.nulls import filled
-from quarterbook.functions.text import literal, quoted
+from quarterbook.functions.text import literal
 from quarterbook.operators.sizing import materialize, stack
 from quarterbook.operators.skew import spread_join
 from quarterbook.operators.windows import QUARTILES, quantiles, ranked_values, value_at, value_counts
 from quarterbook.schemas import QUARTER, TEXT
 from quarterbook.sources.tables import read_raw_tables, read_table
+from quarterbook.storage.exports import by_position
 from quarterbook.storage.warehouse import Warehouse
 
 SKETCH_TABLE = "tag_filing_sketches"
@@ -26,13 +27,13 @@ QUANTILE_ACCURACY = 1000
 _COLUMN = ["table_name", "column_name"]
 
 
-def _numeric_columns(tables: Mapping[str, DataFrame]) -> dict[str, list[str]]:
-    """The numeric columns of each table that has any."""
-    found = {
-        name: columns
-        for name, rows in tables.items()
-        if (columns := [field.name for field in rows.schema if isinstance(field.dataType, NumericType)])
-    }
+def _numeric_columns(tables: Mapping[str, DataFrame]) -> dict[str, dict[str, str]]:
+    """For each table with numeric columns, their names `by_position` with their own names, which may repeat."""
+    found: dict[str, dict[str, str]] = {}
+    for table, rows in tables.items():
+        for field, name in zip(by_position(rows).schema, rows.columns):
+            if isinstance(field.dataType, NumericType):
+                found.setdefault(table, {})[field.name] = name
     if not found:
         raise ValueError("There is no numeric column to describe")
     return found
@@ -64,21 +65,21 @@ def describe_numbers(tables: Mapping[str, DataFrame]) -> DataFrame:
     """
     names, cells = [], []
     for table, columns in _numeric_columns(tables).items():
-        numbered = (f"{number}, double({quoted(column)})" for number, column in enumerate(columns, len(names)))
-        cells.append(tables[table].selectExpr(f"stack({len(columns)}, {', '.join(numbered)}) AS (id, number)"))
-        names += [f"{literal(table)}, {literal(column)}" for column in columns]
+        numbered = ", ".join(f"{number}, double({column})" for number, column in enumerate(columns, len(names)))
+        cells.append(by_position(tables[table]).selectExpr(f"stack({len(columns)}, {numbered}) AS (id, number)"))
+        names += [f"{literal(table)}, {literal(name)}" for name in columns.values()]
     statistics = _exact_statistics(stack(cells))
     listed = ", ".join(f"({number}, {name})" for number, name in enumerate(names))
     every_column = statistics.sparkSession.sql(f"VALUES {listed}").toDF("id", *_COLUMN)
     return every_column.join(statistics, "id", "left").drop("id").fillna({"value_count": 0})
 
 
-def _estimated_statistics(column: str) -> Column:
+def _estimated_statistics(column: str, name: str) -> Column:
     """Aggregate: one column's statistics as a struct."""
-    number = F.nanvl(F.col(quoted(column)).cast("double"), F.lit(None))
+    number = F.nanvl(F.col(column).cast("double"), F.lit(None))
     quartiles = F.percentile_approx(number, list(QUARTILES.values()), QUANTILE_ACCURACY)
     return F.struct(
-        F.lit(column).alias("column_name"),
+        F.lit(name).alias("column_name"),
         F.count(number).alias("value_count"),
         F.avg(number).alias("mean"),
         F.stddev_samp(number).alias("std"),
@@ -91,8 +92,8 @@ def _estimated_statistics(column: str) -> Column:
 def estimate_numbers(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Like `describe_numbers`, but with approximate quartiles, so that a task sends on one row and no values."""
     return stack(
-        tables[table]
-        .agg(F.array(*map(_estimated_statistics, columns)).alias("statistics"))
+        by_position(tables[table])
+        .agg(F.array(*map(_estimated_statistics, columns, columns.values())).alias("statistics"))
         .select(F.lit(table).alias("table_name"), F.inline("statistics"))
         for table, columns in _numeric_columns(tables).items()
     )

@@ -1,13 +1,22 @@
 """Files written for readers outside Spark: CSV, JSON and gzip JSON chunks."""
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+import time
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, NullType, StructField, StructType, VariantType
 
-from quarterbook.schemas import QUARTER
+from quarterbook.schemas import QUARTER, TEXT
 from quarterbook.session import unique_name
 from quarterbook.storage import files
 
+# Spark's own formats stop at milliseconds.
+_TIME_FORMATS = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
 # RFC 4180 quoting with nothing trimmed, so that any text survives the trip.
 _CSV_FORMAT = {
     "header": True,
@@ -15,23 +24,65 @@ _CSV_FORMAT = {
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+    **_TIME_FORMATS,
 }
 
+_NESTED = (ArrayType, MapType, StructType, VariantType)
+_CANCELLING_SECONDS = 1
+
+
+def by_position(rows: DataFrame) -> DataFrame:
+    """The columns renamed c0, c1 and so on, which tells apart those that share a name."""
+    return rows.toDF(*(f"c{place}" for place in range(len(rows.columns))))
+
+
+def _to_cell(field: StructField) -> Column:
+    column = F.col(field.name)
+    if isinstance(field.dataType, _NESTED):
+        return F.to_json(column, {"ignoreNullFields": "false", **_TIME_FORMATS})
+    if isinstance(field.dataType, BinaryType):
+        return F.hex(column)
+    return column.cast(TEXT) if isinstance(field.dataType, NullType) else column
+
+
+def _from_cell(field: StructField) -> Column:
+    cell, kind = F.col(field.name), field.dataType
+    if isinstance(kind, _NESTED):
+        # JSON has only text keys, so a map with other keys stays JSON text.
+        return cell if re.search("map<(?!string)", kind.simpleString()) else F.from_json(cell, kind, _TIME_FORMATS)
+    return F.unhex(cell) if isinstance(kind, BinaryType) else cell
+
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Write `rows` as a new folder of CSV files, each with a header. The folder appears whole or not at all."""
+    """Write `rows` as a new folder of CSV files, each with a header. The folder appears whole or not at all.
+
+    The header keeps repeated names. Nested columns are written as JSON text and bytes as hexadecimal.
+    """
     spark = rows.sparkSession
     parent, name = files.absolute(spark, path).rsplit("/", 1)
     if files.exists(spark, path):
         raise FileExistsError(f"An export already lies at {path}")
+    numbered = by_position(rows)
+    cells = numbered.select(*map(_to_cell, numbered.schema)).toDF(*rows.columns)
     draft = f"{parent}/.{unique_name(name)}"
-    rows.write.options(**_CSV_FORMAT, quoteAll=True).csv(draft)
-    files.publish(spark, draft, path)
+    try:
+        cells.write.options(**_CSV_FORMAT, quoteAll=True).csv(draft)
+        files.publish(spark, draft, path)
+    except BaseException:
+        # Cancelled tasks need a moment to end, and one that is just starting would create the draft again.
+        time.sleep(_CANCELLING_SECONDS)
+        system, location = files.locate(spark, draft)
+        system.delete(location, True)
+        raise
 
 
 def read_csv(spark: SparkSession, path: str, layout: StructType) -> DataFrame:
-    """Read what `write_csv` wrote. CSV cannot tell empty text from null, so both come back as null."""
-    return spark.read.options(**_CSV_FORMAT, multiLine=True).schema(layout).csv(path)
+    """Read what `write_csv` wrote, by position. CSV cannot tell empty text from null, so both come back as null."""
+    fields = [StructField(f"c{place}", field.dataType) for place, field in enumerate(layout)]
+    as_text = (*_NESTED, BinaryType, NullType)
+    cells = [StructField(field.name, TEXT) if isinstance(field.dataType, as_text) else field for field in fields]
+    stored = spark.read.options(**_CSV_FORMAT, multiLine=True).schema(StructType(cells)).csv(path)
+    return stored.select(*map(_from_cell, fields)).toDF(*layout.names)
 
 
 def write_json_by_quarter(rows: DataFrame, path: str) -> None:

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarterbook.analytics import companies, revisions
-from quarterbook.explore.sql import QueryError, export_sql, run_sql
+from quarterbook.explore.sql import QueryError, adhoc_sql, describe_result, export_sql, run_sql
 from quarterbook.models import facts
 from quarterbook.models.documents import export_filing_pages
 from quarterbook.operators.sizing import materialize, temporary_steps
@@ -20,6 +20,7 @@ from quarterbook.plans.warehouse_build import build_models, build_warehouse, wit
 from quarterbook.quality import checks, quarantine
 from quarterbook.session import run_together, unique_name
 from quarterbook.sources.tables import attach_tables, read_raw_tables, read_table, read_tables
+from quarterbook.storage import merged
 from quarterbook.storage.warehouse import NameTaken, Warehouse
 from tests.support import assert_same_rows, duckdb_records, make, read_records, records, write_tables
 
@@ -92,6 +93,18 @@ def test_a_stream_cannot_append_to_a_table_that_is_replaced_by_quarter(spark, wa
     assert_same_rows(warehouse.table("t"), records(rows))
 
 
+def test_rows_with_other_columns_are_refused_but_another_order_is_not(spark, warehouse):
+    rows = values(spark, "2023Q1")
+    warehouse.replace_quarters("t", rows, rows)
+    for other in (rows.withColumnRenamed("tag", "concept"), rows.withColumn("qtrs", F.lit("4")), rows.drop("uom")):
+        for store in (warehouse, Warehouse(spark, warehouse.location, unique_name("reopened"))):
+            with pytest.raises(NameTaken, match="differ in the columns"):
+                store.replace_quarters("t", other, other)
+    warehouse.replace("pairs", spark.sql("SELECT 1 AS a, 2 AS b"))
+    warehouse.replace("pairs", spark.sql("SELECT 4 AS b, 3 AS a"))
+    assert records(warehouse.table("pairs")) == [{"a": 3, "b": 4}]
+
+
 def test_rebuilding_a_quarter_changes_no_count_and_no_other_file(spark, odd_dir, warehouse):
     staged = read_raw_tables(spark, odd_dir)
     first = records(build_warehouse(warehouse, staged))
@@ -140,7 +153,7 @@ def test_a_stopped_load_resumes_with_the_unrecorded_quarters(spark, warehouse):
 
 def test_merges_give_the_same_tables_in_any_order_and_twice(spark, odd_dir, warehouse):
     num, sub = read_tables(spark, odd_dir, "raw_num", "raw_sub")
-    latest, history = revisions.latest_values_table(warehouse), companies.company_history_table(warehouse, buckets=2)
+    latest, history = revisions.latest_values_table(warehouse), companies.company_history_table(warehouse)
     quarters = list_quarters(sub)
     for period in map(Period.parse, [*reversed(quarters), quarters[-2]]):
         revisions.merge_latest_values(latest, in_period(num, period), in_period(sub, period))
@@ -158,12 +171,39 @@ def test_a_stopped_merge_is_invisible_and_can_be_repeated(spark, warehouse):
     companies.merge_company_history(table, filing(1))
     companies.merge_company_history(table, filing(2))
     # A merge that stops before its last step has written its rows but not the mark of completion.
-    max(Path(table.location.removeprefix("file:")).glob("v*/_SUCCESS")).unlink()
+    max(Path(table.location.removeprefix("file:")).glob("slot*/_layer.json")).unlink()
     assert [row["name"] for row in table.read().collect()] == ["1"]
     companies.merge_company_history(table, filing(2))
     assert sorted((row["name"], row["is_current"]) for row in table.read().collect()) == [("1", False), ("2", True)]
 
 
+def test_a_merge_writes_the_rows_of_its_companies_only(spark, warehouse):
+    table = companies.company_history_table(warehouse)
+    for filed, count in enumerate((600, 30)):
+        companies.merge_company_history(table, make(spark, "raw_sub", [{"cik": n, "filed": filed} for n in range(count)]))
+    assert [layer.row_count for layer in table.layers()] == [600, 30]
+    expected = records(table.read())
+    table.compact()
+    assert [layer.row_count for layer in table.layers()] == [600]
+    assert_same_rows(table.read(), expected)
+
+
+def test_fifty_batches_keep_a_merged_table_small_and_its_bulk_untouched(spark, warehouse):
+    def batch(number: int, *keys: int):
+        return spark.range(*keys, numPartitions=1).selectExpr("nullif(id, 3) AS key", f"{number} AS batch")
+
+    table = merged.MergedTable(warehouse, "t", batch(0, 1).schema, ["key"])
+    table.upsert(batch(0, 5000))
+    bulk = set(table.read().inputFiles())
+    for number in range(1, 51):
+        table.upsert(batch(number, number, number + 3))
+    folder = Path(table.location.removeprefix("file:"))
+    assert len(list(folder.glob("slot*"))) <= merged.MAX_LAYERS + 1 and len(list(folder.rglob("part-*"))) < 20
+    assert bulk < set(table.read().inputFiles())
+    assert dict(table.read().collect()) == {None if key == 3 else key: min(key, 50) * (key < 53) for key in range(5000)}
+    assert table.read().count() == 5000
+
+
 def test_data_sets_with_different_columns_are_stacked_by_name(spark, odd_dir, tmp_path):
     tag = read_table(spark, odd_dir, "raw_tag")
     older = F.col("source_file") < "2023Q1"
@@ -191,10 +231,29 @@ def test_parameters_are_values_and_the_schema_is_restored(spark, odd_dir, wareho
 def test_a_failing_query_exports_nothing(spark, warehouse, tmp_path):
     with pytest.raises(QueryError, match="DIVIDE_BY_ZERO"):
         export_sql(spark, "SELECT 1 / (id - 900) AS share FROM range(1000)", warehouse.schema, str(tmp_path / "out"))
-    assert not (tmp_path / "out").exists()
+    assert not list(tmp_path.iterdir())
     assert export_sql(spark, "SELECT id FROM range(1000)", warehouse.schema, str(tmp_path / "out")).count() == 1000
 
 
+def test_repeated_names_and_nested_columns_survive_an_export(spark, warehouse, tmp_path):
+    text = """SELECT *, array('', NULL, ' a"\\n') AS names, named_struct('x', 0.10BD, 'y', map('k', 1)) AS nested,
+                     X'00FF' AS bytes, TIMESTAMP_NTZ'2024-01-01 00:00:00.000001' AS moment, NULL AS nothing
+              FROM range(3) a JOIN range(3) b ON a.id = b.id + 1"""
+    exported = export_sql(spark, text, warehouse.schema, str(tmp_path / "out"))
+    assert sorted(map(tuple, exported.collect())) == sorted(map(tuple, spark.sql(text).collect()))
+    assert all(path.read_text().startswith('"id","id","names"') for path in (tmp_path / "out").glob("part-*"))
+    described = describe_result(exported).select("column_name", "max_value", "row_count").collect()
+    assert sorted(map(tuple, described)) == [("id", 1, 2), ("id", 2, 2)]
+
+
+def test_the_fact_schema_has_the_metrics_and_can_be_read_only(spark, tmp_path):
+    data_dir = write_tables(tmp_path, {})
+    assert "percentage_of_total" in adhoc_sql(spark, data_dir, "FROM financial_metrics SELECT *", read_only=True).columns
+    for text in ("INSERT INTO raw_sub (adsh) VALUES ('a')", "WITH a AS (TABLE raw_sub) INSERT INTO raw_sub TABLE a"):
+        with pytest.raises(QueryError, match="PARSE_SYNTAX_ERROR"):
+            adhoc_sql(spark, data_dir, text, "raw", read_only=True)
+
+
 def test_filing_pages_are_strict_json_with_explicit_nulls(spark, tmp_path):
     num = make(spark, "raw_num", [{"adsh": "a", "tag": "T", "value": Decimal("0.0000000001")}])
     export_filing_pages(make(spark, "raw_sub", [{"adsh": "a"}]), num, make(spark, "raw_pre", []), str(tmp_path))
