@@ -12,6 +12,7 @@ from quarterbook.cli.options import Arguments
 from quarterbook.explore.lookups import DISPLAY_ROWS
 from quarterbook.explore.sql import QueryError
 from quarterbook.operators.sizing import temporary_steps
+from quarterbook.plans.json_loads import DeliveryTooLarge
 from quarterbook.session import build_session
 from quarterbook.storage.warehouse import LoadMismatch, NameTaken
 
@@ -47,5 +48,5 @@ def main(argv: Sequence[str] | None = None) -> None:
         run(build_session(arguments.master), arguments)
     except QueryError as error:
         sys.exit(f"The query failed: {error}")
-    except (LoadMismatch, NameTaken) as error:
+    except (DeliveryTooLarge, LoadMismatch, NameTaken) as error:
         sys.exit(str(error))

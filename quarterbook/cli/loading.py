@@ -9,6 +9,8 @@ from quarterbook.models.statements import build_combined_statements
 from quarterbook.periods import in_period
 from quarterbook.plans import archive_loads, consolidation, json_loads
 from quarterbook.plans.downloads import plan_downloads
+from quarterbook.plans.json_warehouse import load_landed_json
+from quarterbook.plans.refresh import refresh_warehouse
 from quarterbook.plans.resumable_load import QuarterLoader
 from quarterbook.plans.statement_flow import build_statements_from_files
 from quarterbook.plans.warehouse_build import MODEL_INPUTS, build_models, build_warehouse
@@ -18,7 +20,7 @@ from quarterbook.quality.quarantine import quarantine_offenders
 from quarterbook.quality.rules import FACT_RULES
 from quarterbook.schemas import KINDS, RAW_TABLES
 from quarterbook.sources.folders import FILE_READERS, land_files
-from quarterbook.sources.tables import attach_tables, read_raw_tables, read_table, read_tables, table_path
+from quarterbook.sources.tables import attach_tables, read_landed, read_raw_tables, read_table, read_tables, table_path
 from quarterbook.streaming import arrivals, submissions, values
 from quarterbook.streaming.feeds import DownloadFeed, Feed, finish
 
@@ -31,6 +33,7 @@ LOADS = {
     "rejects": (record_rejects, ["tsv_lines"]),
     "json-chunks": (json_loads.load_as_chunks, ["tsv_lines"]),
     "json-documents": (json_loads.load_as_documents, ["tsv_lines"]),
+    "landed-json": (load_landed_json, ["json_chunks", "json_documents"]),
 }
 
 # Each stream's function, the tables that it reads as they arrive, and those that it takes as fixed.
@@ -64,7 +67,14 @@ def downloads(spark: SparkSession, arguments: Arguments) -> DataFrame:
 def load(spark: SparkSession, arguments: Arguments) -> None:
     """Load archives or landed files into the warehouse."""
     job, inputs = LOADS[arguments.into]
-    job(open_warehouse(spark, arguments), *read_tables(spark, arguments.data, *inputs), arguments.period)
+    job(open_warehouse(spark, arguments), *read_landed(spark, arguments.data, *inputs), arguments.period)
+
+
+@command(DATA, WAREHOUSE, PERIOD)
+def refresh(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Add new and late archives to the typed tables, and rebuild the facts of their quarters."""
+    archives = read_table(spark, arguments.data, "zip_archives", arguments.period)
+    return refresh_warehouse(open_warehouse(spark, arguments), archives).orderBy("batch_id", ascending=False)
 
 
 @command(DATA, WAREHOUSE, PERIOD)
@@ -141,4 +151,4 @@ def watch(spark: SparkSession, arguments: Arguments) -> None:
     finish(arrivals.ingest_archives(open_warehouse(spark, arguments), feed, arguments.interval))
 
 
-COMMANDS = [land, downloads, load, build, resume, combine, models, check, merge, consolidate, stream, watch]
+COMMANDS = [land, downloads, load, refresh, build, resume, combine, models, check, merge, consolidate, stream, watch]

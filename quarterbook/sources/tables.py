@@ -28,6 +28,15 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str, period: Period
     return [read_table(spark, data_dir, name, period) for name in names]
 
 
+def read_landed(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Like `read_tables`, but a table for which nothing has landed yet is empty, as long as another one exists."""
+    present = [name for name in names if files.exists(spark, table_path(spark, data_dir, name))] or names
+    return [
+        read_table(spark, data_dir, name) if name in present else spark.read.schema(TABLE_SCHEMAS[name]).parquet()
+        for name in names
+    ]
+
+
 def read_raw_tables(spark: SparkSession, data_dir: str, period: Period | None = None) -> dict[str, DataFrame]:
     """The four typed tables by name."""
     return {name: read_table(spark, data_dir, name, period) for name in RAW_TABLES.values()}

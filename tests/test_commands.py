@@ -90,6 +90,19 @@ def test_landed_text_files_are_streamed_and_loaded_as_json(run, tmp_path):
     run("chunks @exported --data @data")
     assert len(list(tmp_path.glob("exported/source_file=2023Q4/part-*.gz"))) == len(FILES)
 
+    run("land json_chunks @exported --data @data")
+    for _ in range(2):
+        run("load landed-json --data @data --warehouse @second --period 2023Q4")
+    assert run("sql --read-only --warehouse @second", "SELECT section_type FROM json_sections").count("|Bal") == 1
+
+
+def test_a_late_archive_refreshes_the_facts(run, download):
+    for name, value in (("2023q4.zip", 5), ("late-2023q4.zip", 6)):
+        download(name, value)
+        run("land zip_archives @downloads --data @data")
+        run("refresh --data @data --warehouse @store")
+    assert "|4|22|" in run("sql --warehouse @store", "SELECT count(*), int(max(total_value)) FROM financial_metrics")
+
 
 def test_a_resumed_load_takes_only_new_quarters(run, odd_dir):
     first = run("resume raw_sub --warehouse @store --data", odd_dir)
