@@ -1,25 +1,30 @@
--- The figures in which an amended report's last filing differs from its first.
+-- The figures in which each amendment differs from the filing that it replaces.
 WITH figures AS (
     SELECT adsh, tag, ddate, qtrs, uom, max(value) AS value
     FROM raw_num
     WHERE segments IS NULL AND coreg IS NULL AND adsh IS NOT NULL AND tag IS NOT NULL AND ddate IS NOT NULL
       AND qtrs IS NOT NULL AND uom IS NOT NULL AND value IS NOT NULL
     GROUP BY ALL
-), reports AS (
-    SELECT cik, if(form LIKE '%/A', form[:-3], form) AS base_form, period,
-           first(adsh ORDER BY filed, adsh) AS original_adsh, last(adsh ORDER BY filed, adsh) AS effective_adsh
+), filings AS (
+    SELECT cik, if(form LIKE '%/A', form[:-3], form) AS base_form, period, adsh, min(filed) AS filed,
+           bool_or(form LIKE '%/A') AS amends
     FROM raw_sub
     WHERE adsh IS NOT NULL AND cik IS NOT NULL AND form IS NOT NULL AND period IS NOT NULL AND filed IS NOT NULL
     GROUP BY ALL
-    HAVING bool_or(form LIKE '%/A')
-), originals AS (
-    SELECT reports.*, tag, ddate, qtrs, uom, value AS original_value FROM reports JOIN figures ON adsh = original_adsh
-    WHERE effective_adsh IN (SELECT adsh FROM figures)
+), pairs AS (
+    SELECT cik, base_form, period,
+           lag(adsh) OVER (PARTITION BY cik, base_form, period ORDER BY filed, adsh) AS replaced_adsh,
+           adsh AS amendment_adsh
+    FROM filings
+    WHERE NOT amends OR adsh IN (SELECT adsh FROM figures)
+    QUALIFY amends AND replaced_adsh IS NOT NULL
+), replaced AS (
+    SELECT pairs.*, tag, ddate, qtrs, uom, value AS replaced_value FROM pairs JOIN figures ON adsh = replaced_adsh
 ), amendments AS (
-    SELECT reports.*, tag, ddate, qtrs, uom, value AS amended_value FROM reports JOIN figures ON adsh = effective_adsh
+    SELECT pairs.*, tag, ddate, qtrs, uom, value AS amended_value FROM pairs JOIN figures ON adsh = amendment_adsh
 )
-SELECT *, CASE WHEN original_value IS NULL THEN 'added' WHEN amended_value IS NULL THEN 'removed' ELSE 'changed' END
+SELECT *, CASE WHEN replaced_value IS NULL THEN 'added' WHEN amended_value IS NULL THEN 'removed' ELSE 'changed' END
               AS change_type,
-       amended_value - original_value AS difference
-FROM originals NATURAL FULL JOIN amendments
-WHERE original_value IS DISTINCT FROM amended_value
+       amended_value - replaced_value AS difference
+FROM replaced NATURAL FULL JOIN amendments
+WHERE replaced_value IS DISTINCT FROM amended_value

@@ -9,7 +9,7 @@ from quarterbook.operators.sizing import stack
 from quarterbook.schemas import QUARTER
 from quarterbook.sources.tables import read_table
 
-# A company that files this form is expected to report every three months, any other once a year.
+# While a company files this form it is expected to report every three months, otherwise once a year.
 QUARTERLY_FORM = "10-Q"
 
 
@@ -57,20 +57,19 @@ def activity_with_subtotals(sub: DataFrame) -> DataFrame:
 def skipped_periods(sub: DataFrame) -> DataFrame:
     """The gaps between a company's consecutive reporting months that have room for `missing_reports` more.
 
-    Months are yyyymm. Nothing is expected before a company's first report or after its last.
+    Months are yyyymm. Nothing is expected before a company's first report or after its last. A gap is
+    measured in quarters if it follows a quarterly report, or if quarterly reports lie within two reports on
+    both of its sides; otherwise in years. A change between the two rhythms is therefore no gap.
     """
     dated = sub.select("cik", "form", month_number(calendar_date(F.col("period"))).alias("month"))
     # However often a company files, the windows see one row of it per month.
     months = dated.where(filled("cik", "month")).groupBy("cik", "month").agg(
-        F.min(F.when(base_form() == QUARTERLY_FORM, 3).otherwise(12)).alias("cadence_months")
-    )
-    company = Window.partitionBy("cik")
-    steps = months.withColumns(
-        {
-            "cadence_months": F.min("cadence_months").over(company),
-            "next": F.lead("month").over(company.orderBy("month")),
-        }
+        F.bool_or(base_form() == QUARTERLY_FORM).alias("quarterly")
     )
+    company = Window.partitionBy("cik").orderBy("month")
+    before, after = (F.bool_or("quarterly").over(company.rowsBetween(*frame)) for frame in ((-1, -1), (1, 2)))
+    cadence = F.when(F.col("quarterly") | (before & after), 3).otherwise(12)
+    steps = months.withColumns({"cadence_months": cadence, "next": F.lead("month").over(company)})
     missing = F.floor((F.col("next") - F.col("month")) / F.col("cadence_months")) - 1
     return steps.where(missing > 0).select(
         "cik",

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quarterbook.analytics.figures import ASSETS, CURRENCY, company_figures, greatest_value, with_filing
-from quarterbook.analytics.filings import standing_filings
+from quarterbook.analytics.filings import base_form
 from quarterbook.functions.nulls import filled
 from quarterbook.functions.numbers import minus
 from quarterbook.operators.sizing import settle
-from quarterbook.operators.skew import spread_join
-from quarterbook.operators.windows import greatest_per_key
+from quarterbook.operators.skew import split_hot, spread_join
+from quarterbook.operators.windows import greatest_per_key, with_earlier, with_earlier_in_slices
 from quarterbook.periods import backfill_then_recent
 from quarterbook.schemas import FILING, QUARTER, TABLE_SCHEMAS
 from quarterbook.sources.tables import read_tables
@@ -23,6 +23,7 @@ from quarterbook.storage.warehouse import Warehouse
 FIGURE = ["cik", "tag", "ddate", "qtrs", "uom"]
 
 _LATEST_KEY = [*FIGURE, "segments", "coreg"]
+_REPORT = ["cik", "base_form", "period"]
 _RECENCY = ["filed", "adsh", QUARTER, "value"]
 
 
@@ -65,23 +66,37 @@ def restatements(num: DataFrame, sub: DataFrame) -> DataFrame:
     )
 
 
+def _amendment_pairs(sub: DataFrame, with_figures: DataFrame) -> DataFrame:
+    """Each amendment that has figures, with the filing of the same report that stood before it."""
+    rows = sub.where(filled("adsh", "cik", "form", "period", "filed"))
+    filings = rows.groupBy("cik", base_form().alias("base_form"), "period", "adsh").agg(
+        F.min("filed").alias("filed"), F.bool_or(F.col("form").endswith("/A")).alias("amends")
+    )
+    standing = filings.join(with_figures.withColumn("has_figures", F.lit(True)), "adsh", "left")
+    chain = settle(standing.where("has_figures OR NOT amends").withColumn("replaced", F.struct("filed", "adsh")))
+    ordinary, hot = split_hot(chain, _REPORT)
+    look_back = _REPORT, ["filed", "adsh"], F.max, "replaced"
+    paired = with_earlier(ordinary, *look_back)
+    if hot is not None:
+        paired = paired.unionByName(with_earlier_in_slices(hot, *look_back))
+    amendments = paired.where("amends AND replaced IS NOT NULL")
+    return amendments.selectExpr(*_REPORT, "replaced.adsh AS replaced_adsh", "adsh AS amendment_adsh")
+
+
 def amended_figures(num: DataFrame, sub: DataFrame) -> DataFrame:
-    """The whole-company figures that were added, removed or changed from an amended report's first filing to its last.
+    """The whole-company figures that each amendment added, removed or changed in the filing just before it.
 
     A filing counts once, with its greatest value in any quarter. An amendment without any figure only
-    changes text and is not taken to remove them all.
+    changes text: it removes nothing, and the next one is compared with the filing before it.
     """
-    report = ["cik", "base_form", "period", "original_adsh", "effective_adsh"]
     figures = company_figures(num).drop(QUARTER)
-    amended = standing_filings(sub).where("amended AND original_adsh <> effective_adsh")
-    with_figures = figures.select(F.col("adsh").alias("effective_adsh")).distinct()
-    both_filings = F.explode(F.array("original_adsh", "effective_adsh")).alias("adsh")
-    sides = settle(amended.join(with_figures, "effective_adsh", "left_semi").select(*report, both_filings))
-    compared = spread_join(figures, sides, ["adsh"]).groupBy(*report, *FIGURE[1:]).agg(
-        greatest_value(F.col("adsh") == F.col("original_adsh")).alias("original_value"),
-        greatest_value(F.col("adsh") == F.col("effective_adsh")).alias("amended_value"),
+    pairs = _amendment_pairs(sub, figures.select("adsh").distinct())
+    sides = settle(pairs.withColumn("adsh", F.explode(F.array("replaced_adsh", "amendment_adsh"))))
+    compared = spread_join(figures, sides, ["adsh"]).groupBy(*pairs.columns, *FIGURE[1:]).agg(
+        greatest_value(F.col("adsh") == F.col("replaced_adsh")).alias("replaced_value"),
+        greatest_value(F.col("adsh") == F.col("amendment_adsh")).alias("amended_value"),
     )
-    old, new = F.col("original_value"), F.col("amended_value")
+    old, new = F.col("replaced_value"), F.col("amended_value")
     change_type = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
     return compared.where(~old.eqNullSafe(new)).withColumns({"change_type": change_type, "difference": minus(new, old)})
 

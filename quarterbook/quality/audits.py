@@ -35,27 +35,28 @@ def repeated_figures(num: DataFrame) -> DataFrame:
 
 
 def later_publications(num: DataFrame) -> DataFrame:
-    """Each quarter after its first in which a filing has values; `is_copy` if they are the first quarter's again.
+    """Each quarter after its first in which a filing has values, compared row by row with that first one.
 
-    A copy counts twice in any total across quarters and can be left out of it. The others are late or
-    corrected rows. Publications are compared by the sums of two hashes of their rows, which do not depend
-    on row order, so only one row per filing and quarter is shuffled.
+    `repeated_rows` stand in both and so count twice in any total across quarters. `new_rows` are late or
+    corrected, and `dropped_rows` were not published again. Only the filings with several quarters are
+    compared, by a digest of each row.
     """
-    columns = [name for name in num.columns if name not in FILING]
-    # A hash skips nulls, so it is also told where they are.
-    content = [*columns, *(F.col(name).isNull() for name in columns)]
-    sums = (F.sum(F.xxhash64(F.lit(seed), *content).cast("decimal(28, 0)")) for seed in (1, 2))
-    publications = num.where(filled("adsh")).groupBy(*FILING).agg(
-        F.count("*").alias("value_rows"), F.array(*sums).alias("fingerprint")
-    )
-    earliest = F.min(F.struct(QUARTER, "value_rows", "fingerprint")).over(Window.partitionBy("adsh"))
-    first = F.col("first")
-    return publications.withColumn("first", earliest).where(F.col(QUARTER) != first[QUARTER]).select(
-        *FILING,
-        "value_rows",
-        first[QUARTER].alias("first_quarter"),
-        first["value_rows"].alias("first_rows"),
-        (F.col("fingerprint") == first["fingerprint"]).alias("is_copy"),
+    filing = Window.partitionBy("adsh")
+    first = F.min(F.struct(F.col(QUARTER).alias("first_quarter"), F.col("value_rows").alias("first_rows")))
+    sizes = num.where(filled("adsh")).groupBy(*FILING).agg(F.count("*").alias("value_rows"))
+    dated = sizes.withColumns({"first": first.over(filing), "quarters": F.count("*").over(filing)})
+    publications = materialize(dated.where("quarters > 1").select(*FILING, "value_rows", "first.*"))
+
+    digest = F.md5(F.to_json(F.struct(*num.drop(*FILING).columns))).alias("digest")
+    copies = spread_join(num, publications, FILING).groupBy(*publications.columns, digest).count()
+    is_first = F.col(QUARTER) == F.col("first_quarter")
+    at_first = F.max(F.when(is_first, F.col("count")).otherwise(0)).over(Window.partitionBy("adsh", "digest"))
+    later = copies.withColumn("repeated", F.least("count", at_first)).where(~is_first)
+    return later.groupBy(*publications.columns).agg(F.sum("repeated").alias("repeated_rows")).selectExpr(
+        "*",
+        "value_rows - repeated_rows AS new_rows",
+        "first_rows - repeated_rows AS dropped_rows",
+        "value_rows = repeated_rows AND first_rows = repeated_rows AS is_copy",
     )
 
 
@@ -147,7 +148,7 @@ def conflicting_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def republished_filings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find filings with values in several quarters, and tell whole copies from late or corrected rows."""
+    """Find filings with values in several quarters, and count their repeated, new and dropped rows."""
     return later_publications(read_table(spark, data_dir, "raw_num"))
 
 

@@ -1,14 +1,24 @@
 -- The later quarters in which a filing has values, compared row by row with its first.
-WITH publications AS (
-    SELECT source_file, adsh, count(*) AS value_rows,
-           list_sort(list((tag, version, ddate, qtrs, uom, segments, coreg, value, footnote))) AS content
+WITH contents AS (
+    SELECT source_file, adsh, (tag, version, ddate, qtrs, uom, segments, coreg, value, footnote) AS content,
+           count(*) AS copies
     FROM raw_num
     WHERE adsh IS NOT NULL
-    GROUP BY source_file, adsh
+    GROUP BY ALL
+), publications AS (
+    SELECT source_file, adsh, sum(copies)::BIGINT AS value_rows FROM contents GROUP BY ALL
 ), firsts AS (
-    SELECT * FROM publications QUALIFY source_file = min(source_file) OVER (PARTITION BY adsh)
+    SELECT adsh, min(source_file) AS first_quarter, arg_min(value_rows, source_file) AS first_rows
+    FROM publications GROUP BY adsh
+), repeats AS (
+    SELECT later.source_file, later.adsh, earlier.source_file AS first_quarter,
+           sum(least(later.copies, earlier.copies))::BIGINT AS repeated
+    FROM contents later JOIN contents earlier
+      ON later.adsh = earlier.adsh AND later.content IS NOT DISTINCT FROM earlier.content
+    GROUP BY ALL
 )
-SELECT later.source_file, adsh, later.value_rows, firsts.source_file AS first_quarter,
-       firsts.value_rows AS first_rows, later.content IS NOT DISTINCT FROM firsts.content AS is_copy
-FROM publications later JOIN firsts USING (adsh)
-WHERE later.source_file <> firsts.source_file
+SELECT source_file, adsh, value_rows, first_quarter, first_rows, coalesce(repeated, 0) AS repeated_rows,
+       value_rows - repeated_rows AS new_rows, first_rows - repeated_rows AS dropped_rows,
+       new_rows = 0 AND dropped_rows = 0 AS is_copy
+FROM publications JOIN firsts USING (adsh) LEFT JOIN repeats USING (source_file, adsh, first_quarter)
+WHERE source_file <> first_quarter

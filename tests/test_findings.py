@@ -29,6 +29,38 @@ def test_a_copy_has_the_same_rows_equally_often_in_any_order(spark):
     assert dict(found.collect()) == {"2023Q2": True, "2023Q3": False, "2023Q4": False}
 
 
+def test_a_republication_with_one_corrected_row_repeats_the_others(spark):
+    published = {"2023Q1": [1, 2, 2, 3], "2023Q2": [1, 2, 2, 4], "2023Q3": [2, 2, 2]}
+    rows = [{"adsh": "a", "source_file": quarter, "qtrs": qtrs} for quarter in published for qtrs in published[quarter]]
+    found = later_publications(make(spark, "raw_num", [*rows, {"adsh": "once"}]))
+    counts = found.select("source_file", "repeated_rows", "new_rows", "dropped_rows").collect()
+    assert sorted(map(tuple, counts)) == [("2023Q2", 3, 1, 1), ("2023Q3", 2, 1, 2)]
+
+
+def test_a_change_of_rhythm_is_no_gap_but_a_skipped_first_quarter_is(spark):
+    filed = [
+        (1, "20-F", 20201231), (1, "20-F", 20211231), (1, "20-F", 20221231), (1, "10-Q", 20230930),
+        (2, "10-Q", 20210930), (2, "10-K", 20211231), (2, "10-K", 20221231), (2, "10-K", 20231231),
+        (3, "10-Q", 20220930), (3, "10-K", 20221231), (3, "10-Q", 20230630),
+    ]
+    sub = make(spark, "raw_sub", [dict(zip(("cik", "form", "period"), row)) for row in filed])
+    assert list(map(tuple, skipped_periods(sub).collect())) == [(3, 202212, 202306, 3, 1)]
+
+
+def test_each_amendment_of_a_chain_is_charged_with_its_own_changes(spark):
+    reported = {"a": {"Cash": 1, "Debt": 5}, "b": {"Cash": 9, "Debt": 6}, "c": {}, "d": {"Cash": 1, "Debt": 6}}
+    report = {"cik": 1, "period": 20221231, "filed": 20230301}
+    filings = [report | {"adsh": adsh, "form": "10-K" if adsh == "a" else "10-K/A"} for adsh in reported]
+    values = [
+        {"adsh": adsh, "tag": tag, "ddate": 20221231, "qtrs": 0, "uom": "USD", "value": Decimal(value)}
+        for adsh, figures in reported.items()
+        for tag, value in figures.items()
+    ]
+    found = amended_figures(make(spark, "raw_num", values), make(spark, "raw_sub", filings * 2))
+    changes = found.select("replaced_adsh", "amendment_adsh", "tag", "difference").collect()
+    assert sorted(map(tuple, changes)) == [("a", "b", "Cash", 8), ("a", "b", "Debt", 1), ("b", "d", "Cash", -8)]
+
+
 def test_gaps_are_measured_by_how_often_the_company_reports(spark):
     filed = [
         (1, "10-Q", 20220331), (1, "10-K", 20221231), (1, "10-Q/A", 20230331), (1, "10-Q", 20220631),
