@@ -1,15 +1,14 @@
 """Statements as they were printed: their lines with figures, and which lines add up to which."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarterbook.analytics.subtotals import solve_statements
 from quarterbook.functions.nulls import filled
 from quarterbook.models.facts import ITEM
 from quarterbook.operators.sizing import materialize, stack
-from quarterbook.operators.skew import condense_hot, split_hot, spread_join
-from quarterbook.operators.windows import greatest_per_key, with_earlier, with_earlier_in_slices
+from quarterbook.operators.skew import condense_hot, spread_join
+from quarterbook.operators.windows import greatest_per_key, with_earlier_in_slices
 from quarterbook.schemas import FILING, STATEMENTS
 from quarterbook.sources.tables import read_tables
 
@@ -17,8 +16,8 @@ _CONCEPT = [*ITEM, "version"]
 _REPORT = [*FILING, "report"]
 _LINE = [*_REPORT, "line"]
 
-# `with_earlier` or `with_earlier_in_slices`.
-LookBack = Callable[..., DataFrame]
+# A statement with more lines than this is not held by one task, but read in slices, with the same result.
+LINES_IN_ONE_TASK = 2000
 
 
 def _current_and_prior(num: DataFrame) -> DataFrame:
@@ -54,7 +53,7 @@ def printed_lines(pre: DataFrame, num: DataFrame) -> DataFrame:
 
 
 def _statement_columns(lines: DataFrame) -> DataFrame:
-    """Per statement, the two dates that most lines show, and the `basis`: which of the two has more figures."""
+    """Per statement: its length, the two dates that most lines show, and the `basis`, which has more figures."""
     pairs = lines.groupBy(*_REPORT, "ddate", "prior_ddate").count()
     usual = F.max(F.struct("count", "ddate", "prior_ddate")).over(Window.partitionBy(*_REPORT))
 
@@ -62,7 +61,8 @@ def _statement_columns(lines: DataFrame) -> DataFrame:
         return F.sum(F.when(F.col(f"dates.{date}").isin(F.col("ddate"), F.col("prior_ddate")), F.col("count")))
 
     basis = F.when(figures("prior_ddate") > figures("ddate"), "prior").otherwise("current")
-    return pairs.withColumn("dates", usual).groupBy(*_REPORT, "dates").agg(basis.alias("basis"))
+    statements = pairs.withColumn("dates", usual).groupBy(*_REPORT, "dates")
+    return statements.agg(basis.alias("basis"), F.sum("count").alias("line_count"))
 
 
 def _in_columns(lines: DataFrame) -> DataFrame:
@@ -76,10 +76,11 @@ def _in_columns(lines: DataFrame) -> DataFrame:
         *("stmt", "tag", "plabel", "basis"),
         figure("ddate").alias("current_value"),
         figure("prior_ddate").alias("prior_value"),
+        "line_count",
     )
 
 
-def _subtotal_candidates(lines: DataFrame, look_back: LookBack) -> DataFrame:
+def _subtotal_candidates(lines: DataFrame) -> DataFrame:
     """Add `run`: the nearest start from which the lines above add up to this one, and how they are combined.
 
     With `above` the sum of all earlier lines, the lines from i to just before j sum to line j if
@@ -87,7 +88,7 @@ def _subtotal_candidates(lines: DataFrame, look_back: LookBack) -> DataFrame:
     above(j) + value(j). Each line so offers two keys and seeks two, and no pairs of lines are formed.
     """
     cents = F.col("cents")
-    summed = look_back(lines.withColumn("above", cents), _REPORT, ["line"], F.sum, "above")
+    summed = with_earlier_in_slices(lines.withColumn("above", cents), _REPORT, ["line"], F.sum, "above")
     keyed = summed.withColumn("above", F.coalesce("above", F.lit(0))).selectExpr(
         *lines.columns,
         """stack(4, 1, true, above,  -1, true, above + 2 * cents,
@@ -96,30 +97,30 @@ def _subtotal_candidates(lines: DataFrame, look_back: LookBack) -> DataFrame:
     # Zeros add up to anything, and a figure that is printed twice is not its own subtotal.
     offered = keyed.withColumn("start", F.when(F.col("offers") & (cents != 0), F.struct("line", "sign", "tag")))
     found = ~F.col("offers") & (cents != 0) & (F.col("start.tag") != F.col("tag"))
-    started = look_back(offered, [*_REPORT, "sign", "key"], ["line", "offers"], F.max, "start")
+    started = with_earlier_in_slices(offered, [*_REPORT, "sign", "key"], ["line", "offers"], F.max, "start")
     return started.groupBy(*lines.columns).agg(F.max(F.when(found, F.col("start"))).alias("run"))
 
 
-def _close_runs(lines: DataFrame, look_back: LookBack) -> DataFrame:
+def _close_runs(lines: DataFrame) -> DataFrame:
     """Give the lines of each innermost run their `parent_line` and the `weight`, 1 or -1, that they count with."""
     line = F.col("line")
-    candidates = _subtotal_candidates(lines, look_back).withColumn("last_subtotal", F.when(filled("run"), line))
-    candidates = look_back(candidates, _REPORT, ["line"], F.max, "last_subtotal")
+    candidates = _subtotal_candidates(lines).withColumn("last_subtotal", F.when(filled("run"), line))
+    candidates = with_earlier_in_slices(candidates, _REPORT, ["line"], F.max, "last_subtotal")
     innermost = F.coalesce(F.col("last_subtotal") <= F.col("run.line"), filled("run"))
     subtotals = candidates.withColumn("next", F.when(innermost, F.struct("line", "run")))
     start = F.col("next.run.line")
-    return look_back(subtotals, _REPORT, [line.desc()], F.min, "next").select(
+    return with_earlier_in_slices(subtotals, _REPORT, [line.desc()], F.min, "next").select(
         *lines.columns,
         F.when(start <= line, F.col("next.line")).alias("parent_line"),
         F.when(start == line, 1).when(start < line, F.col("next.run.sign")).alias("weight"),
     )
 
 
-def _close_all_runs(remaining: DataFrame, look_back: LookBack) -> DataFrame:
+def _close_all_runs(remaining: DataFrame) -> DataFrame:
     """Close runs until none is left. A subtotal takes its lines' place, which exposes the totals of subtotals."""
     links = []
     while True:
-        closed = materialize(_close_runs(remaining, look_back))
+        closed = materialize(_close_runs(remaining))
         found = closed.where(filled("parent_line"))
         links.append(found.select(*_LINE, "parent_line", "weight"))
         if found.isEmpty():
@@ -128,14 +129,6 @@ def _close_all_runs(remaining: DataFrame, look_back: LookBack) -> DataFrame:
         remaining = spread_join(without_parent, found.select(*_REPORT).distinct(), _REPORT, "left_semi")
 
 
-def _infer_parents(lines: DataFrame) -> DataFrame:
-    """Each line's `parent_line` and `weight`, if it has a parent. A statement too long for a task is read in slices."""
-    cents = F.expr("cast(100 * if(basis = 'prior', prior_value, current_value) AS decimal(32, 0)) AS cents")
-    ordinary, hot = split_hot(lines.select(*_LINE, "tag", cents).where(filled("cents")), _REPORT)
-    links = _close_all_runs(ordinary, with_earlier)
-    return links if hot is None else links.union(_close_all_runs(hot, with_earlier_in_slices))
-
-
 def _complete_sum(amount: Column) -> Column:
     """Aggregate: the sum, or null if any of the amounts is missing."""
     return F.when(F.count(amount) == F.count("*"), F.sum(amount))
@@ -159,6 +152,13 @@ def _roll_up(tree: DataFrame) -> DataFrame:
     return stack(levels).groupBy(*_LINE).agg(F.max("height").alias("height"), *totals)
 
 
+def _solve_in_slices(lines: DataFrame) -> DataFrame:
+    """What `solve_statements` gives, for statements of any length, in a few passes per level of the tree."""
+    parents = _close_all_runs(lines.select(*_LINE, "tag", "cents").where(filled("cents")))
+    tree = materialize(lines.drop("cents").join(parents, _LINE, "left"))
+    return tree.join(_roll_up(tree), _LINE, "left").fillna({"height": 0, "leaf_count": 0})
+
+
 def subtotal_tree(pre: DataFrame, num: DataFrame) -> DataFrame:
     """Infer from the figures which lines of each statement add up to which subtotals.
 
@@ -172,9 +172,11 @@ def subtotal_tree(pre: DataFrame, num: DataFrame) -> DataFrame:
     """
     figures = printed_lines(pre, num).where(filled("report", "line", "current_value"))
     details = ["stmt", "tag", "plabel", "current_value", "prior_value", "ddate", "prior_ddate"]
-    lines = materialize(_in_columns(materialize(greatest_per_key(figures, _LINE, details))))
-    tree = materialize(lines.join(_infer_parents(lines), _LINE, "left"))
-    return tree.join(_roll_up(tree), _LINE, "left").fillna({"height": 0, "leaf_count": 0})
+    cents = F.expr("cast(100 * if(basis = 'prior', prior_value, current_value) AS decimal(32, 0))")
+    lines = materialize(_in_columns(materialize(greatest_per_key(figures, _LINE, details))).withColumn("cents", cents))
+    is_long = F.col("line_count") > LINES_IN_ONE_TASK
+    tree, long = solve_statements(lines.where(~is_long).drop("line_count"), _REPORT), lines.where(is_long)
+    return tree if long.isEmpty() else tree.unionByName(_solve_in_slices(long.drop("line_count")))
 
 
 def rendered_statements(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Helpers for building small tables and comparing results."""
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from quarterbook.schemas import QUARTER, TABLE_SCHEMAS
+from quarterbook.session import unique_name
 
 
 def arrow_table(name: str, records: Iterable[Mapping]) -> pa.Table:
@@ -51,6 +53,18 @@ def duckdb_records(data_dir: str, sql: str) -> list[dict]:
         return [dict(zip(result.columns, row)) for row in result.fetchall()]
 
 
+@contextmanager
+def count_jobs(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that, after the block, holds the Spark jobs started in it."""
+    context, group, jobs = spark.sparkContext, unique_name("counted"), []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    jobs += context.statusTracker().getJobIdsForGroup(group)
+
+
 def _sort_key(row: Mapping) -> tuple:
     def key(value):
         if isinstance(value, dict):

@@ -1,6 +1,7 @@
 """Sketches, samples and inferred subtotals, against the exact answers."""
 
 import math
+import random
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from decimal import Decimal
@@ -8,6 +9,7 @@ from operator import itemgetter
 
 import pytest
 
+from quarterbook.analytics import layouts
 from quarterbook.analytics.layouts import statement_hierarchy, subtotal_tree
 from quarterbook.explore import lookups, summaries
 from quarterbook.explore.sampling import filing_sample, is_drawn
@@ -15,7 +17,7 @@ from quarterbook.operators.windows import QUARTILES
 from quarterbook.periods import Period, in_period
 from quarterbook.schemas import RAW_TABLES
 from quarterbook.sources.tables import read_table, read_tables
-from tests.support import assert_same_rows, make, read_records, records
+from tests.support import assert_same_rows, count_jobs, make, read_records, records
 
 COLUMNS = {
     "current": itemgetter("rolled_up_value", "current_value"),
@@ -141,9 +143,9 @@ def test_a_gap_in_one_column_is_bridged_by_the_other_and_gives_no_partial_sum(sp
 
 
 @pytest.mark.parametrize("in_slices", [False, True])
-def test_nested_sums_and_differences_are_found(spark, request, in_slices):
+def test_nested_sums_and_differences_are_found(spark, monkeypatch, in_slices):
     if in_slices:
-        request.getfixturevalue("at_scale")
+        monkeypatch.setattr(layouts, "LINES_IN_ONE_TASK", 0)
     figures = [
         ("Goods", 70, 60), ("Nothing", 0, 0), ("Services", 31, 20), ("Revenue", 101, 80),
         ("Wages", 40, 30), ("Rent", 13, 11), ("Costs", 53, 41),
@@ -155,6 +157,35 @@ def test_nested_sums_and_differences_are_found(spark, request, in_slices):
     assert [tree[8][name] for name in ("height", "leaf_count", "rolled_up_value", "rolled_up_prior")] == [2, 5, 48, 39]
 
 
+def test_long_statements_get_the_same_trees_in_slices(spark, monkeypatch):
+    rng = random.Random(4)
+    keys = [{"adsh": str(filing), "version": "v"} for filing in range(150)]
+    lines = [key | {"report": 1, "line": line, "stmt": "BS", "tag": rng.choice("abcdefgh")} for key in keys for line in range(7)]
+    values = [
+        key | {"tag": tag, "ddate": ddate, "qtrs": 0, "uom": "USD", "value": Decimal(rng.randint(-2, 6))}
+        for key in keys
+        for tag in "abcdefgh"
+        for ddate in (20231231, 20221231)
+        if rng.random() < 0.9
+    ]
+    tables = make(spark, "raw_pre", lines), make(spark, "raw_num", values)
+    expected = records(subtotal_tree(*tables))
+    assert max(row["height"] for row in expected) > 1
+    monkeypatch.setattr(layouts, "LINES_IN_ONE_TASK", 6)
+    assert_same_rows(subtotal_tree(*tables), expected)
+
+
+def test_a_deep_statement_takes_no_more_jobs_than_a_flat_one(spark):
+    def jobs(depth: int) -> int:
+        amounts = [1, *(amount for level in range(depth) for amount in (10 ** (level + 1), int("1" * (level + 2))))]
+        with count_jobs(spark) as started:
+            tree = tree_of(spark, [(f"T{place}", amount, None) for place, amount in enumerate(amounts)])
+        assert tree[len(amounts)]["height"] == depth
+        return len(started)
+
+    assert jobs(9) <= jobs(1) + 1
+
+
 def test_inferred_subtotals_also_add_up_in_the_year_before(spark, sample_dir):
     tree = records(statement_hierarchy(spark, sample_dir))
     subtotals = [row for row in tree if row["height"] > 0]
