@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from quarterbook.operators import skew
-from quarterbook.session import SHARED_FOLDER_SETTING
+from quarterbook.session import SHARED_FOLDER_SETTING, build_session
 from quarterbook.storage.warehouse import Warehouse
 from tests.odd_tables import odd_tables
 from tests.support import write_tables
@@ -17,13 +17,13 @@ from tests.support import write_tables
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     folder = tmp_path_factory.mktemp("spark")
     settings = {
-        "spark.ui.enabled": "false",
+        "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(folder / "catalog"),
         SHARED_FOLDER_SETTING: str(folder / "shared"),
     }
-    session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
 

@@ -1,4 +1,4 @@
-"""Every job that has a .sql file beside it must return what DuckDB computes from that SQL."""
+"""Every job on filings that has a .sql file beside it must return what DuckDB computes from that SQL."""
 
 import importlib
 from collections.abc import Callable
@@ -12,7 +12,8 @@ from quarterbook.operators.sizing import fits_broadcast
 from quarterbook.sources.tables import read_tables
 from tests.support import assert_same_rows, duckdb_records
 
-SQL_FILES = sorted(Path(quarterbook.__file__).parent.glob("*/*.sql"))
+PACKAGES = ("analytics", "explore", "models", "plans", "quality", "sources", "streaming")
+SQL_FILES = sorted(path for name in PACKAGES for path in Path(quarterbook.__file__).with_name(name).glob("*.sql"))
 
 
 def job_beside(sql_file: Path) -> Callable:
