@@ -17,8 +17,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarterbook.functions.arrays import let
 from quarterbook.llm.corpus import read_corpus
-from quarterbook.llm.expressions import let, locate_all, running
+from quarterbook.llm.expressions import locate_all, running
 from quarterbook.operators.sizing import materialize
 from quarterbook.operators.skew import spread_join
 

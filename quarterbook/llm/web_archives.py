@@ -170,7 +170,8 @@ def convert_archives(
     The file's description becomes `warcinfo`, an HTTP capture `response` or `revisit`, and any other
     capture `resource`. Payloads of any length, also empty ones, are kept whole. Damage stops no job: a
     record that the file cuts short is marked as truncated and never deduplicated, and the report counts
-    `skipped_lines` and tells whether a file `is_cut_off`. No files give an empty report.
+    `skipped_lines` and tells whether a file `is_cut_off`. A file of no bytes is passed over, and no files
+    give an empty report.
     """
     listing, folder = _listing(spark, arc_folder, "*.{arc,arc.gz}"), new_folder(spark, warc_folder)
     captures = materialize(_map_files(listing, partial(_list_captures, conversion=conversion), _CAPTURES))
