@@ -4,25 +4,29 @@ Figures are compared in proportion to the filing's total assets, on a logarithmi
 is learned as a median and a spread, so that the very errors being sought do not shift it.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterbook.analytics.figures import ASSETS, company_figures
+from quarterbook.analytics.figures import ASSETS
 from quarterbook.functions.nulls import filled
 from quarterbook.models.facts import ITEM, statement_lines
 from quarterbook.operators.sizing import materialize, settle
 from quarterbook.operators.skew import spread_join
-from quarterbook.operators.windows import greatest_per_key, with_group_total, with_running_total
+from quarterbook.operators.windows import greatest_per_key, with_running_total
 from quarterbook.schemas import FILING
 from quarterbook.sources.tables import read_tables
 from quarterbook.storage.warehouse import Warehouse
 
 NORMS_TABLE = "industry_norms"
 
-# An industry with fewer figures for a tag is judged by the norm of all industries together.
-LEAST_PEERS = 20
+# A norm is blended with the wider one, the industry's with the tag's and that with the norm of all figures,
+# as if the wider one rested on so many figures. Rare tags and small industries are thus judged too.
+WIDER_NORM_PEERS = 3
 ALL_INDUSTRIES = -1
 
+# What a figure's squared deviation counts for if it is not the company's current one on a statement.
+SIDE_WEIGHT = 0.1
+
 # Keeps a tag on which the peers nearly agree from turning small differences into huge deviations.
 LEAST_SPREAD = 0.25
 
@@ -39,57 +43,71 @@ def filing_industries(sub: DataFrame) -> DataFrame:
 
 
 def relative_figures(num: DataFrame, filings: DataFrame, pre: DataFrame) -> DataFrame:
-    """Per filing and tag on its statements, the current figure as a `size` relative to total assets.
+    """Per filing and tag with a value: its most telling figure as a `size` relative to total assets, and a `weight`.
 
-    Flows are scaled to a year. The size is the inverse hyperbolic sine of the percentage: like a
-    logarithm, but defined for 0 and for losses.
+    That is the whole company's figure at the balance sheet date, or else the newest there is. Flows are
+    scaled to a year. Without total assets, the filing's largest balance or else figure takes their place.
+    The size is the inverse hyperbolic sine of the percentage: like a logarithm, but defined for 0 and losses.
     """
-    amounts = company_figures(num).where(F.col("qtrs").between(0, 4) & (F.col("uom") != "shares"))
-    dated = spread_join(amounts, filings.select(*FILING, "industry", "period"), FILING)
+    is_whole = (F.col("segments").isNull() & F.col("coreg").isNull()).alias("is_whole")
+    values = num.where(filled("adsh", "value")).select(*ITEM, is_whole, "ddate", "qtrs", "uom", "value")
+    dated = spread_join(values.fillna({"tag": ""}), filings.select(*FILING, "industry", "period"), FILING, "left")
     yearly = F.col("value").cast("double") * F.when(F.col("qtrs") > 0, 4 / F.col("qtrs")).otherwise(1)
-    current = dated.where(F.col("ddate") == F.col("period")).withColumn("amount", yearly)
-    figures = greatest_per_key(current, [*ITEM, "industry"], ["qtrs", "uom", "amount"])
-    shown = figures.join(statement_lines(pre).select(*ITEM).distinct(), ITEM)
-    marked = settle(shown.withColumn("assets", F.when(F.col("tag") == ASSETS, F.col("amount"))))
-    based = with_group_total(marked, FILING, "assets", "base").where(filled("base") & (F.col("tag") != ASSETS))
-    size = F.asinh(100 * F.col("amount") / F.greatest(F.abs("base"), F.lit(1.0)))
-    return based.select(*ITEM, "industry", size.alias("size"))
+    is_current = F.expr("is_whole AND ddate = period AND qtrs BETWEEN 0 AND 4 AND uom <> 'shares'").eqNullSafe(True)
+    ranking = ["is_current", "is_whole", "ddate", "qtrs", "uom", "amount"]
+    amounts = dated.withColumns({"amount": yearly, "is_current": is_current})
+    shown = statement_lines(pre).select(*ITEM, F.lit(True).alias("shown")).distinct()
+    figures = settle(greatest_per_key(amounts, [*ITEM, "industry"], ranking).join(shown, ITEM, "left"))
+
+    measures = F.col("tag") == ASSETS, F.col("is_current") & (F.col("qtrs") == 0), F.lit(True)
+    base = F.coalesce(*(F.max(F.when(measure, F.abs("amount"))) for measure in measures)).alias("base")
+    size = F.asinh(100 * F.col("amount") / F.greatest("base", F.lit(1.0))).alias("size")
+    weight = F.when(F.col("is_current") & F.col("shown"), 1.0).otherwise(SIDE_WEIGHT).alias("weight")
+    return spread_join(figures, figures.groupBy(*FILING).agg(base), FILING).select(*ITEM, "industry", size, weight)
 
 
 def learn_norms(figures: DataFrame) -> DataFrame:
-    """The `usual` size of each tag and its `spread`, per industry and over all industries."""
-    peers = figures.withColumn("industry", F.explode(F.array_compact(F.array("industry", F.lit(ALL_INDUSTRIES)))))
+    """The `usual` size and its `spread`: per tag and industry, per tag, and with a null tag over all figures."""
+    groups = f"array((tag, industry), (tag, {ALL_INDUSTRIES} AS industry), (NULL AS tag, {ALL_INDUSTRIES} AS industry))"
+    peers = figures.select("size", F.inline(F.expr(groups))).where(filled("industry"))
     quartiles = peers.groupBy("tag", "industry").agg(
         F.count("*").alias("peers"), F.percentile_approx("size", [0.25, 0.5, 0.75], 1000).alias("quartiles")
     )
     lower, median, upper = (F.col("quartiles")[index] for index in range(3))
     spread = F.greatest((upper - lower) / _QUARTILE_DISTANCE, F.lit(LEAST_SPREAD))
-    return quartiles.where(F.col("peers") >= LEAST_PEERS).select(
-        "tag", "industry", "peers", median.alias("usual"), spread.alias("spread")
-    )
+    return quartiles.select("tag", "industry", "peers", median.alias("usual"), spread.alias("spread"))
 
 
 def _deviations(figures: DataFrame, norms: DataFrame) -> DataFrame:
+    pooled = norms.where("tag IS NULL").first() or {"usual": 0.0, "spread": 1.0}
     # One row per tag, with at most one norm for each of the hundred industries.
-    entries = F.collect_list(F.struct("industry", F.struct("usual", "spread")))
-    by_tag = settle(norms.groupBy("tag").agg(F.map_from_entries(entries).alias("norms")))
-    norm = F.coalesce(*(F.try_element_at("norms", key) for key in (F.col("industry"), F.lit(ALL_INDUSTRIES))))
-    deviation = F.abs(F.col("size") - norm["usual"]) / norm["spread"]
-    return spread_join(figures, by_tag, ["tag"]).select(*ITEM, deviation.alias("deviation"))
+    entries = F.collect_list(F.struct("industry", F.struct("peers", "usual", "spread")))
+    by_tag = settle(norms.where(filled("tag")).groupBy("tag").agg(F.map_from_entries(entries).alias("norms")))
+
+    def blended(measure: str) -> Column:
+        estimate = F.lit(pooled[measure])
+        for norm in (F.try_element_at("norms", key) for key in (F.lit(ALL_INDUSTRIES), F.col("industry"))):
+            peers, total = F.zeroifnull(norm["peers"]), F.zeroifnull(norm["peers"] * norm[measure])
+            estimate = (total + WIDER_NORM_PEERS * estimate) / (peers + WIDER_NORM_PEERS)
+        return estimate
+
+    deviation = F.abs(F.col("size") - blended("usual")) / blended("spread")
+    return spread_join(figures, by_tag, ["tag"], "left").select(*ITEM, "weight", deviation.alias("deviation"))
 
 
 def rank_filings(filings: DataFrame, figures: DataFrame, norms: DataFrame) -> DataFrame:
     """Every filing with its `score`, the root mean square of its figures' deviations, and its `review_rank` from 1.
 
-    `top_tag` names the figure to look at first. A filing without any figure to judge has no score and ranks last.
+    `top_tag` names the figure to look at first. Only a filing without any value has no score, and ranks last.
     """
+    square = F.col("weight") * F.pow("deviation", 2)
     scores = _deviations(figures, norms).groupBy(*FILING).agg(
         F.count("*").alias("figure_count"),
         # Cut to six places, so that the order of adding cannot reorder the ranking.
-        F.round(F.sqrt(F.avg(F.pow("deviation", 2))), 6).alias("score"),
-        F.max(F.struct("deviation", "tag")).alias("top"),
+        F.round(F.sqrt(F.avg(square)), 6).alias("score"),
+        F.max(F.struct(square, "deviation", "tag")).alias("top"),
     )
-    scored = settle(filings.drop("period").join(scores, FILING, "left").withColumn("all", F.lit(0)))
+    scored = settle(filings.drop("period").join(scores, FILING, "full").withColumn("all", F.lit(0)))
     return with_running_total(scored, ["all"], [F.desc_nulls_last("score"), *FILING]).select(
         *FILING,
         "cik",

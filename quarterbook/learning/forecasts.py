@@ -1,13 +1,13 @@
 """Forecasting a quarter's revenue from a company's earlier quarters, with one model for all companies.
 
 Revenue follows a company's own seasons and trend, and now and then a figure is wrong by a factor of a
-thousand. The model therefore works on logarithms, relative to the median of the company's recent figures,
-and leaves figures far from that median out of both its features and its training.
+thousand. The model therefore works on logarithms, relative to the median of all the company's earlier
+figures weighted by age, and leaves figures far from that median out of both its features and its training.
 """
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarterbook.analytics.figures import CURRENCY, REVENUE, company_figures, with_filing
@@ -17,31 +17,43 @@ from quarterbook.session import scratch_folder
 from quarterbook.sources.tables import read_tables
 
 LEAST_HISTORY = 3
-RECENT_DATES = 12
 
-# In natural logarithms: a figure more than about 4.5 times off the recent median is not believed.
+# An earlier figure loses half of its weight in so many months.
+HALF_LIFE = 18
+
+# In natural logarithms: a figure more than about 4.5 times off the median is not believed.
 PLAUSIBLE = 1.5
 
-# With fewer examples the weights cannot be estimated, and the seasonal guess is used as it is.
-LEAST_EXAMPLES = 20
+# Training includes imagined examples in which one signal is this far from 0 and the seasonal guess is right.
+# They decide the weights where real examples are few, and fade where those are many.
+PRIOR_STEP = 0.3
 
 SIGNALS = ["seasonal", "older_seasonal", "latest", "growth", "latest_growth"]
 
 
-def _believed_at(month: str) -> str:
-    return f"get(filter(believed, earlier -> earlier.month = {month}), 0).log"
+def _believed(log: str) -> str:
+    return f"if(abs({log} - level) <= {PLAUSIBLE}, {log}, NULL)"
+
+
+def _total(points: str, term: str) -> str:
+    return f"aggregate({points}, 0D, (total, point) -> total + {term})"
 
 
 # From a date's `history` to its signals; each formula may use the ones before it.
 _FORMULAS = {
-    "level": "array_sort(history.log)[size(history) DIV 2]",
-    "believed": f"filter(history, point -> abs(point.log - level) <= {PLAUSIBLE})",
+    "level": f"""aggregate(
+        sort_array(history),
+        named_struct('below_half', {_total("history", "point.weight")} / 2, 'log', 0D),
+        (walk, point) -> if(walk.below_half < 0, walk, (walk.below_half - point.weight AS below_half, point.log AS log))
+    ).log""",
+    "believed": f"filter(history, point -> {_believed('point.log')} IS NOT NULL)",
     "latest": "element_at(believed, -1).log - level",
-    "yearly": f"array_compact(transform(believed, point -> point.log - {_believed_at('point.month - 12')}))",
-    "growth": "coalesce(try_divide(aggregate(yearly, 0D, (total, change) -> total + change), size(yearly)), 0)",
-    "latest_growth": "coalesce(try_element_at(yearly, -1), 0)",
-    "seasonal": f"coalesce({_believed_at('month - 12')} + growth - level, latest)",
-    "older_seasonal": f"coalesce({_believed_at('month - 24')} + 2 * growth - level, seasonal)",
+    "yearly": f"filter(believed, point -> {_believed('point.log - point.change')} IS NOT NULL)",
+    "growth": f"""coalesce(try_divide(
+        {_total("yearly", "point.weight * point.change")}, {_total("yearly", "point.weight")}), 0)""",
+    "latest_growth": "coalesce(try_element_at(yearly, -1).change, 0)",
+    "seasonal": f"coalesce({_believed('year_before')} + growth - level, latest)",
+    "older_seasonal": f"coalesce({_believed('two_years_before')} + 2 * growth - level, seasonal)",
 }
 
 
@@ -56,9 +68,18 @@ def forecast_inputs(actuals: DataFrame) -> DataFrame:
     """The dates with enough history, with the `previous` actual, the usual `level` and signals from earlier dates."""
     company = Window.partitionBy("cik").orderBy("ddate")
     points = actuals.withColumns({"month": month_number(calendar_date(F.col("ddate"))), "log": F.log("actual")})
-    history = F.collect_list(F.struct("month", "log")).over(company.rowsBetween(-RECENT_DATES, -1))
-    inputs = points.withColumns({"previous": F.lag("actual").over(company), "history": history})
-    inputs = inputs.where(F.size("history") >= LEAST_HISTORY)
+    by_month = Window.partitionBy("cik").orderBy("month")
+    for name, months in (("year_before", -12), ("two_years_before", -24)):
+        points = points.withColumn(name, F.min_by("log", "ddate").over(by_month.rangeBetween(months, months)))
+    point = F.struct("log", "month", (F.col("log") - F.col("year_before")).alias("change"))
+    history = F.collect_list(point).over(company.rowsBetween(Window.unboundedPreceding, -1))
+    before = {"previous": F.lag("actual").over(company), "last_month": F.lag("month").over(company), "history": history}
+
+    def weighed(earlier: Column) -> Column:
+        return earlier.withField("weight", F.pow(0.5, (F.col("last_month") - earlier["month"]) / HALF_LIFE))
+
+    inputs = points.withColumns(before).where(F.size("history") >= LEAST_HISTORY)
+    inputs = inputs.withColumn("history", F.transform("history", weighed))
     for name, formula in _FORMULAS.items():
         inputs = inputs.withColumn(name, F.expr(formula))
     return inputs.selectExpr("cik", "ddate", "actual", "previous", "level", "log - level AS label", *SIGNALS)
@@ -68,20 +89,19 @@ def _with_features(inputs: DataFrame) -> DataFrame:
     return inputs.withColumn("features", array_to_vector(F.array(*SIGNALS)))
 
 
-def train_revenue_model(inputs: DataFrame) -> LinearRegressionModel | None:
-    """Weigh the signals by least squares, in one pass; None if there are too few plausible examples."""
-    examples = inputs.where(F.abs("label") <= PLAUSIBLE)
-    if examples.count() < LEAST_EXAMPLES:
-        return None
-    return LinearRegression(solver="normal", regParam=1e-4).fit(_with_features(examples))
+def train_revenue_model(inputs: DataFrame) -> LinearRegressionModel:
+    """Weigh the signals by least squares, in one pass. The fewer the examples, the nearer to the seasonal guess."""
+    step = F.when(F.col("id") % 2 == 0, PRIOR_STEP).otherwise(-PRIOR_STEP)
+    moved = F.floor(F.col("id") / 2)
+    signals = {name: F.when(moved == place, step).otherwise(0.0) for place, name in enumerate(SIGNALS)}
+    imagined = inputs.sparkSession.range(2 * len(SIGNALS), numPartitions=1).withColumns(signals)
+    examples = inputs.where(F.abs("label") <= PLAUSIBLE).select(*SIGNALS, "label")
+    return LinearRegression(solver="normal").fit(_with_features(examples.union(imagined.select(*SIGNALS, "seasonal"))))
 
 
-def forecasts(inputs: DataFrame, model: LinearRegressionModel | None) -> DataFrame:
+def forecasts(inputs: DataFrame, model: LinearRegressionModel) -> DataFrame:
     """Each date's `forecast` beside its actual and the previous one."""
-    if model is None:
-        predicted = inputs.withColumn("prediction", F.col("seasonal"))
-    else:
-        predicted = model.transform(_with_features(inputs))
+    predicted = model.transform(_with_features(inputs))
     change = F.least(F.greatest("prediction", F.lit(-PLAUSIBLE)), F.lit(PLAUSIBLE))
     return predicted.select("cik", "ddate", "actual", "previous", F.exp(F.col("level") + change).alias("forecast"))
 
@@ -90,6 +110,6 @@ def forecast_revenue(spark: SparkSession, data_dir: str, model_path: str | None
     """Learn from the dates before `year`, save the model, and forecast each quarter of that year."""
     inputs = materialize(forecast_inputs(first_reported_revenue(*read_tables(spark, data_dir, "raw_num", "raw_sub"))))
     dated = F.floor(F.col("ddate") / 10000)
-    if model := train_revenue_model(inputs.where(dated < year)):
-        model.save(model_path or scratch_folder(spark, "revenue_model"))
+    model = train_revenue_model(inputs.where(dated < year))
+    model.save(model_path or scratch_folder(spark, "revenue_model"))
     return forecasts(inputs.where(dated == year), model)

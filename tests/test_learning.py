@@ -1,12 +1,15 @@
 """The models, judged on rows that they did not learn from, and on input with nothing to learn."""
 
 import math
+import os
 from collections import Counter
+from decimal import Decimal
 from statistics import median
 
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import functions as F
 
 from quarterbook.learning import amendments, anomalies, classifiers, forecasts, peers, scoring
@@ -92,6 +95,44 @@ def test_forecasts_beat_repeating_the_last_quarter(spark, sample_dir, tmp_path):
     assert_same_rows(scored_later, [row for row in rows if 20240701 <= row["ddate"] <= 20240930])
 
 
+def test_a_model_is_saved_however_few_the_examples(spark, empty_dir, tmp_path):
+    smallest = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    rows = records(forecasts.forecast_revenue(spark, smallest, str(tmp_path / "few")))
+    scored_later = scoring.score_revenues(spark, smallest, str(tmp_path / "few"))
+    assert_same_rows(scored_later.where("ddate DIV 10000 = 2024"), rows)
+    forecasts.forecast_revenue(spark, empty_dir, str(tmp_path / "none"))
+    weights = LinearRegressionModel.load(str(tmp_path / "none")).coefficients
+    assert list(weights) == pytest.approx([float(name == "seasonal") for name in forecasts.SIGNALS], abs=1e-9)
+
+
+def test_the_oldest_figure_of_a_long_history_still_counts(spark):
+    def growth(first: int) -> float:
+        dates = [year * 10000 + day for year in range(2018, 2025) for day in (331, 630, 930, 1231)]
+        rows = [(1, ddate, Decimal(100 if place else first)) for place, ddate in enumerate(dates)]
+        actuals = spark.createDataFrame(rows, "cik bigint, ddate int, actual decimal(38, 10)")
+        return forecasts.forecast_inputs(actuals).where("ddate = 20241231").first()["growth"]
+
+    assert growth(100) == 0 < growth(50) < math.log(2) / 23
+
+
+def test_every_figure_is_judged_and_every_filing_with_values_scored(spark, data_dir):
+    values = read_table(spark, data_dir, "raw_num").where("adsh IS NOT NULL AND value IS NOT NULL")
+    expected = values.groupBy("source_file", "adsh").agg(F.expr("count(DISTINCT coalesce(tag, '')) AS figure_count"))
+    scored = anomalies.filing_anomaly_scores(spark, data_dir).where("score IS NOT NULL")
+    assert_same_rows(scored.select(*expected.columns), records(expected))
+
+
+def test_most_filings_with_one_planted_error_reach_the_top_of_the_queue(spark, sample_dir, warehouse):
+    num, sub, pre = read_tables(spark, sample_dir, "raw_num", "raw_sub", "raw_pre")
+    # Deliberately corrupted for the test: one filing in twenty reports a thousand times its liabilities.
+    chosen = F.crc32("adsh") % 20 == 0
+    wrong = F.when(chosen & (F.col("tag") == "TotalLiabilities"), F.col("value") * 1000).otherwise(F.col("value"))
+    planted = num.withColumn("value", wrong)
+    queue = records(anomalies.review_queue(warehouse, planted, sub, pre).withColumn("bad", chosen))
+    ranks = [row["review_rank"] / len(queue) for row in queue if row["bad"]]
+    assert len(ranks) >= 15 and np.mean(np.array(ranks) <= 0.15) >= 0.8
+
+
 def test_forecast_signals_never_look_ahead(spark, sample_dir):
     actuals = forecasts.first_reported_revenue(*read_tables(spark, sample_dir, "raw_num", "raw_sub"))
     altered = actuals.withColumn("actual", F.expr("if(ddate >= 20240630, 1, actual)"))
