@@ -239,7 +239,7 @@ def _groups(representatives: DataFrame, documents: DataFrame, likeness: Likeness
     """A `component` for each `node` among the representatives that has a link."""
     members = _bucket_members(representatives, likeness)
     involved = broadcast_if_few(materialize(members.selectExpr("explode(array(doc_id, pivot)) AS doc_id").distinct()))
-    texts = materialize(documents.join(involved, "doc_id", "left_semi"))
+    texts = materialize(documents.join(involved, "doc_id", "left_semi").distinct())
     sketches = representatives.join(involved, "doc_id", "left_semi").select("doc_id", "n_shingles", "registers")
     groups = connected_components(_pivot_links(members, sketches, texts, likeness))
 
