@@ -143,7 +143,8 @@ def warc_record(headers: Mapping[str, str | None], block: bytes, compression: in
     """A record as a gzip member of its own, so that an index can point at it. Headers without a value are left out."""
     headers = {**headers, "WARC-Block-Digest": sha1_label(block), "Content-Length": str(len(block))}
     head = "".join(f"{name}: {value}\r\n" for name, value in headers.items() if value)
-    return zlib.compress(b"WARC/1.1\r\n%b\r\n%b\r\n\r\n" % (head.encode(errors="replace"), block), compression, wbits=31)
+    record = b"WARC/1.1\r\n%b\r\n%b\r\n\r\n" % (head.encode(errors="replace"), block)
+    return gzip.compress(record, compression, mtime=0)
 
 
 def warc_records(path: str) -> Iterator[tuple[dict[str, str], bytes]]:

@@ -62,7 +62,8 @@ def _count_grams(batches: Batches, order: int) -> Batches:
             for label in batch["label"].unique():
                 grams, rows = distinct_grams(letters_of(batch["text"].filter(pc.equal(batch["label"], label))), order)
                 spelled = pa.array(grams.view(f"<U{order}").ravel(), pa.string())
-                yield pa.table({"label": pa.repeat(label, len(grams)), "gram": spelled, "count": np.bincount(rows.values)})
+                labels = pa.repeat(label, len(grams))
+                yield pa.table({"label": labels, "gram": spelled, "count": np.bincount(rows.values)})
 
     return sum_by_key(counts(), ["label", "gram"])
 
@@ -124,7 +125,8 @@ class HashedModel:
         table = table.take(pc.sort_indices(pc.utf8_length(table["gram"])))
         points = code_points(table["gram"].combine_chunks())
         sizes, firsts = np.unique(points.lengths, return_index=True)
-        parts = [part.reshape(-1, size) for part, size in zip(np.split(points.values, points.offsets[firsts[1:]]), sizes)]
+        by_size = zip(np.split(points.values, points.offsets[firsts[1:]]), sizes)
+        parts = [part.reshape(-1, size) for part, size in by_size]
         self.grams, rows = np.unique(np.concatenate([_hash_rows(part) for part in parts]), return_index=True)
         self.shares = table["share"].to_numpy()[rows].astype(np.float32)
         self.contexts, rows = np.unique(np.concatenate([_hash_rows(part[:, :-1]) for part in parts]), return_index=True)

@@ -108,7 +108,8 @@ class _ItemIndex:
             inset = (self._sizes[item] - window) * (np.arange(len(item)) % 3) // 2
             item, inset = np.unique([item, inset], axis=1)
             starts = words.offsets[item] + inset
-            self._indexes[window] = HammingIndex(votes.fingerprints(starts, starts + window), search.radius), item, inset
+            index = HammingIndex(votes.fingerprints(starts, starts + window), search.radius)
+            self._indexes[window] = index, item, inset
 
         shingles, shares = (Ragged.of_lists(items[name].combine_chunks()) for name in ("shingles", "weights"))
         owners = shingles.owners()
@@ -158,7 +159,7 @@ def _search_texts(batches: Batches, items: pa.Table, search: LeakSearch) -> Batc
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
-    """One row for each item in a document: `doc_id`, `item_id`, `similarity`, and the span's `first_word` and `n_words`.
+    """A row for each item in a document: `doc_id`, `item_id`, `similarity`, and the span's `first_word` and `n_words`.
 
     Case, punctuation and spacing are ignored. Of equally good spans the first is given. Null and empty
     texts leak nothing, and an item with fewer words than a shingle is too short to be recognised. Texts of

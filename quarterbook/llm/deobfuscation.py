@@ -59,7 +59,8 @@ def _readings(character: str, count: int, inside: bool, last: bool) -> Iterator[
     letters = "" if last and character in _ONLY_INSIDE else LEETSPEAK.get(character, "")
     yield character * count, " ", INTRUSION_COST if inside and letters else 0.0
     for letter in letters:
-        yield from ((letter * times, letter * times, SUBSTITUTION_COST * count) for times in range(1, min(count, 2) + 1))
+        for times in range(1, min(count, 2) + 1):
+            yield letter * times, letter * times, SUBSTITUTION_COST * count
     if inside and not character.isalnum():
         yield "", "", SPACING_COST + (INTRUSION_COST if letters else 0.0)
 

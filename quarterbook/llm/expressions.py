@@ -11,9 +11,9 @@ from quarterbook.functions.arrays import let
 def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """Each of an array's integers combined with all before it, in as many passes as its length has bits."""
 
-    def widen(partial: Column, level: Column) -> Column:
+    def widen(done: Column, level: Column) -> Column:
         reach = F.call_function("shiftleft", F.lit(1), level)
-        return F.transform(partial, lambda own, at: F.when(at < reach, own).otherwise(combine(partial[at - reach], own)))
+        return F.transform(done, lambda own, at: F.when(at < reach, own).otherwise(combine(done[at - reach], own)))
 
     def scan(array: Column) -> Column:
         levels = F.sequence(F.lit(0), F.floor(F.log2(F.greatest(F.size(array), F.lit(1)))).cast("int"))

@@ -56,7 +56,8 @@ def _cross_entropies(documents: DataFrame, key: Column, identifier: LanguageIden
 def _log_confidence(entropy: Column, sharpness: float) -> Column:
     """The log-probability of the language with this cross-entropy. Evidence grows with the root of the length."""
     scale, least = sharpness * F.sqrt("length"), F.array_min("bits")
-    return scale * (least - entropy) - F.log(F.aggregate("bits", F.lit(0.0), lambda z, h: z + F.exp(scale * (least - h))))
+    total = F.aggregate("bits", F.lit(0.0), lambda so_far, other: so_far + F.exp(scale * (least - other)))
+    return scale * (least - entropy) - F.log(total)
 
 
 def _calibrate(identifier: LanguageIdentifier, examples: DataFrame, false_rejections: float) -> LanguageIdentifier:

@@ -96,7 +96,8 @@ def _count_repeated_words(words: Column) -> Column:
         def spelled(rank: Column) -> Column:
             return F.transform(window(rank), lambda at: words[at])
 
-        alike = F.filter(F.sequence(F.lit(1), F.size(keys) - 1), lambda rank, at: keys[rank] <= keys[at].bitwiseOR(mask))
+        ranks = F.sequence(F.lit(1), F.size(keys) - 1)
+        alike = F.filter(ranks, lambda rank, previous: keys[rank] <= keys[previous].bitwiseOR(mask))
         equal = F.filter(alike, lambda rank: spelled(rank) == spelled(rank - 1))
         places = F.transform(equal, lambda rank: F.concat(window(rank), window(rank - 1)))
         return F.size(F.array_distinct(F.flatten(places)))
@@ -107,7 +108,7 @@ def _count_repeated_words(words: Column) -> Column:
 
 
 def text_measures(text: Column) -> Column:
-    """A struct of `n_words`, `word_chars`, `n_symbols`, `n_dup_lines` and `n_repeat_words` for a text that is not null."""
+    """A text's `n_words`, `word_chars`, `n_symbols`, `n_dup_lines` and `n_repeat_words`, as a struct."""
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD))
 
     def measure(words: Column) -> Column:

@@ -13,6 +13,7 @@ those disclose too much as well. Everything runs in built-in functions.
 import codecs
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -142,7 +143,8 @@ def _disclosing_terms(documents: DataFrame, marked: DataFrame, policy: Policy) -
     )
     texts = materialize(texts)
     holders = texts.join(_recurring_entities(texts, policy), "text_hash")
-    holders = materialize(holders.select("text_hash", "copies", "entities", _terms(F.col("text"), policy).alias("terms")))
+    terms = _terms(F.col("text"), policy)
+    holders = materialize(holders.select("text_hash", "copies", "entities", terms.alias("terms")))
     beside = holders.select("text_hash", "copies", "terms", F.inline("entities"))
     beside = beside.withColumn("term", F.explode("terms")).drop("terms")
     together = beside.groupBy("entity", "entity_documents", "term").agg(
@@ -151,12 +153,12 @@ def _disclosing_terms(documents: DataFrame, marked: DataFrame, policy: Policy) -
     together = materialize(together.where(F.col("texts") >= policy.least_texts))
 
     total = F.lit(documents.count())
-    everywhere = documents.select(F.explode(_terms(F.col("text"), policy)).alias("term")).groupBy("term").count()
+    everywhere = documents.select(F.explode(terms).alias("term")).groupBy("term").count()
     information = F.log(total / F.col("entity_documents"))
     mutual = F.log(F.col("joint_documents") / F.col("count")) + information
     weighed = spread_join(together, everywhere, ["term"])
     risky = weighed.where((information > 0) & (mutual >= policy.disclosure * information)).select("entity", "term")
-    found = spread_join(beside.select("text_hash", "entity", "term"), materialize(risky), ["entity", "term"], "left_semi")
+    found = spread_join(beside.select("text_hash", "entity", "term"), materialize(risky), risky.columns, "left_semi")
     return materialize(found.groupBy("text_hash").agg(F.collect_set("term").alias("terms")))
 
 
@@ -201,7 +203,7 @@ def _replace_spans(text: Column, spans: Column) -> Column:
 
         return F.concat_ws("", F.transform(spans, piece), between(F.element_at(covered, -1), F.length(text)))
 
-    return let(F.encode(text, "UTF-32"), lambda wide: let(_covered_before(spans), lambda covered: rewrite(wide, covered)))
+    return let(F.encode(text, "UTF-32"), lambda wide: let(_covered_before(spans), partial(rewrite, wide)))
 
 
 def sanitise(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:

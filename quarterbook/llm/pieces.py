@@ -69,7 +69,8 @@ class PieceModel:
 
         ranks = np.unique([-library.get_score(number) for number in range(self.size)], return_inverse=True)[1].tolist()
         halves = ((piece[:cut], piece[cut:], number) for piece, number in ids.items() for cut in range(1, len(piece)))
-        pairs = ((ids[left] << 32 | ids[right], number) for left, right, number in halves if left in ids and right in ids)
+        known = ((left, right, number) for left, right, number in halves if left in ids and right in ids)
+        pairs = ((ids[left] << 32 | ids[right], number) for left, right, number in known)
         self._pairs = _sorted_table({pair: ranks[number] << 32 | number for pair, number in pairs})
         self._characters = _sorted_table({ord(piece): number for piece, number in ids.items() if len(piece) == 1})
 
@@ -160,7 +161,8 @@ class PieceModel:
         try:
             (texts := content.texts()).validate(full=True)
         except pa.ArrowInvalid:
-            return pa.array([_STRAY_BYTE.sub("\ufffd", row.tobytes().decode(errors="surrogateescape")) for row in content])
+            escaped = (row.tobytes().decode(errors="surrogateescape") for row in content)
+            return pa.array([_STRAY_BYTE.sub("�", text) for text in escaped])
         return texts
 
 

@@ -87,7 +87,7 @@ def url_tokens() -> Column:
 def label_urls(
     pages: DataFrame, rules: Mapping[str, str] = LISTED_RULES, words: Sequence[str] = UNWANTED_WORDS
 ) -> DataFrame:
-    """Examples for mining where nobody has judged pages: a `url` is `blocked` by a listed rule or a word in its host."""
+    """Examples for mining where nobody has judged pages: a `url` is `blocked` by a rule or a word in its host."""
     unwanted = F.arrays_overlap(url_tokens(), F.lit([f"host:{word}" for word in words]).cast("array<string>"))
     return pages.select("url", (unwanted | _listed_rule(rules)["verdict"].eqNullSafe(BLOCK)).alias("blocked"))
 

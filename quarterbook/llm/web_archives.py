@@ -53,7 +53,11 @@ _HEADER_COLUMNS = {
     "refers_to": "warc-refers-to",
     "truncated": "warc-truncated",
 }
-_RECORDS = dict.fromkeys(["path", *_HEADER_COLUMNS, "http_head"], _TEXT) | {"payload_bytes": _NUMBER, "is_intact": _FLAG}
+_RECORDS = {
+    **dict.fromkeys(["path", *_HEADER_COLUMNS, "http_head"], _TEXT),
+    "payload_bytes": _NUMBER,
+    "is_intact": _FLAG,
+}
 _BATCH_BYTES, _ROW_BYTES = 4 << 20, 1024
 
 
@@ -122,7 +126,8 @@ def _revisits_by_file(captures: DataFrame) -> DataFrame:
 def _translate(record: ArcRecord, path: str, original: dict | None) -> tuple[dict, bytes]:
     """The WARC headers and block of an ARC record; of a revisit if it has an `original`."""
     given = {name: value for name, value in record.fields.items() if value not in ("-", "0.0.0.0", "no-type")}
-    headers = {"WARC-Type": record.kind, "WARC-Record-ID": record_id(path, record.offset), "WARC-Date": record.timestamp}
+    identifier = record_id(path, record.offset)
+    headers = {"WARC-Type": record.kind, "WARC-Record-ID": identifier, "WARC-Date": record.timestamp}
     if record.kind == "warcinfo":
         return headers | {"Content-Type": "text/plain"}, record.block
     head, payload = split_http(record.block)
@@ -199,4 +204,5 @@ def read_warc(spark: SparkSession, folder: str, with_payload: bool = True) -> Da
     `is_intact` says that the record has its declared length and SHA-1 digests. A revisit has no payload.
     """
     columns = _RECORDS | ({"payload": pa.binary()} if with_payload else {})
-    return _map_files(_listing(spark, folder, "*.{warc,warc.gz}"), partial(_list_records, with_payload=with_payload), columns)
+    listing = _listing(spark, folder, "*.{warc,warc.gz}")
+    return _map_files(listing, partial(_list_records, with_payload=with_payload), columns)

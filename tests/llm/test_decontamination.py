@@ -28,7 +28,8 @@ def test_fingerprints_are_the_weighted_majorities(window):
 def test_the_index_finds_exactly_the_fingerprints_within_the_radius(radius):
     rng = random.Random(radius)
     entries = [rng.getrandbits(64) for _ in range(40)] * 2
-    queries = [entry ^ sum(1 << bit for bit in rng.sample(range(64), flips)) for entry in entries for flips in range(15)]
+    flips = [sum(1 << bit for bit in rng.sample(range(64), count)) for count in range(15) for _ in entries]
+    queries = [entry ^ flipped for entry, flipped in zip(entries * 15, flips)]
     entries, queries = np.array(entries, np.uint64), np.array(queries, np.uint64)
     found = {pair for part in HammingIndex(entries, radius).search(queries) for pair in zip(*part)}
     assert found == set(zip(*np.nonzero(np.bitwise_count(queries[:, None] ^ entries) <= radius)))
@@ -63,7 +64,8 @@ def test_planted_items_are_found_through_edits_and_in_any_block(spark):
         f"{spelled[2]}\n{spelled[2]}",
     ]
     clean = [" ".join(template), " ".join(rng.sample(items[4], 45)), " ".join(items[4][:22]), " ".join(items[4][22:])]
-    listed = benchmark(spark, [*enumerate(spelled), (2, spelled[2]), (90, None), (91, ""), (92, "word"), (None, spelled[0])])
+    odd_items = [(2, spelled[2]), (90, None), (91, ""), (92, "word"), (None, spelled[0])]
+    listed = benchmark(spark, [*enumerate(spelled), *odd_items])
     given = documents(spark, [*texts, *clean, *ODD_TEXTS], "item_id", "similarity")
     leaks = records(find_leaks(given, listed, LeakSearch(block_words=400)))
     found = {(row["doc_id"], row["item_id"]): (row["first_word"], row["similarity"] == 1) for row in leaks}

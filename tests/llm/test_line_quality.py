@@ -27,7 +27,8 @@ def test_lines_go_where_their_host_repeats_them_and_copies_count_once(spark):
     notice, copied = prose(rng, 45), prose(rng, 60)
     bodies = [prose(rng, 80) for _ in range(4)] + [prose(rng, 10)]
     rows = [{"source": "a", "text": f"Page {page}0 of  9\n{body}\n\n{notice}"} for page, body in enumerate(bodies)]
-    rows += [{"source": "b", "text": f"{prose(rng, 10)}\n{notice}"}] + [{"doc_id": 6, "source": "a", "text": copied}] * 9
+    rows += [{"source": "b", "text": f"{prose(rng, 10)}\n{notice}"}]
+    rows += [{"doc_id": 6, "source": "a", "text": copied}] * 9
     rows[1]["text"] = rows[1]["text"].replace("Page", "\tPAGE")
     given = documents(spark, [*rows, {"doc_id": None}], "kept", "line", "count", "frequent", "document", "host_hash")
     judged = records(judge_quality(given))

@@ -91,7 +91,8 @@ def sanitised(spark) -> dict:
     texts = [f"😀 The Zanzibar clinic of Marwick {word}: ann@mail.example." for word in ("opens", "closes", "moves")]
     texts += [f"The clinic near the market, door {number}" for number in range(20)]
     texts += ["Quill wrote to bob@mail.example"] * 5 + ["\ufeffcall +30569309025904 or 10.0.0.1\ufeff!", "Agent Wren"]
-    texts += [*ODD_TEXTS, "9" * 200_000, "a" * 200_000 + "@", "1.1.1.1; " * 20_000, "a." * 50_000 + "a@b" + ".c" * 50_000]
+    texts += [*ODD_TEXTS, "9" * 200_000, "a" * 200_000 + "@"]
+    texts += ["1.1.1.1; " * 20_000, "a." * 50_000 + "a@b" + ".c" * 50_000]
     given = documents(spark, [*texts, {"doc_id": None}], "spans", "terms", "text_hash", "document", "entity", "count")
     found = records(sanitise(given, Policy(kinds=(*ENTITY_KINDS, EntityKind("name", r"\bWren\b")))))
     assert_same_rows([row["document"] for row in found], records(given))

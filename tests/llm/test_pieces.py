@@ -13,7 +13,7 @@ from quarterbook.llm.corpus import tokenizer_file
 from tests.llm.support import ODD_TEXTS, documents, jumble, prose
 from tests.support import assert_same_rows, read_records, records
 
-PARTS = [" ", " ", "a", "e", "t", "he", "ing", "\n", "\r", "▁", "é", "😀", "𪚥", "中文", ".", "=", "1", "\x00", "<s>", "\ufffd"]
+PARTS = [*"  aet\n\r▁é😀𪚥.=1\x00�", "he", "ing", "中文", "<s>"]
 
 
 @pytest.fixture(scope="module")

@@ -37,7 +37,7 @@ def test_boundaries_take_little_more_than_their_information():
 
 
 def test_encoding_word_by_word_equals_encoding_whole_texts():
-    parts = [" ", " ", "\n", "\r", "\t", "a", "the", "'s", "'", ",", ".", "!", "1", "é", "中", "😀", "\x1c", "\x7f", "\x85"]
+    parts = [*"  \n\r\ta',.!1é中😀\x1c\x7f\x85", "the", "'s"]
     texts = jumble(random.Random(10), [*parts, "\u00a0", "\u2003", "\u3000", "<|endoftext|>"], 4000)
     definition = Path(tokenizer_file(token_files.VOCABULARY_FILE)).read_text()
     expected = [found.ids for found in Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)]

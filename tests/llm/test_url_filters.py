@@ -26,13 +26,15 @@ def labelled_examples() -> list[tuple[str, bool, set[str]]]:
 
 @pytest.fixture(scope="module")
 def mined(spark):
-    rows = [(url, blocked, "extra") for url, blocked, _ in labelled_examples()] + [(None, True, ""), ("http://a", None, "")]
+    rows = [(url, blocked, "extra") for url, blocked, _ in labelled_examples()]
+    rows += [(None, True, ""), ("http://a", None, "")]
     return mine_rules(spark.createDataFrame(rows, "url string, blocked boolean, token string"), MINING)
 
 
 def test_mined_rules_are_the_shortest_strong_combinations(mined):
     examples, strong = labelled_examples(), {}
-    for items in {items for _, _, tokens in examples for size in range(1, 5) for items in combinations(sorted(tokens), size)}:
+    baskets = {tuple(sorted(tokens)) for _, _, tokens in examples}
+    for items in {items for basket in baskets for size in range(1, 5) for items in combinations(basket, size)}:
         labels = [blocked for _, blocked, tokens in examples if tokens.issuperset(items)]
         if sum(labels) >= MINING.support * len(examples) and sum(labels) / len(labels) >= MINING.confidence:
             strong[items] = sum(labels)
@@ -60,7 +62,7 @@ def test_the_longest_listed_rule_decides_and_else_the_mined_ones(spark, mined, a
         None: ("", "", None, "allow"),
     }
     rows = [*enumerate(expected), *[(None, "http://win.net/prize")] * 2]
-    pages = spark.createDataFrame([(*row, "x", "x") for row in rows], "page_id long, url string, host string, rule string")
+    pages = spark.createDataFrame(rows, "page_id long, url string").selectExpr("*", "'x' AS host", "'x' AS rule")
     judged = judge_urls(pages, mined).collect()
     assert len(judged) == len(rows)
     assert {row[0]: row[1:5] for row in judged} == {None: ("win.net", "/prize", None, "block")} | dict(
@@ -70,7 +72,8 @@ def test_the_longest_listed_rule_decides_and_else_the_mined_ones(spark, mined, a
 
 
 def test_a_hot_address_with_many_tokens_does_not_flood_the_mining(spark):
-    rows = [("http://spam.net/" + "/".join(f"w{number}" for number in range(60)), True)] * 50 + [("http://a.net", False)] * 99
+    hot = "http://spam.net/" + "/".join(f"w{number}" for number in range(60))
+    rows = [(hot, True)] * 50 + [("http://a.net", False)] * 99
     rules = records(mine_rules(spark.createDataFrame(rows, "url string, blocked boolean")))
     assert ["host:spam"] in [row["items"] for row in rules] and all(len(row["items"]) == 1 for row in rules)
 

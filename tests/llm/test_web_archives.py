@@ -85,7 +85,7 @@ def test_the_earliest_capture_of_a_payload_stays_and_ties_go_by_position(convert
 def test_the_fields_of_the_second_version_are_carried_over(converted):
     report, _ = converted
     _, (early, _), (serial, _) = warc_records(report["two.arc.gz"]["warc_path"])
-    assert [early[name] for name in ("arc-result-code", "arc-location", "warc-ip-address")] == ["302", "/to", "10.0.0.2"]
+    assert (early["arc-result-code"], early["arc-location"], early["warc-ip-address"]) == ("302", "/to", "10.0.0.2")
     assert (serial["warc-profile"], serial["warc-refers-to-date"]) == (REVISIT_PROFILE, "1996-11-04T14:21:03Z")
     assert "warc-ip-address" not in serial
 
