@@ -63,7 +63,9 @@ def _solved(statement: Iterator[dict]) -> list[dict]:
     return lines
 
 
-def _solve_partition(batches: Iterator[pa.RecordBatch], keys: Sequence[str], layout: pa.Schema) -> Iterator[pa.RecordBatch]:
+def _solve_partition(
+    batches: Iterator[pa.RecordBatch], keys: Sequence[str], layout: pa.Schema
+) -> Iterator[pa.RecordBatch]:
     rows = chain.from_iterable(batch.to_pylist() for batch in batches)
     solved = chain.from_iterable(_solved(statement) for _, statement in groupby(rows, itemgetter(*keys)))
     return (pa.RecordBatch.from_pylist(lines, layout) for lines in batched(solved, _ROWS_PER_BATCH))

@@ -45,7 +45,8 @@ def _new_files(landed: DataFrame, kind: str, seen: DataFrame) -> DataFrame:
     ids = materialize(landed.select("file_id").join(seen.where(F.col("kind") == kind), "file_id", "left_anti"))
     named = landed.drop("file_id", "landed_at", "content").columns
     digest = F.sha2(F.to_json(F.array(F.lit(kind), *named, F.sha2("content", 256))), 256).alias("digest")
-    return landed.join(ids, "file_id", "semi").select(F.lit(kind).alias("kind"), "file_id", QUARTER, "landed_at", digest)
+    unseen = landed.join(ids, "file_id", "semi")
+    return unseen.select(F.lit(kind).alias("kind"), "file_id", QUARTER, "landed_at", digest)
 
 
 def _load_kind(warehouse: Warehouse, landed: DataFrame, kind: str, firsts: DataFrame, batch: int) -> DataFrame:
@@ -56,11 +57,16 @@ def _load_kind(warehouse: Warehouse, landed: DataFrame, kind: str, firsts: DataF
     routes = readable_routes(parsed, ["file_id"], table, unreadable)
     warehouse.discard_batch(routes.tables, batch, by=[QUARTER])
     warehouse.append_batch(routes, parsed, batch, by=[QUARTER], clustered=True)
-    return warehouse.table(unreadable).where(F.col(BATCH) == batch).select(F.lit(kind).alias("kind"), "file_id", "problem")
+    failed = warehouse.table(unreadable).where(F.col(BATCH) == batch)
+    return failed.select(F.lit(kind).alias("kind"), "file_id", "problem")
 
 
 def load_landed_json(
-    warehouse: Warehouse, chunks: DataFrame, documents: DataFrame, period: Period | None = None, run_no: int | None = None
+    warehouse: Warehouse,
+    chunks: DataFrame,
+    documents: DataFrame,
+    period: Period | None = None,
+    run_no: int | None = None,
 ) -> None:
     """Add the files that the warehouse has not seen, of one quarter or all, and define the statement views.
 

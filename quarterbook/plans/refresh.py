@@ -32,7 +32,8 @@ _FINISHED = "_FINISHED"
 
 def archive_history(warehouse: Warehouse) -> LoadHistory:
     """The archives that refreshes have seen, with the rows that each added or the `problem` that rejected it."""
-    return LoadHistory(warehouse, HISTORY_TABLE, f"archive_id bigint, {QUARTER} string, row_count bigint, problem string")
+    columns = f"archive_id bigint, {QUARTER} string, row_count bigint, problem string"
+    return LoadHistory(warehouse, HISTORY_TABLE, columns)
 
 
 def _staging(warehouse: Warehouse, batch: int, name: str) -> str:
@@ -99,7 +100,7 @@ def _stored_counts(warehouse: Warehouse) -> DataFrame:
 
 
 def warehouse_refresh(spark: SparkSession, data_dir: str, second_year: int = 2025) -> DataFrame:
-    """Fill a warehouse, refresh it with the archives landed before `second_year`, then with the rest; count its rows."""
+    """Fill a warehouse, add the archives landed before `second_year` and then the rest, and count its rows."""
     warehouse, raw = Warehouse.scratch(spark, "refreshed"), read_raw_tables(spark, data_dir)
     store = partial(warehouse.replace_quarters, scope=None, clustered=True)
     run_together(spark, (partial(store, name, rows) for name, rows in raw.items()))
@@ -111,4 +112,5 @@ def warehouse_refresh(spark: SparkSession, data_dir: str, second_year: int = 202
     history = refresh_warehouse(warehouse, archives, run_no=2)
     runs = history.where("row_count > 0").groupBy(QUARTER).agg(F.max("run_no").alias("last_run"))
     compared = _stored_counts(warehouse).join(before, [QUARTER, "table_name"], "left").join(runs, QUARTER, "left")
-    return compared.fillna(0).selectExpr(QUARTER, "table_name", "row_count", "row_count - before AS added_rows", "last_run")
+    added = (F.col("row_count") - F.col("before")).alias("added_rows")
+    return compared.fillna(0).select(QUARTER, "table_name", "row_count", added, "last_run")

@@ -177,7 +177,8 @@ def test_loading_one_quarter_leaves_the_files_of_the_others(spark, warehouse, or
         return {path for path in stored if "source_file=2023Q1" in path}
 
     members = dict.fromkeys(REQUIRED_FILES, b"adsh\ttag\na\tT\t1\tBS\t0\tH\tT\n")
-    earlier = [{"archive_id": 1, "content": zipped(members)}, {"archive_id": 2, "content": zipped({"num.txt": b"adsh\nb"})}]
+    contents = zipped(members), zipped({"num.txt": b"adsh\nb"})
+    earlier = [{"archive_id": number, "content": content} for number, content in enumerate(contents)]
     *before, last = (LOADS[name] for name in order.split())
     for load in before:
         load(warehouse, make(spark, "zip_archives", earlier))

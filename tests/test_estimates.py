@@ -160,7 +160,8 @@ def test_nested_sums_and_differences_are_found(spark, monkeypatch, in_slices):
 def test_long_statements_get_the_same_trees_in_slices(spark, monkeypatch):
     rng = random.Random(4)
     keys = [{"adsh": str(filing), "version": "v"} for filing in range(150)]
-    lines = [key | {"report": 1, "line": line, "stmt": "BS", "tag": rng.choice("abcdefgh")} for key in keys for line in range(7)]
+    places = [{"report": 1, "line": line, "stmt": "BS"} for line in range(7)]
+    lines = [key | place | {"tag": rng.choice("abcdefgh")} for key in keys for place in places]
     values = [
         key | {"tag": tag, "ddate": ddate, "qtrs": 0, "uom": "USD", "value": Decimal(rng.randint(-2, 6))}
         for key in keys

@@ -46,7 +46,7 @@ def plain_contents(kind: str, content: bytes | str) -> tuple[int, list] | None:
 def test_every_json_file_is_accounted_for(spark, data_dir):
     expected, seen = [], set()
     for kind in ("chunk", "document"):
-        for file in sorted(read_records(data_dir, f"json_{kind}s"), key=lambda row: (row["landed_at"], row[f"{kind}_id"])):
+        for file in sorted(read_records(data_dir, f"json_{kind}s"), key=itemgetter("landed_at", f"{kind}_id")):
             identity = kind, file["source_file"], file.get("file_name"), file["content"]
             contents = None if identity in seen else plain_contents(kind, file["content"])
             rows, filings = contents or (0, [])
@@ -67,7 +67,8 @@ def test_a_stopped_json_load_doubles_nothing_whatever_runs_next(spark, warehouse
     chunk = {"file_name": "n", "landed_at": datetime(2024, 1, 1), "content": gzip.compress(b'[{"adsh": "a"}, 1]')}
     quarters = ["2023Q1", "2023Q2", "2023Q3", "2023Q1"]
     rows = [chunk | {"chunk_id": number, "source_file": quarter} for number, quarter in enumerate(quarters)]
-    chunks, documents = make(spark, "json_chunks", rows), make(spark, "json_documents", [{"document_id": 0, "content": "null"}])
+    chunks = make(spark, "json_chunks", rows)
+    documents = make(spark, "json_documents", [{"document_id": 0, "content": "null"}])
     json_warehouse.load_landed_json(warehouse, chunks.where("chunk_id = 3"), documents)
     first_files = set(warehouse.table("json_records").inputFiles())
     with monkeypatch.context() as patched, pytest.raises(Stopped):
@@ -119,15 +120,17 @@ def test_refreshed_tables_hold_the_old_and_the_new_rows(spark, data_dir):
 def test_a_refresh_that_stops_at_every_step_ends_like_a_full_rebuild(spark, warehouse, monkeypatch):
     content = zipped(dict.fromkeys(FILE_NAMES.values(), b"adsh\ttag\tstmt\tvalue\na\tCash\tBS\t5\n"))
     quarters = ["2023Q1", "2023Q2", "2023Q2"]
-    rows = [{"archive_id": number, "source_file": quarter, "content": content} for number, quarter in enumerate(quarters)]
+    rows = [{"archive_id": number, "source_file": label, "content": content} for number, label in enumerate(quarters)]
     archives = make(spark, "zip_archives", [*rows, {"archive_id": 3, "content": content[:40]}])
     refresh.refresh_warehouse(warehouse, archives.where("archive_id < 2"))
-    untouched = {path for name in ("raw_num", METRICS_TABLE) for path in warehouse.table(name).inputFiles() if "Q1" in path}
+    stored = warehouse.table("raw_num").inputFiles() + warehouse.table(METRICS_TABLE).inputFiles()
+    untouched = [path for path in stored if "2023Q1" in path]
 
     def stop_among_the_moves(session, draft: str, path: str, publish=files.publish) -> None:
         (stop if "raw_pre" in path else publish)(session, draft, path)
 
-    for step in ((LoadHistory, "record", stop), (files, "publish", stop_among_the_moves), (refresh, "write_metrics_table", stop)):
+    before_the_record, before_the_metrics = (LoadHistory, "record", stop), (refresh, "write_metrics_table", stop)
+    for step in (before_the_record, (files, "publish", stop_among_the_moves), before_the_metrics):
         with monkeypatch.context() as patched, pytest.raises(Stopped):
             patched.setattr(*step)
             refresh.refresh_warehouse(warehouse, archives)

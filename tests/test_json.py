@@ -143,7 +143,8 @@ def test_of_repeated_keys_the_last_wins_and_no_row_is_lost(spark, tmp_path):
 
 
 def test_reading_element_by_element_takes_only_well_formed_arrays(spark):
-    texts = ["[]", '[NaN, null, {"a": "NaN"}, [1]]', "[1],2", "[1] [2]", "[1", "['a']", "[Infinity]", "[1,]", "{}", "7", ""]
+    malformed = ["[1],2", "[1] [2]", "[1", "['a']", "[Infinity]", "[1,]", "{}", "7", ""]
+    texts = ["[]", '[NaN, null, {"a": "NaN"}, [1]]', *malformed]
     found = spark.createDataFrame(zip(texts), "text string").select(F.to_json(separate_elements(F.col("text"))))
     assert [row[0] for row in found.collect()] == ["[]", '[null,null,{"a":"NaN"},[1]]', *[None] * 9]
 

@@ -180,7 +180,8 @@ def test_a_stopped_merge_is_invisible_and_can_be_repeated(spark, warehouse):
 def test_a_merge_writes_the_rows_of_its_companies_only(spark, warehouse):
     table = companies.company_history_table(warehouse)
     for filed, count in enumerate((600, 30)):
-        companies.merge_company_history(table, make(spark, "raw_sub", [{"cik": n, "filed": filed} for n in range(count)]))
+        filings = make(spark, "raw_sub", [{"cik": cik, "filed": filed} for cik in range(count)])
+        companies.merge_company_history(table, filings)
     assert [layer.row_count for layer in table.layers()] == [600, 30]
     expected = records(table.read())
     table.compact()
@@ -248,7 +249,7 @@ def test_repeated_names_and_nested_columns_survive_an_export(spark, warehouse, t
 
 def test_the_fact_schema_has_the_metrics_and_can_be_read_only(spark, tmp_path):
     data_dir = write_tables(tmp_path, {})
-    assert "percentage_of_total" in adhoc_sql(spark, data_dir, "FROM financial_metrics SELECT *", read_only=True).columns
+    assert "percentage_of_total" in adhoc_sql(spark, data_dir, "TABLE financial_metrics", read_only=True).columns
     for text in ("INSERT INTO raw_sub (adsh) VALUES ('a')", "WITH a AS (TABLE raw_sub) INSERT INTO raw_sub TABLE a"):
         with pytest.raises(QueryError, match="PARSE_SYNTAX_ERROR"):
             adhoc_sql(spark, data_dir, text, "raw", read_only=True)

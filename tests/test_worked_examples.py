@@ -43,9 +43,10 @@ def check(spark, tmp_path) -> Callable[..., None]:
 
 
 def test_the_later_number_wins_among_filings_of_one_day(check):
-    sub = [filing("b"), filing("a"), filing("a"), filing("c", form="10-K/A"), filing("d", form="10-K/A/A"), filing("e", None)]
+    sub = [*map(filing, "baa"), filing("c", form="10-K/A"), filing("d", form="10-K/A/A"), filing("e", None)]
     expected = [("10-K", "a", "c", 3, True), ("10-K/A", "d", "d", 1, True)]
-    check(filings.effective_filings, "base_form original_adsh effective_adsh filing_count amended", expected, raw_sub=sub)
+    columns = "base_form original_adsh effective_adsh filing_count amended"
+    check(filings.effective_filings, columns, expected, raw_sub=sub)
 
 
 def test_a_null_beside_a_number_is_a_repeat_but_no_conflict(check):
@@ -55,7 +56,7 @@ def test_a_null_beside_a_number_is_a_repeat_but_no_conflict(check):
 
 
 def test_repeated_definitions_multiply_no_count(check):
-    num = [value("Flow", 1), value("Flow", 1), value("Flow", 1, qtrs=None), value("Head", 1), value("Flow", 1, version=None)]
+    num = [value("Flow", 1)] * 2 + [value("Flow", 1, qtrs=None), value("Head", 1), value("Flow", 1, version=None)]
     tag = [entry("Flow", iord="D"), entry("Flow", iord="D"), entry("Head", abstract=1, iord="I")]
     columns = "value_rows undefined_rows abstract_rows wrong_period_rows"
     check(audits.taxonomy_conformance, columns, [(5, 1, 1, 2)], raw_num=num, raw_tag=tag)
@@ -73,7 +74,8 @@ def test_fanout_counts_pairs_and_never_matches_null_tags(check):
     num = [value("Twice", 1), value("Twice", 1), value("Equity", 1), value(None, 1)]
     pre = [line("Twice"), line("Twice", stmt="CF"), line("Equity", stmt="EQ"), line(None), line("Alone", "b")]
     columns = "adsh value_rows line_rows joined_rows dropped_values multiplied_values empty_lines"
-    check(audits.join_fanout_audit, columns, [("a", 4, 3, 4, 2, 2, 1), ("b", 0, 1, 0, 0, 0, 1)], raw_num=num, raw_pre=pre)
+    expected = [("a", 4, 3, 4, 2, 2, 1), ("b", 0, 1, 0, 0, 0, 1)]
+    check(audits.join_fanout_audit, columns, expected, raw_num=num, raw_pre=pre)
 
 
 def test_the_balance_uses_the_greatest_whole_company_figures(check):
@@ -85,7 +87,7 @@ def test_the_balance_uses_the_greatest_whole_company_figures(check):
 
 
 def test_each_member_of_one_axis_counts_once(check):
-    segments = [("Region=N;", 3), ("Region=N", 4), (";Region=S=1;", 5), ("Region=E;Kind=X;", 9), ("Region", 9), (None, 10)]
+    segments = [("Region=N;", 3), ("Region=N", 4), (";Region=S=1;", 5), ("Region=E;A=X;", 9), ("Region", 9), (None, 10)]
     num = [value("Sales", amount, segments=text) for text, amount in segments] + [value("Cost", 2, segments="Kind=X")]
     expected = [("Sales", "Region", 2, 9, 1), ("Cost", "Kind", 1, 2, None)]
     check(audits.segment_reconciliation, "tag axis member_count member_sum difference", expected, raw_num=num)
@@ -100,14 +102,16 @@ def test_outliers_are_a_hundred_times_off_the_lower_median(check):
 
 def test_fundamentals_take_the_longest_revenue_period_and_keep_empty_filings(check):
     num = [value("TotalRevenue", 9, qtrs=1), value("TotalRevenue", 8, qtrs=4), value("TotalRevenue", 7, qtrs=5)]
-    num += [value("NetResult", 5, qtrs=1), value("NetResult", 2, qtrs=4), value("TotalAssets", 0), value("TotalLiabilities", 1)]
+    num += [value("NetResult", 5, qtrs=1), value("NetResult", 2, qtrs=4)]
+    num += [value("TotalAssets", 0), value("TotalLiabilities", 1)]
     expected = [("a", 4, 8, 0.25, None), ("b", None, None, None, None)]
     columns = "adsh flow_qtrs revenue net_margin debt_ratio"
     check(fundamentals.filing_fundamentals, columns, expected, raw_num=num, raw_sub=[filing(), filing(), filing("b")])
 
 
 def test_the_comparative_figure_has_the_same_length_and_the_sign_turns_last(check):
-    num = [value("Cost", 5, qtrs=4), value("Cost", 6, qtrs=4), value("Cost", 9, qtrs=1), value("Cost", 8, qtrs=1, ddate=20230930)]
+    num = [value("Cost", 5, qtrs=4), value("Cost", 6, qtrs=4), value("Cost", 9, qtrs=1)]
+    num.append(value("Cost", 8, qtrs=1, ddate=20230930))
     num.append(value("Cost", 3, qtrs=4, ddate=YEAR_BEFORE))
     pre = [line("Cost", line=2, negating=1)] * 2 + [line("Heading", line=1)]
     expected = [(1, None, None, None), (2, -6, YEAR_BEFORE, -3), (2, -6, YEAR_BEFORE, -3)]
@@ -118,22 +122,26 @@ def test_growth_uses_the_latest_report_and_the_size_of_a_negative_base(check):
     reported = [("a", 20211231, 0), ("a", YEAR_BEFORE, 99), ("b", YEAR_BEFORE, -4), ("b", YEAR_END, 2)]
     num = [value("TotalRevenue", amount, adsh, ddate=ddate, qtrs=4) for adsh, ddate, amount in reported]
     expected = [(0, None, None), (-4, 0, None), (2, -4, 1.5)]
-    check(fundamentals.revenue_growth, "revenue prior_revenue growth", expected, raw_num=num, raw_sub=[filing(), filing("b")])
+    sub = [filing(), filing("b")]
+    check(fundamentals.revenue_growth, "revenue prior_revenue growth", expected, raw_num=num, raw_sub=sub)
 
 
 def test_quarters_are_derived_from_the_year_to_date_unless_reported(check):
-    reported = [(20230331, 1, 10), (20230630, 2, 25), (20230930, 3, 45), (20230930, 1, 21), (YEAR_END, 4, 70), (20240630, 2, 9)]
+    reported = [(20230331, 1, 10), (20230630, 2, 25), (20230930, 3, 45), (20230930, 1, 21), (YEAR_END, 4, 70)]
+    reported.append((20240630, 2, 9))
     num = [value("NetResult", amount, ddate=ddate, qtrs=qtrs) for ddate, qtrs, amount in reported]
     expected = [(202303, 10, False, None), (202306, 15, True, None), (202309, 21, False, None), (202312, 25, True, 71)]
     columns = "end_month quarter_value derived trailing_year"
-    check(fundamentals.quarterly_flows, columns, [*expected, (202406, None, False, None)], raw_num=num, raw_sub=[filing()])
+    expected.append((202406, None, False, None))
+    check(fundamentals.quarterly_flows, columns, expected, raw_num=num, raw_sub=[filing()])
 
 
 def test_a_figure_that_was_changed_back_is_not_restated(check):
     num = [value("Back", amount, adsh) for adsh, amount in zip("abc", (1, 2, 1))]
     num += [value("Moved", amount, adsh) for adsh, amount in zip("aac", (1, 3, 7))]
     columns = "tag first_adsh last_adsh report_count difference"
-    check(revisions.restated_values, columns, [("Moved", "a", "c", 2, 4)], raw_num=num, raw_sub=list(map(filing, "abcc")))
+    sub = list(map(filing, "abcc"))
+    check(revisions.restated_values, columns, [("Moved", "a", "c", 2, 4)], raw_num=num, raw_sub=sub)
 
 
 def test_assets_are_known_from_their_filing_and_an_older_date_never_replaces_a_newer(check):
@@ -145,7 +153,8 @@ def test_assets_are_known_from_their_filing_and_an_older_date_never_replaces_a_n
 
 def test_margins_are_interpolated_and_need_revenue(check):
     figures = {"a": (4, -1), "b": (4, 1), "c": (0, 1)}
-    num = [value(tag, amount, adsh, qtrs=4) for adsh in figures for tag, amount in zip(("TotalRevenue", "NetResult"), figures[adsh])]
+    tags = "TotalRevenue", "NetResult"
+    num = [value(tag, amount, adsh, qtrs=4) for adsh in figures for tag, amount in zip(tags, figures[adsh])]
     sub = [filing("a", 1), filing("b", 2, sic=1299), filing("c", 3)] * 2
     columns = "industry_group company_count p25 p50 p75 loss_share"
     check(fundamentals.industry_benchmarks, columns, [(12, 2, -0.125, 0, 0.125, 0.5)], raw_num=num, raw_sub=sub)
@@ -161,7 +170,8 @@ def test_tied_companies_rank_by_number_and_shares_count_the_unlisted(check):
 def test_custom_lines_count_under_the_greatest_industry_of_their_filing(check):
     pre = [line("Own"), line("Own"), line("Own", version="w"), line("Usual"), line("Own", "unlisted")]
     tables = {"raw_pre": pre, "raw_sub": [filing(sic=7), filing(sic=None)], "raw_tag": [entry("Own", custom=1)] * 2}
-    check(taxonomy.custom_tag_usage, "sic line_count custom_lines custom_tags custom_share", [(7, 4, 2, 1, 0.5)], **tables)
+    columns = "sic line_count custom_lines custom_tags custom_share"
+    check(taxonomy.custom_tag_usage, columns, [(7, 4, 2, 1, 0.5)], **tables)
 
 
 def test_a_null_form_is_a_group_beside_its_subtotal(check):
@@ -173,7 +183,8 @@ def test_a_null_form_is_a_group_beside_its_subtotal(check):
 def test_equally_similar_labels_go_to_the_least_tag(check):
     tag = [entry("B", tlabel="Net sales"), entry("A", tlabel="Gross sales")]
     tag += [entry("Tie", custom=1, tlabel="SALES, sales"), entry("Far", custom=1, tlabel="sales tax due")]
-    check(taxonomy.custom_tag_mapping, "tag standard_tag similarity", [("Tie", "A", 0.5), ("Far", None, None)], raw_tag=tag)
+    expected = [("Tie", "A", 0.5), ("Far", None, None)]
+    check(taxonomy.custom_tag_mapping, "tag standard_tag similarity", expected, raw_tag=tag)
 
 
 def test_families_follow_chains_through_companies_that_never_file(check):
@@ -183,7 +194,8 @@ def test_families_follow_chains_through_companies_that_never_file(check):
 
 
 def test_names_lead_to_the_latest_renaming_or_into_a_cycle(check):
-    renamings = [(" a ", "z", 1), ("a", "c", 2), ("A", "b", 2), ("b", "d", 3), ("d", "D", 4), ("x", "y", 1), ("y", "x", 2)]
+    renamings = [(" a ", "z", 1), ("a", "c", 2), ("A", "b", 2), ("b", "d", 3), ("d", "D", 4)]
+    renamings += [("x", "y", 1), ("y", "x", 2)]
     sub = [filing(former=former, name=name, filed=filed) for former, name, filed in renamings]
     expected = [("A", "D", 2, False), ("B", "D", 1, False), ("X", None, None, True), ("Y", None, None, True)]
     check(companies.name_lineage, "former_name current_name hops cyclic", expected, raw_sub=sub)
@@ -203,8 +215,8 @@ def test_advisory_formats_pass_valid_values_and_nulls(check):
 
 
 def test_every_line_of_a_landed_file_is_accounted_for(check):
-    numbered = [("num.txt", 1, "h"), ("num.txt", 2, ""), ("num.txt", 4, "x"), ("pre.txt", 2, "x"), ("notes.txt", 1, "x")]
-    lines = [{"delivery_id": 1, "file_name": name, "line_no": number, "content": text} for name, number, text in numbered]
+    numbered = [("num.txt", 1, "h"), ("num.txt", 2, ""), ("num.txt", 4, "x"), ("pre.txt", 2, "x"), ("notes", 1, "x")]
+    lines = [{"delivery_id": 1, "file_name": name, "line_no": place, "content": text} for name, place, text in numbered]
     expected = [("num.txt", True, 1, 1, 0, 1), ("pre.txt", False, 0, 1, 1, 0)]
     columns = "file_name has_header empty_lines lost_lines skipped_lines loaded_rows"
     check(landing.load_reconciliation, columns, expected, tsv_lines=lines)
