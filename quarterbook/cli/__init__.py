@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from quarterbook.cli import loading, reading
-from quarterbook.cli.options import Arguments
+from quarterbook.cli.options import Arguments, Command
 from quarterbook.explore.lookups import DISPLAY_ROWS
 from quarterbook.explore.sql import QueryError
 from quarterbook.operators.sizing import temporary_steps
@@ -19,12 +19,18 @@ from quarterbook.storage.warehouse import LoadMismatch, NameTaken
 
 def build_parser() -> argparse.ArgumentParser:
     """The commands and their options."""
-    parser = argparse.ArgumentParser(prog="quarterbook", description=__doc__)
-    parser.add_argument("--master", help="where Spark runs; by default what spark-submit was told")
+    parser = parser_of([*loading.COMMANDS, *reading.COMMANDS], "quarterbook", __doc__)
     parser.add_argument("--schema", help="the warehouse's name in the catalog; by default one made from its folder")
+    return parser
+
+
+def parser_of(offered: Sequence[Command], program: str, description: str) -> argparse.ArgumentParser:
+    """A parser for some commands, whose result `run` takes."""
+    parser = argparse.ArgumentParser(prog=program, description=description)
+    parser.add_argument("--master", help="where Spark runs; by default what spark-submit was told")
     parser.add_argument("--rows", type=int, default=DISPLAY_ROWS, help="the most rows to show")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for command in (*loading.COMMANDS, *reading.COMMANDS):
+    for command in offered:
         added = commands.add_parser(command.run.__name__, help=command.run.__doc__, description=command.run.__doc__)
         added.set_defaults(run=command.run)
         for add_option in command.options:
