@@ -15,13 +15,16 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def first_with(ordered: Column, field: str, wanted: Column) -> Column:
-    """The first struct whose `field` is `wanted`, or null, by binary search of an array in the order of that field."""
+def first_with(ordered: Column, wanted: Column, key: Callable[[Column], Column] = lambda element: element) -> Column:
+    """The first element whose `key` is `wanted`, or null, by binary search of an array in the order of that key."""
 
-    def advance(passed: Column, level: Column) -> Column:
-        further = passed + F.call_function("shiftleft", F.lit(1), level)
-        return F.when(F.get(ordered, further - 1)[field] < wanted, further).otherwise(passed)
+    def search(target: Column) -> Column:
+        def advance(passed: Column, level: Column) -> Column:
+            further = passed + F.call_function("shiftleft", F.lit(1), level)
+            return F.when(key(F.get(ordered, further - 1)) < target, further).otherwise(passed)
 
-    levels = F.sequence(F.floor(F.log2(F.size(ordered) + 1)).cast("int"), F.lit(0))
-    found = F.get(ordered, F.aggregate(levels, F.lit(0), advance))
-    return let(found, lambda element: F.when(element[field] == wanted, element))
+        levels = F.sequence(F.floor(F.log2(F.size(ordered) + 1)).cast("int"), F.lit(0))
+        found = F.get(ordered, F.aggregate(levels, F.lit(0), advance))
+        return let(found, lambda element: F.when(key(element) == target, element))
+
+    return let(wanted, search)

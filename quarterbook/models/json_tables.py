@@ -92,7 +92,7 @@ def document_values(documents: DataFrame) -> DataFrame:
 
     def named_values(filings: Column) -> Column:
         def named(record: Column) -> Column:
-            name = let(string_field(record, "adsh"), lambda adsh: first_with(filings, "adsh", adsh)["name"])
+            name = first_with(filings, string_field(record, "adsh"), key=lambda found: found["adsh"])["name"]
             return F.struct(record.alias("record"), name.alias("company_name"))
 
         return F.transform(_elements("num"), named)
