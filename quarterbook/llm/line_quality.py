@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterbook.functions.arrays import let
+from quarterbook.functions.arrays import first_with, let
 from quarterbook.llm.corpus import read_corpus
 from quarterbook.operators.sizing import materialize
 from quarterbook.operators.skew import spread_join
@@ -55,7 +55,7 @@ def _line_hash(line: Column) -> Column:
 
 
 def frequent_lines(documents: DataFrame, limits: QualityLimits = QualityLimits(), host: str = "source") -> DataFrame:
-    """Per `host_hash`, the hashes of the `frequent` lines. Exact copies of a text count once.
+    """Per `host_hash`, the hashes of the `frequent` lines, ascending. Exact copies of a text count once.
 
     Counting spreads by line and text, so neither a large host nor a ubiquitous line meets in one task. A
     host's list is bounded whatever its size: at most its mean lines per text divided by `line_share`.
@@ -69,7 +69,7 @@ def frequent_lines(documents: DataFrame, limits: QualityLimits = QualityLimits()
     hosts = counts.where("line IS NULL").select("host_hash", F.col("count").alias("texts"))
     lines = spread_join(counts.where("line IS NOT NULL"), hosts, ["host_hash"])
     above = lines.where(F.col("count") > limits.line_share * F.col("texts"))
-    return materialize(above.groupBy("host_hash").agg(F.collect_list("line").alias("frequent")))
+    return materialize(above.groupBy("host_hash").agg(F.sort_array(F.collect_list("line")).alias("frequent")))
 
 
 def _count_repeated_words(words: Column) -> Column:
@@ -134,7 +134,7 @@ def _remove_lines(text: Column, frequent: Column) -> Column:
         )
 
     def mark(line: Column) -> Column:
-        goes = F.coalesce(F.array_contains(frequent, _line_hash(line)), F.lit(False))
+        goes = first_with(frequent, _line_hash(line)).isNotNull()
         return F.struct(line.alias("content"), goes.alias("goes"))
 
     return let(F.transform(F.split(text, "\n"), mark), part)

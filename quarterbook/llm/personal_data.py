@@ -18,7 +18,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterbook.functions.arrays import let
+from quarterbook.functions.arrays import first_with, let
 from quarterbook.llm.corpus import read_corpus
 from quarterbook.llm.expressions import locate_all, running
 from quarterbook.operators.sizing import materialize
@@ -137,7 +137,7 @@ def _recurring_entities(texts: DataFrame, policy: Policy) -> DataFrame:
 
 
 def _disclosing_terms(documents: DataFrame, marked: DataFrame, policy: Policy) -> DataFrame:
-    """Per `text_hash` of the `marked` rows, the `terms` and general forms that disclose one of its entities."""
+    """Per `text_hash` of the `marked` rows, the sorted `terms` and general forms that disclose an entity of it."""
     texts = marked.groupBy("text_hash").agg(
         F.count("*").alias("copies"), F.first("document.text").alias("text"), F.first("spans").alias("spans")
     )
@@ -159,17 +159,17 @@ def _disclosing_terms(documents: DataFrame, marked: DataFrame, policy: Policy) -
     weighed = spread_join(together, everywhere, ["term"])
     risky = weighed.where((information > 0) & (mutual >= policy.disclosure * information)).select("entity", "term")
     found = spread_join(beside.select("text_hash", "entity", "term"), materialize(risky), risky.columns, "left_semi")
-    return materialize(found.groupBy("text_hash").agg(F.collect_set("term").alias("terms")))
+    return materialize(found.groupBy("text_hash").agg(F.sort_array(F.collect_set("term")).alias("terms")))
 
 
 def _term_spans(text: Column, terms: Column, policy: Policy) -> Column:
     def span(word: Column) -> Column:
         value = word["value"]
-        hides = (F.length(value) > policy.stem_length) & ~F.array_contains(terms, _stem(F.lower(value), policy))
+        hides = (F.length(value) > policy.stem_length) & first_with(terms, _stem(F.lower(value), policy)).isNull()
         kind = F.when(hides, "generalised").otherwise("removed")
         return _span(word, len(policy.kinds), kind, F.when(hides, _stem(value, policy)).otherwise("[REDACTED]"))
 
-    words = F.filter(locate_all(text, _TERM), lambda word: F.array_contains(terms, F.lower(word["value"])))
+    words = F.filter(locate_all(text, _TERM), lambda word: first_with(terms, F.lower(word["value"])).isNotNull())
     return F.transform(words, span)
 
 

@@ -1,6 +1,7 @@
 """The quality rules against their SQL, and on hosts worked out by hand."""
 
 import random
+from itertools import product
 
 from quarterbook.llm.line_quality import QualityLimits, judge_quality, quality_verdicts
 from tests.llm.support import ODD_TEXTS, documents, is_native, jumble, prose, sql_records, write_documents
@@ -43,5 +44,11 @@ def test_lines_go_where_their_host_repeats_them_and_copies_count_once(spark):
     assert not any(row["n_removed_lines"] for row in records(lenient))
 
 
+def test_long_documents_that_share_all_their_lines_are_depleted(spark):
+    shared = "\n".join(map("".join, product("abcdefghij", repeat=4)))
+    judged = judge_quality(documents(spark, [f"{shared}\n{title}" for title in "vwxyz"]))
+    assert judged.selectExpr("n_removed_lines", "depleted", "length(text)").collect() == [(10_000, True, 1)] * 5
+
+
 def test_no_documents_give_no_verdicts(spark):
     assert judge_quality(documents(spark, [])).collect() == []
