@@ -14,10 +14,9 @@ from quarterbook.models.staging import staged_values
 from quarterbook.operators.sizing import fits_broadcast, materialize
 from quarterbook.operators.skew import HotKeys, spread_join
 from quarterbook.operators.windows import with_group_total
-from quarterbook.periods import Period
 from quarterbook.schemas import FILING, STATEMENTS
 from quarterbook.sources.tables import read_tables
-from quarterbook.storage.warehouse import Routes, Warehouse
+from quarterbook.storage.warehouse import Routes, Scope, Warehouse
 
 FACT_TABLES = {"BS": "fact_balance_sheet", "IS": "fact_income_statement", "CF": "fact_cashflow"}
 METRICS_TABLE = "financial_metrics"
@@ -65,7 +64,7 @@ def write_fact_tables(
     staged: DataFrame,
     pre: DataFrame,
     statements: Sequence[str] = STATEMENTS,
-    scope: DataFrame | Period | None = None,
+    scope: Scope = None,
 ) -> dict[str, DataFrame]:
     """Replace the fact tables of the given statements, or only the quarters in `scope`, and return them by name."""
     tables = {code: FACT_TABLES[code] for code in statements}
@@ -82,9 +81,7 @@ def filing_shares(facts: DataFrame) -> DataFrame:
     return totalled.withColumn("percentage_of_total", ratio(F.col("value"), F.col("total_value")) * 100)
 
 
-def write_metrics_table(
-    warehouse: Warehouse, balance_sheet: DataFrame, scope: DataFrame | Period | None = None
-) -> DataFrame:
+def write_metrics_table(warehouse: Warehouse, balance_sheet: DataFrame, scope: Scope = None) -> DataFrame:
     """Replace the table of balance sheet facts with their shares, and return it."""
     warehouse.replace_quarters(METRICS_TABLE, filing_shares(balance_sheet), scope)
     return warehouse.table(METRICS_TABLE)

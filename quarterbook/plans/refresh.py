@@ -64,8 +64,8 @@ def stage_archives(warehouse: Warehouse, archives: DataFrame, run_no: int | None
 def rebuild_facts(warehouse: Warehouse, quarters: Sequence[str]) -> None:
     """Replace some quarters of the three fact tables and the metrics by what the raw tables give now."""
     num, pre = (in_quarters(warehouse.table(name), quarters) for name in ("raw_num", "raw_pre"))
-    facts = write_fact_tables(warehouse, staged_values(num), pre, scope=num)
-    write_metrics_table(warehouse, in_quarters(facts[FACT_TABLES["BS"]], quarters), scope=num)
+    facts = write_fact_tables(warehouse, staged_values(num), pre, scope=quarters)
+    write_metrics_table(warehouse, in_quarters(facts[FACT_TABLES["BS"]], quarters), scope=quarters)
 
 
 def finish_refresh(warehouse: Warehouse) -> None:

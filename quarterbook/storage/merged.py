@@ -82,18 +82,12 @@ class MergedTable:
         leave them as they are. Give a stream's `batch_id` if combining twice would do harm, as adding does: a
         batch that is already in the table is then skipped.
         """
-        if not (layers := self._with_room()):
-            return self._add(layers, combine(self._present([]), changes), batch_id)
-        if batch_id is not None and batch_id <= layers[-1].batch_id:
-            return None
-        changes, key_hash = settle(changes), F.xxhash64(*self.key)
-        changed = materialize(changes.select(self.part.alias(_PART), key_hash.alias("_changed")).distinct())
-        touched = F.col(_PART).isin([row[_PART] for row in changed.select(_PART).distinct().collect()])
-
-        def affected(rows: DataFrame) -> DataFrame:
-            return settle(rows.where(touched).join(changed.select("_changed"), key_hash == F.col("_changed"), "semi"))
-
-        return self._add(layers, combine(self._present(layers, affected), changes), batch_id)
+        layers = self._with_room()
+        if not layers:
+            self._add(layers, combine(self._present(layers), changes), batch_id)
+        elif batch_id is None or batch_id > layers[-1].batch_id:
+            changes = settle(changes)
+            self._add(layers, combine(self._affected(layers, changes), changes), batch_id)
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert rows with new keys and let the others replace the stored ones. Null keys are equal."""
@@ -103,6 +97,14 @@ class MergedTable:
         """Fold all layers into one, after which reading needs no join."""
         self._fold(self.layers())
 
+    def _affected(self, layers: Sequence[Layer], changes: DataFrame) -> DataFrame:
+        """The present rows whose keys hash like those of the changes, read from the parts that these touch."""
+        key_hash = F.xxhash64(*self.key)
+        changed = materialize(changes.select(self.part.alias(_PART), key_hash.alias("_changed")).distinct())
+        touched = F.col(_PART).isin([row[_PART] for row in changed.select(_PART).distinct().collect()])
+        hashes, is_changed = changed.select("_changed"), key_hash == F.col("_changed")
+        return self._present(layers, lambda rows: settle(rows.where(touched).join(hashes, is_changed, "left_semi")))
+
     def _with_room(self) -> list[Layer]:
         """The layers, after folding from the oldest that is not larger than the newer ones together, if need be."""
         if len(layers := self.layers()) < MAX_LAYERS:
@@ -126,7 +128,8 @@ class MergedTable:
         free = set(range(MAX_LAYERS + 1)) - {layer.slot for layer in self.layers()}
         slot = max(sorted(free), key=lambda slot: held.get(slot, -1))
         rows = rows.select(*self.layout.names, self.part.alias(_PART))
-        (rows.hint("rebalance", _PART) if rebalance else rows).write.parquet(self._folder(slot), "overwrite", _PART)
+        writer = (rows.hint("rebalance", _PART) if rebalance else rows).write.mode("overwrite")
+        writer.option("partitionOverwriteMode", "static").parquet(self._folder(slot), partitionBy=_PART)
         layer = Layer(slot, first, last, self._stored(slot).count(), batch_id)
         if not files.exists(self.spark, path := f"{self.location}/{_DEFINITION}"):
             files.write_text(self.spark, path, json.dumps({"columns": self.layout.jsonValue(), "key": self.key}))
