@@ -75,15 +75,16 @@ def build_facts_from_archives(
 ) -> dict[str, DataFrame]:
     """Load the archives, build the three fact tables from them, and store the results of the fact tests.
 
-    Returns the period's facts by table name. Each step replaces whole quarters, so a retry starts over safely.
+    Replaces and returns, by table name, the quarters that there are archives for, so a retry starts over
+    safely. Without a period the tests cover the whole tables.
     """
-    text = load_text_tables(warehouse, archives, period)
+    text, quarters = load_text_tables(warehouse, archives, period), list_quarters(in_period(archives, period))
     staged = staged_values(with_declared_types(text["num"], "num"))
-    written = write_fact_tables(warehouse, staged, text["pre"], scope=period or archives)
-    facts = {name: in_period(rows, period) for name, rows in written.items()}
-    results = model_report(facts, FACT_RULES).withColumn("tested", F.lit(period.label if period else "all"))
+    written = write_fact_tables(warehouse, staged, text["pre"], scope=quarters)
+    tested = {name: in_period(rows, period) for name, rows in written.items()}
+    results = model_report(tested, FACT_RULES).withColumn("tested", F.lit(period.label if period else "all"))
     warehouse.replace_partitions(FACT_TESTS_TABLE, results, ["tested"])
-    return facts
+    return {name: in_quarters(rows, quarters) for name, rows in written.items()}
 
 
 def convert_to_typed_parquet(
