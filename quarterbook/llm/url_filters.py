@@ -6,7 +6,7 @@ runs in the JVM.
 """
 
 import string
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.fpm import FPGrowth
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from quarterbook.functions.arrays import let
 from quarterbook.llm.corpus import read_corpus
-from quarterbook.operators.sizing import materialize
+from quarterbook.operators.sizing import materialize, stack
 from quarterbook.operators.skew import spread_join
 
 ALLOW, BLOCK = "allow", "block"
@@ -41,8 +41,8 @@ class Mining:
 
     A rule needs `support` of all examples, and at least `least_examples`, to be blocked examples that match
     it, and `confidence` of its matches to be blocked. FP-growth lists every subset of a frequent address,
-    so it is shown each example's `tokens_per_example` most telling tokens; support and confidence are then
-    counted anew on all tokens.
+    so it is shown each example's `tokens_per_example` most telling tokens. Longer examples are also searched
+    whole, a token at a time, so that number shifts work between the two searches and changes no rule.
     """
 
     support: float = 0.001
@@ -99,25 +99,60 @@ def _matches(addresses: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def _frequent_tokens(examples: DataFrame, least: float) -> DataFrame:
-    """The tokens that enough blocked examples have, with their `uses` and the `blocked_share` of those."""
+    """The tokens that enough blocked examples have: their `uses`, the `allowed` ones, and the `blocked_share`."""
     uses = examples.select("blocked", F.explode(url_tokens()).alias("token")).groupBy("token")
     counts = uses.agg(F.count("*").alias("uses"), F.count_if("blocked").alias("blocked"))
-    return counts.where(F.col("blocked") >= least).selectExpr("token", "uses", "blocked / uses AS blocked_share")
+    frequent = counts.where(F.col("blocked") >= least)
+    return frequent.selectExpr("token", "uses", "uses - blocked AS allowed", "blocked / uses AS blocked_share")
 
 
 def _baskets(examples: DataFrame, frequent: DataFrame) -> DataFrame:
-    """Per example that has frequent tokens: `blocked`, and those `tokens`, the most telling first."""
-    numbered = materialize(examples.withColumn("example", F.monotonically_increasing_id()))
-    uses = numbered.select("example", "blocked", F.explode(url_tokens()).alias("token"))
+    """Per `example` that has frequent tokens: `blocked`, and those `tokens`, the most telling first."""
+    uses = examples.select("example", "blocked", F.explode(url_tokens()).alias("token"))
     tokens = F.sort_array(F.collect_list(F.struct(-F.col("blocked_share"), "token")))["token"].alias("tokens")
     return spread_join(uses, frequent, ["token"]).groupBy("example", "blocked").agg(tokens).drop("example")
 
 
-def _candidates(baskets: DataFrame, frequent: DataFrame, least: float, mining: Mining) -> DataFrame:
-    """The combinations of `items` that are frequent among blocked examples, each with its rarest `token`."""
+def _frequent_combinations(baskets: DataFrame, least: float, mining: Mining) -> DataFrame:
+    """The combinations of `items` that are frequent among the most telling tokens of blocked examples."""
     blocked = baskets.where("blocked").select(F.slice("tokens", 1, mining.tokens_per_example).alias("items"))
     growth = FPGrowth(minSupport=min((least - 0.5) / max(blocked.count(), 1), 1.0))
-    itemsets = materialize(growth.fit(blocked).freqItemsets.select(F.sort_array("items").alias("items")))
+    return growth.fit(blocked).freqItemsets.select("items")
+
+
+def _one_token_longer(weak: DataFrame, profiles: DataFrame, least: float) -> DataFrame:
+    """The frequent combinations within long examples whose parts without one token are all among the `weak`.
+
+    Each token must also rule out some allowed example. One that does not can only lower the confidence, of
+    this combination and of all that contain it, so tokens that always come together are never combined.
+    """
+    matches = _matches(profiles, weak.select("items", F.col("items")[0].alias("token")))
+    later = F.slice("tokens", F.array_position("tokens", F.element_at("items", -1)).cast("int") + 1, F.size("tokens"))
+    extended = matches.withColumn("added", F.explode(later)).groupBy(F.concat("items", F.array("added")).alias("items"))
+    counted = extended.agg(*(F.sum(name).alias(name) for name in ("matched", "blocked")), F.max("long").alias("long"))
+    frequent = materialize(counted.where(F.col("long") & (F.col("blocked") >= least)))
+    parts = frequent.withColumn("part", F.explode(F.transform("items", lambda token: F.array_remove("items", token))))
+    compared = spread_join(parts, weak.select(F.col("items").alias("part"), "allowed"), ["part"])
+    narrower = compared.where("matched - blocked < allowed").groupBy("items", "matched", "blocked").count()
+    complete = narrower.where(F.col("count") == F.size("items"))
+    return complete.selectExpr("items", "matched - blocked AS allowed", "blocked / matched AS blocked_share")
+
+
+def _rules_in_long_examples(
+    profiles: DataFrame, frequent: DataFrame, least: float, mining: Mining
+) -> Iterator[DataFrame]:
+    """The `items` of every shortest rule that a `long` profile matches, one table for each number of tokens."""
+    used = profiles.where("long").select(F.explode("tokens").alias("token")).distinct()
+    level = frequent.join(used, "token").select(F.array("token").alias("items"), "allowed", "blocked_share")
+    is_strong = F.col("blocked_share") >= mining.confidence
+    while not (level := materialize(level)).isEmpty():
+        yield level.where(is_strong).select("items")
+        level = _one_token_longer(level.where(~is_strong), profiles, least)
+
+
+def _indexed(combinations: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Each distinct combination of `items`, sorted, with its rarest `token`."""
+    itemsets = materialize(combinations.select(F.sort_array("items").alias("items")))
     members = spread_join(itemsets.withColumn("token", F.explode("items")), frequent, ["token"])
     return members.groupBy("items").agg(F.min(F.struct("uses", "token"))["token"].alias("token"))
 
@@ -128,14 +163,18 @@ def mine_rules(examples: DataFrame, mining: Mining = Mining()) -> DataFrame:
     Rows with a null in either column are ignored, and repeated rows all count. A rule is left out if one of
     its subsets is a rule.
     """
-    examples = examples.select("url", "blocked").dropna()
+    labelled = examples.select("url", "blocked").dropna()
+    examples = materialize(labelled.withColumn("example", F.monotonically_increasing_id()))
     least = max(mining.least_examples, mining.support * examples.count(), 1)
     frequent = materialize(_frequent_tokens(examples, least))
     baskets = materialize(_baskets(examples, frequent))
-    candidates = materialize(_candidates(baskets, frequent, least, mining))
-
     profiles = baskets.groupBy("tokens").agg(F.count("*").alias("matched"), F.count_if("blocked").alias("blocked"))
-    counted = _matches(materialize(profiles), candidates.withColumn("key", F.col("token"))).groupBy("key", "items")
+    is_long = (F.col("blocked") > 0) & (F.size("tokens") > mining.tokens_per_example)
+    profiles = materialize(profiles.withColumn("long", is_long))
+    found = _frequent_combinations(baskets, least, mining), *_rules_in_long_examples(profiles, frequent, least, mining)
+    candidates = materialize(_indexed(stack(found), frequent))
+
+    counted = _matches(profiles, candidates.withColumn("key", F.col("token"))).groupBy("key", "items")
     counted = counted.agg(F.sum("blocked").alias("support"), (F.sum("blocked") / F.sum("matched")).alias("confidence"))
     strong = counted.where((F.col("support") >= least) & (F.col("confidence") >= mining.confidence))
     strong = materialize(strong.withColumnRenamed("key", "token"))

@@ -1,6 +1,7 @@
 """Listed rules worked out by hand, and mined rules against all combinations. The addresses are made up."""
 
 import random
+from dataclasses import replace
 from itertools import combinations
 
 import pytest
@@ -31,18 +32,36 @@ def mined(spark):
     return mine_rules(spark.createDataFrame(rows, "url string, blocked boolean, token string"), MINING)
 
 
-def test_mined_rules_are_the_shortest_strong_combinations(mined):
-    examples, strong = labelled_examples(), {}
-    baskets = {tuple(sorted(tokens)) for _, _, tokens in examples}
-    for items in {items for basket in baskets for size in range(1, 5) for items in combinations(basket, size)}:
+def shortest_strong_combinations(examples: list[tuple[str, bool, set[str]]]) -> dict[tuple, int]:
+    """The support of each rule, found by trying every subset of every example."""
+    baskets, strong = {tuple(sorted(tokens)) for _, _, tokens in examples}, {}
+    for items in {part for basket in baskets for size in range(len(basket)) for part in combinations(basket, size + 1)}:
         labels = [blocked for _, blocked, tokens in examples if tokens.issuperset(items)]
         if sum(labels) >= MINING.support * len(examples) and sum(labels) / len(labels) >= MINING.confidence:
             strong[items] = sum(labels)
-    shortest = {items: count for items, count in strong.items() if not any(set(other) < set(items) for other in strong)}
+    return {items: count for items, count in strong.items() if not any(set(other) < set(items) for other in strong)}
+
+
+def test_mined_rules_are_the_shortest_strong_combinations(mined):
+    shortest = shortest_strong_combinations(labelled_examples())
     assert set(shortest) == {("host:win", "path:prize"), ("host:deals", "host:net", "query:ref")}
     assert {tuple(row["items"]): row["support"] for row in records(mined)} == shortest
 
 
+def test_no_rule_is_lost_in_examples_with_more_tokens_than_the_tree_takes(spark):
+    rng, examples = random.Random(22), []
+    for _ in range(600):
+        path = set(rng.sample("abcdefghij", rng.choice([1, 2, 2, 5, 6, 7])))
+        blocked = any(path.issuperset(cause) for cause in ("ab", "cde", "fghi")) != (rng.random() < 0.02)
+        tokens = {"host:site", *(f"path:{word}" for word in path)}
+        examples.append((f"http://site/{'/'.join(sorted(path))}", blocked, tokens))
+    given = spark.createDataFrame([example[:2] for example in examples], "url string, blocked boolean")
+    found = records(mine_rules(given, replace(MINING, tokens_per_example=3)))
+    shortest = shortest_strong_combinations(examples)
+    assert {2, 3, 4} <= set(map(len, shortest)) and len(found) == len(shortest)
+    assert {tuple(row["items"]): row["support"] for row in found} == shortest
+
+
 def test_the_longest_listed_rule_decides_and_else_the_mined_ones(spark, mined, at_scale):
     long_path = "/" + "a/" * 50_000 + "prize"
     expected = {
@@ -78,6 +97,16 @@ def test_a_hot_address_with_many_tokens_does_not_flood_the_mining(spark):
     assert ["host:spam"] in [row["items"] for row in rules] and all(len(row["items"]) == 1 for row in rules)
 
 
+def test_many_tokens_that_allowed_addresses_share_do_not_flood_it_either(spark):
+    def address(*marks: str) -> str:
+        return "http://site/" + "/".join([*marks, *(f"w{number}" for number in range(60))])
+
+    rows = [(address("x", "y"), True)] * 20 + [(address("x"), False), (address("y"), False)] * 20
+    rows += [("http://other/x", False), ("http://other/y", False)] * 40
+    rules = records(mine_rules(spark.createDataFrame(rows, "url string, blocked boolean")))
+    assert [row["items"] for row in rules] == [["path:x", "path:y"]]
+
+
 def test_no_examples_give_no_rules(spark):
     assert mine_rules(spark.createDataFrame([], "url string, blocked boolean")).collect() == []
 
