@@ -37,6 +37,9 @@ from quarterbook.operators.skew import spread_join
 # Each window size is this much larger than the last. An item takes the largest that it fills.
 _SIZE_STEP = 1.25
 
+# The share of an item's size by which the compared text reaches further on each side, for inserted words.
+_MARGIN = 0.25
+
 # A word's vote by its length in bytes. Short words are the common ones, and would make all windows alike.
 _WORD_WEIGHTS = np.array([0, 1, 1, 1, 2, 3, 4])
 
@@ -49,10 +52,11 @@ class LeakSearch:
     """What counts as a leak.
 
     A window within `radius` bits of the beginning, middle or end of an item is always examined; for a copy
-    the distance is 0, and a changed word in twenty adds about 6. It is a leak if the span of the item's
-    size holds `similarity` of the weight of the item's shingles. A shingle weighs one over the number of
-    items that have it, so a question's stock phrases prove little. The corpus is read once for every
-    `block_words` of benchmark.
+    the distance is 0, and a changed word in twenty adds about 6. So is one near the item's core, the words
+    that every excerpt with `similarity` of its shingles contains, if that is more than half. It is a leak if
+    the text there, with room for inserted words, holds `similarity` of the weight of the item's shingles. A
+    shingle weighs one over the number of items that have it, so a question's stock phrases prove little. The
+    corpus is read once for every `block_words` of benchmark.
     """
 
     radius: int = 11
@@ -93,6 +97,18 @@ def _item_blocks(benchmark: DataFrame, search: LeakSearch) -> Iterator[pa.Table]
     return (stored.where(F.col("block") == block).toArrow() for block in range(count))
 
 
+def _item_windows(sizes: np.ndarray, search: LeakSearch) -> np.ndarray:
+    """Three rows: the size of a window, its item, and the word of the item at which it begins."""
+
+    def filled_by(words: np.ndarray) -> np.ndarray:
+        return (_SIZE_STEP ** np.floor(np.log(words) / np.log(_SIZE_STEP))).astype(np.int64)
+
+    item, whole, shingles = np.arange(len(sizes)), filled_by(sizes), sizes - search.shingle_words + 1
+    spare = np.minimum(((1 - search.similarity) * shingles).round(9).astype(np.int64), (shingles - 1) // 2)
+    placed = [(whole, item, (sizes - whole) * halves // 2) for halves in range(3)]
+    return np.unique(np.concatenate([*placed, (filled_by(sizes - 2 * spare), item, spare)], axis=1), axis=1)
+
+
 class _ItemIndex:
     """A block of items: a Hamming index for each window size, and the weight of each item's shingles."""
 
@@ -100,13 +116,11 @@ class _ItemIndex:
         self._search, self.ids = search, items["item_id"].combine_chunks()
         words, weights = _words(items["text"].combine_chunks())
         self._sizes = words.lengths
-        windows = (_SIZE_STEP ** np.floor(np.log(self._sizes) / np.log(_SIZE_STEP))).astype(np.int64)
+        windows, owners, insets = _item_windows(self._sizes, search)
         self._heaviest = int(windows.max(initial=0) * _WORD_WEIGHTS.max())
         votes, self._indexes = WindowVotes(words.values, weights, self._heaviest), {}
         for window in np.unique(windows).tolist():
-            item = np.repeat(np.flatnonzero(windows == window), 3)
-            inset = (self._sizes[item] - window) * (np.arange(len(item)) % 3) // 2
-            item, inset = np.unique([item, inset], axis=1)
+            item, inset = owners[windows == window], insets[windows == window]
             starts = words.offsets[item] + inset
             index = HammingIndex(votes.fingerprints(starts, starts + window), search.radius)
             self._indexes[window] = index, item, inset
@@ -130,23 +144,30 @@ class _ItemIndex:
                 found.append(np.stack([short[row], items[entry], words.offsets[short[row]]]))
         return np.unique(np.concatenate(found, axis=1), axis=1)
 
-    def _similarity(self, shingles: np.ndarray, item: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        counts = np.maximum(end - start - self._search.shingle_words + 1, 0)
-        candidate = np.repeat(np.arange(len(item)), counts)
-        keys = mix(shingles[ranges(start, counts)]).view(np.int64) ^ item[candidate]
+    def _compare(self, shingles: np.ndarray, item: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple:
+        """For each stretch of words, its similarity to its item, and where the shared shingles begin and end."""
+        width = self._search.shingle_words
+        counts = np.maximum(end - start - width + 1, 0)
+        candidate, position = np.repeat(np.arange(len(item)), counts), ranges(start, counts)
+        keys = mix(shingles[position]).view(np.int64) ^ item[candidate]
         slot = look_up(self._keys, np.arange(len(self._keys)), keys, -1)
-        shared = np.unique(candidate[slot >= 0] << 32 | slot[slot >= 0])
-        return np.bincount(shared >> 32, self._shares[shared & 0xFFFFFFFF], len(item)).round(9)
+        shared = np.flatnonzero(slot >= 0)
+        shared = shared[np.unique(candidate[shared] << 32 | slot[shared], return_index=True)[1]]
+        first, last = end.copy(), start.copy()
+        np.minimum.at(first, candidate[shared], position[shared])
+        np.maximum.at(last, candidate[shared], position[shared] + width)
+        return np.bincount(candidate[shared], self._shares[slot[shared]], len(item)).round(9), first, last
 
     def leaks(self, batch: pa.RecordBatch) -> pa.RecordBatch:
         """Each document's best span for each item that it leaks."""
         words, weights = _words(batch["text"])
         document, item, aligned = self._candidates(words, weights)
-        start = np.maximum(aligned, words.offsets[document])
-        end = np.minimum(aligned + self._sizes[item], words.offsets[document + 1])
+        margin = np.ceil(_MARGIN * self._sizes[item]).astype(np.int64)
+        start = np.maximum(aligned - margin, words.offsets[document])
+        end = np.minimum(aligned + self._sizes[item] + margin, words.offsets[document + 1])
         shingles, similarity = hash_windows(words.values, self._search.shingle_words), np.zeros(len(item))
         for part in chunks(end - start, 1 << 19):
-            similarity[part] = self._similarity(shingles, item[part], start[part], end[part])
+            similarity[part], start[part], end[part] = self._compare(shingles, item[part], start[part], end[part])
         ranked = np.lexsort((start, -similarity))[: np.count_nonzero(similarity >= self._search.similarity)]
         best = ranked[np.unique(document[ranked] << 32 | item[ranked], return_index=True)[1]]
         columns = {"doc_id": batch["doc_id"].take(document[best]), "item_id": self.ids.take(item[best])}
@@ -161,10 +182,11 @@ def _search_texts(batches: Batches, items: pa.Table, search: LeakSearch) -> Batc
 def find_leaks(documents: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
     """A row for each item in a document: `doc_id`, `item_id`, `similarity`, and the span's `first_word` and `n_words`.
 
-    Case, punctuation and spacing are ignored. Of equally good spans the first is given. Null and empty
-    texts leak nothing, and an item with fewer words than a shingle is too short to be recognised. Texts of
-    any length are searched whole. Null ids are passed on, a repeated document is answered as often as it
-    occurs, a repeated item once, and other columns are ignored.
+    Case, punctuation and spacing are ignored. A span runs from the first shared shingle to the last, and of
+    equally good spans the first is given. Null and empty texts leak nothing, and an item with fewer words
+    than a shingle is too short to be recognised. Texts of any length are searched whole. Null ids are passed
+    on, a repeated document is answered as often as it occurs, a repeated item once, and other columns are
+    ignored.
     """
     texts = documents.select(F.col("doc_id").cast("bigint"), whole_text())
     schema = "doc_id bigint, item_id bigint, similarity double, first_word bigint, n_words bigint"

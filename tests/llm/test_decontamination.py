@@ -1,5 +1,6 @@
 """SimHash and its index against direct computation, and leaks against planted and sample items."""
 
+import math
 import random
 import re
 
@@ -74,6 +75,23 @@ def test_planted_items_are_found_through_edits_and_in_any_block(spark):
     assert len(leaks) == len(found)
 
 
+def test_every_sufficient_excerpt_is_found_with_its_span_and_no_shorter_one(spark):
+    rng, texts, expected = random.Random(23), [], set()
+    items = [[f"i{size}w{place}" for place in range(size)] for size in (8, 14, 18, 22, 28, 35, 44, 55, 69)]
+    for number, item in enumerate(items):
+        shortest = math.ceil(0.75 * (len(item) - 4)) + 4
+        for length in (shortest, shortest - 1):
+            for start in range(len(item) - length + 1):
+                if length == shortest:
+                    expected.add((len(texts), number, 80, length))
+                texts.append(" ".join(words(rng, 80) + item[start : start + length] + words(rng, 80)))
+    # The inserted word leaves 14 of 18 shingles, which suffice only if the item's last word counts.
+    expected.add((len(texts), 3, 30, 23))
+    texts.append(" ".join(words(rng, 30) + items[3][:11] + ["a"] + items[3][11:] + words(rng, 30)))
+    leaks = find_leaks(documents(spark, texts), benchmark(spark, [*enumerate(map(" ".join, items))]))
+    assert set(map(tuple, leaks.drop("similarity").collect())) == expected
+
+
 def test_leaking_documents_go_and_the_others_keep_their_rows(spark):
     item = prose(random.Random(13), 20)
     rows = [item, None, *[{"doc_id": 5, "text": "twice"}] * 2, {"doc_id": None, "text": item}]
