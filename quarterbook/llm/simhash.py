@@ -4,10 +4,9 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from quarterbook.llm.arrays import chunks, offsets_of, ranges
+from quarterbook.llm.arrays import offsets_of
 
 _BLOCKS, _BLOCK_VALUES = 4, 2**16
-_CANDIDATES_AT_ONCE = 500_000
 
 Positions = np.ndarray | slice
 
@@ -60,18 +59,22 @@ class HammingIndex:
         flips = values[np.bitwise_count(values) <= radius // _BLOCKS]
         for block in _blocks(fingerprints):
             keys = (block[:, None] ^ flips).ravel()
-            sizes = np.bincount(keys, minlength=_BLOCK_VALUES)
-            entries = np.argsort(keys, kind="stable") // len(flips)
-            self._tables.append((sizes > 0, offsets_of(sizes).astype(np.int32), entries.astype(np.int32)))
+            sizes, order = np.bincount(keys, minlength=_BLOCK_VALUES), np.argsort(keys, kind="stable")
+            entries, has_next = (order // len(flips)).astype(np.int32), np.append(np.diff(keys[order]) == 0, False)
+            self._tables.append((sizes > 0, offsets_of(sizes).astype(np.int32), entries, has_next))
 
     def search(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The positions of queries and entries within the radius of each other; a pair may come once per block."""
-        for block, (is_used, offsets, entries) in zip(_blocks(queries), self._tables):
-            hits = np.flatnonzero(is_used.take(block))
-            keys = block[hits].astype(np.int64)
-            starts = offsets[keys]
-            counts = offsets[keys + 1] - starts
-            for part in chunks(counts, _CANDIDATES_AT_ONCE):
-                query, entry = np.repeat(hits[part], counts[part]), entries[ranges(starts[part], counts[part])]
-                near = np.bitwise_count(queries[query] ^ self._fingerprints.take(entry)) <= self._radius
-                yield query[near], entry[near]
+        """The positions of queries and entries within the radius of each other; a pair may come once per block.
+
+        All queries walk their lists of entries in step, so no array grows beyond the number of queries.
+        """
+        for block, (is_used, offsets, entries, has_next) in zip(_blocks(queries), self._tables):
+            query = np.flatnonzero(is_used.take(block))
+            slot = offsets.take(block[query]).astype(np.intp)
+            while len(query):
+                entry = entries.take(slot)
+                near = np.bitwise_count(queries.take(query) ^ self._fingerprints.take(entry)) <= self._radius
+                if near.any():
+                    yield query[near], entry[near]
+                going_on = np.flatnonzero(has_next.take(slot))
+                query, slot = query.take(going_on), slot.take(going_on) + 1
