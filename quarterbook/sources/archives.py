@@ -1,7 +1,7 @@
 """Zip archives, held one per row in a binary `content` column.
 
 Inflating is the only step done in Python. Members are read in blocks, so a task never holds more
-than the compressed archive and one block of text.
+than the compressed archive, `KEPT_BYTES` of its text and one more block.
 """
 
 import hashlib
@@ -10,10 +10,12 @@ import lzma
 import struct
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,9 @@ from quarterbook.sources.tables import read_table
 
 BLOCK_BYTES = 8 * 1024 * 1024
 
+# Text that a task keeps while it checks an archive. A member beyond that is inflated a second time.
+KEPT_BYTES = 128 * 1024 * 1024
+
 # What zipfile and its decompressors raise for damaged, encrypted or unsupported content.
 _DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error, EOFError, OSError, OverflowError,
            RuntimeError, ValueError)
@@ -42,26 +47,41 @@ def _blocks(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> Iterator[bytes
             yield block
 
 
-def _open_checked(content: bytes) -> zipfile.ZipFile:
-    # Checksums are only verified at a member's end, so all are read once before any line is trusted.
-    archive = zipfile.ZipFile(io.BytesIO(content))
+def _checked_members(content: bytes) -> dict[str, Iterable[bytes]]:
+    """The blocks of each table file. Checksums come at a member's end, so all are read before any is trusted."""
+    archive, members, room = zipfile.ZipFile(io.BytesIO(content)), {}, KEPT_BYTES
     for member in archive.infolist():
-        for _ in _blocks(archive, member):
-            pass
-    return archive
+        if member.filename in REQUIRED_FILES and member.file_size <= room:
+            members[member.filename], room = list(_blocks(archive, member)), room - member.file_size
+        else:
+            for _ in _blocks(archive, member):
+                pass
+            members[member.filename] = _blocks(archive, member)
+    return {name: members[name] for name in REQUIRED_FILES if name in members}
+
+
+def _as_text(content: bytes) -> pa.Array:
+    try:
+        return pa.array([content], pa.binary()).cast(pa.string())
+    except pa.ArrowInvalid:
+        return pa.array([content.decode("utf-8", "replace")], pa.string())
 
 
-def _line_runs(archive: zipfile.ZipFile, name: str) -> Iterator[list[str]]:
+def _line_runs(blocks: Iterable[bytes]) -> Iterator[pa.Array]:
     unfinished = b""
-    for block in _blocks(archive, archive.getinfo(name)):
+    for block in blocks:
         finished, line_end, unfinished = (unfinished + block).rpartition(b"\n")
+        if b"\r" in finished:
+            finished = finished.replace(b"\r\n", b"\n").removesuffix(b"\r")
         if line_end:
-            yield (finished + line_end).decode("utf-8", "replace").replace("\r\n", "\n").split("\n")[:-1]
+            yield pc.split_pattern(_as_text(finished), "\n").flatten()
     if unfinished:
-        yield [unfinished.decode("utf-8", "replace")]
+        yield _as_text(unfinished)
 
 
-def _line_batch(source: dict, name: str | None, first: int, lines: list, problem: str | None = None) -> pa.RecordBatch:
+def _line_batch(
+    source: dict, name: str | None, first: int, lines: pa.Array, problem: str | None = None
+) -> pa.RecordBatch:
     def repeated(value, kind):
         return pa.repeat(pa.scalar(value, kind), len(lines))
 
@@ -70,27 +90,29 @@ def _line_batch(source: dict, name: str | None, first: int, lines: list, problem
             "archive_id": repeated(source["archive_id"], pa.int64()),
             QUARTER: repeated(source[QUARTER], pa.string()),
             "file_name": repeated(name, pa.string()),
-            "line_no": pa.array(range(first, first + len(lines)), pa.int64()),
-            "content": pa.array(lines, pa.string()),
+            "line_no": np.arange(first, first + len(lines), dtype=np.int64),
+            "content": lines,
             "problem": repeated(problem, pa.string()),
         }
     )
 
 
+def _rejection(source: dict, problem: str) -> pa.RecordBatch:
+    return _line_batch(source, None, 0, pa.nulls(1, pa.string()), problem)
+
+
 def _archive_lines(source: dict, require_all: bool) -> Iterator[pa.RecordBatch]:
     try:
-        archive = _open_checked(source["content"])
+        members = _checked_members(source["content"])
     except _DAMAGE as error:
-        yield _line_batch(source, None, 0, [None], f"unreadable: {error}")
+        yield _rejection(source, f"unreadable: {error}")
         return
-    present = [name for name in REQUIRED_FILES if name in archive.namelist()]
-    if require_all and len(present) < len(REQUIRED_FILES):
-        missing = ", ".join(name for name in REQUIRED_FILES if name not in present)
-        yield _line_batch(source, None, 0, [None], f"incomplete: lacks {missing}")
+    if require_all and (missing := [name for name in REQUIRED_FILES if name not in members]):
+        yield _rejection(source, f"incomplete: lacks {', '.join(missing)}")
         return
-    for name in present:
+    for name, blocks in members.items():
         line_no = 1
-        for lines in _line_runs(archive, name):
+        for lines in _line_runs(blocks):
             yield _line_batch(source, name, line_no, lines)
             line_no += len(lines)
 

@@ -1,6 +1,7 @@
 """The jobs that start from archives, against the same work done in plain Python."""
 
 import hashlib
+import random
 from collections import Counter, defaultdict
 from decimal import Decimal, localcontext
 
@@ -149,6 +150,27 @@ def test_lines_and_characters_may_straddle_blocks(spark, monkeypatch):
     assert found == {1: "é€😀", 2: "", 3: "a long line", 4: "lone\rreturn", 5: "end"}
 
 
+@pytest.mark.parametrize("kept_bytes", [0, 60, 1000])
+def test_lines_are_the_same_whether_a_member_is_kept_or_inflated_again(spark, monkeypatch, kept_bytes):
+    def lines_of(content: bytes) -> list[str]:
+        *ended, rest = plain.text_lines(content)
+        return [*ended, rest] if rest else ended
+
+    monkeypatch.setattr(archives, "BLOCK_BYTES", 7)
+    monkeypatch.setattr(archives, "KEPT_BYTES", kept_bytes)
+    # The broken UTF-8 and stray line ends are made up for the test.
+    rng, parts = random.Random(5), [b"a", b"\n", b"\r", b"\r\n", b"\xff", b"\xe2\x82", b"\xed\xa0\x80", "é😀".encode()]
+    given = [{name: b"".join(rng.choices(parts, k=rng.randrange(30))) for name in REQUIRED_FILES} for _ in range(40)]
+    source = make(spark, "zip_archives", [{"archive_id": at, "content": zipped(each)} for at, each in enumerate(given)])
+    expected = [
+        {"archive_id": at, "file_name": name, "line_no": number, "content": line}
+        for at, members in enumerate(given)
+        for name, content in members.items()
+        for number, line in enumerate(lines_of(content), 1)
+    ]
+    assert_same_rows(archives.unpack_lines(source, True).select(*expected[0]), expected)
+
+
 def test_a_rerun_doubles_nothing_and_rejects_are_recorded(spark, odd_dir, warehouse):
     source = read_table(spark, odd_dir, "zip_archives")
     first = records(archive_loads.build_facts_from_archives(warehouse, source)["fact_cashflow"])
