@@ -1,7 +1,7 @@
 """Quality rules: remove the lines that a host repeats across its documents, and reject what is too poor.
 
-Menus, cookie notices and licence lines show as lines that many documents of one host hold. The corpus is
-read twice, once to count hashed lines and once to apply the counts, all in built-in functions.
+Menus, cookie notices and licence lines show as lines that many documents of one host hold. Hashed lines
+are counted, and the texts are then joined with the frequent ones, all in built-in functions.
 """
 
 from dataclasses import dataclass
@@ -18,19 +18,22 @@ _WORD = r"[^\x20\x09-\x0D]+"
 _SYMBOL = r"[#*$%&|<>]"
 _WINDOW = 3
 
+# Up to so many frequent lines travel as one list with each row of their host. More are joined line by line.
+LISTED_LINES = 4096
+
 
 @dataclass(frozen=True)
 class QualityLimits:
     """What is removed and what is rejected.
 
-    A line goes if more than `line_documents` different texts of its host hold it, and more than
-    `line_share` of them. A document fails outright with fewer than `least_words`, or with more than
-    `repeat_percent` of its words in repeated windows. It is depleted if less than `least_left` of its
-    characters outside white space remain.
+    A line goes if more than `line_documents` different texts of its host hold it, whatever the host's size.
+    Set `line_share` to spare the lines in at most that share of them. A document fails outright with fewer
+    than `least_words`, or with more than `repeat_percent` of its words in repeated windows. It is depleted if
+    less than `least_left` of its characters outside white space remain.
     """
 
     line_documents: int = 4
-    line_share: float = 0.005
+    line_share: float | None = None
     least_words: int = 50
     repeat_percent: int = 50
     least_left: float = 0.4
@@ -40,8 +43,8 @@ def _text() -> Column:
     return F.coalesce("text", F.lit(""))
 
 
-def _host(column: str) -> Column:
-    return F.xxhash64(F.col(column).isNull(), column)
+def _keys(host: str) -> tuple[Column, Column]:
+    return F.xxhash64(F.col(host).isNull(), host).alias("host_hash"), F.xxhash64(_text()).alias("text_hash")
 
 
 def _without_blanks(text: Column) -> Column:
@@ -54,22 +57,50 @@ def _line_hash(line: Column) -> Column:
     return F.when(line.rlike(_WORD), F.xxhash64(normal))
 
 
-def frequent_lines(documents: DataFrame, limits: QualityLimits = QualityLimits(), host: str = "source") -> DataFrame:
-    """Per `host_hash`, the hashes of the `frequent` lines, ascending. Exact copies of a text count once.
-
-    Counting spreads by line and text, so neither a large host nor a ubiquitous line meets in one task. A
-    host's list is bounded whatever its size: at most its mean lines per text divided by `line_share`.
-    """
+def _held_lines(documents: DataFrame, host: str) -> DataFrame:
     hashes = F.transform(F.split(_text(), "\n"), _line_hash)
     # The null that every text adds makes the same aggregation count the host's texts.
     line = F.explode(F.array_union(hashes, F.array(F.lit(None).cast("bigint")))).alias("line")
-    texts = documents.select(_host(host).alias("host_hash"), F.xxhash64(_text()).alias("text_hash"), "text")
-    counts = texts.select("host_hash", "text_hash", line).distinct().groupBy("host_hash", "line").count()
+    return documents.select(*_keys(host), "text").select("host_hash", "text_hash", line)
+
+
+def frequent_lines(documents: DataFrame, limits: QualityLimits = QualityLimits(), host: str = "source") -> DataFrame:
+    """A row of `host_hash` and the hashed `line` for each frequent line. Exact copies of a text count once.
+
+    Counting spreads by line and text, so neither a large host nor a ubiquitous line meets in one task.
+    """
+    counts = _held_lines(documents, host).distinct().groupBy("host_hash", "line").count()
     counts = materialize(counts.where(F.col("count") > limits.line_documents))
-    hosts = counts.where("line IS NULL").select("host_hash", F.col("count").alias("texts"))
-    lines = spread_join(counts.where("line IS NOT NULL"), hosts, ["host_hash"])
-    above = lines.where(F.col("count") > limits.line_share * F.col("texts"))
-    return materialize(above.groupBy("host_hash").agg(F.sort_array(F.collect_list("line")).alias("frequent")))
+    lines = counts.where("line IS NOT NULL")
+    if limits.line_share is not None:
+        hosts = counts.where("line IS NULL").select("host_hash", F.col("count").alias("texts"))
+        lines = spread_join(lines, hosts, ["host_hash"])
+        lines = materialize(lines.where(F.col("count") > limits.line_share * F.col("texts")))
+    return lines.select("host_hash", "line")
+
+
+def _with_frequent(documents: DataFrame, lines: DataFrame, host: str) -> DataFrame:
+    """Each `document` with ascending hashes of its host's `frequent` lines, among them all that it holds.
+
+    A short list goes to every row of its host, which spares shuffling the texts while the lists can be
+    broadcast. A long one is never gathered: it is joined with the texts' lines, and each text gets its own.
+    """
+
+    def listed(found: DataFrame, name: str, *keys: str) -> DataFrame:
+        return materialize(found.groupBy(*keys).agg(F.sort_array(F.collect_set("line")).alias(name)))
+
+    crowded = materialize(lines.groupBy("host_hash").count().where(F.col("count") > LISTED_LINES).drop("count"))
+    rows = documents.select(F.struct("*").alias("document"), *_keys(host))
+    if crowded.isEmpty():
+        rows = rows.withColumn("of_text", F.lit(None))
+    else:
+        many = materialize(spread_join(lines, crowded, ["host_hash"], "left_semi"))
+        held = materialize(_held_lines(documents, host).where("line IS NOT NULL"))
+        own = listed(spread_join(held, many, ["host_hash", "line"], "left_semi"), "of_text", "host_hash", "text_hash")
+        rows = spread_join(rows, own, ["host_hash", "text_hash"], "left")
+        lines = spread_join(lines, crowded, ["host_hash"], "left_anti")
+    rows = spread_join(rows, listed(lines, "of_host", "host_hash"), ["host_hash"], "left")
+    return rows.select("document", F.coalesce("of_text", "of_host").alias("frequent"))
 
 
 def _count_repeated_words(words: Column) -> Column:
@@ -147,8 +178,7 @@ def judge_quality(documents: DataFrame, limits: QualityLimits = QualityLimits(),
     null text counts as empty and fails; rows without a host form one host. Texts of any length are measured
     whole. Repeated rows are all answered, alike, and other columns of any name stay inside `document`.
     """
-    rows = documents.select(F.struct("*").alias("document"), _host(host).alias("host_hash"))
-    rows = spread_join(rows, frequent_lines(documents, limits, host), ["host_hash"], "left")
+    rows = _with_frequent(documents, frequent_lines(documents, limits, host), host)
     text = F.coalesce("document.text", F.lit(""))
     # As a generator, the costly structs are computed once, whatever later filters refer to them.
     both = F.struct(text_measures(text).alias("measures"), _remove_lines(text, F.col("frequent")).alias("removal"))

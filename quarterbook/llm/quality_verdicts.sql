@@ -16,13 +16,8 @@ WITH texts AS (
            lower(regexp_replace(dense, '[0-9]+', '0', 'g')) AS normal
     FROM (SELECT doc_id, source, body, unnest(string_split(body, chr(10))) AS line FROM texts)
     WHERE dense <> ''
-), hosts AS (
-    SELECT source, count(DISTINCT body) AS host_texts FROM texts GROUP BY source
 ), frequent AS (
-    SELECT lines.source, normal
-    FROM lines JOIN hosts ON lines.source IS NOT DISTINCT FROM hosts.source
-    GROUP BY lines.source, normal, host_texts
-    HAVING count(DISTINCT digest) > greatest(4, 0.005 * host_texts)
+    SELECT source, normal FROM lines GROUP BY source, normal HAVING count(DISTINCT digest) > 4
 ), line_counts AS (
     SELECT doc_id, count(*) - count(DISTINCT line) AS n_dup_lines, count(frequent.normal) AS n_removed_lines,
            sum(length(dense)) FILTER (frequent.normal IS NOT NULL) AS removed

@@ -3,6 +3,9 @@
 import random
 from itertools import product
 
+import pytest
+
+from quarterbook.llm import line_quality
 from quarterbook.llm.line_quality import QualityLimits, judge_quality, quality_verdicts
 from tests.llm.support import ODD_TEXTS, documents, is_native, jumble, prose, sql_records, write_documents
 from tests.support import assert_same_rows, records
@@ -44,6 +47,19 @@ def test_lines_go_where_their_host_repeats_them_and_copies_count_once(spark):
     assert not any(row["n_removed_lines"] for row in records(lenient))
 
 
+@pytest.mark.parametrize("joined", [False, True])
+def test_five_texts_make_a_line_frequent_on_a_host_of_any_size(spark, at_scale, monkeypatch, joined):
+    if joined:
+        monkeypatch.setattr(line_quality, "LISTED_LINES", 1)
+    bodies = list(map("".join, product("abcdefghij", repeat=4)))
+    shared = ["in twenty texts"] * 20 + ["in five texts"] * 5 + ["in four texts"] * 4
+    texts = [f"{line}\n{body}" for line, body in zip(shared, bodies)] + bodies[len(shared) :]
+    rows = [{"source": "large", "text": text} for text in texts]
+    rows += [{"source": "small", "text": text} for text in texts[19:25]]
+    found = dict(judge_quality(documents(spark, rows)).select("document.doc_id", "text").collect())
+    assert found == dict(enumerate([*bodies[:25], *texts[25:], texts[19], *bodies[20:25]]))
+
+
 def test_long_documents_that_share_all_their_lines_are_depleted(spark):
     shared = "\n".join(map("".join, product("abcdefghij", repeat=4)))
     judged = judge_quality(documents(spark, [f"{shared}\n{title}" for title in "vwxyz"]))
