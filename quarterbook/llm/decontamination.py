@@ -2,7 +2,9 @@
 
 Windows of about an item's size slide over each document word by word. A window whose SimHash lies within a
 Hamming radius of an item's is a candidate, and the weighted shingles that it really shares with the item
-decide. The items go to the documents, in blocks of bounded size, so no text is shuffled.
+decide. An edit can push every window out of the radius, so a document with one of an item's weightiest
+shingles also offers its best stretch. The items go to the documents, in blocks of bounded size, so no text is
+shuffled.
 """
 
 import math
@@ -46,17 +48,19 @@ _WORD_WEIGHTS = np.array([0, 1, 1, 1, 2, 3, 4])
 # Small enough for the tallies of all windows to stay in the processor's cache.
 _SLICE_BYTES = 1 << 18
 
+# The low bits of a shingle by which most of those that no item has are set aside without a search.
+_SIEVE_MASK = (1 << 21) - 1
+
 
 @dataclass(frozen=True)
 class LeakSearch:
     """What counts as a leak.
 
-    A window within `radius` bits of the beginning, middle or end of an item is always examined; for a copy
-    the distance is 0, and a changed word in twenty adds about 6. So is one near the item's core, the words
-    that every excerpt with `similarity` of its shingles contains, if that is more than half. It is a leak if
-    the text there, with room for inserted words, holds `similarity` of the weight of the item's shingles. A
-    shingle weighs one over the number of items that have it, so a question's stock phrases prove little. The
-    corpus is read once for every `block_words` of benchmark.
+    It is a leak if a stretch of text as long as the item, with a quarter more on each side for inserted
+    words, holds `similarity` of the weight of the item's shingles. A shingle weighs one over the number of
+    items that have it, so a question's stock phrases prove little. Windows within `radius` bits of an item's
+    beginning, middle, end or core are examined, but every leak is found whatever the radius. The corpus is
+    read once for every `block_words` of benchmark.
     """
 
     radius: int = 11
@@ -115,7 +119,7 @@ class _ItemIndex:
     def __init__(self, items: pa.Table, search: LeakSearch):
         self._search, self.ids = search, items["item_id"].combine_chunks()
         words, weights = _words(items["text"].combine_chunks())
-        self._sizes = words.lengths
+        self._sizes, self._margins = words.lengths, np.ceil(_MARGIN * words.lengths).astype(np.int64)
         windows, owners, insets = _item_windows(self._sizes, search)
         self._heaviest = int(windows.max(initial=0) * _WORD_WEIGHTS.max())
         votes, self._indexes = WindowVotes(words.values, weights, self._heaviest), {}
@@ -128,7 +132,16 @@ class _ItemIndex:
         shingles, shares = (Ragged.of_lists(items[name].combine_chunks()) for name in ("shingles", "weights"))
         owners = shingles.owners()
         self._keys, order = np.unique(shingles.values ^ owners, return_index=True)
-        self._shares = (shares.values / np.bincount(owners, shares.values)[owners])[order]
+        shares = shares.values / np.bincount(owners, shares.values)[owners]
+        self._shares, self._sieve = shares[order], np.zeros(_SIEVE_MASK + 1, bool)
+        self._sieve[shingles.values & _SIEVE_MASK] = True
+
+        # An item's anchors together weigh more than a leak may lack, so every leak holds one of them.
+        ranked = np.lexsort((-shares, owners))
+        heavier = np.cumsum(shares[ranked]) - shares[ranked] - owners
+        anchors = ranked[heavier <= 1 - search.similarity + 1e-6]
+        anchors = anchors[np.argsort(shingles.values[anchors])]
+        self._anchors, self._anchor_items = shingles.values[anchors], owners[anchors]
 
     def _candidates(self, words: Ragged, weights: np.ndarray) -> np.ndarray:
         """Three rows: a document, an item, and the word at which the item would begin."""
@@ -144,13 +157,43 @@ class _ItemIndex:
                 found.append(np.stack([short[row], items[entry], words.offsets[short[row]]]))
         return np.unique(np.concatenate(found, axis=1), axis=1)
 
+    def _slots(self, shingles: np.ndarray, item: np.ndarray) -> np.ndarray:
+        """Where the share of each shingle in its item is kept, or -1 if the item lacks it."""
+        return look_up(self._keys, np.arange(len(self._keys)), shingles ^ item, -1)
+
+    def _best_starts(self, shingles: np.ndarray, places: Ragged, item: np.ndarray) -> np.ndarray:
+        """For each item, the first of its `places` from which a stretch holds the most of its weight."""
+        slot = self._slots(shingles[places.values], item[places.owners()])
+        places, slot = places.keep(slot >= 0), slot[slot >= 0]
+        row, share = places.owners(), self._shares[slot]
+        reach = (self._sizes + 2 * self._margins - self._search.shingle_words)[item[row]]
+        # A shingle counts for the starts from `first` up to itself: those that reach it and no earlier copy of it.
+        place = row << 32 | places.values
+        first, order = np.searchsorted(place, place - reach), np.argsort(slot, kind="stable")
+        again = np.flatnonzero(np.diff(slot[order]) == 0)
+        np.maximum.at(first, order[again + 1], order[again] + 1)
+        held = np.cumsum(np.bincount(first, share, len(slot)) - share) + share
+        return places.values[np.lexsort((-held.round(9), row))[places.firsts]]
+
+    def _anchored(self, words: Ragged, shingles: np.ndarray) -> np.ndarray:
+        """Like `_candidates`: the best stretch of each document for each item of which it holds an anchor."""
+        position = np.flatnonzero(self._sieve.take(shingles & _SIEVE_MASK))
+        known = Ragged(position, np.searchsorted(position, words.offsets))
+        known = known.keep(position + self._search.shingle_words <= words.offsets[known.owners() + 1])
+        low, high = (np.searchsorted(self._anchors, shingles[known.values], side) for side in ("left", "right"))
+        pairs = np.repeat(known.owners(), high - low) << 32 | self._anchor_items[ranges(low, high - low)]
+        document, item = np.divmod(np.unique(pairs), 1 << 32)
+        aligned = self._margins[item]
+        for part in chunks(known.lengths[document], 1 << 19):
+            aligned[part] += self._best_starts(shingles, known.take(document[part]), item[part])
+        return np.stack([document, item, aligned])
+
     def _compare(self, shingles: np.ndarray, item: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple:
         """For each stretch of words, its similarity to its item, and where the shared shingles begin and end."""
         width = self._search.shingle_words
         counts = np.maximum(end - start - width + 1, 0)
         candidate, position = np.repeat(np.arange(len(item)), counts), ranges(start, counts)
-        keys = mix(shingles[position]).view(np.int64) ^ item[candidate]
-        slot = look_up(self._keys, np.arange(len(self._keys)), keys, -1)
+        slot = self._slots(shingles[position], item[candidate])
         shared = np.flatnonzero(slot >= 0)
         shared = shared[np.unique(candidate[shared] << 32 | slot[shared], return_index=True)[1]]
         first, last = end.copy(), start.copy()
@@ -161,11 +204,11 @@ class _ItemIndex:
     def leaks(self, batch: pa.RecordBatch) -> pa.RecordBatch:
         """Each document's best span for each item that it leaks."""
         words, weights = _words(batch["text"])
-        document, item, aligned = self._candidates(words, weights)
-        margin = np.ceil(_MARGIN * self._sizes[item]).astype(np.int64)
+        shingles = mix(hash_windows(words.values, self._search.shingle_words)).view(np.int64)
+        document, item, aligned = np.hstack([self._candidates(words, weights), self._anchored(words, shingles)])
+        margin, similarity = self._margins[item], np.zeros(len(item))
         start = np.maximum(aligned - margin, words.offsets[document])
         end = np.minimum(aligned + self._sizes[item] + margin, words.offsets[document + 1])
-        shingles, similarity = hash_windows(words.values, self._search.shingle_words), np.zeros(len(item))
         for part in chunks(end - start, 1 << 19):
             similarity[part], start[part], end[part] = self._compare(shingles, item[part], start[part], end[part])
         ranked = np.lexsort((start, -similarity))[: np.count_nonzero(similarity >= self._search.similarity)]

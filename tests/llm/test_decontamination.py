@@ -92,6 +92,27 @@ def test_every_sufficient_excerpt_is_found_with_its_span_and_no_shorter_one(spar
     assert set(map(tuple, leaks.drop("similarity").collect())) == expected
 
 
+def test_edited_items_are_found_exactly_where_some_stretch_holds_enough_of_them(spark):
+    def shingles(text: list[str]) -> set[tuple]:
+        return set(zip(*(text[shift:] for shift in range(5))))
+
+    rng, texts, expected = random.Random(24), [], {}
+    items = [[f"i{size}w{place}" for place in range(size)] for size in (20, 28, 35, 44, 69)]
+    for number, item in [*enumerate(items)] * 80:
+        edited, stretch = list(item), len(item) + 2 * math.ceil(len(item) / 4)
+        for at in [len(item) // 2, rng.randrange(len(item))][: rng.randint(1, 2)]:
+            edited[at : at + rng.choice([0, 0, 5])] = words(rng, rng.randint(5, 12))
+        text = item[: rng.randrange(9)] + words(rng, rng.randrange(20)) + edited + item[: rng.randrange(9)]
+        wanted = shingles(item)
+        best = max(len(wanted & shingles(text[at : at + stretch])) for at in range(len(text))) / len(wanted)
+        if best >= 0.75:
+            expected[len(texts), number] = best
+        texts.append(" ".join(text))
+    leaks = records(find_leaks(documents(spark, texts), benchmark(spark, [*enumerate(map(" ".join, items))])))
+    assert 100 < len(expected) < len(texts)
+    assert {(row["doc_id"], row["item_id"]): row["similarity"] for row in leaks} == pytest.approx(expected)
+
+
 def test_leaking_documents_go_and_the_others_keep_their_rows(spark):
     item = prose(random.Random(13), 20)
     rows = [item, None, *[{"doc_id": 5, "text": "twice"}] * 2, {"doc_id": None, "text": item}]
