@@ -76,9 +76,10 @@ ENTITY_KINDS = (
 class Policy:
     """What is protected, and how strictly.
 
-    A term is sanitised at a `disclosure` of this much or more, provided that `least_texts` different
-    texts hold both it and the entity; fewer are no evidence, since any rare word meets something once. The
-    general form of a term is its first `stem_length` characters.
+    A term is sanitised at a `disclosure` of this much or more. If fewer than `least_texts` different texts
+    hold both it and the entity, the estimate is smoothed, since any rare word meets something once: one
+    imagined document holds the term without the entity. The general form of a term is its first
+    `stem_length` characters.
     """
 
     kinds: Sequence[EntityKind] = ENTITY_KINDS
@@ -121,9 +122,18 @@ def _terms(text: Column, policy: Policy) -> Column:
     return let(words, lambda terms: F.array_union(terms, F.transform(terms, lambda term: _stem(term, policy))))
 
 
-def _recurring_entities(texts: DataFrame, policy: Policy) -> DataFrame:
-    """Per text, each `entity` that enough texts hold, with the number of `entity_documents`.
+def _discloses(joint: Column, with_term: Column, total: Column, policy: Policy) -> Column:
+    """Whether a term discloses an entity of `entity_documents`, given the documents and the `texts` with both."""
+    imagined = (F.col("texts") < policy.least_texts).cast("int")
+    information = F.log(total / F.col("entity_documents"))
+    mutual = F.log(joint / (with_term + imagined)) + information
+    return (information > 0) & (mutual >= policy.disclosure * information)
+
 
+def _exposed_entities(texts: DataFrame, total: Column, policy: Policy) -> DataFrame:
+    """Per text, each `entity` that a term could disclose, with the number of `entity_documents`.
+
+    No term tells more than one found in exactly the entity's documents, so leaving out the rest loses nothing.
     Entities found in exactly the same texts have the same statistics and count as one, so that a copied
     address list does not pair each of its addresses with each of its words.
     """
@@ -132,8 +142,9 @@ def _recurring_entities(texts: DataFrame, policy: Policy) -> DataFrame:
     counted = mentions.groupBy("value").agg(
         F.bit_xor("text_hash").alias("entity"), F.sum("copies").alias("entity_documents"), F.count("*").alias("texts")
     )
-    recurring = spread_join(mentions, counted.where(F.col("texts") >= policy.least_texts), ["value"])
-    return recurring.groupBy("text_hash").agg(F.collect_set(F.struct("entity", "entity_documents")).alias("entities"))
+    own = F.col("entity_documents")
+    exposed = spread_join(mentions, counted.where(_discloses(own, own, total, policy)), ["value"])
+    return exposed.groupBy("text_hash").agg(F.collect_set(F.struct("entity", "entity_documents")).alias("entities"))
 
 
 def _disclosing_terms(documents: DataFrame, marked: DataFrame, policy: Policy) -> DataFrame:
@@ -141,8 +152,8 @@ def _disclosing_terms(documents: DataFrame, marked: DataFrame, policy: Policy) -
     texts = marked.groupBy("text_hash").agg(
         F.count("*").alias("copies"), F.first("document.text").alias("text"), F.first("spans").alias("spans")
     )
-    texts = materialize(texts)
-    holders = texts.join(_recurring_entities(texts, policy), "text_hash")
+    texts, total = materialize(texts), F.lit(documents.count())
+    holders = texts.join(_exposed_entities(texts, total, policy), "text_hash")
     terms = _terms(F.col("text"), policy)
     holders = materialize(holders.select("text_hash", "copies", "entities", terms.alias("terms")))
     beside = holders.select("text_hash", "copies", "terms", F.inline("entities"))
@@ -150,14 +161,10 @@ def _disclosing_terms(documents: DataFrame, marked: DataFrame, policy: Policy) -
     together = beside.groupBy("entity", "entity_documents", "term").agg(
         F.sum("copies").alias("joint_documents"), F.count("*").alias("texts")
     )
-    together = materialize(together.where(F.col("texts") >= policy.least_texts))
 
-    total = F.lit(documents.count())
     everywhere = documents.select(F.explode(terms).alias("term")).groupBy("term").count()
-    information = F.log(total / F.col("entity_documents"))
-    mutual = F.log(F.col("joint_documents") / F.col("count")) + information
-    weighed = spread_join(together, everywhere, ["term"])
-    risky = weighed.where((information > 0) & (mutual >= policy.disclosure * information)).select("entity", "term")
+    weighed = spread_join(materialize(together), everywhere, ["term"])
+    risky = weighed.where(_discloses(F.col("joint_documents"), F.col("count"), total, policy)).select("entity", "term")
     found = spread_join(beside.select("text_hash", "entity", "term"), materialize(risky), risky.columns, "left_semi")
     return materialize(found.groupBy("text_hash").agg(F.sort_array(F.collect_set("term")).alias("terms")))
 

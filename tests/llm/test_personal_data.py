@@ -67,8 +67,8 @@ def plain_disclosures(texts: list[str], policy: Policy) -> list[set[str]]:
 
     def discloses(term: str, entity: tuple) -> bool:
         both, prior = holders[term] & holders[entity], len(holders[entity]) / len(texts)
-        disclosure = math.log(len(both) / len(holders[term]) / prior) / -math.log(prior)
-        return len({texts[number] for number in both}) >= policy.least_texts and disclosure >= policy.disclosure
+        imagined = len({texts[number] for number in both}) < policy.least_texts
+        return math.log(len(both) / (len(holders[term]) + imagined) / prior) / -math.log(prior) >= policy.disclosure
 
     return [
         {term for term in text.split()[1:] for kind, found in plain_entities(text) if discloses(term, (kind, found[0]))}
@@ -104,10 +104,20 @@ def test_a_telling_term_is_generalised_unless_its_beginning_tells_too(sanitised)
     assert sanitised[text] == "😀 The [REDACTED] clinic [REDACTED] Mar* opens: [EMAIL]."
 
 
-def test_copies_of_one_text_are_no_evidence(sanitised):
+def test_a_few_copies_in_a_small_corpus_are_too_little_evidence(sanitised):
     assert sanitised["Quill wrote to bob@mail.example"] == "Quill wrote to [EMAIL]"
 
 
+def test_a_name_found_only_beside_a_rare_entity_is_sanitised(spark):
+    # The names and addresses are made up for the test.
+    texts = ["Quill wrote to bob@mail.example"] * 50
+    texts += ["Yarrow wrote to eve@mail.example", "Yarrow spoke to eve@mail.example", "Vetch wrote to al@mail.example"]
+    found = sanitise(documents(spark, texts + ["nobody wrote or spoke to us"] * 10_000)).where("size(spans) > 0")
+    assert {row["text"] for row in records(found)} == {
+        "[REDACTED] wrote to [EMAIL]", "[REDACTED] spoke to [EMAIL]", "Vetch wrote to [EMAIL]"
+    }
+
+
 def test_overlapping_entities_are_masked_once_and_further_kinds_can_be_protected(sanitised):
     assert sanitised["\ufeffcall +30569309025904 or 10.0.0.1\ufeff!"] == "\ufeffcall [PHONE] or [IP]\ufeff!"
     assert sanitised["Agent Wren"] == "Agent [NAME]"
