@@ -56,19 +56,23 @@ def distinct_grams(letters: Ragged, order: int) -> tuple[np.ndarray, Ragged]:
     return padded.values[example[:, None] + np.arange(order)], Ragged(rows, letters.offsets)
 
 
+def spell(grams: np.ndarray) -> pa.Array:
+    """The rows of a matrix of n-grams as strings."""
+    return pa.array(grams.view(f"<U{grams.shape[1]}").ravel(), pa.string())
+
+
 def _count_grams(batches: Batches, order: int) -> Batches:
     def counts() -> Iterator[pa.Table]:
         for batch in text_slices(batches):
             for label in batch["label"].unique():
                 grams, rows = distinct_grams(letters_of(batch["text"].filter(pc.equal(batch["label"], label))), order)
-                spelled = pa.array(grams.view(f"<U{order}").ravel(), pa.string())
                 labels = pa.repeat(label, len(grams))
-                yield pa.table({"label": labels, "gram": spelled, "count": np.bincount(rows.values)})
+                yield pa.table({"label": labels, "gram": spell(grams), "count": np.bincount(rows.values)})
 
     return sum_by_key(counts(), ["label", "gram"])
 
 
-def _table_settings(grams: DataFrame, max_grams: int) -> DataFrame:
+def _table_settings(grams: DataFrame, max_grams: float) -> DataFrame:
     """Per label and n-gram length: the `discount`, and the `least` level that keeps the table within its part."""
     tables = defaultdict(dict)
     for label, size, level, count in grams.groupBy("label", "size", "level").count().collect():
@@ -77,19 +81,19 @@ def _table_settings(grams: DataFrame, max_grams: int) -> DataFrame:
     for (label, size), levels in tables.items():
         once, twice = levels.get(0, 0) + 1, levels.get(_LEVELS, 0) + 1
         descending = sorted(levels, reverse=True)
-        fitting = np.cumsum([levels[level] for level in descending]) <= max_grams // len(tables)
+        fitting = np.cumsum([levels[level] for level in descending]) <= max_grams / len(tables)
         least = descending[fitting.sum() - 1] if fitting.any() else descending[0] + 1
         settings.append({"label": label, "size": size, "discount": once / (once + 2 * twice), "least": least})
     schema = pa.schema({"label": pa.string(), "size": pa.int32(), "discount": pa.float64(), "least": pa.int64()})
     return grams.sparkSession.createDataFrame(pa.Table.from_pylist(settings, schema))
 
 
-def fit_char_models(texts: DataFrame, order: int, max_grams: int) -> dict[str, pa.Table]:
-    """A table of `gram`, `share` and `backoff` for each `label` whose `text` has letters. Labels must be few.
+def estimate_char_models(texts: DataFrame, order: int, max_grams: float = np.inf) -> DataFrame:
+    """Rows of `gram`, `count`, `share` and `backoff` for each `label` whose `text` has letters. Labels must be few.
 
-    All text is counted. Shorter n-grams count the different characters seen before them. The models keep
-    at most `max_grams` n-grams between them, the most frequent; the mass of the others goes to the backoff,
-    so the probabilities still add up to 1.
+    All text is counted. Shorter n-grams count the different characters seen before them. Given `max_grams`,
+    the models keep at most so many n-grams between them, the most frequent; the mass of the others goes to the
+    backoff, so the probabilities still add up to 1.
     """
     schema = "label string, gram string, count bigint"
     counted = map_batches(texts.select("label", whole_text()), partial(_count_grams, order=order), schema)
@@ -103,14 +107,25 @@ def fit_char_models(texts: DataFrame, order: int, max_grams: int) -> dict[str, p
     context = Window.partitionBy("label", F.substring("gram", 1, F.col("size") - 1))
     kept = F.when(F.col("level") >= F.col("least"), F.col("count") - F.col("discount"))
     total = F.sum("count").over(context)
+    backoff = 1 - F.sum(kept).over(context) / total
     estimates = grams.join(F.broadcast(_table_settings(grams, max_grams)), ["label", "size"]).select(
-        "label", "gram", (kept / total).alias("share"), (1 - F.sum(kept).over(context) / total).alias("backoff")
+        "label", "gram", "count", (kept / total).alias("share"), backoff.alias("backoff")
     )
-    table = estimates.where("share IS NOT NULL").toArrow()
+    return estimates.where("share IS NOT NULL")
+
+
+def collect_char_models(estimates: DataFrame) -> dict[str, pa.Table]:
+    """For each label, its estimates as a table of `gram`, `share` and `backoff`. They must fit in memory."""
+    table = estimates.drop("count").toArrow()
     labels = sorted(table["label"].unique().to_pylist())
     return {label: table.filter(pc.field("label") == label).drop_columns("label").combine_chunks() for label in labels}
 
 
+def fit_char_models(texts: DataFrame, order: int, max_grams: int) -> dict[str, pa.Table]:
+    """A table for each `label`, pruned to `max_grams` n-grams between them."""
+    return collect_char_models(estimate_char_models(texts, order, max_grams))
+
+
 def _hash_rows(grams: np.ndarray) -> np.ndarray:
     hashes = np.ones(len(grams), np.uint64)
     for column in grams.T:
@@ -143,3 +158,58 @@ def probabilities(models: Sequence[HashedModel], grams: np.ndarray) -> np.ndarra
             chance *= look_up(model.contexts, model.backoffs, contexts, 1)[context_of]
             chance += look_up(model.grams, model.shares, endings, 0)[ending_of]
     return chances
+
+
+class KnownCosts:
+    """The bits that each of some n-grams costs under each of `width` models."""
+
+    def __init__(self, table: pa.Table, order: int, width: int):
+        grams = code_points(table["gram"].combine_chunks()).values.reshape(-1, order)
+        self._grams, self._rows = np.unique(_hash_rows(grams), return_index=True)
+        costs = Ragged.of_lists(table["costs"].combine_chunks()).values.reshape(-1, width)
+        self._costs = np.vstack([costs, np.zeros(width)])
+
+    def __call__(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The costs by model and row of `grams`, and which rows are unknown and so count as 0."""
+        rows = look_up(self._grams, self._rows, _hash_rows(grams), -1)
+        return self._costs[rows].T, rows < 0
+
+
+class StoredModels:
+    """Models that stay in a stored table of estimates. Iterating gives their labels in order.
+
+    The costs of the most `common` n-grams are worked out beforehand, `max_costs` numbers at most.
+    """
+
+    def __init__(self, estimates: DataFrame, order: int, max_costs: int):
+        self._estimates, self._order = estimates, order
+        self._labels = sorted(label for (label,) in estimates.select("label").distinct().collect())
+        level = F.floor(_LEVELS * F.log2(F.sum("count"))).alias("level")
+        longest = materialize(estimates.where(F.length("gram") == order).groupBy("gram").agg(level))
+        levels = sorted(longest.groupBy("level").count().collect(), reverse=True)
+        needed = np.cumsum([count for _, count in levels]) * len(self._labels)
+        common = longest.where(F.col("level").isin([level for level, _ in levels[: (needed <= max_costs).sum()]]))
+        self.common = KnownCosts(self.costs(common).toArrow(), order, len(self._labels))
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._labels)
+
+    def _chances(self, grams: DataFrame, size: int) -> DataFrame:
+        """Per label and distinct `gram`, its `chance`. No key of these joins has more rows than there are letters."""
+        grams = grams.select("gram").distinct()
+        if not size:
+            return grams.select("gram", F.explode(F.lit(self._labels)).alias("label"), F.lit(UNIFORM).alias("chance"))
+        context, ending = F.substring("gram", 1, size - 1).alias("context"), F.substring("gram", 2, size)
+        grams, known = materialize(grams), self._estimates.where(F.length("gram") == size)
+        shorter = self._chances(grams.select(ending.alias("gram")), size - 1).withColumnRenamed("gram", "ending")
+        backoffs = known.groupBy("label", context).agg(F.min("backoff").alias("backoff"))
+        joined = grams.select("gram", context, ending.alias("ending")).join(shorter, "ending")
+        joined = joined.join(backoffs, ["label", "context"], "left")
+        joined = joined.join(known.select("label", "gram", "share"), ["label", "gram"], "left")
+        chance = F.coalesce("share", F.lit(0.0)) + F.coalesce("backoff", F.lit(1.0)) * F.col("chance")
+        return joined.select("gram", "label", chance.alias("chance"))
+
+    def costs(self, grams: DataFrame) -> DataFrame:
+        """Per distinct `gram`, the `costs` in bits of its last character under each model."""
+        labelled = F.sort_array(F.collect_list(F.struct("label", (-F.log2("chance")).alias("cost"))))
+        return self._chances(grams, self._order).groupBy("gram").agg(labelled["cost"].alias("costs"))

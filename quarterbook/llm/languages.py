@@ -10,8 +10,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterbook.llm.arrays import Ragged, offsets_of, text_slices
-from quarterbook.llm.char_models import HashedModel, distinct_grams, fit_char_models, letters_of, probabilities
+from quarterbook.llm.char_models import (
+    HashedModel,
+    KnownCosts,
+    StoredModels,
+    collect_char_models,
+    distinct_grams,
+    estimate_char_models,
+    letters_of,
+    probabilities,
+    spell,
+)
 from quarterbook.llm.corpus import Batches, is_held_out, map_batches, read_corpus, whole_text
+from quarterbook.operators.sizing import materialize
+from quarterbook.operators.skew import spread_join
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1000
@@ -29,28 +41,60 @@ class LanguageIdentifier:
     """One model per language, the cross-entropy `limits` beyond which a text is rejected, and the scores' scale."""
 
     order: int
-    models: dict[str, HashedModel]
+    models: dict[str, HashedModel] | StoredModels
     limits: dict[str, float] = field(default_factory=dict)
     sharpness: float = 1.0
 
 
-def _measure_texts(batches: Batches, identifier: LanguageIdentifier) -> Batches:
-    models = list(identifier.models.values())
+def _grams_of(batch: pa.RecordBatch, order: int) -> tuple[np.ndarray, Ragged]:
+    has_letter = pc.match_substring_regex(batch["text"], r"\pL")
+    return distinct_grams(letters_of(pc.if_else(has_letter, batch["text"], "")), order)
+
+
+def _with_bits(batch: pa.RecordBatch, rows: Ragged, costs: np.ndarray) -> pa.RecordBatch:
+    filled = rows.lengths > 0
+    bits = [np.add.reduceat(cost[rows.values], rows.firsts) for cost in costs]
+    entropies = np.reshape(bits, (len(costs), filled.sum())) / rows.lengths[filled]
+    listed = Ragged(entropies.T.ravel(), offsets_of(filled * len(costs))).lists()
+    return batch.drop_columns("text").append_column("length", pa.array(rows.lengths)).append_column("bits", listed)
+
+
+def _measure_texts(batches: Batches, order: int, models: list[HashedModel]) -> Batches:
+    for batch in text_slices(batches):
+        grams, rows = _grams_of(batch, order)
+        yield _with_bits(batch, rows, -np.log2(probabilities(models, grams)))
+
+
+def _measure_common(batches: Batches, order: int, common: KnownCosts) -> Batches:
     for batch in text_slices(batches):
-        has_letter = pc.match_substring_regex(batch["text"], r"\pL")
-        grams, rows = distinct_grams(letters_of(pc.if_else(has_letter, batch["text"], "")), identifier.order)
-        filled = rows.lengths > 0
-        bits = [np.add.reduceat(cost[rows.values], rows.firsts) for cost in -np.log2(probabilities(models, grams))]
-        entropies = np.reshape(bits, (len(models), filled.sum())) / rows.lengths[filled]
-        listed = Ragged(entropies.T.ravel(), offsets_of(filled * len(models))).lists()
-        yield batch.drop_columns("text").append_column("length", pa.array(rows.lengths)).append_column("bits", listed)
+        grams, rows = _grams_of(batch, order)
+        costs, is_rare = common(grams)
+        rare = rows.keep(is_rare[rows.values])
+        spelled = pa.chunked_array(spell(grams[rare.values])).combine_chunks()
+        listed = pa.ListArray.from_arrays(rare.offsets.astype(np.int32), spelled)
+        yield _with_bits(batch, rows, costs).append_column("rare", listed)
+
+
+def _add_rare(measured: DataFrame, models: StoredModels) -> DataFrame:
+    """Complete each row's `bits` with the costs of its `rare` n-grams."""
+    measured = materialize(measured.withColumn("row", F.monotonically_increasing_id()))
+    uses = measured.select("row", F.explode("rare").alias("gram"))
+    costs = spread_join(uses, materialize(models.costs(uses)), ["gram"])
+    sums = F.array(*(F.sum(F.col("costs")[place]) for place, _ in enumerate(models)))
+    joined = measured.join(costs.groupBy("row").agg(sums.alias("rest")), "row", "left")
+    whole = F.zip_with("bits", "rest", lambda bits, rest: bits + rest / F.col("length"))
+    return joined.select("key", "length", F.coalesce(whole, "bits").alias("bits"))
 
 
 def _cross_entropies(documents: DataFrame, key: Column, identifier: LanguageIdentifier) -> DataFrame:
     """Per row: `key`, the `length` read, and `bits` per character under each model, or none without a letter."""
     texts = documents.select(key.alias("key"), whole_text())
     schema = f"key {texts.dtypes[0][1]}, length bigint, bits array<double>"
-    return map_batches(texts, partial(_measure_texts, identifier=identifier), schema)
+    if isinstance(identifier.models, StoredModels):
+        work = partial(_measure_common, order=identifier.order, common=identifier.models.common)
+        return _add_rare(map_batches(texts, work, f"{schema}, rare array<string>"), identifier.models)
+    work = partial(_measure_texts, order=identifier.order, models=list(identifier.models.values()))
+    return map_batches(texts, work, schema)
 
 
 def _log_confidence(entropy: Column, sharpness: float) -> Column:
@@ -75,7 +119,10 @@ def _calibrate(identifier: LanguageIdentifier, examples: DataFrame, false_reject
 def fit_languages(
     documents: DataFrame, order: int = 5, max_grams: int = 2_000_000, false_rejections: float = 0.005
 ) -> LanguageIdentifier:
-    """Learn from all rows that have a `lang` and a `text` with letters. The models hold at most `max_grams` n-grams.
+    """Learn from all rows that have a `lang` and a `text` with letters. The models keep every n-gram.
+
+    Up to `max_grams` n-grams are held in memory. Larger models stay in a stored table that scoring joins, with
+    the same results, and then last as long as the other intermediate results.
 
     A tenth of the texts is not counted but calibrates: it sets the scale that makes scores probabilities,
     and for each language the cross-entropy that only `false_rejections` of its own texts exceed. Copies of
@@ -87,9 +134,13 @@ def fit_languages(
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} different values")
     aside = drawn & F.col("label").isin([language for language, all_drawn in languages if not all_drawn])
-    tables = fit_char_models(labelled.where(~aside), order, max_grams)
-    identifier = LanguageIdentifier(order, {language: HashedModel(table) for language, table in tables.items()})
-    return _calibrate(identifier, labelled.where(aside), false_rejections) if tables else identifier
+    estimates = materialize(estimate_char_models(labelled.where(~aside), order))
+    if (count := estimates.count()) > max_grams:
+        models = StoredModels(estimates, order, max_grams)
+    else:
+        models = {language: HashedModel(table) for language, table in collect_char_models(estimates).items()}
+    identifier = LanguageIdentifier(order, models)
+    return _calibrate(identifier, labelled.where(aside), false_rejections) if count else identifier
 
 
 def identify_languages(documents: DataFrame, identifier: LanguageIdentifier, least_score: float = 0.6) -> DataFrame:

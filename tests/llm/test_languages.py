@@ -77,6 +77,20 @@ def test_unknown_languages_are_rejected_and_odd_rows_answered(spark, identifier)
     assert accepted == [(8, "east"), (9, "south"), (None, "north"), (None, "north")]
 
 
+@pytest.mark.parametrize("max_grams", [1, 2000])
+def test_models_too_large_for_memory_give_the_same_results(spark, at_scale, max_grams):
+    rng = random.Random(18)
+    rows = [{"lang": language, "text": prose(rng, 60, language)} for language in SYLLABLES for _ in range(20)]
+    given = documents(spark, [*rows, *ODD_TEXTS, *[{"doc_id": None, "text": "the quick brown fox"}] * 2])
+    held, stored = (
+        records(identify_languages(given, fit_languages(given, max_grams=limit)).orderBy("doc_id"))
+        for limit in (2_000_000, max_grams)
+    )
+    for row in held:
+        row |= {name: pytest.approx(value, rel=1e-5) for name, value in row.items() if isinstance(value, float)}
+    assert stored == held
+
+
 def test_a_tie_goes_to_the_first_language_and_is_rejected(spark, identifier):
     twins = LanguageIdentifier(identifier.order, dict.fromkeys("ab", identifier.models["north"]))
     (found,) = identify_languages(documents(spark, ["kalo"]), twins).collect()
