@@ -11,6 +11,9 @@ from quarterbook.schemas import QUARTER, TEXT
 from quarterbook.session import unique_name
 from quarterbook.storage import files
 
+# A file whose cells may hold line breaks cannot be split, so one task reads it whole.
+ROWS_PER_CSV_FILE = 100_000
+
 # Spark's own formats stop at milliseconds.
 _TIME_FORMATS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -57,6 +60,7 @@ def write_csv(rows: DataFrame, path: str) -> None:
     """Write `rows` as a new folder of CSV files, each with a header. The folder appears whole or not at all.
 
     The header keeps repeated names. Nested columns are written as JSON text and bytes as hexadecimal.
+    A larger result makes more files, not longer ones.
     """
     spark = rows.sparkSession
     parent, name = files.absolute(spark, path).rsplit("/", 1)
@@ -66,7 +70,7 @@ def write_csv(rows: DataFrame, path: str) -> None:
     cells = numbered.select(*map(_to_cell, numbered.schema)).toDF(*rows.columns)
     draft = f"{parent}/.{unique_name(name)}"
     try:
-        cells.write.options(**_CSV_FORMAT, quoteAll=True).csv(draft)
+        cells.write.options(**_CSV_FORMAT, quoteAll=True, maxRecordsPerFile=ROWS_PER_CSV_FILE).csv(draft)
         files.publish(spark, draft, path)
     except BaseException:
         # Cancelled tasks need a moment to end, and one that is just starting would create the draft again.
