@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quarterbook.functions.numbers import ratio
 from quarterbook.models.staging import staged_values
-from quarterbook.operators.sizing import fits_broadcast, materialize
+from quarterbook.operators.sizing import fits_broadcast, has_small_inputs, materialize
 from quarterbook.operators.skew import HotKeys, spread_join
 from quarterbook.operators.windows import with_group_total
 from quarterbook.schemas import FILING, STATEMENTS
@@ -35,7 +35,7 @@ def statement_facts(
 ) -> DataFrame:
     """Pair staged values with the lines of the given statements, within their quarter and filing."""
     values, lines = staged.select(*ITEM, "value"), statement_lines(pre, statements)
-    return spread_join(values, lines, ITEM, many_to_many=True, reread=reread).select(*FACT_COLUMNS)
+    return spread_join(values, lines, ITEM, many_to_many=True, reread=reread, group=FILING).select(*FACT_COLUMNS)
 
 
 def with_line_and_filing(
@@ -69,21 +69,21 @@ def write_fact_tables(
     """Replace the fact tables of the given statements, or only the quarters in `scope`, and return them by name."""
     tables = {code: FACT_TABLES[code] for code in statements}
     routes = statement_routes(F.col("stmt"), tables, FACT_COLUMNS)
-    # If the lines are broadcast, the values go from their files into the new ones without any shuffle.
-    unshuffled = fits_broadcast(statement_lines(pre, statements))
-    warehouse.replace_quarters(routes, statement_facts(staged, pre, statements), scope, clustered=unshuffled)
+    # The join either leaves the values where they are or shuffles them into tasks of few quarters.
+    warehouse.replace_quarters(routes, statement_facts(staged, pre, statements), scope, clustered=True)
     return {name: warehouse.table(name) for name in tables.values()}
 
 
 def filing_shares(facts: DataFrame) -> DataFrame:
     """Add each filing's total and each fact's percentage of it; the percentage is null if the total is 0."""
-    totalled = with_group_total(facts, FILING, "value", "total_value")
+    totalled = with_group_total(facts, FILING, "value", "total_value", placed=not has_small_inputs(facts))
     return totalled.withColumn("percentage_of_total", ratio(F.col("value"), F.col("total_value")) * 100)
 
 
 def write_metrics_table(warehouse: Warehouse, balance_sheet: DataFrame, scope: Scope = None) -> DataFrame:
     """Replace the table of balance sheet facts with their shares, and return it."""
-    warehouse.replace_quarters(METRICS_TABLE, filing_shares(balance_sheet), scope)
+    shares = filing_shares(balance_sheet)
+    warehouse.replace_quarters(METRICS_TABLE, shares, scope, clustered=not has_small_inputs(balance_sheet))
     return warehouse.table(METRICS_TABLE)
 
 

@@ -5,7 +5,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from quarterbook.session import scratch_folder, shuffle_width
@@ -14,6 +14,10 @@ from quarterbook.storage import files
 # A folder's rows reach at least this many writers if that many tasks hold some.
 WRITE_LANES = 4
 
+# A task writes into this many folders at once, and sorts only the rows that come after it has met more.
+OPEN_FILES = 16
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+
 _stored_steps: ContextVar[list[str]] = ContextVar("stored_steps")
 
 
@@ -105,6 +109,18 @@ def grouped_for_writing(rows: DataFrame, *folders: str) -> DataFrame:
     return in_lanes.hint("rebalance", *folders, "_lane").drop("_lane")
 
 
+def folder_writer(rows: DataFrame, *folders: str) -> DataFrameWriter:
+    """A writer into a folder per value of the `folders` columns that passes rows straight into their files.
+
+    By default each task first sorts all its rows by folder, unpacked to many times their stored size. The
+    setting that prevents this stays in the session, and one that the user has made is kept.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(OPEN_FILES_SETTING, None) is None:
+        settings.set(OPEN_FILES_SETTING, OPEN_FILES)
+    return rows.write.partitionBy(*folders)
+
+
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of the tables, matched by column name; a column that a table lacks is null there."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
+from quarterbook.operators.places import PLACE, find_places
 from quarterbook.operators.sizing import fits_broadcast, has_small_inputs, hashed_if_it_fits, materialize
 from quarterbook.session import shuffle_width
 
@@ -114,6 +115,37 @@ def condense_hot(
     return ordinary.unionByName(materialize(crowded.groupBy(*others).agg(combine(column).alias(column))))
 
 
+def _in_lanes(
+    left: DataFrame, right: DataFrame, hot_left: HotKeys, hot_right: HotKeys | None
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    lanes = []
+    if hot_left:
+        left = left.withColumn("_left_lane", hot_left.one_lane(left))
+        right = right.withColumn("_left_lane", hot_left.every_lane())
+        lanes.append("_left_lane")
+    if hot_right:
+        right = right.withColumn("_right_lane", hot_right.one_lane(right))
+        left = left.withColumn("_right_lane", hot_right.every_lane())
+        lanes.append("_right_lane")
+    return left, right, lanes
+
+
+def placed_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    group: Sequence[str],
+    hot_left: HotKeys,
+    hot_right: HotKeys | None,
+    how: str = "inner",
+) -> DataFrame:
+    """A shuffled join that spreads hot keys and keeps each ordinary `group` of keys whole. Rows keep their `PLACE`."""
+    places = find_places(group, left, right)
+    left, right, lanes = _in_lanes(left, right, hot_left, hot_right)
+    left, right = (places.assign(side, *keys, *lanes) for side in (left, right))
+    return left.join(hashed_if_it_fits(right), [*keys, *lanes, PLACE], how).drop(*lanes)
+
+
 def spread_join(
     left: DataFrame,
     right: DataFrame,
@@ -123,6 +155,7 @@ def spread_join(
     reread: bool = False,
     hot_left: HotKeys | None = None,
     hot_right: HotKeys | None = None,
+    group: Sequence[str] = (),
 ) -> DataFrame:
     """An equi-join in which no hot key of `left` ends up in one task.
 
@@ -130,7 +163,8 @@ def spread_join(
     into lanes and their partners copied to every lane. `right` must have few rows per key, unless
     `many_to_many` is set; an inner join then spreads its hot keys too. The sides are sampled, so pass
     scans or stored results, narrowed to the columns needed. Say `reread` if the result will be read
-    more than once: a join that needs a shuffle is then stored.
+    more than once: a join that needs a shuffle is then stored. Name some of the keys as `group` to keep
+    their rows together in that shuffle.
     """
     if how not in ("inner", "left", "left_semi", "left_anti") or (many_to_many and how != "inner"):
         raise ValueError(f"Cannot spread a {how} join: it would repeat unmatched rows of the copied side")
@@ -142,14 +176,9 @@ def spread_join(
         hot_left = find_hot_keys(left, keys)
     if hot_right is None and many_to_many:
         hot_right = find_hot_keys(right, keys)
-    lanes = []
-    if hot_left:
-        left = left.withColumn("_left_lane", hot_left.one_lane(left))
-        right = right.withColumn("_left_lane", hot_left.every_lane())
-        lanes.append("_left_lane")
-    if hot_right:
-        right = right.withColumn("_right_lane", hot_right.one_lane(right))
-        left = left.withColumn("_right_lane", hot_right.every_lane())
-        lanes.append("_right_lane")
-    joined = left.join(hashed_if_it_fits(right), keys + lanes, how).drop(*lanes)
+    if group:
+        joined = placed_join(left, right, keys, group, hot_left, hot_right, how).drop(PLACE)
+    else:
+        left, right, lanes = _in_lanes(left, right, hot_left, hot_right)
+        joined = left.join(hashed_if_it_fits(right), keys + lanes, how).drop(*lanes)
     return materialize(joined) if reread else joined

@@ -9,6 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarterbook.operators.places import PLACE, find_places
 from quarterbook.operators.sizing import materialize, settle, stack
 from quarterbook.operators.skew import Aggregate, HotKeys, split_hot, spread_join
 from quarterbook.session import shuffle_width
@@ -28,10 +29,13 @@ def _with_summary(hot: DataFrame, keys: Sequence[str], summary: DataFrame) -> Da
     return _boxed(hot, keys).join(F.broadcast(_boxed(summary, keys).drop(*keys)), "_group").drop("_group")
 
 
-def with_group_total(rows: DataFrame, keys: Sequence[str], column: str, name: str) -> DataFrame:
-    """Add to each row, as `name`, the sum of `column` over its group."""
+def with_group_total(rows: DataFrame, keys: Sequence[str], column: str, name: str, placed: bool = False) -> DataFrame:
+    """Add to each row, as `name`, the sum of `column` over its group. If `placed`, groups stay with their quarter."""
     ordinary, hot = split_hot(rows, keys)
-    result = ordinary.withColumn(name, F.sum(column).over(Window.partitionBy(*keys)))
+    window = Window.partitionBy(*keys)
+    if placed:
+        ordinary, window = find_places(keys, ordinary).assign(ordinary), Window.partitionBy(*keys, PLACE)
+    result = ordinary.withColumn(name, F.sum(column).over(window)).drop(PLACE)
     if hot is None:
         return result
     return result.unionByName(_with_summary(hot, keys, hot.groupBy(*keys).agg(F.sum(column).alias(name))))

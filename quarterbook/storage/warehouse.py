@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quarterbook.functions.text import literal, quoted
-from quarterbook.operators.sizing import grouped_for_writing
+from quarterbook.operators.sizing import folder_writer, grouped_for_writing
 from quarterbook.periods import Period, list_quarters
 from quarterbook.schemas import QUARTER
 from quarterbook.session import scratch_folder
@@ -220,8 +220,8 @@ class Warehouse:
         else:
             path, folders = self.path(target), []
         folders += partition_by
-        writer = (rows if clustered else grouped_for_writing(rows, *folders)).write.mode("overwrite")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(path, partitionBy=folders, compression="snappy")
+        writer = folder_writer(rows if clustered else grouped_for_writing(rows, *folders), *folders).mode("overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(path, compression="snappy")
 
     def _empty_partition(self, name: str, values: Mapping[str, str]) -> None:
         nulls = ", ".join("NULL" for column in self._layouts[name].names if column not in values)

@@ -5,7 +5,18 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from quarterbook.models import facts
+from quarterbook.operators.places import find_places
+from quarterbook.operators.sizing import grouped_for_writing
+from quarterbook.plans.refresh import rebuild_facts
+from quarterbook.schemas import FILING
+from quarterbook.sources.tables import read_table
 from quarterbook.storage import exports
+from tests.support import assert_same_rows, duckdb_records
+
+
+def expected(data_dir: str, module, name: str) -> list[dict]:
+    return duckdb_records(data_dir, Path(module.__file__).with_name(f"{name}.sql").read_text())
 
 
 def rows_per_file(rows) -> list[int]:
@@ -18,3 +29,39 @@ def test_a_long_export_is_cut_into_files_that_tasks_can_share(spark, tmp_path: P
     exports.write_csv(rows, str(tmp_path / "export"))
     found = exports.read_csv(spark, str(tmp_path / "export"), rows.schema)
     assert rows_per_file(found) == [1, 100_000] and rows.exceptAll(found).isEmpty()
+
+
+@pytest.fixture
+def regrouped(monkeypatch) -> set[str]:
+    """The columns of all rows that are shuffled only to be written."""
+    columns: set[str] = set()
+
+    def noted(rows, *folders):
+        columns.update(rows.columns)
+        return grouped_for_writing(rows, *folders)
+
+    monkeypatch.setattr("quarterbook.storage.warehouse.grouped_for_writing", noted)
+    return columns
+
+
+def test_rebuilt_facts_are_written_from_the_shuffle_of_their_join(spark, odd_dir, warehouse, at_scale, regrouped):
+    for name in ("raw_num", "raw_pre"):
+        warehouse.replace_quarters(name, read_table(spark, odd_dir, name), None, clustered=True)
+    rebuild_facts(warehouse, warehouse.quarters("raw_num"))
+    assert not regrouped
+    assert_same_rows(warehouse.table(facts.METRICS_TABLE), expected(odd_dir, facts, "financial_metrics"))
+
+
+def test_places_keep_filings_whole_and_quarters_apart_but_split_a_crowded_filing(spark, monkeypatch):
+    monkeypatch.setattr("quarterbook.operators.places.ROWS_PER_PLACE", 1000)
+    rows = spark.range(8000).selectExpr(
+        "concat('2023Q', id % 4 + 1) AS source_file", "if(id % 4 = 0, 'hot', string(id % 400)) AS adsh", "id"
+    )
+    placed = find_places(FILING, rows).assign(rows, "id").withColumn("task", F.spark_partition_id()).toPandas()
+    tasks = placed.groupby("adsh")["task"].nunique()
+    assert sorted(placed["id"]) == list(range(8000))
+    assert tasks["hot"] == 2 and tasks.drop("hot").max() == 1
+    assert placed.groupby("task")["source_file"].nunique().max() == 1
+    monkeypatch.setattr("quarterbook.operators.places.MOST_ROWS_PER_PLACE", 400)
+    monkeypatch.setattr("quarterbook.operators.places.ROWS_PER_PLACE", 200)
+    assert find_places(FILING, rows).count == 20
