@@ -38,6 +38,11 @@ def statement_facts(
     return spread_join(values, lines, ITEM, many_to_many=True, reread=reread, group=FILING).select(*FACT_COLUMNS)
 
 
+def described_lines(lines: DataFrame, filings: DataFrame) -> DataFrame:
+    """Each line with every row of its filing, stored."""
+    return materialize(spread_join(lines, filings, FILING, many_to_many=True))
+
+
 def with_line_and_filing(
     values: DataFrame, lines: DataFrame, filings: DataFrame, reread: bool = False, hot_values: HotKeys | None = None
 ) -> DataFrame:
@@ -49,7 +54,7 @@ def with_line_and_filing(
     """
     if fits_broadcast(lines) and fits_broadcast(filings):
         return values.join(filings, FILING).join(lines, ITEM)
-    described = materialize(spread_join(lines, filings, FILING, many_to_many=True))
+    described = described_lines(lines, filings)
     return spread_join(values, described, ITEM, many_to_many=True, reread=reread, hot_left=hot_values)
 
 

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterbook.functions.numbers import times
-from quarterbook.models.facts import ITEM, statement_lines, statement_routes, with_line_and_filing
+from quarterbook.models.facts import ITEM, described_lines, statement_lines, statement_routes, with_line_and_filing
 from quarterbook.operators.sizing import fits_broadcast
-from quarterbook.operators.skew import HotKeys, condense_hot, find_hot_keys, spread_join
+from quarterbook.operators.skew import HotKeys, condense_hot, find_hot_keys, placed_join, spread_join
 from quarterbook.operators.windows import with_descending_rank
 from quarterbook.periods import Period
 from quarterbook.schemas import FILING, STATEMENTS
@@ -30,6 +30,11 @@ def _condensed(rows: DataFrame, column: str) -> tuple[DataFrame, HotKeys]:
     return condense_hot(rows, ITEM, column, F.sum, hot), hot
 
 
+def _is_placed(pre: DataFrame, statements: Sequence[str] = STATEMENTS) -> bool:
+    """Whether the lines are too many to broadcast, so that the totals are made in tasks of few quarters."""
+    return not fits_broadcast(statement_lines(pre, statements))
+
+
 def statement_totals(
     num: DataFrame, sub: DataFrame, pre: DataFrame, statements: Sequence[str] = STATEMENTS
 ) -> DataFrame:
@@ -45,11 +50,17 @@ def statement_totals(
     sides = partial(_condensed, values, "value"), partial(_condensed, lines, "line_copies")
     (values, hot_values), (lines, hot_lines) = run_together(num.sparkSession, sides)
     filings = sub.groupBy(*FILING, "cik", "name", "filed", "fy", "fp").agg(F.count("*").alias("filing_copies"))
-    if fits_broadcast(filings):
+    filings_last = fits_broadcast(filings)
+    if _is_placed(pre, statements):
+        if not filings_last:
+            lines, hot_lines = _condensed(described_lines(lines, filings), "line_copies")
+        # The rows of a hot key are condensed on the side that is dealt out, so no total is split between places.
+        shown = placed_join(values, lines, ITEM, FILING, hot_values, hot_lines)
+    elif filings_last:
         shown = spread_join(values, lines, ITEM, many_to_many=True, hot_left=hot_values, hot_right=hot_lines)
-        totals = _summed(shown).join(F.broadcast(filings), FILING)
     else:
-        totals = _summed(with_line_and_filing(values, lines, filings, hot_values=hot_values))
+        shown = with_line_and_filing(values, lines, filings, hot_values=hot_values)
+    totals = _summed(shown).join(F.broadcast(filings), FILING) if filings_last else _summed(shown)
     return totals.select(
         *FILING,
         "cik",
@@ -78,7 +89,8 @@ def write_statement_tables(
     """Replace the quarters in `scope` in one table per statement, and return the tables by name."""
     totals = statement_totals(num, sub, pre, statements)
     tables = {code: STATEMENT_TABLES[code] for code in statements}
-    warehouse.replace_quarters(statement_routes(F.col("statement_type"), tables, totals.columns), totals, scope)
+    routes = statement_routes(F.col("statement_type"), tables, totals.columns)
+    warehouse.replace_quarters(routes, totals, scope, clustered=_is_placed(pre, statements))
     return {name: warehouse.table(name) for name in tables.values()}
 
 

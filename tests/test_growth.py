@@ -5,12 +5,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from quarterbook.models import facts
+from quarterbook.models import facts, statements
 from quarterbook.operators.places import find_places
 from quarterbook.operators.sizing import grouped_for_writing
 from quarterbook.plans.refresh import rebuild_facts
 from quarterbook.schemas import FILING
-from quarterbook.sources.tables import read_table
+from quarterbook.sources.tables import read_table, read_tables
 from quarterbook.storage import exports
 from tests.support import assert_same_rows, duckdb_records
 
@@ -65,3 +65,14 @@ def test_places_keep_filings_whole_and_quarters_apart_but_split_a_crowded_filing
     monkeypatch.setattr("quarterbook.operators.places.MOST_ROWS_PER_PLACE", 400)
     monkeypatch.setattr("quarterbook.operators.places.ROWS_PER_PLACE", 200)
     assert find_places(FILING, rows).count == 20
+
+
+def test_statement_tables_shuffle_each_side_once_even_with_a_hot_filing(
+    spark, odd_dir, warehouse, at_scale, regrouped, capsys
+):
+    num, sub, pre = read_tables(spark, odd_dir, "raw_num", "raw_sub", "raw_pre")
+    statements.statement_totals(num, sub, pre).explain()
+    assert capsys.readouterr().out.count("Exchange ") == 2
+    tables = statements.write_statement_tables(warehouse, num, sub, pre, num)
+    assert not regrouped
+    assert_same_rows(tables["balance_sheet"], expected(odd_dir, statements, "statement_bs"))
