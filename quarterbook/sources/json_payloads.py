@@ -16,7 +16,10 @@ from quarterbook.functions.variants import (
     separate_elements,
     whole_value,
 )
-from quarterbook.schemas import BYTES
+from quarterbook.schemas import BYTES, TEXT
+
+# Inflated texts go back to Spark as soon as this much has gathered, however many chunks arrived together.
+INFLATED_BYTES = 4 * 1024 * 1024
 
 
 def _inflate(content: bytes) -> str | None:
@@ -26,20 +29,27 @@ def _inflate(content: bytes) -> str | None:
         return None
 
 
-def _inflate_all(contents: pa.Array) -> pa.Array:
-    return pa.array(map(_inflate, contents.to_pylist()), pa.string())
+def _inflate_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        kept, texts, size = batch.drop_columns("content"), [], 0
+        for end, content in enumerate(batch["content"], 1):
+            texts.append(_inflate(content.as_py()))
+            size += len(texts[-1] or "")
+            if size >= INFLATED_BYTES or end == batch.num_rows:
+                yield kept.slice(end - len(texts), len(texts)).append_column("text", pa.array(texts, pa.string()))
+                texts, size = [], 0
 
 
 def _deflate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         # Without a time stamp, a retried task writes the same bytes.
-        contents = [gzip.compress(text.encode(), compresslevel=6, mtime=0) for text in batch["text"].to_pylist()]
+        contents = [gzip.compress(text.as_py().encode(), compresslevel=6, mtime=0) for text in batch["text"]]
         yield batch.drop_columns("text").append_column("content", pa.array(contents, pa.binary()))
 
 
-def gunzipped(content: Column) -> Column:
-    """The UTF-8 text in gzip bytes; null unless they decompress completely."""
-    return F.arrow_udf(_inflate_all, "string")(content)
+def gunzip_contents(rows: DataFrame) -> DataFrame:
+    """Replace the gzip `content` of each row by its UTF-8 `text`; null unless it decompresses completely."""
+    return rows.mapInArrow(_inflate_all, StructType([*rows.drop("content").schema, StructField("text", TEXT)]))
 
 
 def gzip_texts(rows: DataFrame) -> DataFrame:
@@ -66,7 +76,7 @@ def chunk_records(chunks: DataFrame) -> DataFrame:
     allow_repeated_keys(chunks.sparkSession)
     kept = [column for column in chunks.columns if column != "content"]
     text = F.col("text")
-    texts = chunks.select(*kept, gunzipped(F.col("content")).alias("text"))
+    texts = gunzip_contents(chunks)
     at_once = whole_value(F.col("parsed"), "array<variant>")
     arrays = texts.withColumn("parsed", parse_whole_json(text)).withColumn(
         "records", F.when(F.col("parsed").isNull(), separate_elements(text)).otherwise(at_once)

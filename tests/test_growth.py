@@ -1,7 +1,9 @@
 """What keeps files, shuffles and the memory of a task small as the tables grow. All rows are made up."""
 
+import gzip
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from quarterbook.operators.places import find_places
 from quarterbook.operators.sizing import grouped_for_writing
 from quarterbook.plans.refresh import rebuild_facts
 from quarterbook.schemas import FILING
+from quarterbook.sources import json_payloads
 from quarterbook.sources.tables import read_table, read_tables
 from quarterbook.storage import exports
 from tests.support import assert_same_rows, duckdb_records
@@ -76,3 +79,12 @@ def test_statement_tables_shuffle_each_side_once_even_with_a_hot_filing(
     tables = statements.write_statement_tables(warehouse, num, sub, pre, num)
     assert not regrouped
     assert_same_rows(tables["balance_sheet"], expected(odd_dir, statements, "statement_bs"))
+
+
+def test_a_batch_of_chunks_is_inflated_a_few_at_a_time():
+    texts = [None if number == 7 else f'["{number:0100000}"]' for number in range(200)]
+    # The chunk without a text is damaged on purpose.
+    contents = [gzip.compress(text.encode()) if text else b"not gzip" for text in texts]
+    pieces = list(json_payloads._inflate_all(iter([pa.record_batch({"id": range(200), "content": contents})])))
+    assert max(piece.nbytes for piece in pieces) < json_payloads.INFLATED_BYTES + 200_000
+    assert pa.Table.from_batches(pieces).to_pydict() == {"id": list(range(200)), "text": texts}
