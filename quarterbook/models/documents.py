@@ -47,14 +47,16 @@ def filing_pages(sub: DataFrame, num: DataFrame, pre: DataFrame, page_size: int
     return named.select(*_PAGE, "company_name", "entries", "lines")
 
 
-def export_filing_pages(sub: DataFrame, num: DataFrame, pre: DataFrame, path: str) -> DataFrame:
-    """Write the pages as JSON in a folder per quarter, and return them as read back."""
+def export_filing_pages(
+    sub: DataFrame, num: DataFrame, pre: DataFrame, path: str, compressed: bool = False
+) -> DataFrame:
+    """Write the pages as JSON in a folder per quarter, in gzip files if `compressed`, and return them as read back."""
     pages = filing_pages(sub, num, pre)
-    write_json_by_quarter(pages, path)
+    write_json_by_quarter(pages, path, compressed)
     return read_json(sub.sparkSession, path, pages.schema)
 
 
 def nested_filing_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export every filing as nested JSON."""
+    """Export every filing as nested JSON, in gzip files."""
     tables = read_tables(spark, data_dir, "raw_sub", "raw_num", "raw_pre")
-    return export_filing_pages(*tables, scratch_folder(spark, "filing_pages"))
+    return export_filing_pages(*tables, scratch_folder(spark, "filing_pages"), compressed=True)

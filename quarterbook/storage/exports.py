@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, NullType, StructField, StructType, VariantType
 
+from quarterbook.operators.sizing import folder_writer
 from quarterbook.schemas import QUARTER, TEXT
 from quarterbook.session import unique_name
 from quarterbook.storage import files
@@ -14,6 +15,9 @@ from quarterbook.storage import files
 # A file whose cells may hold line breaks cannot be split, so one task reads it whole.
 ROWS_PER_CSV_FILE = 100_000
 
+# Nor can a gzip file be split, and a nested object is as long as many rows.
+OBJECTS_PER_GZIP_FILE = 5_000
+
 # Spark's own formats stop at milliseconds.
 _TIME_FORMATS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -89,10 +93,15 @@ def read_csv(spark: SparkSession, path: str, layout: StructType) -> DataFrame:
     return stored.select(*map(_from_cell, fields)).toDF(*layout.names)
 
 
-def write_json_by_quarter(rows: DataFrame, path: str) -> None:
-    """Write one JSON object per line, with explicit nulls, replacing the folders of the quarters in `rows`."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(QUARTER).json(path, ignoreNullFields=False)
+def write_json_by_quarter(rows: DataFrame, path: str, compressed: bool = False) -> None:
+    """Write one JSON object per line, with explicit nulls, replacing the folders of the quarters in `rows`.
+
+    JSON repeats every field name, so a large export is best `compressed`, as gzip files.
+    """
+    writer = folder_writer(rows, QUARTER).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    if compressed:
+        writer = writer.options(compression="gzip", maxRecordsPerFile=OBJECTS_PER_GZIP_FILE)
+    writer.json(path, ignoreNullFields=False)
 
 
 def read_json(spark: SparkSession, path: str, layout: StructType) -> DataFrame:

@@ -1,13 +1,14 @@
 """What keeps files, shuffles and the memory of a task small as the tables grow. All rows are made up."""
 
 import gzip
+import json
 from pathlib import Path
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from quarterbook.models import facts, statements
+from quarterbook.models import documents, facts, statements
 from quarterbook.operators.places import find_places
 from quarterbook.operators.sizing import grouped_for_writing
 from quarterbook.plans.refresh import rebuild_facts
@@ -88,3 +89,11 @@ def test_a_batch_of_chunks_is_inflated_a_few_at_a_time():
     pieces = list(json_payloads._inflate_all(iter([pa.record_batch({"id": range(200), "content": contents})])))
     assert max(piece.nbytes for piece in pieces) < json_payloads.INFLATED_BYTES + 200_000
     assert pa.Table.from_batches(pieces).to_pydict() == {"id": list(range(200)), "text": texts}
+
+
+def test_filing_documents_are_stored_as_gzip_json(spark, odd_dir):
+    pages = documents.nested_filing_documents(spark, odd_dir)
+    stored = [Path(path.removeprefix("file:")).read_bytes() for path in pages.inputFiles()]
+    lines = [line for content in stored for line in gzip.decompress(content).splitlines()]
+    assert sorted(json.loads(line)["adsh"] for line in lines) == sorted(row["adsh"] for row in pages.collect())
+    assert 4 * sum(map(len, stored)) < sum(map(len, lines))
