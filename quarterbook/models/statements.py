@@ -98,7 +98,7 @@ def build_combined_statements(warehouse: Warehouse, data_dir: str, period: Perio
     """Build the three statements as one table, stored by quarter and statement type, for one quarter or all."""
     num, sub, pre = read_tables(warehouse.spark, data_dir, "raw_num", "raw_sub", "raw_pre", period=period)
     totals = statement_totals(num, sub, pre)
-    warehouse.replace_quarters(COMBINED_TABLE, totals, period or num, within=["statement_type"])
+    warehouse.replace_quarters(COMBINED_TABLE, totals, period or num, ["statement_type"], clustered=_is_placed(pre))
     return warehouse.table(COMBINED_TABLE)
 
 

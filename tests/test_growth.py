@@ -97,3 +97,8 @@ def test_filing_documents_are_stored_as_gzip_json(spark, odd_dir):
     lines = [line for content in stored for line in gzip.decompress(content).splitlines()]
     assert sorted(json.loads(line)["adsh"] for line in lines) == sorted(row["adsh"] for row in pages.collect())
     assert 4 * sum(map(len, stored)) < sum(map(len, lines))
+
+
+def test_combined_statements_are_written_from_the_shuffle_of_their_join(spark, odd_dir, at_scale, regrouped):
+    assert_same_rows(statements.statements_all(spark, odd_dir), expected(odd_dir, statements, "statements_all"))
+    assert not regrouped
