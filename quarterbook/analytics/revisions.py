@@ -11,7 +11,7 @@ from quarterbook.analytics.figures import ASSETS, CURRENCY, company_figures, gre
 from quarterbook.analytics.filings import base_form
 from quarterbook.functions.nulls import filled
 from quarterbook.functions.numbers import minus
-from quarterbook.operators.sizing import settle
+from quarterbook.operators.sizing import settle, stack
 from quarterbook.operators.skew import split_hot, spread_join
 from quarterbook.operators.windows import greatest_per_key, with_earlier, with_earlier_in_slices
 from quarterbook.periods import backfill_then_recent
@@ -31,7 +31,7 @@ def latest_values_table(warehouse: Warehouse) -> MergedTable:
     """The table of each company's most recently reported figures, stored by the figure's year."""
     fields = {field.name: field for name in ("raw_num", "raw_sub") for field in TABLE_SCHEMAS[name]}
     layout = StructType([fields[name] for name in (*_LATEST_KEY, "value", "filed", "adsh", QUARTER)])
-    return MergedTable(warehouse, "latest_values", layout, _LATEST_KEY, year_of(F.col("ddate")))
+    return MergedTable(warehouse, "latest_values", layout, _LATEST_KEY, year_of(F.col("ddate")), group=["cik"])
 
 
 def merge_latest_values(table: MergedTable, num: DataFrame, sub: DataFrame) -> None:
@@ -41,12 +41,17 @@ def merge_latest_values(table: MergedTable, num: DataFrame, sub: DataFrame) -> N
     """
     values = num.where(filled("tag", "ddate", "qtrs", "uom")).select(*FILING, *_LATEST_KEY[1:], "value")
 
-    def keep_latest(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    def latest(rows: DataFrame) -> DataFrame:
         # This grouping sorts. A large company's keys differ only late in their long texts, but their hashes at once.
-        hashed = stored.unionByName(changes).withColumn("hash", F.xxhash64(*_LATEST_KEY))
+        hashed = rows.withColumn("hash", F.xxhash64(*_LATEST_KEY))
         return greatest_per_key(hashed, ["cik", "hash", *_LATEST_KEY[1:]], _RECENCY)
 
-    table.merge(with_filing(values, sub, ["cik", "filed"]), keep_latest)
+    def keep_latest(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        # A company's rows compress well side by side, so only those of a hot one are dealt out by their whole key.
+        ordinary, hot = split_hot(stored.unionByName(changes), ["cik"])
+        return stack(latest(rows) for rows in (ordinary.repartition("cik"), hot) if rows is not None)
+
+    table.merge(with_filing(values, sub, ["cik", "filed"], reread=True), keep_latest)
 
 
 def restatements(num: DataFrame, sub: DataFrame) -> DataFrame:

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from quarterbook.operators.sizing import materialize, settle, stack
+from quarterbook.operators.places import PLACE, find_places
+from quarterbook.operators.sizing import fits_broadcast, folder_writer, materialize, settle, stack
 from quarterbook.schemas import TEXT
 from quarterbook.storage import files
 from quarterbook.storage.warehouse import Warehouse
@@ -51,16 +52,24 @@ class MergedTable:
     may merge into a table.
 
     `part` maps the `key` columns to a modest number of values, such as a year, and spares a merge reading
-    the other parts.
+    the other parts. In a table with one row per key, `group` may name key columns, such as a company, whose
+    rows are alike and so take less room if they are shuffled together.
     """
 
     def __init__(
-        self, warehouse: Warehouse, name: str, layout: StructType, key: Sequence[str], part: Column | None = None
+        self,
+        warehouse: Warehouse,
+        name: str,
+        layout: StructType,
+        key: Sequence[str],
+        part: Column | None = None,
+        group: Sequence[str] = (),
     ) -> None:
         self.spark = warehouse.spark
         self.location = warehouse.folder(_FOLDER, name)
         self.layout = layout
         self.key = list(key)
+        self.group = list(group)
         self.part = F.coalesce(F.lit(part).cast("string"), F.lit("none"))
 
     def layers(self) -> list[Layer]:
@@ -100,10 +109,23 @@ class MergedTable:
     def _affected(self, layers: Sequence[Layer], changes: DataFrame) -> DataFrame:
         """The present rows whose keys hash like those of the changes, read from the parts that these touch."""
         key_hash = F.xxhash64(*self.key)
-        changed = materialize(changes.select(self.part.alias(_PART), key_hash.alias("_changed")).distinct())
+        changed = materialize(changes.select(self.part.alias(_PART), *self.group, key_hash.alias("_hash")).distinct())
         touched = F.col(_PART).isin([row[_PART] for row in changed.select(_PART).distinct().collect()])
-        hashes, is_changed = changed.select("_changed"), key_hash == F.col("_changed")
-        return self._present(layers, lambda rows: settle(rows.where(touched).join(hashes, is_changed, "left_semi")))
+        keys, is_changed = changed.drop(_PART), key_hash == F.col("_hash")
+        return self._present(layers, lambda rows: settle(self._sift(rows.where(touched), keys, is_changed, "semi")))
+
+    def _sift(self, rows: DataFrame, keys: DataFrame, condition: Column, how: str) -> DataFrame:
+        """A semi or anti join of stored rows with `keys`, which carry their group and `_hash` if there is a group."""
+        if not self.group or fits_broadcast(keys):
+            return rows.join(keys.drop(*self.group), condition, how)
+        places = find_places(self.group, rows, keys)
+        keys = places.assign(keys, "_hash").drop(*self.group).withColumnRenamed(PLACE, "_key_place")
+        placed = places.assign(rows, F.xxhash64(*self.key))
+        condition &= F.col(PLACE) == F.col("_key_place")
+        # Spark would move a semi or anti join ahead of the placing, and so shuffle the rows twice.
+        if how == "semi":
+            return placed.join(keys.distinct(), condition).select(*rows.columns)
+        return placed.join(keys, condition, "left").where(F.col("_key_place").isNull()).select(*rows.columns)
 
     def _with_room(self) -> list[Layer]:
         """The layers, after folding from the oldest that is not larger than the newer ones together, if need be."""
@@ -128,8 +150,8 @@ class MergedTable:
         free = set(range(MAX_LAYERS + 1)) - {layer.slot for layer in self.layers()}
         slot = max(sorted(free), key=lambda slot: held.get(slot, -1))
         rows = rows.select(*self.layout.names, self.part.alias(_PART))
-        writer = (rows.hint("rebalance", _PART) if rebalance else rows).write.mode("overwrite")
-        writer.option("partitionOverwriteMode", "static").parquet(self._folder(slot), partitionBy=_PART)
+        writer = folder_writer(rows.hint("rebalance", _PART) if rebalance else rows, _PART).mode("overwrite")
+        writer.option("partitionOverwriteMode", "static").parquet(self._folder(slot))
         layer = Layer(slot, first, last, self._stored(slot).count(), batch_id)
         if not files.exists(self.spark, path := f"{self.location}/{_DEFINITION}"):
             files.write_text(self.spark, path, json.dumps({"columns": self.layout.jsonValue(), "key": self.key}))
@@ -143,9 +165,14 @@ class MergedTable:
             return self.spark.read.schema(self.layout).parquet()
         rows = narrow(stack(self._stored(layer.slot).withColumn("_layer", F.lit(layer.last)) for layer in layers))
         if len(layers) > 1:
-            newer = rows.where(F.col("_layer") > layers[0].last).groupBy(F.struct(*self.key).alias("_key"))
+            newer, key = rows.where(F.col("_layer") > layers[0].last), F.struct(*self.key).alias("_key")
+            if self.group:
+                key_hash = F.xxhash64(*self.key).alias("_hash")
+                newer = newer.select(*self.group, key, key_hash, F.col("_layer").alias("_newest"))
+            else:
+                newer = newer.groupBy(key).agg(F.max("_layer").alias("_newest"))
             replaced = (F.struct(*self.key) == F.col("_key")) & (F.col("_layer") < F.col("_newest"))
-            rows = rows.join(newer.agg(F.max("_layer").alias("_newest")), replaced, "left_anti")
+            rows = self._sift(rows, newer, replaced, "anti")
         return rows.select(*self.layout.names)
 
     def _folder(self, slot: int) -> str:

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from quarterbook.analytics import revisions
 from quarterbook.models import documents, facts, statements
 from quarterbook.operators.places import find_places
 from quarterbook.operators.sizing import grouped_for_writing
@@ -16,7 +17,7 @@ from quarterbook.schemas import FILING
 from quarterbook.sources import json_payloads
 from quarterbook.sources.tables import read_table, read_tables
 from quarterbook.storage import exports
-from tests.support import assert_same_rows, duckdb_records
+from tests.support import assert_same_rows, duckdb_records, make
 
 
 def expected(data_dir: str, module, name: str) -> list[dict]:
@@ -102,3 +103,15 @@ def test_filing_documents_are_stored_as_gzip_json(spark, odd_dir):
 def test_combined_statements_are_written_from_the_shuffle_of_their_join(spark, odd_dir, at_scale, regrouped):
     assert_same_rows(statements.statements_all(spark, odd_dir), expected(odd_dir, statements, "statements_all"))
     assert not regrouped
+
+
+def test_merged_values_keep_each_company_in_one_task(spark, warehouse, at_scale):
+    table = revisions.latest_values_table(warehouse)
+    figures = [{"tag": f"T{number}", "ddate": 20230331, "qtrs": 0, "uom": "USD"} for number in range(20)]
+    for filed, reported in ((20230501, figures), (20230601, figures[:5]), (20230401, figures[3:8])):
+        sub = make(spark, "raw_sub", [{"adsh": str(cik), "cik": cik, "filed": filed} for cik in range(40)])
+        num = make(spark, "raw_num", [{"adsh": str(cik), **figure} for cik in range(40) for figure in reported])
+        revisions.merge_latest_values(table, num, sub)
+    found = table.read().withColumn("task", F.spark_partition_id()).toPandas()
+    assert found["filed"].value_counts().to_dict() == {20230501: 600, 20230601: 200}
+    assert found["task"].nunique() > 1 and found.groupby("cik")["task"].nunique().max() == 1
