@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarterbook.analytics import revisions
+from quarterbook.explore.sql import export_sql
 from quarterbook.models import documents, facts, statements
 from quarterbook.operators.places import find_places
 from quarterbook.operators.sizing import grouped_for_writing
@@ -115,3 +116,9 @@ def test_merged_values_keep_each_company_in_one_task(spark, warehouse, at_scale)
     found = table.read().withColumn("task", F.spark_partition_id()).toPandas()
     assert found["filed"].value_counts().to_dict() == {20230501: 600, 20230601: 200}
     assert found["task"].nunique() > 1 and found.groupby("cik")["task"].nunique().max() == 1
+
+
+def test_the_export_of_a_query_is_cut_into_files_whatever_its_partitions(spark, warehouse):
+    text, path = "SELECT id, :form AS form FROM range(0, 200001, 1, 1)", warehouse.folder("exports", "long")
+    found = export_sql(spark, text, warehouse.schema, path, {"form": "10-K"})
+    assert rows_per_file(found) == [1, 100_000, 100_000]
