@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from quarterbook.schemas import QUARTER, TABLE_SCHEMAS
 from quarterbook.session import unique_name
+from quarterbook.storage.warehouse import Warehouse
 
 
 def arrow_table(name: str, records: Iterable[Mapping]) -> pa.Table:
@@ -91,3 +92,12 @@ def assert_same_rows(actual: DataFrame | Sequence[Mapping], expected: Sequence[M
     for found, wanted in zip(sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)):
         assert list(found) == list(wanted)
         assert all(map(_same, found.values(), wanted.values())), f"{found} != {wanted}"
+
+
+def sorts_before_writing(warehouse: Warehouse) -> bool:
+    """Whether the session plans a sort for a write into a folder per quarter."""
+    warehouse.create("probe", TABLE_SCHEMAS["raw_num"])
+    table = warehouse.qualified("probe")
+    plan = warehouse.spark.sql(f"EXPLAIN INSERT INTO {table} SELECT * FROM {table}").first()[0]
+    assert "WriteFiles" in plan
+    return "Sort " in plan
