@@ -12,13 +12,14 @@ from quarterbook.analytics import revisions
 from quarterbook.explore.sql import export_sql
 from quarterbook.models import documents, facts, statements
 from quarterbook.operators.places import find_places
-from quarterbook.operators.sizing import grouped_for_writing
+from quarterbook.operators.sizing import OPEN_FILES, OPEN_FILES_SETTING, grouped_for_writing
 from quarterbook.plans.refresh import rebuild_facts
+from quarterbook.plans.resumable_load import QuarterLoader
 from quarterbook.schemas import FILING
 from quarterbook.sources import json_payloads
 from quarterbook.sources.tables import read_table, read_tables
 from quarterbook.storage import exports
-from tests.support import assert_same_rows, duckdb_records, make
+from tests.support import assert_same_rows, duckdb_records, make, records, sorts_before_writing
 
 
 def expected(data_dir: str, module, name: str) -> list[dict]:
@@ -122,3 +123,13 @@ def test_the_export_of_a_query_is_cut_into_files_whatever_its_partitions(spark,
     text, path = "SELECT id, :form AS form FROM range(0, 200001, 1, 1)", warehouse.folder("exports", "long")
     found = export_sql(spark, text, warehouse.schema, path, {"form": "10-K"})
     assert rows_per_file(found) == [1, 100_000, 100_000]
+
+
+def test_quarters_are_loaded_without_a_sort_and_whole_beyond_the_open_files(spark, warehouse):
+    quarters = [f"{2000 + number}Q1" for number in range(OPEN_FILES + 4)]
+    source = make(spark, "raw_num", [{"source_file": quarter} for quarter in quarters * 3]).coalesce(1)
+    spark.conf.unset(OPEN_FILES_SETTING)
+    assert sorts_before_writing(warehouse)
+    assert QuarterLoader(warehouse, "t", source).run(1, quarters_per_step=None) == quarters
+    assert not sorts_before_writing(warehouse)
+    assert_same_rows(warehouse.table("t"), records(source))
