@@ -55,7 +55,7 @@ def with_line_and_filing(
     if fits_broadcast(lines) and fits_broadcast(filings):
         return values.join(filings, FILING).join(lines, ITEM)
     described = described_lines(lines, filings)
-    return spread_join(values, described, ITEM, many_to_many=True, reread=reread, hot_left=hot_values)
+    return spread_join(values, described, ITEM, many_to_many=True, reread=reread, hot_left=hot_values, group=FILING)
 
 
 def statement_routes(code: Column, tables: Mapping[str, str], columns: Sequence[str]) -> Routes:

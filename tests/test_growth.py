@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarterbook.analytics import revisions
+from quarterbook.explore.lookups import company_facts
 from quarterbook.explore.sql import export_sql
 from quarterbook.models import documents, facts, statements
 from quarterbook.operators.places import find_places
@@ -133,3 +134,12 @@ def test_quarters_are_loaded_without_a_sort_and_whole_beyond_the_open_files(spar
     assert QuarterLoader(warehouse, "t", source).run(1, quarters_per_step=None) == quarters
     assert not sorts_before_writing(warehouse)
     assert_same_rows(warehouse.table("t"), records(source))
+
+
+def test_the_facts_of_a_company_are_joined_in_one_task(spark, at_scale):
+    items = [{"adsh": str(filing), "tag": f"T{number}", "stmt": "BS"} for filing in range(40) for number in range(20)]
+    sub = make(spark, "raw_sub", [{"adsh": str(filing), "name": f"C{filing}"} for filing in range(40)])
+    shown = company_facts(make(spark, "raw_num", items), make(spark, "raw_pre", items), sub, limit=None)
+    found = shown.withColumn("task", F.spark_partition_id()).toPandas()
+    assert len(found) == len(items)
+    assert found["task"].nunique() > 1 and found.groupby("company_name")["task"].nunique().max() == 1
