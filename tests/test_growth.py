@@ -13,7 +13,7 @@ from quarterbook.explore.lookups import company_facts
 from quarterbook.explore.sql import export_sql
 from quarterbook.models import documents, facts, statements
 from quarterbook.operators.places import find_places
-from quarterbook.operators.sizing import OPEN_FILES, OPEN_FILES_SETTING, grouped_for_writing
+from quarterbook.operators.sizing import OPEN_FILES, OPEN_FILES_SETTING, grouped_for_writing, materialize
 from quarterbook.plans.refresh import rebuild_facts
 from quarterbook.plans.resumable_load import QuarterLoader
 from quarterbook.schemas import FILING
@@ -143,3 +143,11 @@ def test_the_facts_of_a_company_are_joined_in_one_task(spark, at_scale):
     found = shown.withColumn("task", F.spark_partition_id()).toPandas()
     assert len(found) == len(items)
     assert found["task"].nunique() > 1 and found.groupby("company_name")["task"].nunique().max() == 1
+
+
+def test_chunks_keep_their_identity_when_a_batch_comes_back_in_pieces(spark, capsys):
+    texts = spark.range(12, numPartitions=1).selectExpr("id", "concat('[', id, repeat(' ', 1000000), ']') AS text")
+    found = json_payloads.chunk_records(materialize(json_payloads.gzip_texts(texts)))
+    found.explain()
+    assert "ArrowEvalPython" not in capsys.readouterr().out
+    assert sorted(found.selectExpr("id", "int(data)").collect()) == [(number, number) for number in range(12)]
