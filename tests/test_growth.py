@@ -14,6 +14,7 @@ from quarterbook.explore.sql import export_sql
 from quarterbook.models import documents, facts, statements
 from quarterbook.operators.places import find_places
 from quarterbook.operators.sizing import OPEN_FILES, OPEN_FILES_SETTING, grouped_for_writing, materialize
+from quarterbook.plans import warehouse_build
 from quarterbook.plans.refresh import rebuild_facts
 from quarterbook.plans.resumable_load import QuarterLoader
 from quarterbook.schemas import FILING
@@ -151,3 +152,9 @@ def test_chunks_keep_their_identity_when_a_batch_comes_back_in_pieces(spark, cap
     found.explain()
     assert "ArrowEvalPython" not in capsys.readouterr().out
     assert sorted(found.selectExpr("id", "int(data)").collect()) == [(number, number) for number in range(12)]
+
+
+def test_models_are_written_without_a_second_shuffle(spark, odd_dir, at_scale, regrouped):
+    report = warehouse_build.fact_tables_build(spark, odd_dir)
+    assert_same_rows(report, expected(odd_dir, warehouse_build, "fact_tables_build"))
+    assert not regrouped
