@@ -8,13 +8,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from quarterbook.schemas import QUARTER
 from quarterbook.session import scratch_folder, shuffle_width
 from quarterbook.storage import files
 
 # A folder's rows reach at least this many writers if that many tasks hold some.
 WRITE_LANES = 4
 
-# A task writes into this many folders at once, and sorts only the rows that come after it has met more.
+# A task that has opened files in this many folders sorts all the rest of its rows.
 OPEN_FILES = 16
 OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 
@@ -109,6 +110,10 @@ def grouped_for_writing(rows: DataFrame, *folders: str) -> DataFrame:
     return in_lanes.hint("rebalance", *folders, "_lane").drop("_lane")
 
 
+def _open_files(spark: SparkSession) -> int:
+    return int(spark.conf.get(OPEN_FILES_SETTING, str(OPEN_FILES)))
+
+
 def folder_writer(rows: DataFrame, *folders: str) -> DataFrameWriter:
     """A writer into a folder per value of the `folders` columns that passes rows straight into their files.
 
@@ -121,6 +126,19 @@ def folder_writer(rows: DataFrame, *folders: str) -> DataFrameWriter:
     return rows.write.partitionBy(*folders)
 
 
+def quarter_passes(rows: DataFrame, quarters: Iterable[str]) -> list[DataFrame]:
+    """Cut `rows` into parts with so few of their `quarters` that no task of a `folder_writer` has to sort.
+
+    Every row is in exactly one part. Each part computes the rows again, so pass a scan or a stored result.
+    """
+    size, parts = _open_files(rows.sparkSession) - 1, []
+    bounds = sorted(quarters)[size::size] if size > 0 else []
+    for bound in bounds:
+        parts.append(rows.where(F.col(QUARTER) < bound))
+        rows = rows.where((F.col(QUARTER) >= bound) | F.col(QUARTER).isNull())
+    return [*parts, rows]
+
+
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of the tables, matched by column name; a column that a table lacks is null there."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)

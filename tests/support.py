@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from quarterbook.operators.sizing import folder_writer
 from quarterbook.schemas import QUARTER, TABLE_SCHEMAS
 from quarterbook.session import unique_name
 from quarterbook.storage.warehouse import Warehouse
@@ -101,3 +102,16 @@ def sorts_before_writing(warehouse: Warehouse) -> bool:
     plan = warehouse.spark.sql(f"EXPLAIN INSERT INTO {table} SELECT * FROM {table}").first()[0]
     assert "WriteFiles" in plan
     return "Sort " in plan
+
+
+def note_quarters_per_write(monkeypatch, module: str) -> list[int]:
+    """A list that gets the number of quarters in each write of reported values that a module makes."""
+    counts: list[int] = []
+
+    def noted(rows: DataFrame, *folders: str):
+        if "footnote" in rows.columns:
+            counts.append(rows.select(QUARTER).distinct().count())
+        return folder_writer(rows, *folders)
+
+    monkeypatch.setattr(f"{module}.folder_writer", noted)
+    return counts
