@@ -102,7 +102,8 @@ def _stored_counts(warehouse: Warehouse) -> DataFrame:
 def warehouse_refresh(spark: SparkSession, data_dir: str, second_year: int = 2025) -> DataFrame:
     """Fill a warehouse, add the archives landed before `second_year` and then the rest, and count its rows."""
     warehouse, raw = Warehouse.scratch(spark, "refreshed"), read_raw_tables(spark, data_dir)
-    store = partial(warehouse.replace_quarters, scope=None, clustered=True)
+    quarters = list_quarters(quarters_of(*raw.values()).dropna())
+    store = partial(warehouse.replace_quarters, scope=None, clustered=True, quarters=quarters)
     run_together(spark, (partial(store, name, rows) for name, rows in raw.items()))
     rebuild_facts(warehouse, warehouse.quarters("raw_num"))
     before = materialize(_stored_counts(warehouse).withColumnRenamed("row_count", "before"))

@@ -51,7 +51,7 @@ class QuarterLoader:
     def write(self, quarters: Sequence[str]) -> None:
         """Put the rows of some quarters in place, without recording them."""
         rows = self.source.where(F.col(QUARTER).isin(*quarters))
-        self.warehouse.replace_partitions(self.name, rows, [QUARTER], clustered=True)
+        self.warehouse.replace_partitions(self.name, rows, [QUARTER], clustered=True, quarters=quarters)
 
     def run(self, run_no: int, quarters_per_step: int | None = 1, before: Period | None = None) -> list[str]:
         """Load the pending quarters, or those `before` a period, and return them.

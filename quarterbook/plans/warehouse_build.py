@@ -10,7 +10,7 @@ from quarterbook.models.facts import FACT_TABLES, METRICS_TABLE, write_fact_tabl
 from quarterbook.models.staging import STAGING_VIEWS, define_staging_view
 from quarterbook.models.statements import write_statement_tables
 from quarterbook.operators.sizing import materialize, stack
-from quarterbook.periods import Period, counts_with_zeros, in_period, quarters_of
+from quarterbook.periods import Period, counts_with_zeros, in_period, list_quarters, quarters_of
 from quarterbook.quality.checks import model_report, run_rules
 from quarterbook.quality.quarantine import quarantine_offenders
 from quarterbook.quality.rules import FACT_RULES
@@ -51,7 +51,7 @@ def build_warehouse(warehouse: Warehouse, staged: Mapping[str, DataFrame], perio
     staged_counts = materialize(row_counts(staged, quarters_of(*staged.values())))
     scope = quarters_of(staged_counts)
     create_raw_tables(warehouse)
-    load = partial(warehouse.replace_quarters, scope=scope, clustered=True)
+    load = partial(warehouse.replace_quarters, scope=scope, clustered=True, quarters=list_quarters(scope.dropna()))
     run_together(warehouse.spark, (partial(load, name, rows) for name, rows in staged.items()))
 
     raw = {name: in_period(warehouse.table(name), period) for name in staged}

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quarterbook.functions.text import literal, quoted
-from quarterbook.operators.sizing import folder_writer, grouped_for_writing
+from quarterbook.operators.sizing import folder_writer, grouped_for_writing, quarter_passes
 from quarterbook.periods import Period, list_quarters
 from quarterbook.schemas import QUARTER
 from quarterbook.session import scratch_folder
@@ -152,12 +152,14 @@ class Warehouse:
         scope: Scope,
         within: Sequence[str] = (),
         clustered: bool = False,
+        quarters: Sequence[str] = (),
     ) -> None:
         """Replace the quarters in `scope` by `rows` and leave the others alone.
 
         A quarter in the scope that now yields no rows is emptied. `within` adds partition columns below
         the quarter. Say `clustered` if each task already holds few quarters; that saves the shuffle
-        which otherwise evens out the files. A single period never needs that shuffle.
+        which otherwise evens out the files. A single period never needs that shuffle. For `quarters`, see
+        `replace_partitions`.
         """
         partition_by = [QUARTER, *within]
         earlier = [
@@ -165,7 +167,7 @@ class Warehouse:
             for name in _tables_of(target, rows)
             for folder in self._partition_folders(name, partition_by)
         ]
-        self.replace_partitions(target, rows, partition_by, clustered or isinstance(scope, Period))
+        self.replace_partitions(target, rows, partition_by, clustered or isinstance(scope, Period), quarters)
 
         # A partition that still has one of its earlier files got no new rows.
         untouched = [(name, values) for name, values, file in earlier if file and files.exists(self.spark, file)]
@@ -203,10 +205,20 @@ class Warehouse:
         self.spark.catalog.refreshTable(self.qualified(name))
 
     def replace_partitions(
-        self, target: str | Routes, rows: DataFrame, partition_by: Sequence[str], clustered: bool = False
+        self,
+        target: str | Routes,
+        rows: DataFrame,
+        partition_by: Sequence[str],
+        clustered: bool = False,
+        quarters: Sequence[str] = (),
     ) -> None:
-        """Replace the partitions that `rows` has rows for, creating the tables if they are absent."""
-        self._overwrite(target, rows, partition_by, clustered)
+        """Replace the partitions that `rows` has rows for, creating the tables if they are absent.
+
+        Name the `quarters` of rows that come straight from a table. If they are more than a task keeps
+        files open for, they are written in several passes instead of being sorted.
+        """
+        for part in quarter_passes(rows, quarters):
+            self._overwrite(target, part, partition_by, clustered)
         for name in _tables_of(target, rows):
             self._register_partitions(name, partition_by)
 

@@ -17,11 +17,11 @@ from quarterbook.operators.sizing import OPEN_FILES, OPEN_FILES_SETTING, grouped
 from quarterbook.plans import warehouse_build
 from quarterbook.plans.refresh import rebuild_facts
 from quarterbook.plans.resumable_load import QuarterLoader
-from quarterbook.schemas import FILING
+from quarterbook.schemas import FILING, RAW_TABLES
 from quarterbook.sources import json_payloads
 from quarterbook.sources.tables import read_table, read_tables
 from quarterbook.storage import exports
-from tests.support import assert_same_rows, duckdb_records, make, records, sorts_before_writing
+from tests.support import assert_same_rows, duckdb_records, make, note_quarters_per_write, records, sorts_before_writing
 
 
 def expected(data_dir: str, module, name: str) -> list[dict]:
@@ -158,3 +158,26 @@ def test_models_are_written_without_a_second_shuffle(spark, odd_dir, at_scale, r
     report = warehouse_build.fact_tables_build(spark, odd_dir)
     assert_same_rows(report, expected(odd_dir, warehouse_build, "fact_tables_build"))
     assert not regrouped
+
+
+@pytest.fixture
+def long_history(spark):
+    """Values of just as many quarters as make a task sort, mixed in one partition."""
+    values = [{"adsh": str(number), "source_file": f"{2000 + number % OPEN_FILES}Q1"} for number in range(48)]
+    return make(spark, "raw_num", values * 2).coalesce(1)
+
+
+def test_many_quarters_are_loaded_in_passes_that_need_no_sort(warehouse, long_history, monkeypatch):
+    written = note_quarters_per_write(monkeypatch, "quarterbook.storage.warehouse")
+    loader = QuarterLoader(warehouse, "t", long_history)
+    assert len(loader.run(1, quarters_per_step=None)) == OPEN_FILES and not loader.pending()
+    assert_same_rows(warehouse.view("t"), records(long_history))
+    assert written == [OPEN_FILES - 1, 1]
+
+
+def test_a_warehouse_is_filled_in_passes_that_need_no_sort(spark, warehouse, long_history, monkeypatch):
+    written = note_quarters_per_write(monkeypatch, "quarterbook.storage.warehouse")
+    staged = {name: make(spark, name, []) for name in RAW_TABLES.values()} | {"raw_num": long_history}
+    warehouse_build.build_warehouse(warehouse, staged)
+    assert_same_rows(warehouse.table("raw_num"), records(long_history))
+    assert written[:2] == [OPEN_FILES - 1, 1]
