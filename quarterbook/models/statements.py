@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from quarterbook.functions.numbers import times
 from quarterbook.models.facts import ITEM, described_lines, statement_lines, statement_routes, with_line_and_filing
+from quarterbook.operators.places import find_places
 from quarterbook.operators.sizing import fits_broadcast
 from quarterbook.operators.skew import HotKeys, condense_hot, find_hot_keys, placed_join, spread_join
 from quarterbook.operators.windows import with_descending_rank
@@ -55,7 +56,7 @@ def statement_totals(
         if not filings_last:
             lines, hot_lines = _condensed(described_lines(lines, filings), "line_copies")
         # The rows of a hot key are condensed on the side that is dealt out, so no total is split between places.
-        shown = placed_join(values, lines, ITEM, FILING, hot_values, hot_lines)
+        shown = placed_join(values, lines, ITEM, find_places(FILING, values, lines), hot_values, hot_lines)
     elif filings_last:
         shown = spread_join(values, lines, ITEM, many_to_many=True, hot_left=hot_values, hot_right=hot_lines)
     else:

@@ -6,11 +6,12 @@ result can be stored by quarter without another shuffle.
 """
 
 import math
+from collections import Counter
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from quarterbook.operators.sizing import materialize, stack
@@ -28,24 +29,26 @@ MOST_ROWS_PER_PLACE = 1_000_000
 
 @dataclass(frozen=True)
 class Places:
-    """`count` partitions for `total` rows, in which each `group` stays whole unless its hash is among the `crowded`.
+    """`count` partitions for `total` rows, in which each `group` stays whole unless it is among the `crowded`.
 
-    Each of the `quarters` takes a run of partitions in proportion to its rows.
+    Each of the `quarters` takes a run of partitions in proportion to its rows. A crowded group has a `key`, its
+    `hash` and its `counts` of rows in each of the tables, which have `table_totals` rows in all.
     """
 
     group: Sequence[str]
     count: int
     total: int
-    crowded: Sequence[int]
+    crowded: Sequence[Row]
     quarters: Mapping[str, int]
+    table_totals: Sequence[int]
 
     def assign(self, rows: DataFrame, *detail: str | Column) -> DataFrame:
         """Shuffle rows to their partition, which is added as `PLACE`. A crowded group is dealt out by `detail`.
 
         Joins, groupings and windows that have `PLACE` among their keys need no further shuffle.
         """
-        whole = F.xxhash64(*self.group)
-        mark = F.when(whole.isin(self.crowded), F.xxhash64(*self.group, *detail)).otherwise(whole)
+        whole, crowded = F.xxhash64(*self.group), [row["hash"] for row in self.crowded]
+        mark = F.when(whole.isin(crowded), F.xxhash64(*self.group, *detail)).otherwise(whole)
         position = F.pmod(mark, F.lit(self.total))
         if self.quarters:
             sizes = list(self.quarters.values())
@@ -54,6 +57,14 @@ class Places:
         place = F.floor(position * self.count / self.total).cast("int")
         return rows.withColumn(PLACE, place).repartitionById(self.count, PLACE)
 
+    def without_crowded(self) -> "Places":
+        """The same partitions, shared out among the other groups alone."""
+        gone: Counter[str | None] = Counter()
+        for row in self.crowded:
+            gone[row["key"].asDict().get(QUARTER)] += sum(row["counts"])
+        quarters = Counter(self.quarters) - gone
+        return replace(self, total=max(self.total - gone.total(), 1), crowded=(), quarters=quarters)
+
     def _of_quarter(self, numbers: list[int]) -> Column:
         return F.create_map(*(F.lit(item) for pair in zip(self.quarters, numbers) for item in pair))[F.col(QUARTER)]
 
@@ -61,12 +72,18 @@ class Places:
 def find_places(group: Sequence[str], *tables: DataFrame) -> Places:
     """Count the groups of the tables and share out the partitions. Only quarters and crowded groups are collected."""
     spark = tables[0].sparkSession
-    sizes = materialize(stack(rows.select(*group) for rows in tables).groupBy(*group).count())
+    members = stack(rows.select(*group, F.lit(number).alias("_table")) for number, rows in enumerate(tables))
+    names = [f"_rows_{number}" for number in range(len(tables))]
+    per_table = (F.count_if(F.col("_table") == number).alias(name) for number, name in enumerate(names))
+    sizes = materialize(members.groupBy(*group).agg(*per_table))
     quarter = F.col(QUARTER) if QUARTER in group else F.lit(None).cast("string")
-    counts = dict(sizes.groupBy(quarter).agg(F.sum("count")).collect())
-    total = max(sum(counts.values()), 1)
+    counts = {row[0]: row[1:] for row in sizes.groupBy(quarter).sum(*names).collect()}
+    table_totals = [sum(of_quarter[number] for of_quarter in counts.values()) for number in range(len(tables))]
+    total = max(sum(table_totals), 1)
     width = max(shuffle_width(spark), math.ceil(total / MOST_ROWS_PER_PLACE))
-    crowded = sizes.where(F.col("count") * 2 * width > total).select(F.xxhash64(*group)).collect()
+    crowded = sizes.where(sum(map(F.col, names)) * 2 * width > total).select(
+        F.struct(*group).alias("key"), F.xxhash64(*group).alias("hash"), F.array(*names).alias("counts")
+    )
     count = min(width, max(2 * spark.sparkContext.defaultParallelism, math.ceil(total / ROWS_PER_PLACE)))
-    quarters = {label: counts[label] for label in sorted(counts.keys() - {None})}
-    return Places(group, count, total, [row[0] for row in crowded], quarters)
+    quarters = {label: sum(counts[label]) for label in sorted(counts.keys() - {None})}
+    return Places(group, count, total, crowded.collect(), quarters, table_totals)

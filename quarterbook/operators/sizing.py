@@ -68,6 +68,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_by(rows: DataFrame, column: str) -> DataFrame:
+    """Like `materialize`, with a folder for each of the few values of `column`, so that a filter reads only its own."""
+    spark = rows.sparkSession
+    path = scratch_folder(spark, "step")
+    folder_writer(rows, column).parquet(path)
+    _stored_steps.get([]).append(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def settle(rows: DataFrame) -> DataFrame:
     """Materialize a result that is about to be read several times, unless recomputing it is cheaper."""
     return rows if has_small_inputs(rows) else materialize(rows)

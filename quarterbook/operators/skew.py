@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
-from quarterbook.operators.places import PLACE, find_places
+from quarterbook.operators.places import PLACE, Places, find_places
 from quarterbook.operators.sizing import fits_broadcast, has_small_inputs, hashed_if_it_fits, materialize
 from quarterbook.session import shuffle_width
 
@@ -28,7 +28,7 @@ Aggregate = Callable[[str], Column]
 class HotKeys:
     """The keys that each fill more than one shuffle partition, and how far to spread them.
 
-    Each of the `found` rows has a `key`, its `hash`, and the number of `lanes` that its size calls for.
+    Each of the `found` rows has a `key`, its `hash`, and for a join the number of `lanes` that its size calls for.
     """
 
     keys: Sequence[str]
@@ -71,8 +71,11 @@ class HotKeys:
         return F.explode(F.sequence(F.lit(0), self._lanes() - 1))
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """Estimate the hot keys from a sample. Fewer keys than there are shuffle partitions can be hot."""
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], out_of: int | None = None) -> HotKeys:
+    """Estimate the hot keys from a sample. Fewer keys than there are shuffle partitions can be hot.
+
+    If `rows` were picked `out_of` a larger number, a key is measured against that number.
+    """
     if has_small_inputs(rows):
         return HotKeys(keys)
     width = shuffle_width(rows.sparkSession)
@@ -81,7 +84,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     largest = counts.withColumn("hash", F.xxhash64("key.*")).collect()
     if not largest:
         return HotKeys(keys)
-    total = largest[0]["count"]
+    total = largest[0]["count"] if out_of is None else out_of * SAMPLE_FRACTION
     hot = [row for row in largest[1:] if row["count"] * width > total]
     # A lane holds at most a third of a partition. Powers of two leave few different numbers to tell apart.
     lanes = (2 ** math.ceil(math.log2(3 * width * row["count"] / total)) for row in hot)
@@ -130,17 +133,25 @@ def _in_lanes(
     return left, right, lanes
 
 
+def _hot_keys_of_side(rows: DataFrame, keys: Sequence[str], places: Places | None, side: int) -> HotKeys:
+    """With `places`, only crowded groups are ever spread, so only those large enough for a hot key are sampled."""
+    if places is None:
+        return find_hot_keys(rows, keys)
+    total, width = places.table_totals[side], shuffle_width(rows.sparkSession)
+    large = HotKeys(places.group, [row for row in places.crowded if row["counts"][side] * width > total])
+    return find_hot_keys(rows.where(large.selects(rows)), keys, out_of=total)
+
+
 def placed_join(
     left: DataFrame,
     right: DataFrame,
     keys: Sequence[str],
-    group: Sequence[str],
+    places: Places,
     hot_left: HotKeys,
     hot_right: HotKeys | None,
     how: str = "inner",
 ) -> DataFrame:
-    """A shuffled join that spreads hot keys and keeps each ordinary `group` of keys whole. Rows keep their `PLACE`."""
-    places = find_places(group, left, right)
+    """A shuffled join that spreads hot keys and keeps ordinary groups whole in their `places`. Rows keep their `PLACE`."""
     left, right, lanes = _in_lanes(left, right, hot_left, hot_right)
     left, right = (places.assign(side, *keys, *lanes) for side in (left, right))
     return left.join(hashed_if_it_fits(right), [*keys, *lanes, PLACE], how).drop(*lanes)
@@ -172,12 +183,13 @@ def spread_join(
     if fits_broadcast(right):
         return left.join(right, keys, how)
 
+    places = find_places(group, left, right) if group else None
     if hot_left is None:
-        hot_left = find_hot_keys(left, keys)
+        hot_left = _hot_keys_of_side(left, keys, places, 0)
     if hot_right is None and many_to_many:
-        hot_right = find_hot_keys(right, keys)
-    if group:
-        joined = placed_join(left, right, keys, group, hot_left, hot_right, how).drop(PLACE)
+        hot_right = _hot_keys_of_side(right, keys, places, 1)
+    if places:
+        joined = placed_join(left, right, keys, places, hot_left, hot_right, how).drop(PLACE)
     else:
         left, right, lanes = _in_lanes(left, right, hot_left, hot_right)
         joined = left.join(hashed_if_it_fits(right), keys + lanes, how).drop(*lanes)

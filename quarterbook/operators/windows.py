@@ -31,10 +31,13 @@ def _with_summary(hot: DataFrame, keys: Sequence[str], summary: DataFrame) -> Da
 
 def with_group_total(rows: DataFrame, keys: Sequence[str], column: str, name: str, placed: bool = False) -> DataFrame:
     """Add to each row, as `name`, the sum of `column` over its group. If `placed`, groups stay with their quarter."""
-    ordinary, hot = split_hot(rows, keys)
-    window = Window.partitionBy(*keys)
     if placed:
-        ordinary, window = find_places(keys, ordinary).assign(ordinary), Window.partitionBy(*keys, PLACE)
+        places = find_places(keys, rows)
+        ordinary, hot = split_hot(rows, keys, HotKeys(keys, places.crowded))
+        ordinary, window = places.without_crowded().assign(ordinary), Window.partitionBy(*keys, PLACE)
+    else:
+        ordinary, hot = split_hot(rows, keys)
+        window = Window.partitionBy(*keys)
     result = ordinary.withColumn(name, F.sum(column).over(window)).drop(PLACE)
     if hot is None:
         return result

@@ -60,8 +60,16 @@ def list_quarters(*tables: DataFrame) -> list[str]:
     return sorted(row[QUARTER] for row in quarters_of(*tables).collect())
 
 
-def counts_with_zeros(rows: DataFrame, quarters: DataFrame, column: str, values: list[str], name: str) -> DataFrame:
-    """Count `rows`, as `name`, for each of the `quarters` and each of the `values` of a column, also where it is 0."""
+def counts_with_zeros(
+    rows: DataFrame, quarters: DataFrame | None, column: str, values: list[str], name: str
+) -> DataFrame:
+    """Count `rows`, as `name`, for each of the `quarters` and each of the `values` of a column, also where it is 0.
+
+    Without `quarters`, those of the rows are found in the same scan. A null quarter always counts 0.
+    """
+    if quarters is None:
+        per_value = (F.count_if(F.col(QUARTER).isNotNull() & (F.col(column) == value)).alias(value) for value in values)
+        return rows.groupBy(QUARTER).agg(*per_value).unpivot(QUARTER, None, column, name)
     counts = rows.groupBy(QUARTER, column).agg(F.count("*").alias(name))
     expected = quarters.select(QUARTER, F.explode(F.lit(values)).alias(column))
     return expected.join(counts, [QUARTER, column], "left").fillna({name: 0})

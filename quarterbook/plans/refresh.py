@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quarterbook.models.facts import FACT_TABLES, write_fact_tables, write_metrics_table
 from quarterbook.models.staging import staged_values
-from quarterbook.operators.sizing import materialize, use_all_cores
+from quarterbook.operators.sizing import materialize, materialize_by, use_all_cores
 from quarterbook.periods import in_quarters, list_quarters, quarters_of
 from quarterbook.plans.warehouse_build import create_raw_tables, row_counts
 from quarterbook.schemas import QUARTER, RAW_TABLES
@@ -47,7 +47,7 @@ def stage_archives(warehouse: Warehouse, archives: DataFrame, run_no: int | None
     if new.isEmpty():
         return
     unseen = use_all_cores(archives.join(new, "archive_id", "left_semi"), QUARTER, "archive_id")
-    lines, batch = materialize(unpack_lines(unseen, require_all=True)), history.next_batch()
+    lines, batch = materialize_by(unpack_lines(unseen, require_all=True), "file_name"), history.next_batch()
 
     def stage(kind: str) -> None:
         rows = typed_rows(lines.withColumnRenamed("archive_id", "delivery_id"), kind).drop("delivery_id", "line_no")
@@ -95,8 +95,7 @@ def refresh_warehouse(warehouse: Warehouse, archives: DataFrame, run_no: int | N
 
 
 def _stored_counts(warehouse: Warehouse) -> DataFrame:
-    tables = {name: warehouse.table(name) for name in (*RAW_TABLES.values(), *FACT_TABLES.values())}
-    return row_counts(tables, quarters_of(*(tables[name] for name in RAW_TABLES.values())))
+    return row_counts({name: warehouse.table(name) for name in (*RAW_TABLES.values(), *FACT_TABLES.values())})
 
 
 def warehouse_refresh(spark: SparkSession, data_dir: str, second_year: int = 2025) -> DataFrame:

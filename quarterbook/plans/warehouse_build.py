@@ -35,8 +35,8 @@ def create_raw_tables(warehouse: Warehouse) -> None:
         warehouse.create(name, TABLE_SCHEMAS[name])
 
 
-def row_counts(tables: Mapping[str, DataFrame], quarters: DataFrame) -> DataFrame:
-    """The number of rows that each of the tables has in each of the quarters, 0 if none."""
+def row_counts(tables: Mapping[str, DataFrame], quarters: DataFrame | None = None) -> DataFrame:
+    """The number of rows that each table has in each of the quarters, by default those of any table; 0 if none."""
     rows = stack(table.select(QUARTER, F.lit(name).alias("table_name")) for name, table in tables.items())
     return counts_with_zeros(rows, quarters, "table_name", list(tables), "row_count")
 

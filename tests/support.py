@@ -67,6 +67,14 @@ def count_jobs(spark: SparkSession) -> Iterator[list[int]]:
     jobs += context.statusTracker().getJobIdsForGroup(group)
 
 
+def rows_read(spark: SparkSession, jobs: Iterable[int]) -> int:
+    """The number of rows that finished jobs have read from files."""
+    context = spark.sparkContext
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    stages = {stage for job in jobs for stage in context.statusTracker().getJobInfo(job).stageIds}
+    return sum(context._jsc.sc().statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def _sort_key(row: Mapping) -> tuple:
     def key(value):
         if isinstance(value, dict):
