fact_schema_export: describe a result in fewer passes

Symptom: Describing an exported result read more than twice as many rows as the query that produced it.
Evidence: For 2.0 million exported rows the job read 32.2 million. The CSV was parsed once just to count it, and 2.2 million value counts were passed over eight times and sorted in full to find three quartiles per column.
Fix: One pass over the value counts gives the row count, the means and a narrow range around each quartile. A second merges the values outside those ranges, so only the few inside are ranked. The statistics stay exact.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1205 -> 1090 s, shuffle 3.32 -> 2.88 GB, spill 0.00 -> 0.00 GB, read 14.07 -> 9.24 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 707 -> 707 MB; at 6 GB of input CPU 4887 -> 5197 s, shuffle 20.38 -> 17.86 GB, spill 0.39 -> 0.43 GB, read 83.53 -> 55.16 GB, longest task 74 -> 105 s, peak JVM execution memory of a task 907 -> 907 MB; with hot keys, at 1 GB of input CPU 912 -> 824 s, shuffle 2.76 -> 2.50 GB, spill 0.00 -> 0.00 GB, read 8.46 -> 5.62 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 487 -> 487 MB.

@@ -89,8 +89,7 @@ def export_result(result: DataFrame, path: str) -> DataFrame:
 
 def describe_result(result: DataFrame) -> DataFrame:
     """The statistics of each numeric column of a result, with the result's `row_count`."""
-    row_count = F.lit(result.count()).cast("bigint")
-    return describe_numbers({"result": result}).drop("table_name").withColumn("row_count", row_count)
+    return describe_numbers({"result": result}, count_rows=True).drop("table_name")
 
 
 def define_fact_views(facts: Warehouse, raw: Warehouse) -> Warehouse:

@@ -1,15 +1,16 @@
 """Summaries of whole tables: exact statistics, and approximate ones from mergeable sketches."""
 
+import math
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from quarterbook.functions.nulls import filled
 from quarterbook.functions.text import literal
-from quarterbook.operators.sizing import materialize, stack
-from quarterbook.operators.skew import spread_join
+from quarterbook.operators.sizing import has_small_inputs, materialize, stack
+from quarterbook.operators.skew import find_hot_keys, spread_join
 from quarterbook.operators.windows import QUARTILES, quantiles, ranked_values, value_at, value_counts
 from quarterbook.schemas import QUARTER, TEXT
 from quarterbook.sources.tables import read_raw_tables, read_table
@@ -24,6 +25,9 @@ SKETCH_BITS = 14
 # Quantiles are off by at most one part in this many of their group's rows.
 QUANTILE_ACCURACY = 1000
 
+# Exact quartiles are sought in bins this wide on a logarithmic scale. All doubles fit 300,000 such bins.
+BIN_WIDTH = 0.01
+
 _COLUMN = ["table_name", "column_name"]
 
 
@@ -39,29 +43,76 @@ def _numeric_columns(tables: Mapping[str, DataFrame]) -> dict[str, dict[str, str
     return found
 
 
+def _bins_around(probability: float) -> Column:
+    """Aggregate over ranked bins: the `low` and `high` end of those that hold the two neighbours of a quantile."""
+    position = (F.col("total") - 1) * probability
+    high = F.max(F.when(F.col("before") <= F.ceil(position), F.col("highest")))
+    return F.struct(value_at(F.floor(position)).alias("low"), high.alias("high"))
+
+
+def _outline(counts: DataFrame) -> DataFrame:
+    """One row per column: its sizes, its mean, and for each quartile a narrow range that is sure to hold it."""
+    value, copies, column = F.col("value"), F.col("copies"), Window.partitionBy("id")
+    bins = counts.groupBy("id", F.signum(value), F.rint(F.log(F.abs(value)) / BIN_WIDTH)).agg(
+        F.min(value).alias("value"),
+        F.max(value).alias("highest"),
+        F.sum(copies).alias("copies"),
+        F.sum(value * copies).alias("amount"),
+        F.count("*").alias("distinct_values"),
+    )
+    before = F.sum(copies).over(column.orderBy(value)) - copies
+    total = F.sum(F.when(~F.isnan(value), copies)).over(column)
+    return bins.withColumns({"before": before, "total": total}).groupBy("id").agg(
+        F.sum(copies).alias("row_count"),
+        F.sum("distinct_values").alias("distinct_values"),
+        (F.sum(F.when(~F.isnan(value), F.col("amount"))) / F.max("total")).alias("mean"),
+        *(_bins_around(probability).alias(name) for name, probability in QUARTILES.items()),
+    )
+
+
+def _thinned(counts: DataFrame, outline: DataFrame) -> DataFrame:
+    """The values in the ranges of the quartiles, and one row for each gap beside those, so that ranks stay true."""
+    value, copies, ranges = F.col("value"), F.col("copies"), [F.col(name) for name in QUARTILES]
+    kept = F.coalesce(*(F.when(value.between(ends["low"], ends["high"]), value) for ends in ranges))
+    gap = sum((value > ends["high"]).cast("int") for ends in ranges)
+    numbers = counts.where(~F.isnan(value)).join(F.broadcast(outline), "id")
+    merged = numbers.groupBy("id", gap.alias("gap"), kept.alias("kept")).agg(
+        F.min(value).alias("value"),
+        F.max(value).alias("highest"),
+        F.sum(copies).alias("copies"),
+        F.sum(F.pow(value - F.col("mean"), 2) * copies).alias("squares"),
+    )
+    return materialize(merged.drop("gap", "kept"))
+
+
 def _exact_statistics(cells: DataFrame) -> DataFrame:
-    """The statistics of the `number`s of each column `id`."""
-    counts = value_counts(cells.where(~F.isnan("number")), ["id"], "number")
-    value, copies = F.col("value"), F.col("copies")
-    # One row per column.
-    means = F.broadcast(counts.groupBy("id").agg((F.sum(value * copies) / F.sum(copies)).alias("mean")))
-    squares = F.sum(F.pow(value - F.col("mean"), 2) * copies)
-    return ranked_values(counts, ["id"]).join(means, "id").groupBy("id").agg(
-        F.sum(copies).alias("value_count"),
-        F.max("mean").alias("mean"),
-        F.sqrt(F.try_divide(squares, F.sum(copies) - 1)).alias("std"),
-        F.min(value).alias("min_value"),
+    """The statistics of the `number`s of each column `id`, and its `row_count`, which includes nulls and NaN."""
+    counts = value_counts(cells.withColumn("number", F.coalesce("number", F.lit(math.nan))), ["id"], "number")
+    if has_small_inputs(cells):
+        # Both passes must see the same values, even those of a query that draws random numbers.
+        counts = materialize(counts)
+    columns = _outline(counts).toArrow()
+    outline = cells.sparkSession.createDataFrame(columns)
+    thinned = _thinned(counts, outline)
+    hot = find_hot_keys(thinned, ["id"], out_of=sum(columns["distinct_values"].to_pylist()))
+    statistics = ranked_values(thinned, ["id"], hot).groupBy("id").agg(
+        F.sum("copies").alias("value_count"),
+        F.sqrt(F.try_divide(F.sum("squares"), F.sum("copies") - 1)).alias("std"),
+        F.min("value").alias("min_value"),
         *quantiles(),
-        F.max(value).alias("max_value"),
+        F.max("highest").alias("max_value"),
+    )
+    return outline.drop(*QUARTILES).join(F.broadcast(statistics), "id", "left").select(
+        "id", "value_count", "mean", "std", "min_value", *QUARTILES, "max_value", "row_count"
     )
 
 
-def describe_numbers(tables: Mapping[str, DataFrame]) -> DataFrame:
+def describe_numbers(tables: Mapping[str, DataFrame], count_rows: bool = False) -> DataFrame:
     """Count, mean, sample standard deviation, extremes and exact quartiles of every numeric column.
 
-    Works on any tables or query results. Each is scanned once, into counts per distinct value. The
-    quartiles come from ranking those counts across tasks, since Spark's `percentile` would gather a
-    column's values in one.
+    Works on any tables or query results. Each is scanned once, into counts per distinct value, which with
+    `count_rows` also give its `row_count`. Only the values near a quartile are ranked, across tasks if they
+    are many, since Spark's `percentile` would gather a column's values in one.
     """
     names, cells = [], []
     for table, columns in _numeric_columns(tables).items():
@@ -71,7 +122,8 @@ def describe_numbers(tables: Mapping[str, DataFrame]) -> DataFrame:
     statistics = _exact_statistics(stack(cells))
     listed = ", ".join(f"({number}, {name})" for number, name in enumerate(names))
     every_column = statistics.sparkSession.sql(f"VALUES {listed}").toDF("id", *_COLUMN)
-    return every_column.join(statistics, "id", "left").drop("id").fillna({"value_count": 0})
+    described = every_column.join(F.broadcast(statistics), "id", "left").fillna({"value_count": 0, "row_count": 0})
+    return described.drop("id") if count_rows else described.drop("id", "row_count")
 
 
 def _estimated_statistics(column: str, name: str) -> Column:

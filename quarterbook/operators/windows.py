@@ -153,9 +153,9 @@ def value_counts(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame
     return settle(present.groupBy(*keys, F.col(column).alias("value")).agg(F.count("*").alias("copies")))
 
 
-def ranked_values(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+def ranked_values(counts: DataFrame, keys: Sequence[str], hot_keys: HotKeys | None = None) -> DataFrame:
     """`value_counts` with each value's place in its group, ready for `value_at` and `quantile`."""
-    return with_running_total(counts, keys, ["value"], F.col("copies"))
+    return with_running_total(counts, keys, ["value"], F.col("copies"), hot_keys)
 
 
 def value_at(position: Column) -> Column:
