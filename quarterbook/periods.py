@@ -70,7 +70,11 @@ def counts_with_zeros(
     if quarters is None:
         per_value = (F.count_if(F.col(QUARTER).isNotNull() & (F.col(column) == value)).alias(value) for value in values)
         return rows.groupBy(QUARTER).agg(*per_value).unpivot(QUARTER, None, column, name)
-    counts = rows.groupBy(QUARTER, column).agg(F.count("*").alias(name))
+    return with_zeros(rows.groupBy(QUARTER, column).agg(F.count("*").alias(name)), quarters, column, values, name)
+
+
+def with_zeros(counts: DataFrame, quarters: DataFrame, column: str, values: list[str], name: str) -> DataFrame:
+    """Like `counts_with_zeros`, for rows that are counted already."""
     expected = quarters.select(QUARTER, F.explode(F.lit(values)).alias(column))
     return expected.join(counts, [QUARTER, column], "left").fillna({name: 0})
 

@@ -10,11 +10,11 @@ from quarterbook.models.facts import FACT_TABLES, METRICS_TABLE, write_fact_tabl
 from quarterbook.models.staging import STAGING_VIEWS, define_staging_view
 from quarterbook.models.statements import write_statement_tables
 from quarterbook.operators.sizing import materialize, stack
-from quarterbook.periods import Period, counts_with_zeros, in_period, list_quarters, quarters_of
+from quarterbook.periods import Period, counts_with_zeros, in_period, list_quarters, quarters_of, with_zeros
 from quarterbook.quality.checks import model_report, run_rules
-from quarterbook.quality.quarantine import quarantine_offenders
+from quarterbook.quality.quarantine import quarantine_offenders, suspect_values
 from quarterbook.quality.rules import FACT_RULES
-from quarterbook.schemas import QUARTER, RAW_TABLES, TABLE_SCHEMAS
+from quarterbook.schemas import FILING, QUARTER, RAW_TABLES, TABLE_SCHEMAS
 from quarterbook.session import run_together
 from quarterbook.sources.tables import attach_tables, read_raw_tables
 from quarterbook.storage.warehouse import LoadMismatch, Warehouse
@@ -41,6 +41,27 @@ def row_counts(tables: Mapping[str, DataFrame], quarters: DataFrame | None = Non
     return counts_with_zeros(rows, quarters, "table_name", list(tables), "row_count")
 
 
+def _count_and_test(warehouse: Warehouse, raw: dict[str, DataFrame]) -> DataFrame:
+    """Run all data tests on the loaded tables, and return each table's `row_count` in the quarters that it has.
+
+    The values are scanned twice: for their count per filing, and for the rows that any test needs.
+    """
+    num = raw["raw_num"]
+    filings = materialize(num.groupBy(*FILING).agg(F.count("*").alias("row_count")))
+    sized = {name: rows.withColumn("row_count", F.lit(1)) for name, rows in raw.items()} | {"raw_num": filings}
+    sizes = stack(rows.select(QUARTER, F.lit(name).alias("table_name"), "row_count") for name, rows in sized.items())
+    counts = materialize(sizes.groupBy(QUARTER, "table_name").agg(F.sum("row_count").alias("row_count")))
+    suspects = suspect_values(num, raw["raw_sub"], filings)
+    run_together(
+        warehouse.spark,
+        [
+            partial(run_rules, warehouse, raw | {"raw_num": suspects.select(*num.columns)}, counts=counts),
+            partial(quarantine_offenders, warehouse, raw, suspects, quarters=counts),
+        ],
+    )
+    return counts
+
+
 def build_warehouse(warehouse: Warehouse, staged: Mapping[str, DataFrame], period: Period | None = None) -> DataFrame:
     """Load the four `staged` tables, build the statement tables and run all data tests, for one quarter or all.
 
@@ -48,24 +69,24 @@ def build_warehouse(warehouse: Warehouse, staged: Mapping[str, DataFrame], perio
     raises LoadMismatch if a loaded table differs from its input. Other quarters stay as they are.
     """
     staged = {name: in_period(rows, period) for name, rows in staged.items()}
-    staged_counts = materialize(row_counts(staged, quarters_of(*staged.values())))
+    staged_counts = materialize(row_counts(staged))
     scope = quarters_of(staged_counts)
     create_raw_tables(warehouse)
     load = partial(warehouse.replace_quarters, scope=scope, clustered=True, quarters=list_quarters(scope.dropna()))
     run_together(warehouse.spark, (partial(load, name, rows) for name, rows in staged.items()))
 
     raw = {name: in_period(warehouse.table(name), period) for name in staged}
-    statements, *_ = run_together(
+    statements, loaded = run_together(
         warehouse.spark,
         [
             partial(write_statement_tables, warehouse, raw["raw_num"], raw["raw_sub"], raw["raw_pre"], period or scope),
-            partial(run_rules, warehouse, raw),
-            partial(quarantine_offenders, warehouse, raw),
+            partial(_count_and_test, warehouse, raw),
         ],
     )
 
-    built = raw | {name: in_period(rows, period) for name, rows in statements.items()}
-    warehouse.replace_quarters(ROW_COUNTS_TABLE, row_counts(built, scope), scope)
+    built = row_counts({name: in_period(rows, period) for name, rows in statements.items()})
+    stored = with_zeros(stack([loaded, built]), scope, "table_name", [*raw, *statements], "row_count")
+    warehouse.replace_quarters(ROW_COUNTS_TABLE, stored, scope)
     counts = in_period(warehouse.table(ROW_COUNTS_TABLE), period)
     if mismatches := staged_counts.exceptAll(counts).collect():
         raise LoadMismatch(f"The warehouse does not hold these staged rows: {mismatches}")

@@ -75,25 +75,32 @@ def _named(name: str, rows: DataFrame) -> DataFrame:
 
 
 def _declared(rules: Sequence[Rule]) -> Column:
-    """One row per rule, with its column_name and rule."""
-    return F.inline(F.expr(f"array({', '.join(map(_describe, rules))})"))
+    """An array with each rule's column_name and rule."""
+    return F.expr(f"array({', '.join(map(_describe, rules))})")
 
 
-def _tested_quarters(tables: Tables) -> DataFrame:
+def _tested_quarters(tables: Tables, counts: DataFrame | None) -> DataFrame:
+    if counts is not None:
+        return counts.select("table_name", QUARTER)
     return materialize(stack(_named(name, rows.select(QUARTER)) for name, rows in tables.items()).distinct())
 
 
-def run_rules(warehouse: Warehouse, tables: Tables, rules: RuleBook = RAW_RULES) -> DataFrame:
+def run_rules(
+    warehouse: Warehouse, tables: Tables, rules: RuleBook = RAW_RULES, counts: DataFrame | None = None
+) -> DataFrame:
     """Store the offenders of every rule and a report with one row per table, quarter and rule; return the report.
 
     Failures are only recorded: they stop nothing and remove no rows. A rerun replaces all results of
-    the quarters that it tests, so test a warehouse's tables together.
+    the quarters that it tests, so test a warehouse's tables together. Stored `counts`, with a row for each
+    table_name and each of its quarters, spare the scan for those; the tables then need hold only their offenders.
     """
     found = stack(_named(name, offenders(rows, rules[name])) for name, rows in tables.items())
-    store_offenders = partial(warehouse.replace_quarters, OFFENDERS_TABLE, found, quarters_of(*tables.values()))
-    _, tested = run_together(warehouse.spark, [store_offenders, partial(_tested_quarters, tables)])
+    scope = quarters_of(*tables.values()) if counts is None else counts
+    store_offenders = partial(warehouse.replace_quarters, OFFENDERS_TABLE, found, scope)
+    _, tested = run_together(warehouse.spark, [store_offenders, partial(_tested_quarters, tables, counts)])
 
-    expected = stack(tested.where(F.col("table_name") == name).select("*", _declared(rules[name])) for name in tables)
+    declared = F.coalesce(*(F.when(F.col("table_name") == name, _declared(rules[name])) for name in tables))
+    expected = tested.select("*", F.inline(declared))
     failures = warehouse.table(OFFENDERS_TABLE).groupBy(*_RULE).agg(F.count("*").alias("failures"))
     report = expected.join(failures, _RULE, "left").fillna({"failures": 0})
     warehouse.replace_quarters(REPORT_TABLE, report.withColumn("passed", F.col("failures") == 0), tested)

@@ -51,9 +51,12 @@ def _joined_back(num: DataFrame, orphans: DataFrame, how: str) -> DataFrame:
     return spread_join(num.select("*", key), stored, ["_filing"], how).drop("_filing")
 
 
-def with_filing_status(num: DataFrame, sub: DataFrame) -> DataFrame:
-    """Add `is_orphan`, true if the row's quarter lacks its filing or the row names none."""
-    orphans = _unlisted_filings(num, sub).withColumn("is_orphan", F.lit(True))
+def with_filing_status(num: DataFrame, sub: DataFrame, filings: DataFrame | None = None) -> DataFrame:
+    """Add `is_orphan`, true if the row's quarter lacks its filing or the row names none.
+
+    A table of the `filings` that occur in `num` spares the scan for them.
+    """
+    orphans = _unlisted_filings(num if filings is None else filings, sub).withColumn("is_orphan", F.lit(True))
     return _joined_back(num, orphans, "left").fillna({"is_orphan": False})
 
 
@@ -76,6 +79,13 @@ def failing_rows(rows: DataFrame, tests: Mapping[str, str]) -> DataFrame:
     return rows.where(" OR ".join(tests.values())).withColumn("failed_tests", F.expr(f"array_compact(array({names}))"))
 
 
+def suspect_values(num: DataFrame, sub: DataFrame, filings: DataFrame) -> DataFrame:
+    """The rows of `with_filing_status` that fail a value test or may break a column rule, stored."""
+    # A uniqueness rule has no condition, and needs every row.
+    conditions = [*VALUE_TESTS.values(), *(rule.breach or "true" for rule in rules.RAW_RULES["raw_num"])]
+    return materialize(with_filing_status(num, sub, filings).where(" OR ".join(conditions)))
+
+
 def _store(
     warehouse: Warehouse, rows: DataFrame, tests: Mapping[str, str], columns: list[str], scope: DataFrame
 ) -> None:
@@ -84,17 +94,24 @@ def _store(
     warehouse.replace_quarters(routes, failures, scope)
 
 
-def quarantine_offenders(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> None:
+def quarantine_offenders(
+    warehouse: Warehouse,
+    tables: Mapping[str, DataFrame],
+    suspects: DataFrame | None = None,
+    quarters: DataFrame | None = None,
+) -> None:
     """Run the nine tests on the four raw tables and keep each test's offenders in a table of its own.
 
     The tests of one input share its scan. A rerun replaces the offenders of the quarters that it tests.
+    Pass the `suspects` among the values and the `quarters` of the tables if they are known, to spare their scans.
     """
     num, pre, sub, tag = (tables[name] for name in ("raw_num", "raw_pre", "raw_sub", "raw_tag"))
-    scope = quarters_of(num, pre, sub, tag)
+    scope = quarters_of(num, pre, sub, tag) if quarters is None else quarters
+    values = with_filing_status(num, sub) if suspects is None else suspects
     run_together(
         warehouse.spark,
         [
-            partial(_store, warehouse, with_filing_status(num, sub), VALUE_TESTS, num.columns, scope),
+            partial(_store, warehouse, values, VALUE_TESTS, num.columns, scope),
             partial(_store, warehouse, tag, TAXONOMY_TESTS, tag.columns, scope),
             partial(warehouse.replace_quarters, quarantine_table(POSITION_TEST), repeated_positions(pre), scope),
         ],

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from quarterbook.models import facts
 from quarterbook.operators.places import find_places
-from quarterbook.operators.sizing import materialize
+from quarterbook.operators.sizing import materialize, stack
 from quarterbook.periods import quarters_of
 from quarterbook.plans import refresh, warehouse_build
+from quarterbook.quality import checks, quarantine
 from quarterbook.schemas import FILE_NAMES, FILING, QUARTER
 from quarterbook.sources.tables import read_raw_tables, read_tables
+from quarterbook.storage.warehouse import Warehouse
 from tests.odd_tables import zipped
 from tests.support import assert_same_rows, count_jobs, make, records, rows_read, write_tables
 
@@ -79,3 +81,27 @@ def test_a_refresh_without_any_line_records_its_archive(spark, warehouse, conten
     history = refresh.refresh_warehouse(warehouse, make(spark, "zip_archives", [{"archive_id": 0, "content": content}]))
     assert history.selectExpr("row_count", "problem IS NULL").collect() == [(0, bool(content))]
     assert warehouse.table("raw_num").isEmpty()
+
+
+def test_a_build_shares_its_scans_and_stores_what_the_data_tests_store_alone(spark, tmp_path, warehouse):
+    sound = {"adsh": "a", "tag": "T", "ddate": 20230331, "uom": "USD"}
+    flaws = [{"adsh": None}, {"adsh": "orphan", "uom": None}, {"qtrs": -1}, {"ddate": 2023}, {QUARTER: None}]
+    values = [sound | {QUARTER: "2023Q2"}] * 5000 + [sound | flaw for flaw in flaws * 2]
+    filings = [{"adsh": "a"}, {"adsh": "a", QUARTER: "2023Q2"}] * 2
+    staged = read_raw_tables(spark, write_tables(tmp_path, {"raw_num": values, "raw_sub": filings}))
+    with count_jobs(spark) as jobs:
+        counts = warehouse_build.build_warehouse(warehouse, staged)
+    # The values are counted, loaded, counted again, tested and joined.
+    assert rows_read(spark, jobs) < 5.5 * len(values)
+    of_values = counts.where("table_name = 'raw_num'").select(QUARTER, "row_count")
+    assert dict(of_values.collect()) == {"2023Q1": 8, "2023Q2": 5000, None: 0}
+
+    alone = Warehouse.scratch(spark, "alone")
+    checks.run_rules(alone, staged)
+    quarantine.quarantine_offenders(alone, staged)
+
+    def stored(store: Warehouse) -> list[dict]:
+        row = F.to_json(F.struct("*")).alias("row")
+        return records(stack(store.table(name).select(F.lit(name).alias("of"), row) for name in alone.stored_tables()))
+
+    assert_same_rows(stored(warehouse), stored(alone))
