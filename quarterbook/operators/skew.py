@@ -151,7 +151,7 @@ def placed_join(
     hot_right: HotKeys | None,
     how: str = "inner",
 ) -> DataFrame:
-    """A shuffled join that spreads hot keys and keeps ordinary groups whole in their `places`. Rows keep their `PLACE`."""
+    """A shuffled join that spreads hot keys and keeps ordinary groups whole. Rows keep their `PLACE`."""
     left, right, lanes = _in_lanes(left, right, hot_left, hot_right)
     left, right = (places.assign(side, *keys, *lanes) for side in (left, right))
     return left.join(hashed_if_it_fits(right), [*keys, *lanes, PLACE], how).drop(*lanes)
